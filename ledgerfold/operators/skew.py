@@ -38,26 +38,26 @@ def hot_key_slices(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame | N
     number of shuffle partitions, whatever the size of the data.
     """
     spark = left_keys.sparkSession
-    names = left_keys.columns
+    keys = [quote_name(column) for column in left_keys.columns]
     slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
-    sample = _sampled(left_keys, names, is_left=True).union(_sampled(right_keys, names, is_left=False))
-    # The rollup's grand total sorts first and gives the size of the sample in the same pass.
+    sample = _sampled(left_keys, is_left=True).union(_sampled(right_keys, is_left=False))
+    # The grand total sorts first, and gives the size of the sample in the same pass.
     frequent = (
-        sample.rollup("key")
-        .agg(F.count_if("is_left").alias("on_left"), F.count("*").alias("found"))
-        .orderBy(F.desc("found"), F.asc_nulls_first("key"))
+        sample.groupingSets([keys, []], *keys)
+        .agg(F.expr("count_if(_is_left) AS _on_left"), F.expr("count(*) AS _found"), F.grouping_id().alias("_level"))
+        .orderBy(F.desc("_level"), F.desc("_found"))
         .limit(slices + 1)
         .toArrow()
     )
-    sampled_rows, *key_rows = frequent["found"].to_pylist() or [0]
+    sampled_rows, *key_rows = frequent["_found"].to_pylist() or [0]
     slice_rows = max(SMALLEST_SLICE, sampled_rows / slices)
     hot = frequent.slice(1, sum(rows > slice_rows for rows in key_rows))
     if hot.num_rows == 0:
         return None
     return spark.createDataFrame(hot).selectExpr(
-        "key.*",
-        f"greatest(1, ceil(on_left / {slice_rows}D)) AS _left_slices",
-        f"greatest(1, ceil((found - on_left) / {slice_rows}D)) AS _right_slices",
+        *keys,
+        f"greatest(1, ceil(_on_left / {slice_rows}D)) AS _left_slices",
+        f"greatest(1, ceil((_found - _on_left) / {slice_rows}D)) AS _right_slices",
     )
 
 
@@ -70,5 +70,5 @@ def row_salt(columns: Sequence[str], slices: str) -> str:
     return f"pmod(xxhash64(spark_partition_id(), {', '.join(map(quote_name, columns))}), {slices})"
 
 
-def _sampled(keys: DataFrame, names: Sequence[str], is_left: bool) -> DataFrame:
-    return keys.toDF(*names).sample(SAMPLE_FRACTION, seed=0).selectExpr("struct(*) AS key", f"{is_left} AS is_left")
+def _sampled(keys: DataFrame, is_left: bool) -> DataFrame:
+    return keys.sample(SAMPLE_FRACTION, seed=0).selectExpr("*", f"{is_left} AS _is_left")

@@ -11,8 +11,8 @@ from ledgerfold.plans.report import DIMENSIONS, SUMMARY_LEVELS, count_tiers, tie
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%, and next to none for small counts.
 SKETCH_BITS = 14
-# Each summary point is off by at most 0.1% in rank and stands for 1% of the values, so a quantile is within 0.6%.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is off by about 0.15% in rank, and reducing it to 100 points adds at most 0.5%.
+QUANTILE_SKETCH_SIZE = 2000
 QUANTILE_POINTS = 100
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A frequent-items sketch that tracks this many names overcounts by less than 0.2% of the rows it has seen.
@@ -59,9 +59,10 @@ def value_quantiles(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
         .groupBy("legal_entity", "tier", "status", "copies")
         .agg(
             F.expr("sum(coalesce(copies, 1)) AS weight"),
-            F.expr(f"percentile_approx(value, array({midpoints}), {QUANTILE_ACCURACY}) AS points"),
+            # Unlike percentile_approx, which goes through doubles, this keeps all 64 bits of a value.
+            F.expr(f"kll_sketch_agg_bigint(value, {QUANTILE_SKETCH_SIZE}) AS sketch"),
         )
-        .withColumn("point", F.explode("points"))
+        .withColumn("point", F.expr(f"explode(kll_sketch_get_quantile_bigint(sketch, array({midpoints})))"))
     )
     pooled = subtotals(points, DIMENSIONS, [Measure("weight", "sum", "weight")], SUMMARY_LEVELS, ["status", "point"])
 

@@ -1,6 +1,6 @@
 """From text files to *blocks*: runs of whole records that each carry their file's header.
 
-A block has the columns ``line_term``, ``header``, ``n_fields``, ``file_role``, ``block_no``, ``is_last`` and
+A block has the columns ``line_term``, ``header``, ``n_fields``, ``file_role``, ``block_no``, ``is_whole`` and
 ``text``, beside those that name its file. Block 0 starts with the header. Because a block is all that parsing
 needs, files of any size and number are read in one pass, and their text is never shuffled.
 
@@ -57,7 +57,7 @@ def listed_blocks(listing: DataFrame, terminator: str | None = None, block_bytes
     named = r"decode(unhex(regexp_extract(path, r'\.eol-(\p{XDigit}+)\.[^/]*$')), 'UTF-8')"
     files = listing.selectExpr("*", f"{quote_text(terminator) if terminator else named} AS line_term")
     small = files.where(f"length <= {block_bytes}").selectExpr(
-        "path", "line_term", "0L AS block_no", "true AS is_last", "content AS opening", "content"
+        "path", "line_term", "0L AS block_no", "true AS is_whole", "content AS opening", "content"
     )
     ranges = (
         files.where(f"length > {block_bytes}")
@@ -66,7 +66,7 @@ def listed_blocks(listing: DataFrame, terminator: str | None = None, block_bytes
         .repartition(shuffle_partitions(listing.sparkSession), "path", "start")
     )
     large = ranges.mapInArrow(read_ranges, f"{ranges.schema.toDDL()}, opening BINARY, content BINARY").selectExpr(
-        "path", "line_term", f"start DIV {block_bytes} AS block_no", "stop >= length AS is_last", "opening", "content"
+        "path", "line_term", f"start DIV {block_bytes} AS block_no", "false AS is_whole", "opening", "content"
     )
     blocks = small.union(large).selectExpr(
         r"try_cast(regexp_extract(path, r'/(-?\d+)\.[^/]*$') AS BIGINT) AS file_id",
@@ -79,13 +79,13 @@ def listed_blocks(listing: DataFrame, terminator: str | None = None, block_bytes
 
 def table_blocks(files: DataFrame) -> DataFrame:
     """The blocks of a table with one whole file per row, in ``file_text``. Its other columns are kept."""
-    whole = ("0L AS block_no", "true AS is_last", "file_text AS opening", "file_text AS text")
+    whole = ("0L AS block_no", "true AS is_whole", "file_text AS opening", "file_text AS text")
     return _with_header(files.selectExpr("* EXCEPT (file_text)", "'file ' || file_id AS path", *whole))
 
 
 def file_roles(blocks: DataFrame) -> DataFrame:
     """One row per file, with ``n_fields``, the width of its header, and the ``file_role`` that follows from it."""
-    return blocks.where("block_no = 0").drop("line_term", "header", "block_no", "is_last", "text")
+    return blocks.where("block_no = 0").drop("line_term", "header", "block_no", "is_whole", "text")
 
 
 def recognised(blocks: DataFrame) -> DataFrame:
