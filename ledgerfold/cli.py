@@ -3,9 +3,10 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
+
 from ledgerfold.plans.file_reports import VARIANTS, run_reports
 from ledgerfold.session import session_builder
-from ledgerfold.sources.files import MissingInputError
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -19,8 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         published = run_reports(session_builder().getOrCreate(), **vars(options))
-    except MissingInputError as error:
-        parser.error(str(error))
+    except (ValueError, AnalysisException, SparkRuntimeException) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
     for variant, report in published.items():
         print(f"{variant}\t{report.path}")
 

@@ -51,6 +51,8 @@ def status_sum(status: str) -> Measure:
 
 # The statuses that the report sums: receivable or payable, and accrued.
 REPORTED_STATUSES = ("ARAP", "ACCR")
+IS_REPORTED = f"status IN ({', '.join(map(quote_text, REPORTED_STATUSES))})"
+
 SUM_ARAP, SUM_ACCR = STATUS_SUMS = tuple(status_sum(status) for status in REPORTED_STATUSES)
-AMOUNT = SUM_VALUE.where(f"status IN ({', '.join(map(quote_text, REPORTED_STATUSES))})", "amount")
+AMOUNT = SUM_VALUE.where(IS_REPORTED, "amount")
 REPORT_MEASURES = (MAX_RATING, *STATUS_SUMS)

@@ -33,9 +33,16 @@ def to_integer(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{INTEGER}' THEN try_cast({text} AS BIGINT) END"
 
 
-def terminator_pattern(terminator: str) -> str:
-    """The pattern that matches a declared record terminator literally, or CRLF, CR and LF if there is none."""
-    return rf"IF({terminator} <> '', regexp_replace({terminator}, r'\W', r'\\$0'), r'\r\n|\r|\n')"
+def split_at_terminators(text: str, terminator: str) -> str:
+    """The pieces between a declared terminator, matched literally, or between CRLF, CR and LF if there is none."""
+    pattern = rf"IF({terminator} <> '', regexp_replace({terminator}, r'\W', r'\\$0'), r'\r\n|\r|\n')"
+    return f"split({text}, {pattern}, -1)"
+
+
+def first_record(text: str, terminator: str) -> str:
+    """The first piece of ``split_at_terminators``, found without splitting the rest."""
+    first_line = rf"substring_index(substring_index({text}, '\n', 1), '\r', 1)"
+    return f"IF({terminator} <> '', substring_index({text}, {terminator}, 1), {first_line})"
 
 
 def plain_fields(record: str) -> str:
@@ -44,17 +51,11 @@ def plain_fields(record: str) -> str:
 
 
 def csv_fields(record: str) -> str:
-    """The fields of a double-quote CSV record, still in their quotes. Most records have none and just split."""
+    """The fields of a double-quote CSV record, unquoted. Most records have no quotes and are just split."""
     quoted = f"regexp_extract_all(',' || {record}, r',((?:{QUOTED_FIELD})?[^,]*+)', 1)"
-    return f"""IF(contains({record}, '"'), {quoted}, {plain_fields(record)})"""
-
-
-def csv_value(field: str) -> str:
-    """What one of the ``csv_fields`` stands for: its text without the quoting, or null if that is empty."""
-    unquoted = f"""replace(regexp_replace({field}, r'^{QUOTED_FIELD}', '$1'), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '"', '""') THEN NULL
-                    WHEN startswith({field}, '"') THEN {unquoted}
-                    ELSE {field} END"""
+    unquote = f"""field -> IF(startswith(field, '"'),
+                              replace(regexp_replace(field, r'^{QUOTED_FIELD}', '$1'), '""', '"'), field)"""
+    return f"""IF(contains({record}, '"'), transform({quoted}, {unquote}), {plain_fields(record)})"""
 
 
 def without_byte_order_mark(text: str) -> str:

@@ -43,7 +43,7 @@ def roll_up(links: DataFrame, own: DataFrame, measures: Sequence[Measure]) -> Da
     looping = equi_join(own, final.dropna(subset="target").select("node", "head"), ["node"], "inner")
     groups = materialize(combine(looping, ["head"], measures))
     loop_totals = lookup_join(_on_loops(final), groups, ["head"]).drop("head")
-    return equi_join(equi_join(below, links, ["node"], "semi"), loop_totals, ["node"])
+    return equi_join(equi_join(below, links.select("node"), ["node"], "inner"), loop_totals, ["node"])
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:

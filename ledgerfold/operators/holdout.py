@@ -1,4 +1,4 @@
-"""Setting labelled rows aside, to judge a model on rows it has never seen."""
+"""Setting labelled rows aside, to test a model on rows it has never seen."""
 
 from collections.abc import Sequence
 

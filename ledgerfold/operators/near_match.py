@@ -1,11 +1,11 @@
 """An exact join of names that are at most one typing slip apart."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerfold.functions.text import fold
-
-# Over a name cut in two, ``front`` and ``back``: the name with the first two characters of the back swapped.
-SWAPPED = "front || substr(back, 2, 1) || substr(back, 1, 1) || substr(back, 3)"
+from ledgerfold.session import shuffle_partitions
+from ledgerfold.storage.scratch import materialize
 
 
 def near_matches(names: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -16,40 +16,45 @@ def near_matches(names: DataFrame, candidates: DataFrame) -> DataFrame:
 
     Each candidate is filed under a hash of its text, and under one hash per character with a gap in that
     character's place. Each name looks up what it could have been before one slip. Because the gap's place is
-    part of the hash, two texts meet only if they match, however many others share a prefix or a suffix. Only
-    hashes are shuffled, and the pairs found are confirmed on their texts.
+    part of the hash, two texts meet only if they match, however many others share a prefix or a suffix. The
+    search shuffles only hashes, and the pairs that it finds are confirmed on their texts.
     """
-    names, candidates = _folded(names, "name"), _folded(candidates, "candidate")
+    names, candidates = materialize(_folded(names, "name")), _folded(candidates, "candidate")
     filed = _cuts(candidates, "candidate").selectExpr(
         "candidate_id", "IF(back = '', xxhash64(front), xxhash64(front, substr(back, 2))) AS probe"
     )
-    missing_character = "xxhash64(front, back)"
-    wrong_character = "xxhash64(front, substr(back, 2))"
-    extra_character = "xxhash64(front || substr(back, 2))"
-    wanted = _cuts(names, "name").selectExpr(
-        "name_id",
-        "cut",
-        f"explode(array({missing_character}, {wrong_character}, {extra_character}, xxhash64({SWAPPED}))) AS probe",
-    )
+    slips = [
+        "xxhash64(front, back), NULL",  # a character is missing
+        "xxhash64(front, substr(back, 2)), NULL",  # one is wrong
+        "xxhash64(front || substr(back, 2)), NULL",  # one is too many, or, at the last cut, none
+        f"xxhash64({_swapped('name_text', 'cut')}), cut",
+    ]
+    wanted = _cuts(names, "name").selectExpr("name_id", f"stack(4, {', '.join(slips)}) AS (probe, swap_at)")
     # Spark's size estimates ignore explode, so it must not be left to broadcast one of these sides.
-    found = filed.hint("merge").join(wanted, "probe").join(names, "name_id").join(candidates, "candidate_id")
+    found = filed.hint("merge").join(wanted, "probe")
+    pairs = found.groupBy("name_id", "candidate_id").agg(F.max("swap_at").alias("swap_at"))
     return (
-        found.selectExpr("*", "left(name_text, cut) AS front", "substr(name_text, cut + 1) AS back")
-        .selectExpr("name", "name_text", "candidate", "candidate_text", f"{SWAPPED} = candidate_text AS swapped")
-        .groupBy("name", "name_text", "candidate", "candidate_text")
-        .agg({"swapped": "max"})
-        .where("`max(swapped)` OR levenshtein(name_text, candidate_text, 1) >= 0")
+        pairs.join(names, "name_id")
+        .join(candidates, "candidate_id")
+        .where(f"levenshtein(name_text, candidate_text, 1) >= 0 OR {_swapped('name_text', 'swap_at')} = candidate_text")
         .selectExpr("name", "candidate", "IF(name_text = candidate_text, 0, 1) AS distance")
     )
 
 
 def _folded(texts: DataFrame, side: str) -> DataFrame:
-    folded = texts.toDF(side).dropna().distinct().selectExpr(side, f"{fold(side)} AS {side}_text")
-    return folded.selectExpr("*", f"xxhash64({side}_text) AS {side}_id")
+    distinct = texts.toDF(side).where(f"{side} IS NOT NULL").distinct()
+    return distinct.selectExpr(side, f"{fold(side)} AS {side}_text", f"xxhash64({side}_text) AS {side}_id")
 
 
 def _cuts(folded: DataFrame, side: str) -> DataFrame:
-    """Every way to cut each distinct text into a front and a back, either of which may be empty."""
+    """Every way to cut each distinct text into a ``front`` and a ``back``, either of which may be empty."""
     text = f"{side}_text"
-    cuts = folded.select(f"{side}_id", text).distinct().selectExpr("*", f"explode(sequence(0, length({text}))) AS cut")
-    return cuts.selectExpr(f"{side}_id", "cut", f"left({text}, cut) AS front", f"substr({text}, cut + 1) AS back")
+    # A fixed number of partitions, because the work is far more than the bytes going in suggest.
+    texts = folded.drop(side).repartition(shuffle_partitions(folded.sparkSession), f"{side}_id").distinct()
+    cuts = texts.selectExpr("*", f"explode(sequence(0, length({text}))) AS cut")
+    return cuts.selectExpr("*", f"left({text}, cut) AS front", f"substr({text}, cut + 1) AS back")
+
+
+def _swapped(text: str, cut: str) -> str:
+    """SQL for the text with the two characters after the cut changed over."""
+    return f"(left({text}, {cut}) || reverse(substr({text}, {cut} + 1, 2)) || substr({text}, {cut} + 3))"

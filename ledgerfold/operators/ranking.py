@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.sql import bigint_array, quote_name
-from ledgerfold.operators.skew import row_salt
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.storage.scratch import materialize
 
@@ -41,7 +40,8 @@ def sort_with_rank(rows: DataFrame, key: str, rank: str) -> DataFrame:
     sizes = [counted.get(number, 0) for number in range(2 * len(cuts) + 2)]
     tasks = [max(1, ceil(size * partitions / total)) if number % 2 else 1 for number, size in enumerate(sizes)]
     first_task = f"{bigint_array(accumulate(tasks, initial=0))}[_range]"
-    own_task = row_salt(rows.columns, f"{bigint_array(tasks)}[_range]")
+    # Stored rows are always read in the same order, so a task that is run again deals them out the same way.
+    own_task = f"pmod(monotonically_increasing_id(), {bigint_array(tasks)}[_range])"
     rows_before = f"{bigint_array(accumulate(sizes, initial=0))}[_range]"
     own_rank = f"rank() OVER (PARTITION BY _task ORDER BY {quote_name(key)} NULLS LAST)"
     return (

@@ -10,7 +10,7 @@ from ledgerfold.session import shuffle_partitions
 from ledgerfold.storage.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 # Fewer sampled rows than this say nothing about a key, and so few rows are no burden to one task anyway.
 SMALLEST_SLICE = 20
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.measures import REPORTED_STATUSES, ROW_COUNT, STATUS_SUMS, SUM_VALUE
+from ledgerfold.functions.measures import AMOUNT, MAX_RATING, REPORTED_STATUSES, ROW_COUNT, STATUS_SUMS, SUM_VALUE
 from ledgerfold.functions.text import fold
 from ledgerfold.operators.aggregate import LEVEL, aggregate, all_levels, count_copies
 from ledgerfold.operators.joins import equi_join
 from ledgerfold.operators.near_match import near_matches
 from ledgerfold.operators.shape import zero_fill
-from ledgerfold.plans.report import DIMENSIONS, label_report, typed_subtotals
+from ledgerfold.plans.report import DIMENSIONS, PAIR, label_report, typed_subtotals
 
 COUNTED_SUMS = (ROW_COUNT, *STATUS_SUMS)
 
@@ -47,9 +47,8 @@ def counterparty_gaps(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
 
 def tier_suggestions(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     """For each invoiced counterparty without a tier row, every lookup key that is at most a typing slip away."""
-    keys = tiers.select("counter_party").distinct()
-    unmatched = invoices.select("counter_party").distinct().join(keys, "counter_party", "anti")
-    return near_matches(unmatched, keys).withColumnRenamed("name", "counter_party")
+    unmatched = counterparty_gaps(invoices, tiers).where("gap = 'no_tier'").select("counter_party")
+    return near_matches(unmatched, tiers.select("counter_party")).withColumnRenamed("name", "counter_party")
 
 
 def tier_fanout(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -89,6 +88,29 @@ def repeated_ids(invoices: DataFrame) -> DataFrame:
     )
 
 
+def override_effects(invoices: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Per overridden pair: what the sheet does to its highest rating, and whether the sheet contradicts itself."""
+    sheet = (
+        count_copies(overrides.selectExpr("entity AS legal_entity", "party AS counter_party", "rating"))
+        .groupBy(*PAIR)
+        .agg(
+            F.sum("copies").alias("override_rows"),
+            F.expr("count(*) > 1 AS conflicting"),
+            F.max("rating").alias("override_rating"),
+        )
+    )
+    effect = """CASE WHEN row_count IS NULL THEN 'no_invoices' WHEN override_rating <=> max_rating THEN 'none'
+                     WHEN override_rating IS NULL THEN 'withdrawn' WHEN max_rating IS NULL THEN 'first_rating'
+                     WHEN override_rating > max_rating THEN 'raised' ELSE 'lowered' END"""
+    return equi_join(sheet, aggregate(invoices, PAIR, [ROW_COUNT, MAX_RATING, AMOUNT]), PAIR).selectExpr(
+        *sheet.columns,
+        "max_rating AS booked_rating",
+        f"{effect} AS effect",
+        "coalesce(row_count, 0) AS invoice_rows",
+        "coalesce(amount, 0) AS amount",
+    )
+
+
 def ambiguous_labels(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     """The label triples that several groups of the outer report share, and the levels that those come from."""
     return (

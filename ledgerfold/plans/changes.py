@@ -35,7 +35,8 @@ def restatement(invoices: DataFrame, feed: DataFrame, tiers: DataFrame) -> DataF
         for side in ("before", "after")
         for measure in (ROW_COUNT, *REPORT_MEASURES)
     ]
-    difference = "CASE WHEN before_row_count = 0 THEN 'added' WHEN after_row_count = 0 THEN 'removed' ELSE 'changed' END"
+    difference = """CASE WHEN before_row_count = 0 THEN 'added' WHEN after_row_count = 0 THEN 'removed'
+                         ELSE 'changed' END"""
     compared = zero_fill(typed_subtotals(rows, tiers, measures), measures).selectExpr(
         LEVEL,
         *DIMENSIONS,

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.measures import STATUS_SUMS, Measure
+from ledgerfold.functions.measures import IS_REPORTED, STATUS_SUMS, Measure
 from ledgerfold.operators.aggregate import LEVEL, aggregate, all_levels, group_by_levels, subtotals
 from ledgerfold.operators.joins import lookup_join
 from ledgerfold.operators.shape import zero_fill
-from ledgerfold.plans.report import DIMENSIONS, SUMMARY_LEVELS, count_tiers, tiered_pairs
+from ledgerfold.plans.report import DIMENSIONS, PAIR, SUMMARY_LEVELS, count_tiers, tiered_pairs
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%, and next to none for small counts.
 SKETCH_BITS = 14
@@ -25,7 +25,8 @@ def report_size(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     # The hash skips nulls, so a flag per dimension keeps (null, "a") apart from ("a", null).
     hashes = [f"xxhash64({', '.join(f'{d} IS NULL, {d}' for d in level)})" for level in all_levels(DIMENSIONS)]
     estimates = ", ".join(f"hll_sketch_estimate({_sketch(group)})" for group in hashes)
-    return groups.selectExpr(f"array({estimates}) AS sizes").selectExpr(f"posexplode(sizes) AS ({LEVEL}, estimated_rows)")
+    sizes = groups.selectExpr(f"array({estimates}) AS sizes")
+    return sizes.selectExpr(f"posexplode(sizes) AS ({LEVEL}, estimated_rows)")
 
 
 def distinct_counts(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def distinct_counts(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     Distinct counts do not add up, but their sketches do, so each invoice is sketched once, at the finest level.
     """
     sketches = (
-        lookup_join(invoices.select("invoice_id", "legal_entity", "counter_party"), count_tiers(tiers), ["counter_party"])
+        lookup_join(invoices.select("invoice_id", *PAIR), count_tiers(tiers), ["counter_party"])
         .groupBy("legal_entity", "tier")
         .agg(
             F.expr("sum(coalesce(copies, 1)) AS row_count"),
@@ -52,7 +53,7 @@ def value_quantiles(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     Each finest group is summarised once, by evenly spaced points that share its weight. The coarser levels pool
     those points, and repeated lookup rows raise their weight instead of multiplying invoices.
     """
-    reported = invoices.where("value IS NOT NULL AND status IN ('ARAP', 'ACCR')").drop("invoice_id", "rating")
+    reported = invoices.where(f"value IS NOT NULL AND {IS_REPORTED}").select(*PAIR, "status", "value")
     midpoints = ", ".join(f"{(point + 0.5) / QUANTILE_POINTS}D" for point in range(QUANTILE_POINTS))
     points = (
         lookup_join(reported, count_tiers(tiers), ["counter_party"])

@@ -8,7 +8,7 @@ from ledgerfold.operators.aggregate import LEVEL, all_levels, subtotals
 from ledgerfold.operators.shape import rename
 from ledgerfold.plans.report import DIMENSIONS, label_report, tiered_pairs
 from ledgerfold.storage.commits import Output
-from ledgerfold.storage.report_files import CSV_DIALECT, DISPLAY_HEADERS, report_order
+from ledgerfold.storage.report_files import CSV_DIALECT, DISPLAY_HEADERS, sort_report
 from ledgerfold.storage.scratch import materialize
 
 # A readable stem and a digest of the whole name. Names that differ only in case, the empty name, null, and
@@ -28,7 +28,7 @@ def export_entity_slices(invoices: DataFrame, tiers: DataFrame, folder: str) ->
     totals = subtotals(tiered_pairs(invoices, tiers), DIMENSIONS, REPORT_MEASURES, by_entity)
     slices = materialize(label_report(totals).selectExpr("*", f"{ENTITY_FOLDER} AS entity"))
 
-    files = rename(slices.orderBy("entity", *report_order()).drop(LEVEL), DISPLAY_HEADERS)
+    files = rename(sort_report(slices, within=["entity"]).drop(LEVEL), DISPLAY_HEADERS)
     with Output(invoices.sparkSession, folder).replace() as path:
         files.write.options(**CSV_DIALECT).partitionBy("entity").csv(path, mode="append")
 

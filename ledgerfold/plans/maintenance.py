@@ -5,6 +5,7 @@ A name stands for its content: hand in a month only when it is complete, or name
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ledgerfold.plans.changes import DECISION_ORDER, IS_LIVE, IS_NEW, MESSAGE_OR
 from ledgerfold.plans.report import DIMENSIONS, PAIR, attach_tiers, count_tiers
 from ledgerfold.sources.tables import SCHEMAS
 from ledgerfold.storage.batches import BatchTable
+from ledgerfold.storage.scratch import materialize
 from ledgerfold.storage.upserts import UpsertTable
 
 DIMENSION_TYPES = {"legal_entity": "STRING", "counter_party": "STRING", "tier": "BIGINT"}
@@ -57,7 +59,7 @@ class SubtotalTable:
         levels: Sequence[Sequence[str]] | None = None,
         within: Mapping[str, str] | None = None,
     ) -> None:
-        self._tiers = count_tiers(tiers)
+        self._tiers = tiers
         self._measures = measures
         self._levels = levels or all_levels(DIMENSIONS)
         self._within = list(within or {})
@@ -75,7 +77,11 @@ class SubtotalTable:
         """The subtotals of all invoices added so far, with typed dimensions and a ``level_id``."""
         return zero_fill(self._table.read(), self._measures)
 
+    @cached_property
+    def _counted_tiers(self) -> DataFrame:
+        return materialize(count_tiers(self._tiers))
+
     def _subtotals(self, invoices: DataFrame) -> DataFrame:
         pairs = aggregate(invoices, [*self._within, *PAIR], self._measures)
-        tiered = attach_tiers(pairs, self._tiers, self._measures)
+        tiered = attach_tiers(pairs, self._counted_tiers, self._measures)
         return subtotals(tiered, DIMENSIONS, self._measures, self._levels, self._within)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.measures import REPORT_MEASURES, ROW_COUNT, Measure
-from ledgerfold.operators.aggregate import aggregate
-from ledgerfold.operators.hierarchy import chain_heads, roll_up
+from ledgerfold.functions.measures import AMOUNT, REPORT_MEASURES, ROW_COUNT, Measure
+from ledgerfold.operators.aggregate import aggregate, merge_measures
+from ledgerfold.operators.hierarchy import chain_heads, loop_members, roll_up
 from ledgerfold.operators.joins import equi_join
 from ledgerfold.operators.shape import zero_fill
 
@@ -24,7 +24,7 @@ def consolidate_entities(invoices: DataFrame, legal_entities: DataFrame) -> Data
 def ownership_group_totals(invoices: DataFrame, counterparties: DataFrame) -> DataFrame:
     """The measures per ``group_head``, the ultimate owner. An unlisted counterparty heads its own group."""
     measures = (ROW_COUNT, *REPORT_MEASURES)
-    heads = chain_heads(counterparties.selectExpr("counter_party AS node", "parent_party AS parent"))
+    heads = chain_heads(_owners(counterparties))
     invoiced = aggregate(invoices, ["counter_party"], measures)
     groups = (
         equi_join(invoiced, heads.withColumnRenamed("node", "counter_party"), ["counter_party"])
@@ -32,3 +32,18 @@ def ownership_group_totals(invoices: DataFrame, counterparties: DataFrame) -> Da
         .agg(F.count("counter_party").alias("counterparty_count"), *(measure.of_parts() for measure in measures))
     )
     return zero_fill(groups, measures)
+
+
+def circular_ownership(invoices: DataFrame, counterparties: DataFrame) -> DataFrame:
+    """The register rows by which a counterparty ends up owning itself, with the reported ``amount`` it invoices.
+
+    A group on such a loop has no true ultimate owner, so these are the rows to correct.
+    """
+    members = loop_members(_owners(counterparties)).toDF("counter_party", "group_head")
+    owners = counterparties.select("counter_party", "parent_party")
+    invoiced = aggregate(invoices, ["counter_party"], [AMOUNT])
+    return zero_fill(merge_measures([members, owners, invoiced], ["counter_party"], "left"), [AMOUNT])
+
+
+def _owners(counterparties: DataFrame) -> DataFrame:
+    return counterparties.selectExpr("counter_party AS node", "parent_party AS parent")

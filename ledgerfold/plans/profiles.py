@@ -39,7 +39,8 @@ class UsualRange(NamedTuple):
 
 def usual_ranges(rows: DataFrame, signals: Sequence[str]) -> dict[str, UsualRange]:
     """The ``UsualRange`` of each of the columns that has any value."""
-    found = rows.selectExpr(*(f"percentile_approx(double({s}), array(0.005, 0.5, 0.995), 1000)" for s in signals)).first()
+    summaries = [f"percentile_approx(double({signal}), array(0.005, 0.5, 0.995), 1000)" for signal in signals]
+    found = rows.selectExpr(*summaries).first()
     return {signal: UsualRange(*quantiles) for signal, quantiles in zip(signals, found) if quantiles}
 
 
@@ -58,7 +59,7 @@ def estimate_ratings(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
 def flag_unusual(invoices: DataFrame, tiers: DataFrame, threshold: float = 4.5) -> DataFrame:
     """The invoices whose value or rating is over ``threshold`` standard deviations above their counterparty's usual.
 
-    Only upward outliers are flagged, since only those can dominate a sum or set a maximum. An invoice is judged
+    Only upward outliers are flagged, since only those can dominate a sum or set a maximum. An invoice is scored
     against its counterparty's *other* invoices, so it cannot excuse itself. ``finding`` says which figure is
     off, and ``usual_value`` is a typical size, without sign.
     """

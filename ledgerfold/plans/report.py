@@ -15,7 +15,7 @@ from ledgerfold.functions.text import clean_name
 from ledgerfold.operators.aggregate import LEVEL, aggregate, apply_copies, combine, count_copies, subtotals
 from ledgerfold.operators.joins import equi_join, lookup_join
 from ledgerfold.operators.shape import label_totals, zero_fill, zero_fill_all
-from ledgerfold.storage.report_files import report_order
+from ledgerfold.storage.report_files import sort_report
 
 PAIR = ("legal_entity", "counter_party")
 DIMENSIONS = (*PAIR, "tier")
@@ -72,11 +72,6 @@ def report_of(tiered: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return label_report(subtotals(tiered, DIMENSIONS, REPORT_MEASURES, within=within)).drop(LEVEL)
 
 
-def sort_report(report: DataFrame) -> DataFrame:
-    """A finished report in reading order."""
-    return report.orderBy(*report_order())
-
-
 def outer_report(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     """The sorted report, which also shows the counterparties that have a tier but no invoices."""
     return sort_report(report_of(tiered_pairs(invoices, tiers, how="full")))

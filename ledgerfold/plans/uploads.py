@@ -71,7 +71,7 @@ def publish_triage(uploads: DataFrame, folder: str) -> None:
     """
     spark = uploads.sparkSession
     records = _checked_records(uploads).where("NOT is_header")
-    origin = ("file_id", "place AS record_no", "upload_id")
+    origin = ("file_id", "record_no", "upload_id")
     tables = {
         role: records.where(f"file_role = '{role}' AND reason IS NULL").selectExpr(*origin, *columns)
         for role, columns in LAYOUTS.items()

@@ -89,3 +89,17 @@ COUNTERPARTY_GROUP_TOTALS_SQL = f"""
     SELECT coalesce(head, counter_party) AS group_head, count(DISTINCT counter_party) AS counterparty_count,
            count(*) AS row_count, {sql.MEASURES}
     FROM invoices LEFT JOIN heads ON party = counter_party GROUP BY 1"""
+
+
+def ownership_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counterparties that the register shows as owning themselves, directly or through others."""
+    return ownership.circular_ownership(*read_tables(spark, data_dir, "invoices", "counterparties"))
+
+
+OWNERSHIP_LOOPS_SQL = f"""
+    WITH RECURSIVE {OWNERS}
+    SELECT counter_party, group_head, parent_party, {sql.AMOUNT}
+    FROM (SELECT party AS counter_party, min(owner) AS group_head FROM owners GROUP BY 1
+          HAVING bool_or(party = owner))
+    JOIN counterparties USING (counter_party) LEFT JOIN invoices USING (counter_party)
+    GROUP BY 1, 2, 3"""

@@ -56,7 +56,8 @@ SUGGEST_TIER_MATCHES_SQL = f"""
         FROM pairs)
     SELECT counter_party, candidate, IF(a = b, 0, 1) AS distance FROM compared
     WHERE front + back >= longer - 1
-       OR (shorter = longer AND front + back = longer - 2 AND a[front + 1] = b[front + 2] AND a[front + 2] = b[front + 1])"""
+       OR (shorter = longer AND front + back = longer - 2
+           AND a[front + 1] = b[front + 2] AND a[front + 2] = b[front + 1])"""
 
 
 def tier_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,28 @@ REPEATED_INVOICE_IDS_SQL = """
     WHERE a.n > 1"""
 
 
+def rating_override_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each pair's overrides do to its highest rating, and which are unused or contradict each other."""
+    return audits.override_effects(*read_tables(spark, data_dir, "invoices", "rating_overrides"))
+
+
+RATING_OVERRIDE_AUDIT_SQL = f"""
+    SELECT o.*, booked_rating,
+           CASE WHEN n IS NULL THEN 'no_invoices' WHEN override_rating > booked_rating THEN 'raised'
+                WHEN override_rating < booked_rating THEN 'lowered'
+                WHEN override_rating IS NULL AND booked_rating IS NOT NULL THEN 'withdrawn'
+                WHEN override_rating IS NOT NULL AND booked_rating IS NULL THEN 'first_rating'
+                ELSE 'none' END AS effect,
+           coalesce(n, 0) AS invoice_rows, coalesce(amount, 0) AS amount
+    FROM (SELECT entity AS legal_entity, party AS counter_party, count(*) AS override_rows,
+                 count(DISTINCT [rating]) > 1 AS conflicting, max(rating) AS override_rating
+          FROM rating_overrides GROUP BY 1, 2) o
+    LEFT JOIN (SELECT legal_entity, counter_party, count(*) AS n, max(rating) AS booked_rating, {sql.AMOUNT}
+               FROM invoices GROUP BY 1, 2) i
+      ON i.legal_entity IS NOT DISTINCT FROM o.legal_entity
+     AND i.counter_party IS NOT DISTINCT FROM o.counter_party"""
+
+
 def ambiguous_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report labels that stand for several groups."""
     return audits.ambiguous_labels(*read_tables(spark, data_dir, "invoices", "tiers"))

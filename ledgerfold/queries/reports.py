@@ -30,7 +30,7 @@ REPORT_LEFT_SQL = sql.report(sql.joined())
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left report in reading order."""
-    return report.sort_report(report_left(spark, data_dir))
+    return report_files.sort_report(report_left(spark, data_dir))
 
 
 REPORT_ORDER = "legal_entity NULLS LAST, counterparty, try_cast(tier AS BIGINT) NULLS LAST"

@@ -73,7 +73,8 @@ def merge_measures_outer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_MEASURES_OUTER_SQL = f"""
-    SELECT counter_party, tier, {SUMS_WHERE_PRESENT} FROM {sql.joined()} WHERE status IN ('ARAP', 'ACCR') GROUP BY 1, 2"""
+    SELECT counter_party, tier, {SUMS_WHERE_PRESENT}
+    FROM {sql.joined()} WHERE status IN ('ARAP', 'ACCR') GROUP BY 1, 2"""
 
 
 def fill_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ FILL_MEASURES_SQL = f"SELECT legal_entity, counter_party, {sql.MEASURES} FROM in
 
 def pad_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity level alone, in the shape of the report: counterparty and tier read "Total"."""
-    return pad_dimensions(totals(read_table(spark, data_dir, "invoices"), ["legal_entity"], REPORT_MEASURES), DIMENSIONS)
+    by_entity = totals(read_table(spark, data_dir, "invoices"), ["legal_entity"], REPORT_MEASURES)
+    return pad_dimensions(by_entity, DIMENSIONS)
 
 
 PAD_TOTALS_SQL = f"""

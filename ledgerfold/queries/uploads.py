@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.plans import uploads
 from ledgerfold.queries import statements as sql
-from ledgerfold.sources.files import table_blocks
-from ledgerfold.sources.records import infer_column_types
+from ledgerfold.sources.csv import infer_column_types
+from ledgerfold.sources.files import recognised, table_blocks
 from ledgerfold.sources.tables import read_table
 from ledgerfold.storage.scratch import scratch_folder
 
@@ -46,7 +46,8 @@ def report_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SOUND_JOINED = f"""(
-    SELECT * FROM {sql.joined(sql.plain_invoices("uploads"), sql.plain_tiers("uploads"), also="i.upload_id = t.upload_id")}
+    SELECT *
+    FROM {sql.joined(sql.plain_invoices("uploads"), sql.plain_tiers("uploads"), also="i.upload_id = t.upload_id")}
     WHERE upload_id IN (SELECT upload_id FROM ({UPLOAD_RUN_STATUS_SQL}) WHERE outcome = 'ok'))"""
 REPORT_PER_UPLOAD_SQL = sql.report(SOUND_JOINED, within="upload_id,")
 
@@ -65,7 +66,7 @@ QUARANTINE_UPLOAD_RECORDS_SQL = f"""
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each uploaded file, showing where numbers have turned into decimals or text."""
-    return infer_column_types(table_blocks(read_table(spark, data_dir, "uploads")))
+    return infer_column_types(recognised(table_blocks(read_table(spark, data_dir, "uploads"))))
 
 
 CSV_INFER_TYPES_SQL = rf"""
@@ -74,7 +75,8 @@ CSV_INFER_TYPES_SQL = rf"""
                unnest(string_split(regexp_replace(header, '^\x{{FEFF}}', ''), ',')) AS column_name
         FROM {sql.files("uploads")} WHERE n_fields IN (2, 6)),
     cells AS (
-        SELECT names.*, record_no, v[column_no] AS cell FROM names LEFT JOIN {sql.csv_records("uploads")} USING (file_id))
+        SELECT names.*, record_no, v[column_no] AS cell
+        FROM names LEFT JOIN {sql.csv_records("uploads")} USING (file_id))
     SELECT file_id, column_no, column_name,
            CASE WHEN count(cell) = 0 THEN 'empty'
                 WHEN count({sql.integer("cell")}) = count(cell) THEN 'integer'

@@ -21,7 +21,10 @@ def session_builder(app_name: str = "ledgerfold") -> SparkSession.Builder:
         # ANSI mode makes a sum that leaves 64 bits fail instead of wrapping.
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
+        # Where every partition of a lookup turns out this small, a hash join spares sorting the invoices.
+        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+        # Input folders hold many tiny files; with the default of 4 MB, a task would take only 32 of them.
+        .config("spark.sql.files.openCostInBytes", "256k")
         # Recording the Python call site of every column expression costs several JVM calls each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -1,10 +1,13 @@
-"""Ordinary CSV files of one layout, through Spark's own reader."""
+"""CSV files of any layout: reading them with Spark's own reader, and finding the types of their columns."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerfold.functions import text
 from ledgerfold.functions.sql import quote_name
+from ledgerfold.sources.records import split_records
 
 
 def read_csv(
@@ -21,4 +24,32 @@ def read_csv(
     if schema is not None:
         return reader.schema(schema).csv(paths)
     rows = reader.option("inferSchema", True).csv(paths)
-    return rows.withColumns({name: rows[quote_name(name)].cast("bigint") for name, kind in rows.dtypes if kind == "int"})
+    narrow = [name for name, kind in rows.dtypes if kind == "int"]
+    return rows.withColumns({name: F.col(quote_name(name)).cast("bigint") for name in narrow})
+
+
+def infer_column_types(blocks: DataFrame) -> DataFrame:
+    """Per ``file_id`` and column: its name, the narrowest type that holds all its values, and their counts."""
+    titles = text.plain_fields(text.without_byte_order_mark("header"))
+    columns = blocks.where("block_no = 0").selectExpr("file_id", f"posexplode({titles}) AS (index, column_name)")
+    # Each type holds the values of those before it, so a column's type is the latest that any value needs.
+    types = "array('empty', 'integer', 'float', 'string')"
+    needed = f"""CASE WHEN value = '' THEN 0 WHEN NOT {text.is_decimal("value")} THEN 3
+                      WHEN {text.to_integer("value")} IS NULL THEN 2 ELSE 1 END"""
+    counts = (
+        split_records(blocks)
+        .where(f"NOT is_header AND NOT {text.is_blank('record_text')}")
+        .selectExpr("file_id", "n_fields", f"{text.csv_fields('record_text')} AS fields")
+        .selectExpr("file_id", "fields", "explode(sequence(0, n_fields - 1)) AS index")
+        .selectExpr("file_id", "index", "coalesce(get(fields, index), '') AS value")
+        .groupBy("file_id", "index")
+        .agg(F.expr(f"max({needed}) AS needed"), F.expr("count_if(value <> '') AS filled"), F.expr("count(*) AS seen"))
+    )
+    return columns.join(counts.hint("merge"), ["file_id", "index"], "left").selectExpr(
+        "file_id",
+        "index + 1 AS column_no",
+        "column_name",
+        f"{types}[coalesce(needed, 0)] AS inferred_type",
+        "coalesce(filled, 0) AS value_count",
+        "coalesce(seen - filled, 0) AS null_count",
+    )

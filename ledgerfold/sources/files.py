@@ -1,8 +1,8 @@
 """From text files to *blocks*: runs of whole records that each carry their file's header.
 
-A block has the columns ``line_term``, ``header``, ``n_fields``, ``file_role``, ``block_no``, ``is_whole`` and
-``text``, beside those that name its file. Block 0 starts with the header. Because a block is all that parsing
-needs, files of any size and number are read in one pass, and their text is never shuffled.
+Beside the columns that name its file, a block has ``header``, ``n_fields``, ``file_role``, its ``block_no``,
+its ``records``, and ``earlier``, the number of records before it. Block 0 starts with the header. A block is
+all that parsing needs, so files of any size and number are parsed in one pass, and a huge one by many tasks.
 
 A file's record terminator is the one that the caller gives, else the one in its name, as in
 ``march.eol-7C7C.csv`` for ``||``. With neither, CRLF, CR and LF each end a record.
@@ -10,17 +10,20 @@ A file's record terminator is the one that the caller gives, else the one in its
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.sql import quote_text
-from ledgerfold.functions.text import terminator_pattern
+from ledgerfold.functions.text import first_record, plain_fields, split_at_terminators
+from ledgerfold.operators.joins import lookup_join
+from ledgerfold.operators.skew import with_known_size
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.sources.file_io import read_ranges, write_files
 from ledgerfold.sources.tables import INVOICE_COLUMNS, TIER_COLUMNS
 from ledgerfold.storage.filesystem import Folder
 
 BLOCK_BYTES = 4 << 20
+BLOCK_RECORDS = 10_000
 LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 # A file's role follows from the width of its header, and fixes its columns by position.
@@ -33,7 +36,7 @@ class MissingInputError(ValueError):
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write a table of ``file_id``, ``line_term`` and ``file_text`` out as UTF-8 files, named by id and terminator."""
+    """Write a table of ``file_id``, ``line_term`` and ``file_text`` as UTF-8 files, named by id and terminator."""
     target = Folder(files.sparkSession, folder)
     target.create()
     name = "file_id || IF(line_term <> '', '.eol-' || hex(line_term), '') || '.csv'"
@@ -45,67 +48,104 @@ def read_blocks(
     spark: SparkSession, inputs: str | Sequence[str], terminator: str | None = None, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The blocks of the given files, folders or globs. Empty files have none."""
-    paths = [inputs] if isinstance(inputs, str) else list(inputs)
+    paths = [inputs] if isinstance(inputs, str) else sorted(set(inputs))
     return listed_blocks(spark.read.format("binaryFile").load(paths), terminator, block_bytes)
 
 
 def listed_blocks(listing: DataFrame, terminator: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The blocks of a ``binaryFile`` table or stream, with ``path`` and, if a number starts its name, ``file_id``.
 
-    A file up to ``block_bytes`` is one block. A larger one is cut into byte ranges, dealt out to many tasks.
+    A file up to ``block_bytes`` is one block. A larger one is read in byte ranges by many tasks, so ``earlier``
+    is null in its blocks until ``number_blocks`` fills it in.
     """
-    named = r"decode(unhex(regexp_extract(path, r'\.eol-(\p{XDigit}+)\.[^/]*$')), 'UTF-8')"
+    named = r"string(unhex(regexp_extract(path, r'\.eol-(\p{XDigit}+)\.[^/]*$')))"
     files = listing.selectExpr("*", f"{quote_text(terminator) if terminator else named} AS line_term")
-    small = files.where(f"length <= {block_bytes}").selectExpr(
-        "path", "line_term", "0L AS block_no", "true AS is_whole", "content AS opening", "content"
+    raw = files.where(f"length <= {block_bytes}").selectExpr(
+        "path", "line_term", "0L AS block_no", "0L AS earlier", "content AS opening", "content"
     )
-    ranges = (
-        files.where(f"length > {block_bytes}")
-        .selectExpr("path", "line_term", "length", f"explode(sequence(0L, length - 1, {block_bytes}L)) AS start")
-        .selectExpr("*", f"start + {block_bytes} AS stop")
-        .repartition(shuffle_partitions(listing.sparkSession), "path", "start")
-    )
-    large = ranges.mapInArrow(read_ranges, f"{ranges.schema.toDDL()}, opening BINARY, content BINARY").selectExpr(
-        "path", "line_term", f"start DIV {block_bytes} AS block_no", "false AS is_whole", "opening", "content"
-    )
-    blocks = small.union(large).selectExpr(
+    # Spark answers this from the listing alone, without reading a file.
+    if listing.isStreaming or _any(listing.where(f"_metadata.file_size > {block_bytes}")):
+        raw = raw.unionByName(_read_in_ranges(files.where(f"length > {block_bytes}"), block_bytes))
+    texts = raw.selectExpr(
         r"try_cast(regexp_extract(path, r'/(-?\d+)\.[^/]*$') AS BIGINT) AS file_id",
         "* EXCEPT (opening, content)",
-        "decode(opening, 'UTF-8') AS opening",
-        "decode(content, 'UTF-8') AS text",
+        "string(opening) AS opening",
+        "IF(is_valid_utf8(string(content)), string(content), raise_error(path || ' is not UTF-8 text')) AS text",
+    )
+    return _as_blocks(texts)
+
+
+def table_blocks(files: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
+    """The blocks of a table with one whole file per row, in ``file_text``. Its other columns are kept.
+
+    The blocks are dealt out evenly, or one task would have to parse a huge file alone. Moving text costs a
+    fraction of parsing it.
+    """
+    whole = ("'file ' || file_id AS path", "0L AS block_no", "file_text AS opening", "file_text AS text")
+    texts = files.selectExpr("* EXCEPT (file_text)", *whole)
+    return (
+        _as_blocks(texts)
+        .withColumn("block_no", F.expr(f"explode(sequence(0L, (size(records) - 1) DIV {block_records}))"))
+        .withColumn("earlier", F.expr(f"block_no * {block_records}"))
+        .withColumn("records", F.expr(f"slice(records, int(earlier) + 1, {block_records})"))
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "block_no")
     )
-    return _with_header(blocks)
 
 
-def table_blocks(files: DataFrame) -> DataFrame:
-    """The blocks of a table with one whole file per row, in ``file_text``. Its other columns are kept."""
-    whole = ("0L AS block_no", "true AS is_whole", "file_text AS opening", "file_text AS text")
-    return _with_header(files.selectExpr("* EXCEPT (file_text)", "'file ' || file_id AS path", *whole))
+def number_blocks(blocks: DataFrame) -> DataFrame:
+    """Fill in ``earlier``. Only the files that are read in ranges take a second pass for it, to count records."""
+    so_far = Window.partitionBy("path").orderBy("block_no")
+    counted = blocks.where("earlier IS NULL").selectExpr("path", "block_no", "size(records) AS own")
+    offsets = counted.select("path", "block_no", (F.sum("own").over(so_far) - F.col("own")).alias("earlier"))
+    return lookup_join(blocks, with_known_size(offsets), ["path", "block_no"])
 
 
 def file_roles(blocks: DataFrame) -> DataFrame:
     """One row per file, with ``n_fields``, the width of its header, and the ``file_role`` that follows from it."""
-    return blocks.where("block_no = 0").drop("line_term", "header", "block_no", "is_whole", "text")
+    return blocks.where("block_no = 0").select("file_id", "path", "n_fields", "file_role")
 
 
 def recognised(blocks: DataFrame) -> DataFrame:
     """The blocks of invoice files and tier files."""
-    return blocks.where(F.col("file_role") != IGNORED)
+    return blocks.where(f"file_role <> '{IGNORED}'")
 
 
 def require_both_roles(blocks: DataFrame) -> None:
     """Raise ``MissingInputError`` unless each role has a file. The search for a role stops at its first file."""
     for role, columns in LAYOUTS.items():
-        if blocks.where(F.col("file_role") == role).isEmpty():
+        if not _any(file_roles(blocks).where(f"file_role = '{role}'")):
             raise MissingInputError(f"the input has no {role} file: no header has {len(columns)} fields")
 
 
-def _with_header(blocks: DataFrame) -> DataFrame:
-    header = f"split(opening, {terminator_pattern('line_term')}, 2)[0]"
+def _any(rows: DataFrame) -> bool:
+    """Unlike ``isEmpty``, which starts a task for every partition, this tries a few partitions at a time."""
+    return bool(rows.selectExpr("1").take(1))
+
+
+def _read_in_ranges(files: DataFrame, size: int) -> DataFrame:
+    ranges = (
+        files.selectExpr("path", "line_term", f"explode(sequence(0L, (length - 1) DIV {size})) AS block_no")
+        .repartition(shuffle_partitions(files.sparkSession))
+        .selectExpr("*", f"block_no * {size} AS start", f"start + {size} AS stop")
+    )
+    read = ranges.mapInArrow(read_ranges, f"{ranges.schema.toDDL()}, opening BINARY, content BINARY")
+    return read.selectExpr("* EXCEPT (start, stop)", "bigint(NULL) AS earlier")
+
+
+def _as_blocks(texts: DataFrame) -> DataFrame:
+    """Take the header from a file's ``opening``, and the records from a block's ``text``.
+
+    An empty piece after the last terminator is no record, but every file has a header, if only an empty one.
+    """
     roles = " ".join(f"WHEN {len(columns)} THEN '{role}'" for role, columns in LAYOUTS.items())
-    return blocks.selectExpr(
-        "* EXCEPT (opening)",
-        f"{header} AS header",
-        "regexp_count(header, ',') + 1 AS n_fields",
+    records = "greatest(1, size(pieces) - IF(element_at(pieces, -1) = '', 1, 0))"
+    return texts.selectExpr(
+        "* EXCEPT (line_term, opening, text)",
+        f"{first_record('opening', 'line_term')} AS header",
+        f"size({plain_fields('header')}) AS n_fields",
+        f"{split_at_terminators('text', 'line_term')} AS pieces",
+    ).selectExpr(
+        "* EXCEPT (pieces)",
         f"CASE n_fields {roles} ELSE '{IGNORED}' END AS file_role",
+        f"slice(pieces, 1, {records}) AS records",
     )

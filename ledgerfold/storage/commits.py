@@ -5,10 +5,10 @@ or overwritten, so this also holds on object stores, and a failed run never harm
 One writer per folder is assumed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.storage.filesystem import Folder
 
@@ -27,12 +27,23 @@ def commit(folder: Folder, name: str) -> Iterator[str]:
     folder.write_text(f"{path}/{MARKER}", "")
 
 
+def is_committed(folder: Folder, name: str) -> bool:
+    """Whether something has been committed under ``name``."""
+    return bool(folder.glob(f"{name}.*/{MARKER}"))
+
+
 def committed(folder: Folder, prefix: str) -> dict[str, str]:
     """The paths committed under names that start with ``prefix``, keyed and sorted by the rest of the name."""
     paths = [marker.removesuffix(f"/{MARKER}") for marker in folder.glob(f"{prefix}*/{MARKER}")]
     return {path.rpartition("/")[2].removeprefix(prefix).rpartition(".")[0]: path for path in paths}
 
 
+def read_folders(spark: SparkSession, schema: str, paths: Iterable[str | None]) -> DataFrame:
+    """The Parquet rows in committed folders. None stands for a folder that is not there yet."""
+    present = [path for path in paths if path is not None]
+    return spark.read.schema(schema).parquet(*present) if present else spark.createDataFrame([], schema).limit(0)
+
+
 class Output:
     """A result that every run replaces as a whole: the newest committed version is the output.
 

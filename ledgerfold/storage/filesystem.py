@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+GLOB_CHARACTERS = "*?[]{}\\"
+
 
 class Folder:
     """A folder on a Hadoop file system. It can remove only the subfolders that this very object made."""
@@ -13,6 +15,8 @@ class Folder:
         self._files = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
         self.path: str = self._files.makeQualified(self._as_path(path)).toString()
+        if any(character in self.path for character in GLOB_CHARACTERS):
+            raise ValueError(f"Spark would read {self.path} as a pattern; choose a path without {GLOB_CHARACTERS}")
 
     def create(self) -> None:
         """Make the folder if it is not there."""

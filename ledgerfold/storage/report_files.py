@@ -1,12 +1,13 @@
 """Reports as files: sorted CSV, or unordered text lines. Each write replaces the folder's ``Output``."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.labels import join_values
+from ledgerfold.functions.labels import TOTAL, join_values
 from ledgerfold.operators.joins import lookup_join
 from ledgerfold.operators.shape import rename
 from ledgerfold.storage.commits import Output
@@ -45,14 +46,21 @@ def with_display_headers(report: DataFrame) -> DataFrame:
     return rename(report.select(*DISPLAY_HEADERS), DISPLAY_HEADERS)
 
 
-def report_order() -> list[Column]:
-    """Entity with nulls last, counterparty, then tier as a number with the total last. Figures break ties."""
-    return [
-        F.asc_nulls_last("legal_entity"),
-        F.asc("counterparty"),
-        F.expr("try_cast(tier AS BIGINT)").asc_nulls_last(),
-        join_values(["max_rating", "sum_arap", "sum_accr"], ","),
-    ]
+def sort_report(report: DataFrame, within: Sequence[str] = (), single_task: bool = False) -> DataFrame:
+    """A report in reading order: entity with nulls last, counterparty, then tier as a number with the total last.
+
+    Rows with equal labels go by the text of their figures. ``within`` names columns that sort before all these.
+    """
+    # The keys are computed beforehand, because Spark evaluates a sort expression anew in every comparison.
+    keyed = report.withColumns(
+        {
+            "_tier": F.expr(f"CAST(nullif(tier, '{TOTAL}') AS BIGINT)"),
+            "_figures": join_values(["max_rating", "sum_arap", "sum_accr"], ","),
+        }
+    )
+    order = [*within, F.asc_nulls_last("legal_entity"), "counterparty", F.asc_nulls_last("_tier"), "_figures"]
+    ordered = keyed.repartition(1).sortWithinPartitions(*order) if single_task else keyed.orderBy(*order)
+    return ordered.drop("_tier", "_figures")
 
 
 def write_csv_report(report: DataFrame, folder: str, single_file: bool = False) -> str:
@@ -60,8 +68,7 @@ def write_csv_report(report: DataFrame, folder: str, single_file: bool = False)
 
     Every file starts with the header. ``single_file`` sends the report through one task, so it suits small ones.
     """
-    order = report_order()
-    ordered = report.repartition(1).sortWithinPartitions(*order) if single_file else report.orderBy(*order)
+    ordered = sort_report(report, single_task=single_file)
     writer = with_display_headers(ordered).write.options(**CSV_DIALECT, **_file_size(single_file))
     with Output(report.sparkSession, folder).replace() as path:
         writer.csv(path, mode="append")

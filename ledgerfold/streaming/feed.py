@@ -97,7 +97,8 @@ class CurrentSubtotals:
 
     A new version is booked with a plus sign and the one it replaces with a minus sign. A maximum cannot be
     subtracted, so the subtotals are stored per rating, with a count of live invoices: the highest rating is
-    the highest whose count is above zero. A batch thus shuffles and writes only the invoices that it touches.
+    the highest whose count is above zero. A batch looks its invoices up in the stored versions, and then
+    aggregates and writes only those.
     """
 
     def __init__(self, tiers: DataFrame, folder: str) -> None:

@@ -36,7 +36,8 @@ def write_inputs(folder, terminator="\r", **files):
 
 def test_command_line_writes_both_reports_as_single_files(spark, tmp_path, capsys):
     inputs = write_inputs(tmp_path / "in", "\r", a=TIERS, b=INVOICES, c=["x,y,z", "1,2,3"])
-    cli.main([*(f"{inputs}/{name}.csv" for name in "abc"), "-o", str(tmp_path), "--terminator", r"\r", "--single-file"])
+    paths = [f"{inputs}/{name}.csv" for name in "abc"]
+    cli.main([*paths, paths[1], "-o", str(tmp_path), "--terminator", r"\r", "--single-file"])
     published = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
 
     assert part_files(published["outer"]) == [CSV_REPORT]
@@ -53,13 +54,26 @@ def test_one_variant_under_any_terminator(spark, tmp_path, written, declared):
     assert [path.name for path in (tmp_path / "out").iterdir()] == list(published) == ["outer"]
 
 
-@pytest.mark.parametrize(("files", "missing"), [({"a": INVOICES}, "tiers"), ({"a": TIERS}, "invoices"), ({}, "invoices")])
+@pytest.mark.parametrize(
+    ("files", "missing"), [({"a": INVOICES}, "tiers"), ({"a": TIERS}, "invoices"), ({}, "invoices")]
+)
 def test_a_missing_role_is_named(spark, tmp_path, files, missing):
     with pytest.raises(MissingInputError, match=f"no {missing} file"):
         run_reports(spark, write_inputs(tmp_path / "in", **files), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 
+def test_command_line_names_the_file_that_is_not_utf8_and_ignores_strays(spark, tmp_path, capsys):
+    inputs = write_inputs(tmp_path / "in", a=INVOICES, b=TIERS)
+    # Corrupt on purpose, and made up for the test.
+    (tmp_path / "in" / "stray.png").write_bytes(b"\x89\xff\r\n\xfe")
+    cli.main([inputs, "-o", str(tmp_path), "--variant", "left"])
+    (tmp_path / "in" / "latin.csv").write_bytes(b"counter_party,tier\nM\xfcller,3")
+    with pytest.raises(SystemExit):
+        cli.main([inputs, "-o", str(tmp_path), "--variant", "left"])
+    assert "latin.csv is not UTF-8" in capsys.readouterr().err
+
+
 def test_a_failed_run_keeps_the_last_report_and_a_good_one_replaces_it(spark, tmp_path):
     def run(*more_invoices):
         inputs = write_inputs(tmp_path / "in", a=[*INVOICES, *more_invoices], b=TIERS)

@@ -7,13 +7,13 @@ from random import Random
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from ledgerfold.functions import text
 from ledgerfold.sources import file_io
 from ledgerfold.sources.csv import read_csv
-from ledgerfold.sources.files import file_roles, read_blocks, table_blocks, unpack_files
-from ledgerfold.sources.records import accepted, by_header, by_position, numbered_records, split_records
+from ledgerfold.sources.files import file_roles, number_blocks, read_blocks, table_blocks, unpack_files
+from ledgerfold.sources.records import accepted, by_header, by_position, split_records
 from ledgerfold.sources.tables import INVOICE_COLUMNS
 from tests.helpers import bag, frame, ordered
 
@@ -49,17 +49,34 @@ def test_unpacked_files_are_byte_exact(spark, tmp_path):
     assert read_blocks(spark, str(folder), block_bytes=2).where("file_id = 1").first().header == "no end"
 
 
-@pytest.mark.parametrize("block_bytes", [3, 20, 1 << 20])
-def test_records_do_not_depend_on_where_blocks_are_cut(spark, tmp_path, block_bytes):
-    files = scrambled_files(64)
-    unpack_files(frame(spark, files, "input_files"), str(tmp_path))
-    records = numbered_records(read_blocks(spark, str(tmp_path), block_bytes=block_bytes))
+def test_unpacking_again_is_harmless_but_never_replaces_a_file(spark, tmp_path):
+    for _ in range(2):
+        unpack_files(frame(spark, [(1, None, "first")], "input_files"), str(tmp_path))
+    with pytest.raises(PythonException, match="exists with other content"):
+        unpack_files(frame(spark, [(1, None, "second")], "input_files"), str(tmp_path))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["first"]
+
+
+def assert_holds_the_records_of(files, blocks):
     expected = [
         (file_id, number, record, number == 1)
         for file_id, terminator, content in files
         for number, record in enumerate(records_by_hand(content, terminator), start=1)
     ]
-    assert bag(records.select("file_id", "record_no", "record_text", "is_header")) == bag(expected)
+    assert bag(split_records(blocks).select("file_id", "record_no", "record_text", "is_header")) == bag(expected)
+
+
+@pytest.mark.parametrize("block_bytes", [3, 20, 1 << 20])
+def test_records_do_not_depend_on_where_a_file_is_cut(spark, tmp_path, block_bytes):
+    files = scrambled_files(64)
+    unpack_files(frame(spark, files, "input_files"), str(tmp_path))
+    assert_holds_the_records_of(files, number_blocks(read_blocks(spark, str(tmp_path), block_bytes=block_bytes)))
+
+
+@pytest.mark.parametrize("block_records", [1, 3, 1000])
+def test_records_do_not_depend_on_where_a_stored_text_is_cut(spark, block_records):
+    files = [file for file in scrambled_files(64) if file[2]]
+    assert_holds_the_records_of(files, table_blocks(frame(spark, files, "input_files"), block_records))
 
 
 def test_the_search_for_a_block_edge_goes_on_past_its_window(tmp_path, monkeypatch):
@@ -82,16 +99,13 @@ def test_a_given_terminator_decides_what_the_header_is(spark, tmp_path):
 def test_csv_values_match_the_standard_library(spark):
     fields = ["", "a", " a ", '""', '"a,b"', '"say ""hi"""', '""""', 'a"b', ' "a', '"a"b', '"a\\"', '",,"']
     records = [",".join(choice) for choice in product(fields, repeat=3)] + ['x,"never closed, at all']
-    values = f"transform({text.csv_fields('record')}, field -> {text.csv_value('field')})"
-    parsed = frame(spark, [(record,) for record in records], "record STRING").selectExpr(values)
-    expected = [[value or None for value in next(csv.reader([record]))] for record in records]
-    assert [row[0] for row in parsed.collect()] == expected
+    parsed = frame(spark, [(record,) for record in records], "record STRING").selectExpr(text.csv_fields("record"))
+    assert [row[0] for row in parsed.collect()] == [next(csv.reader([record])) for record in records]
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     record = frame(spark, [('1,"' + 'a,""' * 200_000 + '",2',)], "record STRING")
-    field = record.selectExpr(f"{text.csv_fields('record')}[1] AS field")
-    assert field.selectExpr(text.csv_value("field")).first()[0] == 'a,"' * 200_000
+    assert record.selectExpr(text.csv_fields("record")).first()[0] == ["1", 'a,"' * 200_000, "2"]
 
 
 def test_what_counts_as_an_integer(spark):

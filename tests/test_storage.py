@@ -33,6 +33,11 @@ def test_a_folder_removes_only_what_it_made(spark, tmp_path):
     assert folder.glob("*") == [foreign]
 
 
+def test_a_folder_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="as a pattern"):
+        Output(spark, str(tmp_path / "out [q1]"))
+
+
 def test_output_is_the_last_version_that_was_completed(spark, tmp_path):
     def publish(output):
         with output.replace() as path:
