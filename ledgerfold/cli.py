@@ -1,4 +1,4 @@
-"""The command line for the file-to-file report job."""
+"""The command line: the file-to-file report job, and the ready-made queries."""
 
 import argparse
 from collections.abc import Sequence
@@ -6,24 +6,66 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from ledgerfold.plans.file_reports import VARIANTS, run_reports
+from ledgerfold.queries.catalog import all_queries
 from ledgerfold.session import session_builder
+from ledgerfold.storage.commits import Output
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the reports and print the folder that each one was published in."""
-    parser = argparse.ArgumentParser(prog="ledgerfold", description="Subtotal reports from invoice and tier files.")
-    parser.add_argument("inputs", nargs="+", help="files, folders or globs, in any order")
-    parser.add_argument("-o", "--output", required=True, help="folder that gets one subfolder per variant")
-    parser.add_argument("--variant", choices=list(VARIANTS), help="run only this report (default: both)")
-    parser.add_argument("--terminator", type=_unescape, help=r"record terminator, such as '\r' or '||'")
-    parser.add_argument("--single-file", action="store_true", help="write each report as one file")
-    options = parser.parse_args(arguments)
+    """Run one command. A fault in the input ends it with a one-line message and exit code 1."""
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    command = options.pop("command")
     try:
-        published = run_reports(session_builder().getOrCreate(), **vars(options))
+        command(**options)
     except (ValueError, AnalysisException, SparkRuntimeException) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
-    for variant, report in published.items():
-        print(f"{variant}\t{report.path}")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ledgerfold", description="Subtotal reports over invoice ledgers.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    report = commands.add_parser("report", help="turn invoice and tier files into report files")
+    report.add_argument("inputs", nargs="+", help="files, folders or globs, in any order")
+    report.add_argument("-o", "--output", required=True, help="folder that gets one subfolder per variant")
+    report.add_argument("--variant", choices=list(VARIANTS), help="run only this report (default: both)")
+    report.add_argument("--terminator", type=_unescape, help=r"record terminator, such as '\r' or '||'")
+    report.add_argument("--single-file", action="store_true", help="write each report as one file")
+    report.set_defaults(command=_report)
+
+    query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet tables")
+    query.add_argument("name", help="one of the names that 'list' prints")
+    query.add_argument("data_dir", help="folder with invoices.parquet, tiers.parquet and so on")
+    query.add_argument("-o", "--output", help="folder to publish the result in as Parquet (default: show its start)")
+    query.set_defaults(command=_query)
+
+    commands.add_parser("list", help="print the ready-made queries and what each gives").set_defaults(command=_list)
+    return parser
+
+
+def _report(inputs: list[str], output: str, variant: str | None, terminator: str | None, single_file: bool) -> None:
+    published = run_reports(session_builder().getOrCreate(), inputs, output, variant, terminator, single_file)
+    for name, report in published.items():
+        print(f"{name}\t{report.path}")
+
+
+def _query(name: str, data_dir: str, output: str | None) -> None:
+    query = all_queries().get(name)
+    if query is None:
+        raise ValueError(f"there is no query {name!r}; 'list' prints them all")
+    spark = session_builder().getOrCreate()
+    if output is None:
+        query(spark, data_dir).show()
+        return
+    with Output(spark, output).replace() as path:
+        query(spark, data_dir).write.parquet(path, mode="append")
+    print(f"{name}\t{path}")
+
+
+def _list() -> None:
+    for name, query in all_queries().items():
+        print(f"{name:<30}{query.__doc__}")
 
 
 def _unescape(terminator: str) -> str:

@@ -18,7 +18,8 @@ from ledgerfold.storage.scratch import materialize
 
 def chain_heads(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``head``: the name where its chain ends, or the smallest name on the loop it enters."""
-    return _climb(links)[-1].select("node", "head")
+    tops = links.where("parent IS NULL").selectExpr("node", "node AS head")
+    return tops.union(_climb(links)[-1].select("node", "head"))
 
 
 def loop_members(links: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def roll_up(links: DataFrame, own: DataFrame, measures: Sequence[Measure]) -> Da
     # Before pass k, a node's totals reach 2**k levels down; adding them to the owner 2**k levels up doubles that.
     below = own
     for state in passes:
-        aimed = equi_join(below, state.select("node", "target"), ["node"], "inner")
+        aimed = equi_join(below, state.select("node", "target"), ["node"])
         sent = aimed.select(F.explode(F.array("node", "target")).alias("node"), *names).dropna(subset="node")
         below = combine(sent, ["node"], measures)
 
@@ -47,12 +48,13 @@ def roll_up(links: DataFrame, own: DataFrame, measures: Sequence[Measure]) -> Da
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
-    """The state after 0, 1, 2... passes, up to the first in which every node knows its head.
+    """The nodes that have a parent, after 0, 1, 2... passes, up to the first after which all know their head.
 
     After k passes, ``target`` is the name 2**k steps up, null past the end of the chain, and ``smallest`` is
     the smallest name met on the way there.
     """
-    states = [links.selectExpr("node", "parent AS target", "parent AS smallest", "nvl2(parent, NULL, node) AS head")]
+    owned = links.where("parent IS NOT NULL")
+    states = [owned.selectExpr("node", "parent AS target", "parent AS smallest", "string(NULL) AS head")]
     while not states[-1].where("head IS NULL").isEmpty():
         states.append(materialize(_double(states[-1])))
     return states
@@ -63,7 +65,7 @@ def _double(state: DataFrame) -> DataFrame:
         "node AS target", "true AS listed", "target AS next_target", "smallest AS next_smallest", "head AS next_head"
     )
     # The same smallest name on two stretches in a row has been passed twice, with its whole loop in between.
-    head = """coalesce(head, IF(listed, next_head, target), IF(smallest = next_smallest, smallest, NULL))"""
+    head = "coalesce(head, IF(listed, next_head, target), IF(smallest = next_smallest, smallest, NULL))"
     return lookup_join(state, ahead, ["target"]).selectExpr(
         "node", "next_target AS target", "least(smallest, next_smallest) AS smallest", f"{head} AS head"
     )

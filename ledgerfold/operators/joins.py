@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.sql import quote_name
-from ledgerfold.operators.skew import fits_broadcast, hot_key_slices, row_salt
+from ledgerfold.operators.skew import fits_broadcast, hot_key_slices, row_salt, with_known_size
 from ledgerfold.storage.scratch import materialize
 
 JoinKeys = Sequence[str] | Mapping[str, Sequence[str]]
@@ -55,7 +55,7 @@ def lookup_join(
         unused = lookup_join(lookup, rows, {"left": lookup_keys, "right": row_keys}, "anti")
         return lookup_join(rows, lookup, on, "left", store_rows).unionByName(unused, allowMissingColumns=True)
     if how in FILTERING_JOINS:
-        lookup = _columns(lookup, lookup_keys).distinct()
+        lookup = with_known_size(_columns(lookup, lookup_keys).distinct())
     if fits_broadcast(lookup):
         return equi_join(rows, F.broadcast(lookup), on, how)
 

@@ -25,6 +25,7 @@ def with_group_key(totals: DataFrame) -> DataFrame:
 def rating_gaps(invoices: DataFrame) -> DataFrame:
     """Each entity's highest rating for a counterparty, and how far it is below the highest that any entity gave."""
     pairs = zero_fill(aggregate(invoices, PAIR, REPORT_MEASURES), STATUS_SUMS)
+    # A counterparty's window holds one row per entity, however many invoices it has.
     return pairs.selectExpr("*", "max(max_rating) OVER (PARTITION BY counter_party) AS overall").selectExpr(
         *PAIR,
         "max_rating AS pair_max_rating",
@@ -63,7 +64,7 @@ def invoices_at_max_rating(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     group = ["legal_entity", "tier"]
     rated = invoices.where("rating IS NOT NULL")
     pairs = materialize(equi_join(aggregate(rated, PAIR, [MAX_RATING]), count_tiers(tiers), ["counter_party"]))
-    highest = with_known_size(combine(pairs, group, [MAX_RATING]))
+    highest = combine(pairs, group, [MAX_RATING])
     leading = lookup_join(pairs, highest, [*group, "max_rating"], "semi").withColumnRenamed("max_rating", "rating")
     found = lookup_join(rated, with_known_size(leading), [*PAIR, "rating"], "inner")
     return found.selectExpr("*", "explode(sequence(1, coalesce(copies, 1)))").select(*invoices.columns, "tier")

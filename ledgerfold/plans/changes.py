@@ -8,6 +8,7 @@ from ledgerfold.operators.aggregate import LEVEL, aggregate, combine, merge_meas
 from ledgerfold.operators.history import as_of_join, latest
 from ledgerfold.operators.joins import lookup_join
 from ledgerfold.operators.shape import stack, zero_fill
+from ledgerfold.operators.skew import with_known_size
 from ledgerfold.plans.report import DIMENSIONS, lowest_tiers, typed_subtotals
 from ledgerfold.sources.tables import INVOICE_COLUMNS
 
@@ -25,7 +26,7 @@ def restatement(invoices: DataFrame, feed: DataFrame, tiers: DataFrame) -> DataF
     Every row is marked as counting before, after or both, so one pass and one set of subtotals serve both sides.
     """
     messages = feed.where("invoice_id IS NOT NULL")
-    touched = messages.selectExpr("invoice_id", "false AS is_after").distinct()
+    touched = with_known_size(messages.selectExpr("invoice_id", "false AS is_after").distinct())
     booked = lookup_join(invoices.selectExpr("*", "true AS is_before", "true AS is_after"), touched, ["invoice_id"])
     arrived = latest(messages, "invoice_id", MESSAGE_ORDER).where(IS_LIVE)
     rows = stack([booked, arrived.selectExpr(*INVOICE_COLUMNS, "false AS is_before", "true AS is_after")])

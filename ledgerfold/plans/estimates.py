@@ -8,6 +8,7 @@ from ledgerfold.operators.aggregate import LEVEL, aggregate, all_levels, group_b
 from ledgerfold.operators.joins import lookup_join
 from ledgerfold.operators.shape import zero_fill
 from ledgerfold.plans.report import DIMENSIONS, PAIR, SUMMARY_LEVELS, count_tiers, tiered_pairs
+from ledgerfold.storage.scratch import materialize
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%, and next to none for small counts.
 SKETCH_BITS = 14
@@ -55,7 +56,7 @@ def value_quantiles(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     """
     reported = invoices.where(f"value IS NOT NULL AND {IS_REPORTED}").select(*PAIR, "status", "value")
     midpoints = ", ".join(f"{(point + 0.5) / QUANTILE_POINTS}D" for point in range(QUANTILE_POINTS))
-    points = (
+    summaries = (
         lookup_join(reported, count_tiers(tiers), ["counter_party"])
         .groupBy("legal_entity", "tier", "status", "copies")
         .agg(
@@ -63,8 +64,10 @@ def value_quantiles(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
             # Unlike percentile_approx, which goes through doubles, this keeps all 64 bits of a value.
             F.expr(f"kll_sketch_agg_bigint(value, {QUANTILE_SKETCH_SIZE}) AS sketch"),
         )
-        .withColumn("point", F.expr(f"explode(kll_sketch_get_quantile_bigint(sketch, array({midpoints})))"))
+        .selectExpr("* EXCEPT (sketch)", f"kll_sketch_get_quantile_bigint(sketch, array({midpoints})) AS points")
     )
+    # Sketches are random. Storing the points keeps a task that is run again from shuffling different ones.
+    points = materialize(summaries).withColumn("point", F.explode("points"))
     pooled = subtotals(points, DIMENSIONS, [Measure("weight", "sum", "weight")], SUMMARY_LEVELS, ["status", "point"])
 
     groups = [LEVEL, "legal_entity", "tier", "status"]

@@ -14,7 +14,8 @@ from ledgerfold.storage.scratch import materialize
 # A readable stem and a digest of the whole name. Names that differ only in case, the empty name, null, and
 # names too long or too odd for a file system all get folders of their own.
 ENTITY_FOLDER = """coalesce(
-    left(regexp_replace(legal_entity, '[^A-Za-z0-9]+', '_'), 40) || '-' || sha2(legal_entity, 224), 'unnamed')"""
+    left(regexp_replace(legal_entity, '[^A-Za-z0-9]+', '_'), 40) || '-' || left(sha2(legal_entity, 256), 32),
+    'unnamed')"""
 
 
 def export_entity_slices(invoices: DataFrame, tiers: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.measures import IS_REPORTED
 from ledgerfold.operators.holdout import hold_out
 from ledgerfold.operators.joins import equi_join, lookup_join
 from ledgerfold.operators.skew import with_known_size
@@ -59,16 +60,16 @@ def estimate_ratings(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
 def flag_unusual(invoices: DataFrame, tiers: DataFrame, threshold: float = 4.5) -> DataFrame:
     """The invoices whose value or rating is over ``threshold`` standard deviations above their counterparty's usual.
 
-    Only upward outliers are flagged, since only those can dominate a sum or set a maximum. An invoice is scored
-    against its counterparty's *other* invoices, so it cannot excuse itself. ``finding`` says which figure is
-    off, and ``usual_value`` is a typical size, without sign.
+    Only what can distort the report is flagged: upward outliers, and values only where their status is summed.
+    An invoice is scored against its counterparty's *other* invoices, so it cannot excuse itself. ``finding``
+    says which figure is off, and ``usual_value`` is a typical size, without sign.
     """
     signals = invoices.selectExpr("*", f"{MAGNITUDE} AS magnitude", "double(rating) AS grade")
     ranges = dict.fromkeys(SMALLEST_SPREAD, UsualRange(0.0, 0.0, 0.0)) | usual_ranges(signals, list(SMALLEST_SPREAD))
     scored = _with_profiles(signals, tiers, ranges)
     for signal in ranges:
         scored = _with_score(scored, signal)
-    odd_value, odd_rating = f"magnitude_score > {threshold}", f"grade_score > {threshold}"
+    odd_value, odd_rating = f"({IS_REPORTED} AND magnitude_score > {threshold})", f"grade_score > {threshold}"
     return scored.where(f"{odd_value} OR {odd_rating}").selectExpr(
         *invoices.columns,
         "tier",

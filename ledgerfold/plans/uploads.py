@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.joins import lookup_join
-from ledgerfold.operators.skew import with_known_size
 from ledgerfold.plans.file_reports import join_summary, summarize_records
 from ledgerfold.plans.report import report_of
 from ledgerfold.session import map_concurrently
@@ -41,7 +40,7 @@ def upload_status(uploads: DataFrame) -> DataFrame:
 
 def upload_reports(uploads: DataFrame) -> DataFrame:
     """The left report of every upload whose outcome is "ok", each from its own files, keyed by ``upload_id``."""
-    faulty = with_known_size(upload_status(uploads).where("outcome <> 'ok'").select("upload_id"))
+    faulty = upload_status(uploads).where("outcome <> 'ok'")
     sound = lookup_join(uploads, faulty, ["upload_id"], "anti")
     summary = materialize(summarize_records(_checked_records(sound).where("reason IS NULL"), ["upload_id"]))
     return report_of(join_summary(summary, within=["upload_id"]), within=["upload_id"])

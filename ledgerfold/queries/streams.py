@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.queries import statements as sql
-from ledgerfold.sources.tables import read_tables
+from ledgerfold.sources.tables import SCHEMAS, read_table, table_path
 from ledgerfold.storage.scratch import scratch_folder
 from ledgerfold.streaming.feed import CurrentSubtotals, DailySubtotals, EnrichedFeed, RunningReport
 from ledgerfold.streaming.sources import replay_table
@@ -12,10 +12,8 @@ Job = RunningReport | EnrichedFeed | DailySubtotals | CurrentSubtotals
 
 
 def _backfill(job_type: type[Job], spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    rows, tiers = read_tables(spark, data_dir, table, "tiers")
-    folder = scratch_folder(spark, "stream")
-    job = job_type(tiers, f"{folder}/job")
-    job.run(replay_table(rows, f"{folder}/landing"))
+    job = job_type(read_table(spark, data_dir, "tiers"), scratch_folder(spark, "stream"))
+    job.run(replay_table(spark, table_path(data_dir, table), SCHEMAS[table]))
     return job.read()
 
 

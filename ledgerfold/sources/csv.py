@@ -11,16 +11,21 @@ from ledgerfold.sources.records import split_records
 
 
 def read_csv(
-    spark: SparkSession, inputs: str | Sequence[str], schema: str | None = None, multi_line: bool = False
+    spark: SparkSession,
+    inputs: str | Sequence[str],
+    schema: str | None = None,
+    multi_line: bool = False,
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Read double-quote CSV with a header and CR, LF or CRLF terminators. Empty fields are null.
 
     Without a ``schema``, an extra pass infers the types, with all integers 64 bits wide. A file whose header
     differs from the others fails the job rather than being misread. ``multi_line`` allows line breaks inside
-    quotes, at the price of reading each file in one task.
+    quotes, at the price of reading each file in one task. Short records are padded and long ones cut, unless
+    ``mode`` is "FAILFAST".
     """
     paths = [inputs] if isinstance(inputs, str) else list(inputs)
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line, mode=mode)
     if schema is not None:
         return reader.schema(schema).csv(paths)
     rows = reader.option("inferSchema", True).csv(paths)

@@ -1,10 +1,11 @@
 """Reports as files: sorted CSV, or unordered text lines. Each write replaces the folder's ``Output``."""
 
+import re
 from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.labels import TOTAL, join_values
@@ -94,28 +95,39 @@ def text_lines(report: DataFrame) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` of a published text report, the header included."""
-    return _published_records(spark, folder, TEXT_RECORD).selectExpr("explode(records) AS line")
+    return _published_files(spark, folder).select(F.explode(_records(TEXT_RECORD)).alias("line"))
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` of a published CSV report, in order and with its ``line_no``. The header comes once."""
-    files = _published_records(spark, folder, CSV_RECORD)
-    # One row per file, no more than the listing that Spark holds anyway, gives each file's first line number.
-    task, sequel = (rf"int(regexp_extract(path, r'/part-(\d+)-[^/]*-c(\d+)[^/-]*$', {group}))" for group in (1, 2))
-    _, _, paths, sizes = zip(*sorted(files.selectExpr(task, sequel, "path", "size(records) - 1").collect()))
-    starts = spark.createDataFrame(pa.table({"path": paths, "start": list(accumulate(sizes[:-1], initial=1))}))
+    files = _published_files(spark, folder)
+    # One count per file, no more than the listing that Spark holds anyway, tells where each file's lines start.
+    sizes = dict(files.select("path", F.size(_records(CSV_RECORD)) - 1).collect())
+    paths = sorted(sizes, key=_write_order)
+    starts = list(accumulate((sizes[path] for path in paths[:-1]), initial=1))
+    places = spark.createDataFrame(pa.table({"path": paths, "file_no": range(len(paths)), "start": starts}))
     return (
-        lookup_join(files, starts, ["path"])
-        .selectExpr("path", "start", "posexplode(records) AS (index, line)")
-        .where((F.col("index") > 0) | (F.col("path") == paths[0]))
+        lookup_join(files, places, ["path"])
+        .repartitionById(len(paths), F.col("file_no").cast("int"))
+        .select("file_no", "start", F.posexplode(_records(CSV_RECORD)).alias("index", "line"))
+        .where("index > 0 OR file_no = 0")
         .selectExpr("start + index AS line_no", "line")
-        .orderBy("line_no")
     )
 
 
-def _published_records(spark: SparkSession, folder: str, record: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(Output(spark, folder).require())
-    return files.select("path", F.regexp_extract_all(F.decode("content", "UTF-8"), F.lit(record)).alias("records"))
+def _published_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file. Unless a single file was asked for, ``RECORDS_PER_FILE`` keeps each one small."""
+    return spark.read.format("binaryFile").load(Output(spark, folder).require())
+
+
+def _records(pattern: str) -> Column:
+    return F.regexp_extract_all(F.col("content").cast("string"), F.lit(pattern))
+
+
+def _write_order(path: str) -> tuple[int, int]:
+    """The task that wrote a part file, and the file's place among that task's files."""
+    task, sequel = re.search(r"/part-(\d+)-[^/]*-c(\d+)\.csv$", path).groups()
+    return int(task), int(sequel)
 
 
 def _file_size(single_file: bool) -> dict[str, int]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.operators.history import latest
 from ledgerfold.operators.joins import lookup_join
-from ledgerfold.operators.skew import with_known_size
 from ledgerfold.storage.batches import BatchTable
 
 STARTING_ROWS = "start"
@@ -51,6 +50,5 @@ class UpsertTable:
 
     def _apply_changes(self, parts: DataFrame) -> DataFrame:
         changes = parts.where(f"NOT {self._is_untouched}")
-        changed_keys = with_known_size(changes.select(self._key).distinct())
-        untouched = lookup_join(parts.where(self._is_untouched), changed_keys, [self._key], "anti")
+        untouched = lookup_join(parts.where(self._is_untouched), changes, [self._key], "anti")
         return untouched.unionByName(latest(changes, self._key, self._order))

@@ -39,6 +39,11 @@ def bag(result):
     return Counter(result if isinstance(result, list) else ordered(result))
 
 
+def comparable(rows):
+    """Like ``bag``, with fractions cut to the twelve digits on which two engines can be expected to agree."""
+    return bag([tuple(f"{value + 0.0:.12g}" if isinstance(value, float) else value for value in row) for row in rows])
+
+
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:

@@ -1,17 +1,30 @@
 """Sketches and samples stay within their stated error of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from random import Random
 
 import pytest
 
 from ledgerfold.queries import estimates
 from ledgerfold.queries import statements as sql
-from tests.helpers import ordered, run_sql
+from tests.helpers import ordered, run_sql, write_tables
 
 SUMMARY_GROUPS = "GROUPING SETS ((legal_entity, tier), (legal_entity), (tier))"
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """Groups with many times more names, ids and values than the sketches can hold, and a much-repeated tier row."""
+    random = Random(13)
+    parties = [None] * 2500 + ["heavy"] * 2450 + ["light"] * 1150 + ["copied"] * 30
+    parties += [f"C{random.randrange(60_000)}" for _ in range(120_000 - len(parties))]
+    random.shuffle(parties)
+    invoices = [(n, "L", party, 1, "ARAP", -n if party == "copied" else n) for n, party in enumerate(parties)]
+    tiers = [(f"C{n}", n % 2) for n in range(50_000)] + [("copied", 1)] * 1000
+    return write_tables(tmp_path_factory.mktemp("crowded"), {"invoices": invoices, "tiers": tiers})
+
+
+@pytest.fixture(params=["medium_dir", "crowded_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

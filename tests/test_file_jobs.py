@@ -10,7 +10,7 @@ from ledgerfold import cli
 from ledgerfold.plans import uploads
 from ledgerfold.plans.exports import export_entity_slices
 from ledgerfold.plans.file_reports import run_reports
-from ledgerfold.queries import reports
+from ledgerfold.queries import reports, totals
 from ledgerfold.sources.files import MissingInputError
 from ledgerfold.sources.tables import read_table, read_tables
 from ledgerfold.storage import report_files
@@ -37,7 +37,7 @@ def write_inputs(folder, terminator="\r", **files):
 def test_command_line_writes_both_reports_as_single_files(spark, tmp_path, capsys):
     inputs = write_inputs(tmp_path / "in", "\r", a=TIERS, b=INVOICES, c=["x,y,z", "1,2,3"])
     paths = [f"{inputs}/{name}.csv" for name in "abc"]
-    cli.main([*paths, paths[1], "-o", str(tmp_path), "--terminator", r"\r", "--single-file"])
+    cli.main(["report", *paths, paths[1], "-o", str(tmp_path), "--terminator", r"\r", "--single-file"])
     published = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
 
     assert part_files(published["outer"]) == [CSV_REPORT]
@@ -67,13 +67,23 @@ def test_command_line_names_the_file_that_is_not_utf8_and_ignores_strays(spark,
     inputs = write_inputs(tmp_path / "in", a=INVOICES, b=TIERS)
     # Corrupt on purpose, and made up for the test.
     (tmp_path / "in" / "stray.png").write_bytes(b"\x89\xff\r\n\xfe")
-    cli.main([inputs, "-o", str(tmp_path), "--variant", "left"])
+    cli.main(["report", inputs, "-o", str(tmp_path), "--variant", "left"])
     (tmp_path / "in" / "latin.csv").write_bytes(b"counter_party,tier\nM\xfcller,3")
     with pytest.raises(SystemExit):
-        cli.main([inputs, "-o", str(tmp_path), "--variant", "left"])
+        cli.main(["report", inputs, "-o", str(tmp_path), "--variant", "left"])
     assert "latin.csv is not UTF-8" in capsys.readouterr().err
 
 
+def test_command_line_lists_and_publishes_queries(spark, small_dir, tmp_path, capsys):
+    cli.main(["list"])
+    assert "The total invoice value per key" in capsys.readouterr().out
+    cli.main(["query", "group_sum", small_dir, "-o", str(tmp_path)])
+    assert bag(spark.read.parquet(capsys.readouterr().out.split()[1])) == bag(totals.group_sum(spark, small_dir))
+    with pytest.raises(SystemExit):
+        cli.main(["query", "group_mean", small_dir])
+    assert "no query 'group_mean'" in capsys.readouterr().err
+
+
 def test_a_failed_run_keeps_the_last_report_and_a_good_one_replaces_it(spark, tmp_path):
     def run(*more_invoices):
         inputs = write_inputs(tmp_path / "in", a=[*INVOICES, *more_invoices], b=TIERS)

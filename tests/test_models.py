@@ -76,6 +76,7 @@ def test_planted_slips_are_flagged_and_ordinary_invoices_are_not(spark):
         for party, (size, grade) in habits.items()
         for _ in range(40)
     ]
+    ordinary.append((0, "L", "C0", habits["C0"][1], "PEND", 10**15))
     # Slips made up for the test. The first two would be unremarkable for the counterparty "large".
     planted = {
         (1, "L", "small", 2, "ARAP", 2_000_000): "value",

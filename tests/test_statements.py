@@ -1,25 +1,13 @@
 """Every query that has a SQL statement returns exactly what the statement does, on several kinds of data."""
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import ledgerfold.queries
-from tests.helpers import bag, ordered, run_sql
-
-MODULES = [
-    importlib.import_module(f"ledgerfold.queries.{module.name}")
-    for module in pkgutil.iter_modules(ledgerfold.queries.__path__)
-]
-STATED = {
-    name: (query, getattr(module, f"{name.upper()}_SQL"))
-    for module in MODULES
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if hasattr(module, f"{name.upper()}_SQL")
-}
+from ledgerfold.queries.catalog import all_queries, statement_of
+from tests.helpers import comparable, ordered, run_sql
+
+STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 # Per kind of data, the fixtures for the session and the data folder.
 SETTINGS = {
     "small": ("spark", "small_dir"),
@@ -40,21 +28,17 @@ def results(request):
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["data"]): pool.submit(
-            run, STATED[case["name"]][0], *map(request.getfixturevalue, SETTINGS[case["data"]])
+            run, STATED[case["name"]], *map(request.getfixturevalue, SETTINGS[case["data"]])
         )
         for case in selected
     }
     pool.shutdown(cancel_futures=True)
 
 
-def comparable(rows):
-    return bag([tuple(f"{value + 0.0:.12g}" if isinstance(value, float) else value for value in row) for row in rows])
-
-
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", SETTINGS)
 def test_query_matches_its_statement(request, results, name, data):
     columns, rows = results[name, data].result()
-    expected_columns, expected = run_sql(request.getfixturevalue(SETTINGS[data][1]), STATED[name][1])
+    expected_columns, expected = run_sql(request.getfixturevalue(SETTINGS[data][1]), statement_of(STATED[name]))
     assert columns == expected_columns
     assert comparable(rows) == comparable(expected)
