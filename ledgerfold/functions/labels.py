@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.sql import quote_name, quote_text
 
+# What a report shows for a dimension that it rolls up, and what stands between the parts of a group key.
 TOTAL = "Total"
 KEY_SEPARATOR = "-"
 

@@ -35,7 +35,11 @@ def to_integer(text: str) -> str:
 
 def split_at_terminators(text: str, terminator: str) -> str:
     """The pieces between a declared terminator, matched literally, or between CRLF, CR and LF if there is none."""
-    pattern = rf"IF({terminator} <> '', regexp_replace({terminator}, r'\W', r'\\$0'), r'\r\n|\r|\n')"
+    # Splitting at one character is several times faster than at alternatives, and most files use only one.
+    pattern = rf"""CASE WHEN {terminator} <> '' THEN regexp_replace({terminator}, r'\W', r'\\$0')
+                        WHEN NOT contains({text}, '\r') THEN '\n'
+                        WHEN NOT contains({text}, '\n') THEN '\r'
+                        ELSE r'\r\n|\r|\n' END"""
     return f"split({text}, {pattern}, -1)"
 
 

@@ -9,7 +9,7 @@ from ledgerfold.functions.measures import REPORT_MEASURES, ROW_COUNT
 from ledgerfold.operators.aggregate import COPIES, aggregate
 from ledgerfold.plans.report import DIMENSIONS, attach_tiers, report_of
 from ledgerfold.session import map_concurrently
-from ledgerfold.sources.files import read_blocks, recognised, require_both_roles
+from ledgerfold.sources.files import file_blocks, file_roles, list_files, recognised, require_both_roles
 from ledgerfold.sources.records import accepted, by_header, by_position, split_records
 from ledgerfold.storage.report_files import write_csv_report, write_text_report
 from ledgerfold.storage.scratch import materialize
@@ -72,8 +72,9 @@ def run_reports(
     ``inputs`` are files, folders or globs in any order, and each file takes its role from its header. A run
     that fails or is stopped leaves the previously published report in place.
     """
-    blocks = read_blocks(spark, inputs, terminator)
-    require_both_roles(blocks)
+    listing = list_files(spark, inputs)
+    require_both_roles(file_roles(listing, terminator))
+    blocks = file_blocks(listing, terminator)
     names = [variant] if variant in VARIANTS else list(VARIANTS)
     reports = dict(zip(names, map_concurrently(spark, lambda name: report_from_blocks(blocks, name), names)))
 

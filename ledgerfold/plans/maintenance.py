@@ -49,6 +49,7 @@ class SubtotalTable:
     """Stored subtotals against a fixed tier lookup, to which invoices are added without rereading earlier ones.
 
     ``within`` maps further columns of the invoices to their SQL types; each value gets subtotals of its own.
+    Groups whose merged measures do not meet the SQL condition ``keep`` are dropped.
     """
 
     def __init__(
@@ -58,6 +59,7 @@ class SubtotalTable:
         measures: Sequence[Measure] = REPORT_MEASURES,
         levels: Sequence[Sequence[str]] | None = None,
         within: Mapping[str, str] | None = None,
+        keep: str = "true",
     ) -> None:
         self._tiers = tiers
         self._measures = measures
@@ -67,12 +69,18 @@ class SubtotalTable:
         keys = {**(within or {}), LEVEL: "INT", **used}
         columns = {**keys, **{measure.name: "BIGINT" for measure in measures}}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        self._table = BatchTable(tiers.sparkSession, folder, schema, lambda parts: combine(parts, list(keys), measures))
+        self._table = BatchTable(
+            tiers.sparkSession, folder, schema, merge=lambda parts: combine(parts, list(keys), measures).where(keep)
+        )
 
     def add(self, batches: Mapping[str, DataFrame]) -> None:
         """Add named batches of invoices. Names that were added before are skipped."""
         self._table.add_all({name: self._subtotals(invoices) for name, invoices in batches.items()})
 
+    def compact(self) -> None:
+        """Fold the batches added so far into one set of subtotals. This also happens by itself every few batches."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """The subtotals of all invoices added so far, with typed dimensions and a ``level_id``."""
         return zero_fill(self._table.read(), self._measures)

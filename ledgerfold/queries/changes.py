@@ -14,6 +14,7 @@ def invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = maintenance.invoice_table(spark, scratch_folder(spark, "invoices"))
     table.start(invoices)
     table.merge(maintenance.monthly_batches(feed.where("invoice_id IS NOT NULL")))
+    table.compact()
     return table.read().select(*INVOICE_COLUMNS, "message_id")
 
 
@@ -26,6 +27,7 @@ def tier_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = maintenance.tier_table(spark, scratch_folder(spark, "tiers"))
     table.start(tiers)
     table.merge({"decisions": decisions})
+    table.compact()
     return table.read().select(*TIER_COLUMNS, "change_id")
 
 
@@ -41,6 +43,7 @@ def report_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices, feed, tiers = read_tables(spark, data_dir, "invoices", "invoice_feed", "tiers")
     table = maintenance.SubtotalTable(tiers, scratch_folder(spark, "subtotals"))
     table.add({"ledger": invoices, **maintenance.monthly_new_invoices(feed)})
+    table.compact()
     return table.read()
 
 

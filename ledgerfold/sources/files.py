@@ -44,35 +44,23 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     named.mapInArrow(write_files, "path STRING").write.format("noop").mode("append").save()
 
 
-def read_blocks(
-    spark: SparkSession, inputs: str | Sequence[str], terminator: str | None = None, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """The blocks of the given files, folders or globs. Empty files have none."""
-    paths = [inputs] if isinstance(inputs, str) else sorted(set(inputs))
-    return listed_blocks(spark.read.format("binaryFile").load(paths), terminator, block_bytes)
+def list_files(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
+    """The given files, folders or globs as a ``binaryFile`` table. Spark leaves out files of no bytes."""
+    return spark.read.format("binaryFile").load([inputs] if isinstance(inputs, str) else sorted(set(inputs)))
 
 
-def listed_blocks(listing: DataFrame, terminator: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def file_blocks(listing: DataFrame, terminator: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The blocks of a ``binaryFile`` table or stream, with ``path`` and, if a number starts its name, ``file_id``.
 
     A file up to ``block_bytes`` is one block. A larger one is read in byte ranges by many tasks, so ``earlier``
     is null in its blocks until ``number_blocks`` fills it in.
     """
-    named = r"string(unhex(regexp_extract(path, r'\.eol-(\p{XDigit}+)\.[^/]*$')))"
-    files = listing.selectExpr("*", f"{quote_text(terminator) if terminator else named} AS line_term")
-    raw = files.where(f"length <= {block_bytes}").selectExpr(
-        "path", "line_term", "0L AS block_no", "0L AS earlier", "content AS opening", "content"
-    )
-    # Spark answers this from the listing alone, without reading a file.
-    if listing.isStreaming or _any(listing.where(f"_metadata.file_size > {block_bytes}")):
-        raw = raw.unionByName(_read_in_ranges(files.where(f"length > {block_bytes}"), block_bytes))
-    texts = raw.selectExpr(
-        r"try_cast(regexp_extract(path, r'/(-?\d+)\.[^/]*$') AS BIGINT) AS file_id",
-        "* EXCEPT (opening, content)",
-        "string(opening) AS opening",
-        "IF(is_valid_utf8(string(content)), string(content), raise_error(path || ' is not UTF-8 text')) AS text",
-    )
-    return _as_blocks(texts)
+    return _read_blocks(listing, terminator, block_bytes, last_block=f"(length - 1) DIV {block_bytes}")
+
+
+def file_roles(listing: DataFrame, terminator: str | None = None) -> DataFrame:
+    """Each file's ``n_fields``, the width of its header, and its ``file_role``. Only first blocks are read."""
+    return _read_blocks(listing, terminator, BLOCK_BYTES, "0L").select("file_id", "path", "n_fields", "file_role")
 
 
 def table_blocks(files: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
@@ -100,20 +88,15 @@ def number_blocks(blocks: DataFrame) -> DataFrame:
     return lookup_join(blocks, with_known_size(offsets), ["path", "block_no"])
 
 
-def file_roles(blocks: DataFrame) -> DataFrame:
-    """One row per file, with ``n_fields``, the width of its header, and the ``file_role`` that follows from it."""
-    return blocks.where("block_no = 0").select("file_id", "path", "n_fields", "file_role")
-
-
 def recognised(blocks: DataFrame) -> DataFrame:
     """The blocks of invoice files and tier files."""
     return blocks.where(f"file_role <> '{IGNORED}'")
 
 
-def require_both_roles(blocks: DataFrame) -> None:
-    """Raise ``MissingInputError`` unless each role has a file. The search for a role stops at its first file."""
+def require_both_roles(roles: DataFrame) -> None:
+    """Raise ``MissingInputError`` unless ``file_roles`` has both. The search for one stops at its first file."""
     for role, columns in LAYOUTS.items():
-        if not _any(file_roles(blocks).where(f"file_role = '{role}'")):
+        if not _any(roles.where(f"file_role = '{role}'")):
             raise MissingInputError(f"the input has no {role} file: no header has {len(columns)} fields")
 
 
@@ -122,9 +105,28 @@ def _any(rows: DataFrame) -> bool:
     return bool(rows.selectExpr("1").take(1))
 
 
-def _read_in_ranges(files: DataFrame, size: int) -> DataFrame:
+def _read_blocks(listing: DataFrame, terminator: str | None, size: int, last_block: str) -> DataFrame:
+    """The blocks of each file up to the one whose number the SQL expression ``last_block`` gives."""
+    named = r"string(unhex(regexp_extract(path, r'\.eol-(\p{XDigit}+)\.[^/]*$')))"
+    files = listing.selectExpr("*", f"{quote_text(terminator) if terminator else named} AS line_term")
+    raw = files.where(f"length <= {size}").selectExpr(
+        "path", "line_term", "0L AS block_no", "0L AS earlier", "content AS opening", "content"
+    )
+    # Spark answers this from the listing alone, without reading a file.
+    if listing.isStreaming or _any(listing.where(f"_metadata.file_size > {size}")):
+        raw = raw.unionByName(_read_in_ranges(files.where(f"length > {size}"), size, last_block))
+    texts = raw.selectExpr(
+        r"try_cast(regexp_extract(path, r'/(-?\d+)\.[^/]*$') AS BIGINT) AS file_id",
+        "* EXCEPT (opening, content)",
+        "string(opening) AS opening",
+        "IF(is_valid_utf8(string(content)), string(content), raise_error(path || ' is not UTF-8 text')) AS text",
+    )
+    return _as_blocks(texts)
+
+
+def _read_in_ranges(files: DataFrame, size: int, last_block: str) -> DataFrame:
     ranges = (
-        files.selectExpr("path", "line_term", f"explode(sequence(0L, (length - 1) DIV {size})) AS block_no")
+        files.selectExpr("path", "line_term", f"explode(sequence(0L, {last_block})) AS block_no")
         .repartition(shuffle_partitions(files.sparkSession))
         .selectExpr("*", f"block_no * {size} AS start", f"start + {size} AS stop")
     )

@@ -5,6 +5,7 @@ or overwritten, so this also holds on object stores, and a failed run never harm
 One writer per folder is assumed.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.storage.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 MARKER = "_COMMITTED"
 
 
@@ -25,6 +28,7 @@ def commit(folder: Folder, name: str) -> Iterator[str]:
         folder.discard_own(path)
         raise
     folder.write_text(f"{path}/{MARKER}", "")
+    log.info("committed %s", path)
 
 
 def is_committed(folder: Folder, name: str) -> bool:

@@ -105,7 +105,7 @@ class CurrentSubtotals:
         self._folder = folder
         self._versions = BatchTable(tiers.sparkSession, f"{folder}/versions", SCHEMAS["invoice_feed"], _latest_versions)
         self._by_rating = SubtotalTable(
-            tiers, f"{folder}/subtotals", (LIVE_ROWS, *STATUS_SUMS), within={"rating": "BIGINT"}
+            tiers, f"{folder}/subtotals", (LIVE_ROWS, *STATUS_SUMS), within={"rating": "BIGINT"}, keep="live_rows > 0"
         )
 
     def run(self, feed: DataFrame, every: str | None = None) -> None:
@@ -114,7 +114,7 @@ class CurrentSubtotals:
 
     def read(self) -> DataFrame:
         """The seven levels over the invoices that are live now."""
-        live = self._by_rating.read().where(f"{LIVE_ROWS.name} > 0").withColumnRenamed("rating", MAX_RATING.name)
+        live = self._by_rating.read().withColumnRenamed("rating", MAX_RATING.name)
         return zero_fill(combine(live, [LEVEL, *DIMENSIONS], REPORT_MEASURES), REPORT_MEASURES)
 
     def _apply(self, messages: DataFrame, name: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.errors import PythonException, SparkRuntimeException
 from ledgerfold.functions import text
 from ledgerfold.sources import file_io
 from ledgerfold.sources.csv import read_csv
-from ledgerfold.sources.files import file_roles, number_blocks, read_blocks, table_blocks, unpack_files
+from ledgerfold.sources.files import file_blocks, file_roles, list_files, number_blocks, table_blocks, unpack_files
 from ledgerfold.sources.records import accepted, by_header, by_position, split_records
 from ledgerfold.sources.tables import INVOICE_COLUMNS
 from tests.helpers import bag, frame, ordered
@@ -46,7 +46,7 @@ def test_unpacked_files_are_byte_exact(spark, tmp_path):
         "-3.eol-0D.csv": b"",
         "4.csv": b"x\r\n",
     }
-    assert read_blocks(spark, str(folder), block_bytes=2).where("file_id = 1").first().header == "no end"
+    assert file_blocks(list_files(spark, str(folder)), block_bytes=2).where("file_id = 1").first().header == "no end"
 
 
 def test_unpacking_again_is_harmless_but_never_replaces_a_file(spark, tmp_path):
@@ -70,7 +70,8 @@ def assert_holds_the_records_of(files, blocks):
 def test_records_do_not_depend_on_where_a_file_is_cut(spark, tmp_path, block_bytes):
     files = scrambled_files(64)
     unpack_files(frame(spark, files, "input_files"), str(tmp_path))
-    assert_holds_the_records_of(files, number_blocks(read_blocks(spark, str(tmp_path), block_bytes=block_bytes)))
+    blocks = file_blocks(list_files(spark, str(tmp_path)), block_bytes=block_bytes)
+    assert_holds_the_records_of(files, number_blocks(blocks))
 
 
 @pytest.mark.parametrize("block_records", [1, 3, 1000])
@@ -92,7 +93,7 @@ def test_the_search_for_a_block_edge_goes_on_past_its_window(tmp_path, monkeypat
 
 def test_a_given_terminator_decides_what_the_header_is(spark, tmp_path):
     (tmp_path / "tiers.csv").write_text("counter_party,tier;A,1;B,2")
-    roles = [file_roles(read_blocks(spark, str(tmp_path), terminator)).first() for terminator in (";", None)]
+    roles = [file_roles(list_files(spark, str(tmp_path)), terminator).first() for terminator in (";", None)]
     assert [(role.n_fields, role.file_role) for role in roles] == [(2, "tiers"), (4, "ignored")]
 
 
