@@ -1,4 +1,13 @@
-"""An exact join of names that are at most one typing slip apart."""
+"""An exact join of names that are at most one typing slip apart.
+
+Each candidate is filed under the hash of its text, and under one hash per character with a gap in that
+character's place. Each name looks up what it could have been before one slip. Because the gap's place is part
+of the hash, two texts meet only if they match, however many others share a prefix or a suffix.
+
+A text's hash is the XOR of one mark per character and place. An edit only exchanges or shifts marks, so all the
+variants of a text take time in proportion to its length. The search shuffles only hashes, and the pairs that it
+finds are confirmed on their texts.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,36 +16,24 @@ from ledgerfold.functions.text import fold
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.storage.scratch import materialize
 
+WITH_GAP = "IF(letter = '', whole, whole ^ xxhash64(letter, place))"
+
 
 def near_matches(names: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every pair of a ``name`` and a ``candidate`` at ``distance`` 0 or 1, ignoring ASCII case and outer spaces.
 
     Both arguments have one text column. Distance 1 is one inserted, deleted or replaced character, or two
     neighbours swapped.
-
-    Each candidate is filed under a hash of its text, and under one hash per character with a gap in that
-    character's place. Each name looks up what it could have been before one slip. Because the gap's place is
-    part of the hash, two texts meet only if they match, however many others share a prefix or a suffix. The
-    search shuffles only hashes, and the pairs that it finds are confirmed on their texts.
     """
     names, candidates = materialize(_folded(names, "name")), _folded(candidates, "candidate")
-    filed = _cuts(candidates, "candidate").selectExpr(
-        "candidate_id", "IF(back = '', xxhash64(front), xxhash64(front, substr(back, 2))) AS probe"
-    )
-    slips = [
-        "xxhash64(front, back), NULL",  # a character is missing
-        "xxhash64(front, substr(back, 2)), NULL",  # one is wrong
-        "xxhash64(front || substr(back, 2)), NULL",  # one is too many, or, at the last cut, none
-        f"xxhash64({_swapped('name_text', 'cut')}), cut",
-    ]
-    wanted = _cuts(names, "name").selectExpr("name_id", f"stack(4, {', '.join(slips)}) AS (probe, swap_at)")
+    filed = _letters(candidates, "candidate").selectExpr("candidate_id", f"{WITH_GAP} AS probe")
     # Spark's size estimates ignore explode, so it must not be left to broadcast one of these sides.
-    found = filed.hint("merge").join(wanted, "probe")
-    pairs = found.groupBy("name_id", "candidate_id").agg(F.max("swap_at").alias("swap_at"))
+    found = filed.hint("merge").join(_corrections(_letters(names, "name")), "probe")
+    pairs = found.groupBy("name_id", "candidate_id").agg(F.max("place").alias("place"))
     return (
         pairs.join(names, "name_id")
         .join(candidates, "candidate_id")
-        .where(f"levenshtein(name_text, candidate_text, 1) >= 0 OR {_swapped('name_text', 'swap_at')} = candidate_text")
+        .where(_differ_only_at("place", "name_text", "candidate_text"))
         .selectExpr("name", "candidate", "IF(name_text = candidate_text, 0, 1) AS distance")
     )
 
@@ -46,15 +43,43 @@ def _folded(texts: DataFrame, side: str) -> DataFrame:
     return distinct.selectExpr(side, f"{fold(side)} AS {side}_text", f"xxhash64({side}_text) AS {side}_id")
 
 
-def _cuts(folded: DataFrame, side: str) -> DataFrame:
-    """Every way to cut each distinct text into a ``front`` and a ``back``, either of which may be empty."""
-    text = f"{side}_text"
+def _letters(folded: DataFrame, side: str) -> DataFrame:
+    """Each ``letter`` and its ``place`` in each distinct text, closed by an empty one, with the ``whole`` hash."""
+    letters = f"array_append(array_remove(split({side}_text, ''), ''), '')"
+    marks = "transform(letters, (letter, place) -> xxhash64(letter, place))"
     # A fixed number of partitions, because the work is far more than the bytes going in suggest.
     texts = folded.drop(side).repartition(shuffle_partitions(folded.sparkSession), f"{side}_id").distinct()
-    cuts = texts.selectExpr("*", f"explode(sequence(0, length({text}))) AS cut")
-    return cuts.selectExpr("*", f"left({text}, cut) AS front", f"substr({text}, cut + 1) AS back")
+    return (
+        texts.selectExpr(f"{side}_id", f"{letters} AS letters")
+        .selectExpr("*", f"reduce({marks}, 0L, (so_far, mark) -> so_far ^ mark) AS whole")
+        .selectExpr(f"{side}_id", "whole", "posexplode_outer(letters) AS (place, letter)")
+    )
+
+
+def _corrections(letters: DataFrame) -> DataFrame:
+    """A ``probe`` for each of the four slips that could have happened at each place of a name."""
+    from_the_end = "OVER (PARTITION BY name_id ORDER BY place DESC)"
+    marked = letters.selectExpr(
+        "*",
+        f"whole ^ bit_xor(xxhash64(letter, place)) {from_the_end} AS front",
+        f"bit_xor(xxhash64(letter, place + 1)) {from_the_end} AS rest_moved_right",
+        f"bit_xor(xxhash64(letter, place - 1)) {from_the_end} AS rest_moved_left",
+        f"lag(letter) {from_the_end} AS next",
+    )
+    missing = "front ^ rest_moved_right"
+    wrong = WITH_GAP
+    extra = "front ^ rest_moved_left ^ xxhash64(letter, place - 1)"
+    swapped = """whole ^ xxhash64(letter, place) ^ xxhash64(next, place + 1)
+                       ^ xxhash64(next, place) ^ xxhash64(letter, place + 1)"""
+    return marked.selectExpr("name_id", "place", f"explode(array({missing}, {wrong}, {extra}, {swapped})) AS probe")
+
+
+def _differ_only_at(place: str, one: str, other: str) -> str:
+    """SQL for whether two texts agree before a place, counted from 0, and again after one slip there."""
 
+    def rest(text: str, skipped: int) -> str:
+        return f"substr({text}, {place} + {skipped + 1})"
 
-def _swapped(text: str, cut: str) -> str:
-    """SQL for the text with the two characters after the cut changed over."""
-    return f"(left({text}, {cut}) || reverse(substr({text}, {cut} + 1, 2)) || substr({text}, {cut} + 3))"
+    return f"""left({one}, {place}) = left({other}, {place}) AND (
+        {rest(one, 0)} = {rest(other, 1)} OR {rest(one, 1)} = {rest(other, 1)} OR {rest(one, 1)} = {rest(other, 0)}
+        OR reverse(left({rest(one, 0)}, 2)) || {rest(one, 2)} = {rest(other, 0)})"""

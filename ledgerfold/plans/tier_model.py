@@ -25,14 +25,16 @@ def estimate_tiers(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     rows = hold_out(described, "known_tier", ["counter_party"]).withColumn("features", array_to_vector("features"))
     training = rows.where("known_tier IS NOT NULL AND NOT held_out")
 
-    lowest, highest = training.agg(F.min("known_tier"), F.max("known_tier")).first()
-    if lowest == highest:
-        predicted = F.lit(lowest).cast("bigint")
+    usual = usual_ranges(training, ["known_tier"]).get("known_tier")
+    if usual is None:
+        predicted = "NULL"
+    elif usual.low == usual.high:
+        predicted = f"{usual.low!r}D"
     else:
-        model = LinearRegression(labelCol="known_tier", solver="normal", regParam=RIDGE).fit(training)
-        rows = model.transform(rows)
-        predicted = F.expr(f"least(greatest(try_cast(rint(prediction) AS BIGINT), {lowest}L), {highest}L)")
-    return rows.select("counter_party", "known_tier", "held_out", predicted.alias("predicted_tier"))
+        labelled = training.selectExpr("features", f"{usual.clip('known_tier')} AS label")
+        rows = LinearRegression(solver="normal", regParam=RIDGE).fit(labelled).transform(rows)
+        predicted = usual.clip("rint(prediction)")
+    return rows.selectExpr("counter_party", "known_tier", "held_out", f"bigint({predicted}) AS predicted_tier")
 
 
 def _features(invoices: DataFrame) -> DataFrame:

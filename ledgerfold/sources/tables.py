@@ -1,4 +1,18 @@
-"""The ledger's typed tables: one Parquet file or folder each, named ``<table>.parquet``."""
+"""The ledger's typed tables: one Parquet file or folder each, named ``<table>.parquet``.
+
+- ``invoices``: the ledger export. ``rating`` is a risk grade, and ``value`` an amount in cents.
+- ``tiers``: the class of each counterparty.
+- ``input_files``: the report's input folder, one row per file, with its declared record terminator.
+- ``uploads``: hand-made files, grouped by ``upload_id`` into report runs of their own.
+- ``invoice_feed``: new, amended and voided invoices since the export, delivered at least once.
+- ``tier_changes``: tier decisions since the export. A null tier withdraws the old one.
+- ``rating_overrides``: ratings that replace the booked ones of an entity and counterparty.
+- ``counterparties`` and ``legal_entities``: the two registers, each name with its owner.
+
+The jobs rely on little. File ids, change ids and the registers' names are unique and never null. File texts,
+upload ids, message ids and arrival times are never null, and messages with the same id are copies. Anything
+else may be null or repeated.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -38,6 +38,17 @@ def test_every_row_gets_a_prediction_within_the_training_range(shuffling_spark,
     assert all(min(training) <= predicted <= max(training) for *_, predicted in rows)
 
 
+def test_a_few_absurd_tiers_do_not_spoil_the_model(spark, medium_dir):
+    invoices, tiers = read_tables(spark, medium_dir, "invoices", "tiers")
+    learned_from = estimate_tiers(invoices, tiers).where("known_tier IS NOT NULL AND NOT held_out")
+    is_mistyped = F.col("counter_party").isin([row[0] for row in learned_from.orderBy("counter_party").take(3)])
+    spoiled = tiers.withColumn("tier", F.when(is_mistyped, 1_000_000).otherwise(F.col("tier")))
+    rows = ordered(estimate_tiers(invoices, spoiled).select("known_tier", "held_out", "predicted_tier"))
+    training, held = split(rows)
+    assert max(training) == 1_000_000
+    assert mean(abs(true - found) for true, found in held if true < 1_000_000) < 1.5
+
+
 def test_held_out_ratings_do_not_inform_the_estimate(spark, awkward_dir):
     invoices, tiers = read_tables(spark, awkward_dir, "invoices", "tiers")
     first = estimate_ratings(invoices, tiers)

@@ -150,6 +150,13 @@ def test_near_matches_are_exactly_the_names_one_slip_away(spark):
     assert bag(matches) == bag(expected)
 
 
+def test_near_matches_compare_very_long_names_to_their_end(spark):
+    stem = "".join(Random(9).choices("ABCDEF", k=100_000))
+    names = frame(spark, [(stem + "XY",)], "name STRING")
+    candidates = frame(spark, [(stem + ending,) for ending in ("YX", "X", "", "ZZ")], "key STRING")
+    assert sorted(match.candidate[len(stem) :] for match in near_matches(names, candidates).collect()) == ["X", "YX"]
+
+
 @pytest.mark.parametrize("labelled", [5, 12, 200, 5000])
 def test_hold_out_keeps_its_share_for_any_size(spark, labelled):
     rows = spark.range(labelled + 50).selectExpr("id", f"IF(id < {labelled}, 1, NULL) AS label")

@@ -1,6 +1,7 @@
 """Stored tables: replays, stops, compaction, and what is and is not removed."""
 
 from itertools import islice
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -25,6 +26,12 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert all(local_path(root) in local_path(path).parents for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_a_folder_removes_only_what_it_made(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     own, foreign = folder.new_subfolder("a"), Folder(spark, str(tmp_path)).new_subfolder("b")
