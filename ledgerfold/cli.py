@@ -3,22 +3,24 @@
 import argparse
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import AnalysisException, ArithmeticException, SparkRuntimeException, StreamingQueryException
 
 from ledgerfold.plans.file_reports import VARIANTS, run_reports
 from ledgerfold.queries.catalog import all_queries
 from ledgerfold.session import session_builder
 from ledgerfold.storage.commits import Output
 
+INPUT_FAULTS = (ValueError, AnalysisException, ArithmeticException, SparkRuntimeException, StreamingQueryException)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A fault in the input ends it with a one-line message and exit code 1."""
+    """Run one command. A fault in the input ends it with a message and exit code 1."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")
     try:
         command(**options)
-    except (ValueError, AnalysisException, SparkRuntimeException) as error:
+    except INPUT_FAULTS as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 

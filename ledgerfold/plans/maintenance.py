@@ -17,7 +17,7 @@ from ledgerfold.plans.changes import DECISION_ORDER, IS_LIVE, IS_NEW, MESSAGE_OR
 from ledgerfold.plans.report import DIMENSIONS, PAIR, attach_tiers, count_tiers
 from ledgerfold.sources.tables import SCHEMAS
 from ledgerfold.storage.batches import BatchTable
-from ledgerfold.storage.scratch import materialize
+from ledgerfold.storage.commits import Output
 from ledgerfold.storage.upserts import UpsertTable
 
 DIMENSION_TYPES = {"legal_entity": "STRING", "counter_party": "STRING", "tier": "BIGINT"}
@@ -46,7 +46,10 @@ def monthly_new_invoices(feed: DataFrame) -> dict[str, DataFrame]:
 
 
 class SubtotalTable:
-    """Stored subtotals against a fixed tier lookup, to which invoices are added without rereading earlier ones.
+    """Stored subtotals to which invoices are added without rereading earlier ones.
+
+    The tier lookup is stored with the first batch and serves all later ones, also in later runs, so that no
+    counterparty is booked under two lookups. A new lookup needs a new folder.
 
     ``within`` maps further columns of the invoices to their SQL types; each value gets subtotals of its own.
     Groups whose merged measures do not meet the SQL condition ``keep`` are dropped.
@@ -61,7 +64,8 @@ class SubtotalTable:
         within: Mapping[str, str] | None = None,
         keep: str = "true",
     ) -> None:
-        self._tiers = tiers
+        self._tiers = count_tiers(tiers)
+        self._lookup = Output(tiers.sparkSession, f"{folder}/tiers")
         self._measures = measures
         self._levels = levels or all_levels(DIMENSIONS)
         self._within = list(within or {})
@@ -87,7 +91,10 @@ class SubtotalTable:
 
     @cached_property
     def _counted_tiers(self) -> DataFrame:
-        return materialize(count_tiers(self._tiers))
+        if self._lookup.current() is None:
+            with self._lookup.replace() as path:
+                self._tiers.write.parquet(path, mode="append")
+        return self._tiers.sparkSession.read.schema(self._tiers.schema).parquet(self._lookup.require())
 
     def _subtotals(self, invoices: DataFrame) -> DataFrame:
         pairs = aggregate(invoices, [*self._within, *PAIR], self._measures)

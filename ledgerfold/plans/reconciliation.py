@@ -34,4 +34,4 @@ def reading_differences(blocks: DataFrame) -> DataFrame:
             value = Measure(f"{name}_{status.lower()}", "sum", f"{name}.value")
             figures.append(value.where(f"{name}.status = '{status}'", value.name))
     agrees = "csv_rows = plain_rows AND csv_arap = plain_arap AND csv_accr = plain_accr"
-    return zero_fill(aggregate(records, ["file_id"], figures), figures).selectExpr("*", f"{agrees} AS agrees")
+    return zero_fill(aggregate(records, ["file_id", "path"], figures), figures).selectExpr("*", f"{agrees} AS agrees")

@@ -13,6 +13,8 @@ from ledgerfold.storage.scratch import materialize
 
 # Just enough to keep the fit well defined when features coincide.
 RIDGE = 1e-3
+# How far a real tier may lie beyond the common ones, in widths of their range.
+PLAUSIBLE_WIDTHS = 3
 
 
 def estimate_tiers(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -25,16 +27,26 @@ def estimate_tiers(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     rows = hold_out(described, "known_tier", ["counter_party"]).withColumn("features", array_to_vector("features"))
     training = rows.where("known_tier IS NOT NULL AND NOT held_out")
 
-    usual = usual_ranges(training, ["known_tier"]).get("known_tier")
-    if usual is None:
-        predicted = "NULL"
-    elif usual.low == usual.high:
-        predicted = f"{usual.low!r}D"
+    lowest, highest = _plausible_tiers(training)
+    if lowest == highest:
+        predicted = F.lit(lowest).cast("bigint")
     else:
-        labelled = training.selectExpr("features", f"{usual.clip('known_tier')} AS label")
-        rows = LinearRegression(solver="normal", regParam=RIDGE).fit(labelled).transform(rows)
-        predicted = usual.clip("rint(prediction)")
-    return rows.selectExpr("counter_party", "known_tier", "held_out", f"bigint({predicted}) AS predicted_tier")
+        plausible = training.where(F.col("known_tier").between(lowest, highest))
+        rows = LinearRegression(labelCol="known_tier", solver="normal", regParam=RIDGE).fit(plausible).transform(rows)
+        predicted = F.expr(f"least(greatest(try_cast(rint(prediction) AS BIGINT), {lowest}L), {highest}L)")
+    return rows.select("counter_party", "known_tier", "held_out", predicted.alias("predicted_tier"))
+
+
+def _plausible_tiers(training: DataFrame) -> tuple[int | None, int | None]:
+    """The range of the known tiers, cut where they lie so far beyond the middle 80% that they must be mistyped."""
+    lowest, highest, middle = training.selectExpr(
+        "min(known_tier)", "max(known_tier)", "percentile_approx(known_tier, array(0.1, 0.9))"
+    ).first()
+    if lowest == highest:
+        return lowest, highest
+    low, high = middle
+    reach = PLAUSIBLE_WIDTHS * (high - low + 1)
+    return max(lowest, low - reach), min(highest, high + reach)
 
 
 def _features(invoices: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ QUARANTINE_UPLOAD_RECORDS_SQL = f"""
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each uploaded file, showing where numbers have turned into decimals or text."""
-    return infer_column_types(recognised(table_blocks(read_table(spark, data_dir, "uploads"))))
+    return infer_column_types(recognised(table_blocks(read_table(spark, data_dir, "uploads")))).drop("path")
 
 
 CSV_INFER_TYPES_SQL = rf"""

@@ -34,9 +34,10 @@ def read_csv(
 
 
 def infer_column_types(blocks: DataFrame) -> DataFrame:
-    """Per ``file_id`` and column: its name, the narrowest type that holds all its values, and their counts."""
+    """Per file and column: its name, the narrowest type that holds all its values, and their counts."""
     titles = text.plain_fields(text.without_byte_order_mark("header"))
-    columns = blocks.where("block_no = 0").selectExpr("file_id", f"posexplode({titles}) AS (index, column_name)")
+    first_blocks = blocks.where("block_no = 0")
+    columns = first_blocks.selectExpr("file_id", "path", f"posexplode({titles}) AS (index, column_name)")
     # Each type holds the values of those before it, so a column's type is the latest that any value needs.
     types = "array('empty', 'integer', 'float', 'string')"
     needed = f"""CASE WHEN value = '' THEN 0 WHEN NOT {text.is_decimal("value")} THEN 3
@@ -44,14 +45,15 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
     counts = (
         split_records(blocks)
         .where(f"NOT is_header AND NOT {text.is_blank('record_text')}")
-        .selectExpr("file_id", "n_fields", f"{text.csv_fields('record_text')} AS fields")
-        .selectExpr("file_id", "fields", "explode(sequence(0, n_fields - 1)) AS index")
-        .selectExpr("file_id", "index", "coalesce(get(fields, index), '') AS value")
-        .groupBy("file_id", "index")
+        .selectExpr("path", "n_fields", f"{text.csv_fields('record_text')} AS fields")
+        .selectExpr("path", "fields", "explode(sequence(0, n_fields - 1)) AS index")
+        .selectExpr("path", "index", "coalesce(get(fields, index), '') AS value")
+        .groupBy("path", "index")
         .agg(F.expr(f"max({needed}) AS needed"), F.expr("count_if(value <> '') AS filled"), F.expr("count(*) AS seen"))
     )
-    return columns.join(counts.hint("merge"), ["file_id", "index"], "left").selectExpr(
+    return columns.join(counts.hint("merge"), ["path", "index"], "left").selectExpr(
         "file_id",
+        "path",
         "index + 1 AS column_no",
         "column_name",
         f"{types}[coalesce(needed, 0)] AS inferred_type",

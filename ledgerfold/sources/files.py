@@ -46,7 +46,11 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
 def list_files(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
     """The given files, folders or globs as a ``binaryFile`` table. Spark leaves out files of no bytes."""
-    return spark.read.format("binaryFile").load([inputs] if isinstance(inputs, str) else sorted(set(inputs)))
+    paths = [inputs] if isinstance(inputs, str) else sorted(set(inputs))
+    listing = spark.read.format("binaryFile").load(paths)
+    if len(paths) > 1 and (repeated := listing.groupBy("path").count().where("count > 1").first()):
+        raise ValueError(f"several inputs name {repeated.path}, which would count its records more than once")
+    return listing
 
 
 def file_blocks(listing: DataFrame, terminator: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:

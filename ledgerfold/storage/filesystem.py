@@ -40,6 +40,7 @@ class Folder:
         """Remove a subfolder if it came from this object's ``new_subfolder``, and leave any other alone."""
         if subfolder in self._made:
             self._made.remove(subfolder)
+            self._files.cancelDeleteOnExit(self._as_path(subfolder))
             self._files.delete(self._as_path(subfolder), True)
 
     def write_text(self, path: str, text: str) -> None:

@@ -1,6 +1,9 @@
 """Scratch space in the cluster's shared checkpoint folder, where results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +11,24 @@ from ledgerfold.storage.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that every executor can reach. It is removed when the application exits."""
-    return Folder(spark, _shared_root(spark)).new_subfolder(f"ledgerfold-{purpose}", temporary=True)
+    root = Folder(spark, _shared_root(spark))
+    path = root.new_subfolder(f"ledgerfold-{purpose}", temporary=True)
+    if scope := _scope.get():
+        scope.callback(root.discard_own, path)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a block when it ends, for jobs that never exit."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -38,8 +38,9 @@ def test_every_row_gets_a_prediction_within_the_training_range(shuffling_spark,
     assert all(min(training) <= predicted <= max(training) for *_, predicted in rows)
 
 
-def test_a_few_absurd_tiers_do_not_spoil_the_model(spark, medium_dir):
-    invoices, tiers = read_tables(spark, medium_dir, "invoices", "tiers")
+@pytest.mark.parametrize("data", ["small_dir", "medium_dir"])
+def test_a_few_absurd_tiers_do_not_spoil_the_model(request, spark, data):
+    invoices, tiers = read_tables(spark, request.getfixturevalue(data), "invoices", "tiers")
     learned_from = estimate_tiers(invoices, tiers).where("known_tier IS NOT NULL AND NOT held_out")
     is_mistyped = F.col("counter_party").isin([row[0] for row in learned_from.orderBy("counter_party").take(3)])
     spoiled = tiers.withColumn("tier", F.when(is_mistyped, 1_000_000).otherwise(F.col("tier")))

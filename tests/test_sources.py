@@ -11,7 +11,7 @@ from pyspark.errors import PythonException, SparkRuntimeException
 
 from ledgerfold.functions import text
 from ledgerfold.sources import file_io
-from ledgerfold.sources.csv import read_csv
+from ledgerfold.sources.csv import infer_column_types, read_csv
 from ledgerfold.sources.files import file_blocks, file_roles, list_files, number_blocks, table_blocks, unpack_files
 from ledgerfold.sources.records import accepted, by_header, by_position, split_records
 from ledgerfold.sources.tables import INVOICE_COLUMNS
@@ -97,6 +97,19 @@ def test_a_given_terminator_decides_what_the_header_is(spark, tmp_path):
     assert [(role.n_fields, role.file_role) for role in roles] == [(2, "tiers"), (4, "ignored")]
 
 
+def test_inputs_that_overlap_are_refused(spark, tmp_path):
+    (tmp_path / "tiers.csv").write_text("counter_party,tier")
+    with pytest.raises(ValueError, match="several inputs name .*tiers.csv"):
+        list_files(spark, [str(tmp_path), str(tmp_path / "tiers.csv")])
+
+
+def test_types_are_inferred_per_file_whatever_its_name(spark, tmp_path):
+    (tmp_path / "whole.csv").write_text("a,b\n1,")
+    (tmp_path / "mixed.csv").write_text("c,d\n1,x\n2.5,3")
+    types = infer_column_types(file_blocks(list_files(spark, str(tmp_path)))).select("column_name", "inferred_type")
+    assert dict(types.collect()) == {"a": "integer", "b": "empty", "c": "float", "d": "string"}
+
+
 def test_csv_values_match_the_standard_library(spark):
     fields = ["", "a", " a ", '""', '"a,b"', '"say ""hi"""', '""""', 'a"b', ' "a', '"a"b', '"a\\"', '",,"']
     records = [",".join(choice) for choice in product(fields, repeat=3)] + ['x,"never closed, at all']

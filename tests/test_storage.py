@@ -14,7 +14,7 @@ from ledgerfold.sources.tables import INVOICE_COLUMNS, read_tables
 from ledgerfold.storage.batches import BatchTable
 from ledgerfold.storage.commits import Output
 from ledgerfold.storage.filesystem import Folder
-from ledgerfold.storage.scratch import materialize, scratch_folder
+from ledgerfold.storage.scratch import materialize, scratch_folder, scratch_scope
 from tests.helpers import bag, frame, local_path, ordered, run_sql
 
 
@@ -26,6 +26,14 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert all(local_path(root) in local_path(path).parents for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    assert [local_path(path).exists() for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
