@@ -19,22 +19,24 @@ ENTITY_FOLDER = """coalesce(
 
 
 def export_entity_slices(invoices: DataFrame, tiers: DataFrame, folder: str) -> DataFrame:
-    """Publish each entity's report rows as sorted CSV in ``entity=<entity_folder>``, and return a manifest.
+    """Publish each entity's report rows as sorted CSV in ``slices/entity=<entity_folder>``, and a ``manifest``.
 
-    The manifest has one row per entity, with its ``entity_folder``, its number of ``report_rows`` and its totals.
-    The sort spreads a large entity over many tasks and files.
+    The manifest, which is also returned, has one row per entity, with its ``entity_folder``, its number of
+    ``report_rows`` and its totals. The sort spreads a large entity over many tasks and files.
     """
+    spark = invoices.sparkSession
     levels = all_levels(DIMENSIONS)
     by_entity = [level for level in levels if "legal_entity" in level]
     totals = subtotals(tiered_pairs(invoices, tiers), DIMENSIONS, REPORT_MEASURES, by_entity)
     slices = materialize(label_report(totals).selectExpr("*", f"{ENTITY_FOLDER} AS entity"))
 
     files = rename(sort_report(slices, within=["entity"]).drop(LEVEL), DISPLAY_HEADERS)
-    with Output(invoices.sparkSession, folder).replace() as path:
-        files.write.options(**CSV_DIALECT).partitionBy("entity").csv(path, mode="append")
-
     is_entity_total = F.col(LEVEL) == levels.index(("legal_entity",))
-    return slices.groupBy("legal_entity", F.col("entity").alias("entity_folder")).agg(
+    manifest = slices.groupBy("legal_entity", F.col("entity").alias("entity_folder")).agg(
         F.count("*").alias("report_rows"),
         *(F.max(F.when(is_entity_total, F.col(measure.name))).alias(measure.name) for measure in REPORT_MEASURES),
     )
+    with Output(spark, folder).replace() as path:
+        files.write.options(**CSV_DIALECT).partitionBy("entity").csv(f"{path}/slices")
+        manifest.write.parquet(f"{path}/manifest")
+    return spark.read.schema(manifest.schema).parquet(f"{path}/manifest")

@@ -34,7 +34,7 @@ def tier_table(spark: SparkSession, folder: str) -> UpsertTable:
 
 
 def monthly_batches(feed: DataFrame) -> dict[str, DataFrame]:
-    """The feed's messages by calendar month of arrival, named like ``2025-03``. Each scan is cut to its month."""
+    """The feed's messages by month of arrival, named like ``2025-03``. Only the months are collected."""
     starts = sorted(row[0] for row in feed.select(F.trunc("received_at", "month")).distinct().collect())
     in_month = "received_at >= TIMESTAMP_NTZ '{0}' AND received_at < TIMESTAMP_NTZ '{0}' + INTERVAL 1 MONTH"
     return {f"{start:%Y-%m}": feed.where(in_month.format(start)) for start in starts}

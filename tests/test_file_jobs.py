@@ -120,14 +120,15 @@ def test_each_entity_folder_holds_its_own_rows_only(spark, awkward_dir, tmp_path
     root = Output(spark, str(tmp_path)).require()
 
     assert len({entity.entity_folder.lower() for entity in manifest}) == len(manifest)
-    assert len(list(local_path(root).glob("entity=*"))) == len(manifest)
+    assert len(list(local_path(root).glob("slices/entity=*"))) == len(manifest)
     for entity in manifest:
-        parts = part_files(f"{root}/entity={entity.entity_folder}")
+        parts = part_files(f"{root}/slices/entity={entity.entity_folder}")
         rows = [row for part in parts for row in csv.DictReader(io.StringIO(part, newline=""))]
         assert [row["legal_entity"] for row in rows] == [entity.legal_entity or ""] * entity.report_rows
+        assert [row["counterparty"] for row in rows] == sorted(row["counterparty"] for row in rows)
 
     export_entity_slices(invoices.where("legal_entity = 'Z'"), tiers, str(tmp_path))
-    assert len(list(local_path(Output(spark, str(tmp_path)).require()).glob("entity=*"))) == 1
+    assert len(list(local_path(Output(spark, str(tmp_path)).require()).glob("slices/entity=*"))) == 1
 
 
 def test_an_uploads_report_can_be_read_alone(spark, awkward_dir, tmp_path):

@@ -159,3 +159,10 @@ def test_read_csv_infers_types(spark, tmp_path, terminator):
     rows = read_csv(spark, str(tmp_path))
     assert rows.dtypes == [("id", "bigint"), ("name", "string"), ("value", "double")]
     assert ordered(rows) == [(1, 'a "b", c', 10.5), (2, None, 3.0)]
+
+
+def test_read_csv_does_not_misread_reordered_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("legal_entity,counter_party\nL,C")
+    (tmp_path / "b.csv").write_text("counter_party,legal_entity\nC,L")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
