@@ -26,8 +26,9 @@ def as_of_join(events: DataFrame, changes: DataFrame, key: str, time: str, order
     with the change in force when the hour began, so a hot key's rows are spread over all its hours.
     """
     values = [column for column in changes.columns if column != key and column not in order]
-    timed_changes = _by_hour(changes.select(key, order[0], F.struct(*order, *values).alias("_change")), order[0])
-    timed_changes = timed_changes.drop(order[0])
+    since = order[0]
+    last_per_instant = changes.groupBy(key, since).agg(F.max(F.struct(*order, *values)).alias("_change"))
+    timed_changes = _by_hour(last_per_instant, since).drop(since)
     timed_events = _by_hour(events, time).withColumn("_is_event", F.lit(True))
 
     hours = stack([timed_changes, timed_events]).groupBy(key, "_hour").agg(F.max("_change").alias("_change"))

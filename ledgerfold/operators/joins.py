@@ -82,6 +82,7 @@ def _salted_join(
 
 def _sliced(rows: DataFrame, keys: list[str], hot: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row into one of its own side's slices, with a copy for every slice of the other side."""
+    # There are at most a few hot keys per shuffle partition, whatever the size of the data.
     slices = F.broadcast(hot.toDF(*keys, "_left_slices", "_right_slices"))
     return equi_join(rows, slices, keys).selectExpr(
         *map(quote_name, rows.columns),
