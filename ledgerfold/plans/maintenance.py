@@ -1,10 +1,10 @@
 """Stored tables that are kept current batch by batch: invoices, tiers and subtotals.
 
 Every batch has a name and is committed once, so a job that is stopped, or run again, ends at the same table.
-A name stands for its content: hand in a month only when it is complete, or name the batches more finely.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +33,32 @@ def tier_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, folder, SCHEMAS["tier_changes"], "counter_party", DECISION_ORDER, "tier IS NOT NULL")
 
 
-def monthly_batches(feed: DataFrame) -> dict[str, DataFrame]:
-    """The feed's messages by month of arrival, named like ``2025-03``. Only the months are collected."""
-    starts = sorted(row[0] for row in feed.select(F.trunc("received_at", "month")).distinct().collect())
-    in_month = "received_at >= TIMESTAMP_NTZ '{0}' AND received_at < TIMESTAMP_NTZ '{0}' + INTERVAL 1 MONTH"
-    return {f"{start:%Y-%m}": feed.where(in_month.format(start)) for start in starts}
+def monthly_changes(feed: DataFrame) -> dict[str, DataFrame]:
+    """Batches for the ``invoice_table``: the messages that have an invoice id, by month of arrival.
+
+    A batch's name includes its size, so a month that has grown is merged again, which does no harm.
+    """
+    changes = feed.where("invoice_id IS NOT NULL")
+    return {f"{month:%Y-%m}-{size}": _received_in(changes, month) for month, size in _months(changes)}
+
+
+def monthly_new_invoices(feed: DataFrame, open_month: date = date.max) -> dict[str, DataFrame]:
+    """Batches for a ``SubtotalTable``: the new invoices by month of arrival, once each.
+
+    Subtotals can take a month only once. While the feed is still growing, pass the first day of the current
+    month as ``open_month`` to hold it back. A redelivery has its original's arrival time, and so its month.
+    """
+    new = feed.where(IS_NEW)
+    return {f"{month:%Y-%m}": _received_in(new, month).distinct() for month, _ in _months(new) if month < open_month}
+
+
+def _months(feed: DataFrame) -> list[tuple[date, int]]:
+    return sorted(feed.groupBy(F.trunc("received_at", "month")).count().collect())
 
 
-def monthly_new_invoices(feed: DataFrame) -> dict[str, DataFrame]:
-    """``monthly_batches`` of the new invoices, once each. A redelivery has the arrival time of its original."""
-    return {month: messages.distinct() for month, messages in monthly_batches(feed.where(IS_NEW)).items()}
+def _received_in(feed: DataFrame, month: date) -> DataFrame:
+    start = f"TIMESTAMP_NTZ '{month}'"
+    return feed.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
 
 
 class SubtotalTable:

@@ -13,7 +13,7 @@ def invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices, feed = read_tables(spark, data_dir, "invoices", "invoice_feed")
     table = maintenance.invoice_table(spark, scratch_folder(spark, "invoices"))
     table.start(invoices)
-    table.merge(maintenance.monthly_batches(feed.where("invoice_id IS NOT NULL")))
+    table.merge(maintenance.monthly_changes(feed))
     table.compact()
     return table.read().select(*INVOICE_COLUMNS, "message_id")
 

@@ -1,5 +1,6 @@
 """Stored tables: replays, stops, compaction, and what is and is not removed."""
 
+from datetime import date, datetime
 from itertools import islice
 from types import SimpleNamespace
 
@@ -104,7 +105,7 @@ def test_a_batch_that_failed_can_be_added_again(spark, tmp_path):
 
 def test_invoice_merge_survives_stops_replays_and_any_order(spark, awkward_dir, tmp_path):
     invoices, feed = read_tables(spark, awkward_dir, "invoices", "invoice_feed")
-    months = maintenance.monthly_batches(feed.where("invoice_id IS NOT NULL"))
+    months = maintenance.monthly_changes(feed)
     assert len(months) > 2
 
     stopped = maintenance.invoice_table(spark, str(tmp_path))
@@ -139,6 +140,18 @@ def test_subtotal_merge_resumes_without_rereading_earlier_invoices(spark, awkwar
     assert bag(resumed.read()) == bag(run_sql(awkward_dir, changes.REPORT_INCREMENTAL_MERGE_SQL)[1])
 
 
+def test_a_run_in_the_middle_of_a_month_loses_none_of_its_later_messages(spark, tmp_path):
+    messages = [(day, datetime(2025, 3, day), None, "new", day, "L", "C", 1, "ARAP", 10) for day in (1, 31)]
+    invoices = maintenance.invoice_table(spark, str(tmp_path / "invoices"))
+    subtotals = maintenance.SubtotalTable(frame(spark, [], "tiers"), str(tmp_path / "subtotals"))
+    for arrived, open_month in [(messages[:1], date(2025, 3, 1)), (messages, date(2025, 4, 1))]:
+        feed = frame(spark, arrived, "invoice_feed")
+        invoices.merge(maintenance.monthly_changes(feed))
+        subtotals.add(maintenance.monthly_new_invoices(feed, open_month))
+    assert invoices.read().count() == 2
+    assert ordered(subtotals.read().select("sum_arap")) == [(20,)] * 7
+
+
 def test_an_unrated_group_takes_a_later_negative_rating(spark, tmp_path):
     table = maintenance.SubtotalTable(frame(spark, [], "tiers"), str(tmp_path))
     for name, rating, shown in [("first", None, 0), ("second", -2, -2)]:
