@@ -1,26 +1,28 @@
 """Scratch space in the cluster's shared checkpoint folder, where results outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerfold.session import default_settings
 from ledgerfold.storage.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a step is stored, nothing reads its shuffle files again. Spark would keep them until a garbage collection.
+DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that every executor can reach. It is removed when the application exits."""
-    root = Folder(spark, _shared_root(spark))
-    path = root.new_subfolder(f"ledgerfold-{purpose}", temporary=True)
-    if scope := _scope.get():
-        scope.callback(root.discard_own, path)
-    return path
+    return _new_folder(spark, purpose)[0]
 
 
 @contextmanager
@@ -34,9 +36,28 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table. This cuts their lineage and tells Spark their true size."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder, remove = _new_folder(spark, "step")
+    with default_settings(spark, DROP_SHUFFLE_FILES):
+        rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _removers[stored] = remove
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again. Others are left alone."""
+    for step in steps:
+        if remove := _removers.pop(step, None):
+            remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> tuple[str, Callable[[], None]]:
+    root = Folder(spark, _shared_root(spark))
+    path = root.new_subfolder(f"ledgerfold-{purpose}", temporary=True)
+    remove = partial(root.discard_own, path)
+    if scope := _scope.get():
+        scope.callback(remove)
+    return path, remove
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -46,5 +67,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerfold-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
