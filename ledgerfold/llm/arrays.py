@@ -43,6 +43,16 @@ class TextBlock:
         continues[self.offsets] = False
         return np.flatnonzero(marked & ~continues[:-1]), np.flatnonzero(marked & ~continues[1:]) + 1
 
+    def piece_edges(self, cuts: np.ndarray, longest: int) -> np.ndarray:
+        """The cuts and the edges of the texts, ascending, with more cuts between characters every ``longest`` bytes."""
+        edges = _merged(cuts, self.offsets)
+        oversize = np.flatnonzero(np.diff(edges) > longest)
+        pieces, numbers = enumerate_parts((edges[oversize + 1] - edges[oversize] - 1) // longest)
+        forced = edges[oversize[pieces]] + (numbers + 1) * longest
+        for _ in range(3):
+            forced -= ~starts_character(self.data[forced])
+        return _merged(edges, forced)
+
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """A binary column without nulls, in blocks of whole texts that are small enough for the processor's cache."""
@@ -64,6 +74,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:
+    """The values as a column of lists with these lengths."""
+    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where pieces of these sizes start when laid back to back, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -122,15 +137,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every position as one number that sorts like them. Zeros follow the last byte."""
+    return np.ndarray(len(data), ">u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of bytes, taken eight bytes at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    loads = np.ndarray(len(data), "<u8", padded, strides=(1,))
     lanes = (ends - starts + 7) >> 3
     spans, lane = enumerate_parts(lanes)
     positions = starts[spans] + 8 * lane
     bytes_left = (ends[spans] - positions).astype(np.uint64)
-    values = loads[positions] << (np.uint64(64) - np.uint64(8) * np.minimum(bytes_left, np.uint64(8)))
+    values = eight_bytes(data)[positions] >> (np.uint64(64) - np.uint64(8) * np.minimum(bytes_left, np.uint64(8)))
     return sum_between(mix(mix(values) + bytes_left), offsets_of(lanes))
 
 
@@ -166,3 +184,8 @@ def find_sorted(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
     found = places < len(table)
     found[found] = table[places[found]] == keys[found]
     return found, places[found]
+
+
+def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    positions = np.insert(first, np.searchsorted(first, second), second)
+    return positions[starts_group(positions)]

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.arrays import TextBlock, enumerate_parts, mix, sliding_min, starts_character, text_blocks
+from ledgerfold.llm.arrays import TextBlock, mix, sliding_min, text_blocks
 from ledgerfold.llm.corpus import keyed_texts
 from ledgerfold.llm.grouping import Entries, repeated_entries, total, with_group
 from ledgerfold.llm.spans import cut_spans
@@ -33,8 +33,8 @@ def dedup_chunks(docs: DataFrame, radius: int = 20, max_chunk: int = 256, min_sp
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (byte offsets), ``kept_bytes`` and ``kept_text``. A null
     text leaves an empty one. A row without ``doc_id`` loses nothing.
     """
-    if not 0 < radius < max_chunk:
-        raise ValueError("radius must be positive and less than max_chunk")
+    if not 4 <= radius < max_chunk:
+        raise ValueError("radius must be at least 4 and less than max_chunk")
 
     def chunks_of(batch: pa.RecordBatch) -> Iterator[Entries]:
         for block in text_blocks(batch["text"]):
@@ -75,17 +75,5 @@ def chunk_edges(block: TextBlock, radius: int, max_chunk: int) -> np.ndarray:
     # Near the edge of a text, the neighbouring text would have a say in the cut.
     owners = block.owners(cuts)
     cuts = cuts[(cuts - block.offsets[owners] >= radius + GEAR_WINDOW) & (block.offsets[owners + 1] - cuts >= radius)]
-    edges = _merged(cuts, block.offsets)
-
     # Periodic text has no strict minimum, and is cut at a fixed distance.
-    stretches, numbers = enumerate_parts(-(-np.diff(edges) // max_chunk))
-    starts = edges[stretches] + numbers * max_chunk
-    origins = block.offsets[block.owners(starts)]
-    for _ in range(3):
-        starts -= ~starts_character(block.data[starts]) & (starts > origins)
-    return _merged(starts, block.offsets)
-
-
-def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    positions = np.sort(np.concatenate([first, second]))
-    return positions[np.diff(positions, prepend=-1) > 0]
+    return block.piece_edges(cuts, max_chunk)

@@ -44,16 +44,19 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
     return rows.select("*", F.inline(F.array(record)).alias(*unique)).drop(*names).withColumnsRenamed(unique)
 
 
-def beside_findings(docs: DataFrame, findings: DataFrame, version: Column | None = None) -> tuple[DataFrame, str]:
-    """The documents with one more column, and its name: their row of ``findings`` as a struct, or null.
+def beside_findings(
+    rows: DataFrame, findings: DataFrame, key: str = "doc_id", version: Column | None = None
+) -> tuple[DataFrame, str]:
+    """The rows with one more column, and its name: their row of ``findings`` as a struct, or null.
 
-    ``findings`` has at most one row per ``doc_id`` and ``version``. The join builds on it, so texts are not sorted.
+    ``findings`` has at most one row per ``key`` and ``version``, which is that of the text unless another is given.
+    The join builds on the findings, so texts are not sorted.
     """
     name = _unused_name()
     found = F.col(name)
     same_text = found["version"] == (text_version() if version is None else version)
     records = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
-    return docs.join(records, F.col("doc_id").eqNullSafe(found["doc_id"]) & same_text, "left"), name
+    return rows.join(records, F.col(key).eqNullSafe(found[key]) & same_text, "left"), name
 
 
 def _unused_name() -> str:

@@ -30,11 +30,11 @@ def with_group(rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregate
     return sliced.join(totals.hint("shuffle_hash"), [*keys, "_slice"]).drop("_slice")
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """An inner join that cuts each key's rows into slices, and copies lookup rows only to the slices that exist."""
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that cuts each key's rows into slices, and copies lookup rows to the slices that exist."""
     sliced = _sliced(rows, spread_by)
     copies = sliced.select(*keys, "_slice").distinct().join(lookup.hint("merge"), list(keys))
-    return sliced.join(copies.hint("merge"), [*keys, "_slice"]).drop("_slice")
+    return sliced.join(copies.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
 
 def repeated_entries(
@@ -52,15 +52,12 @@ def repeated_entries(
     buckets = max(shuffle_partitions(source.sparkSession), -(-expected // ENTRIES_PER_BUCKET))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parcel in _parcels(entries for batch in batches for entries in entries_of(batch)):
+        for parcel in in_parcels(entries for batch in batches for entries in entries_of(batch)):
             yield _dealt({name: parcel[name] for name in names}, buckets)
 
     def keep_repeated(parcels: pa.Table) -> pa.Table:
-        def unpacked(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(parcels[name].to_pylist()), kind)
-
-        repeated = unpacked("repeats", np.bool_) | is_repeated(unpacked("key", np.int64))
-        return pa.table({name: unpacked(name, np.int64)[repeated] for name in names})
+        repeated = unpacked(parcels["repeats"], np.bool_) | is_repeated(unpacked(parcels["key"]))
+        return pa.table({name: unpacked(parcels[name])[repeated] for name in names})
 
     dealt = source.mapInArrow(deal, "bucket BIGINT, repeats BINARY, " + ", ".join(f"{name} BINARY" for name in names))
     return dealt.groupBy("bucket").applyInArrow(keep_repeated, ", ".join(f"{name} BIGINT" for name in names))
@@ -71,18 +68,16 @@ def total(rows: DataFrame, amount: Column) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
-def _sliced(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+def in_parcels(pieces: Iterable[Entries]) -> Iterator[Entries]:
+    """Small sets of 64-bit columns, joined into parcels that are worth sending."""
 
-
-def _parcels(pieces: Iterable[Entries]) -> Iterator[Entries]:
     def joined(held: list[Entries]) -> Entries:
         return {name: np.concatenate([piece[name].view(np.int64) for piece in held]) for name in held[0]}
 
     held, size = [], 0
     for piece in pieces:
         held.append(piece)
-        size += len(piece["key"])
+        size += len(next(iter(piece.values())))
         if size >= ENTRIES_PER_PARCEL:
             yield joined(held)
             held, size = [], 0
@@ -90,14 +85,26 @@ def _parcels(pieces: Iterable[Entries]) -> Iterator[Entries]:
         yield joined(held)
 
 
+def packed_by(bucket: np.ndarray, columns: Entries) -> pa.RecordBatch:
+    """One row per ``bucket``, with the bytes of its entries in each column."""
+    order = np.argsort(bucket, kind="stable")
+    firsts = np.flatnonzero(starts_group(bucket[order]))
+    packed = {name: binary_array(values[order], np.append(firsts, len(order))) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int64), **packed})
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    """The values that are packed in the rows of a binary column, as one array."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _sliced(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+
+
 def _dealt(parcel: Entries, buckets: int) -> pa.RecordBatch:
     # Keys are numbered in order of appearance, so a key is new where its number is the highest so far.
     codes = pa.array(parcel["key"]).dictionary_encode().indices.to_numpy()
     scatter = np.where(starts_group(np.maximum.accumulate(codes)), 0, np.arange(len(codes)))
     bucket = (mix(parcel["key"] ^ scatter) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    firsts = np.flatnonzero(starts_group(bucket[order]))
-    offsets = np.append(firsts, len(order))
-    columns = {"repeats": np.bincount(codes)[codes] > 1, **parcel}
-    packed = {name: binary_array(values[order], offsets) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int64), **packed})
+    return packed_by(bucket, {"repeats": np.bincount(codes)[codes] > 1, **parcel})

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.chunk_dedup import dedup_chunks
 from ledgerfold.llm.corpus import read_corpus_table
+from ledgerfold.llm.decontamination import flag_contaminated
+from ledgerfold.llm.jaccard_join import similar_groups
 from ledgerfold.llm.language_id import identify_language, train_language_net
 from ledgerfold.llm.line_dedup import dedup_lines
+from ledgerfold.llm.packing import pack_documents
 from ledgerfold.llm.quality_classifier import classify_quality, train_quality_net
+from ledgerfold.llm.suffix_dedup import dedup_suffixes
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +47,28 @@ FROM judged GROUP BY doc_id
 """
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document, or of each piece of a very long one, in training sequences of five lengths."""
+    return pack_documents(read_corpus_table(spark, data_dir, "documents")).drop("version")
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies under 50-byte strings of earlier ones, and a digest of what it keeps."""
+    return dedup_suffixes(read_corpus_table(spark, data_dir, "documents"), length=50).select(*_removal_summary())
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where documents link if their four-word shingles are 85% alike."""
+    grouped = similar_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a test item of the benchmark, and which it covers best."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark).select("doc_id", "contaminated", "n_items", "item_id", "coverage")
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good. The labels of a third of them are held out of training."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", (_fold(3) == 1).alias("held_out"))

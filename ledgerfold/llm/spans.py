@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.arrays import TextBlock, binary_array, offsets_of, text_blocks
+from ledgerfold.llm.arrays import TextBlock, binary_array, list_array, offsets_of, text_blocks
 from ledgerfold.llm.corpus import beside_findings, text_bytes, with_fields
 
 CUT_FIELDS = {
@@ -42,7 +42,7 @@ def _cut_block(block: TextBlock, spans: pa.Array, min_bytes: int) -> pa.Array:
     owners = block.owners(starts)
     removed = np.bincount(owners, stops - starts, len(block)).astype(np.int64)
     edges = pa.StructArray.from_arrays([edge - block.offsets[owners] for edge in (starts, stops)], ["start", "stop"])
-    listed = pa.ListArray.from_arrays(offsets_of(block.counts(starts)).astype(np.int32), edges)
+    listed = list_array(edges, block.counts(starts))
     kept = binary_array(block.data[~_inside(starts, stops, len(block.data))], offsets_of(block.lengths - removed))
     return pa.StructArray.from_arrays([block.lengths, removed, listed, kept], list(CUT_FIELDS))
 
