@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.sources.tables import table_path
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder.
@@ -50,13 +52,14 @@ def beside_findings(
     """The rows with one more column, and its name: their row of ``findings`` as a struct, or null.
 
     ``findings`` has at most one row per ``key`` and ``version``, which is that of the text unless another is given.
-    The join builds on the findings, so texts are not sorted.
+    The join builds on the findings, so texts are not sorted, and they are not even shuffled if nothing reads them.
     """
-    name = _unused_name()
+    name, own = _unused_name(), _unused_name()
     found = F.col(name)
-    same_text = found["version"] == (text_version() if version is None else version)
     records = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
-    return rows.join(records, F.col(key).eqNullSafe(found[key]) & same_text, "left"), name
+    versioned = rows.withColumn(own, text_version() if version is None else version)
+    same = F.col(key).eqNullSafe(found[key]) & (F.col(own) == found["version"])
+    return versioned.join(records, same, "left").drop(own), name
 
 
 def _unused_name() -> str:
