@@ -13,6 +13,7 @@ from ledgerfold.session import shuffle_partitions
 Entries = Mapping[str, np.ndarray]
 Aggregate = tuple[Callable[[Column], Column], Column]
 
+SLICE = "_slice"
 ENTRIES_PER_BUCKET = 1 << 19
 ENTRIES_PER_PARCEL = 1 << 18
 
@@ -23,18 +24,25 @@ def with_group(rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregate
     An aggregate is a function that can merge its own results, such as ``F.min`` or ``F.sum``, and its input.
     Groups are cut into slices by ``spread_by``, and only one row per slice meets the others. Keys are never null.
     """
-    sliced = _sliced(rows, spread_by)
-    parts = sliced.groupBy(*keys, "_slice").agg(*(merge(of).alias(name) for name, (merge, of) in aggregates.items()))
+    rows = sliced(rows, spread_by)
+    parts = rows.groupBy(*keys, SLICE).agg(*(merge(of).alias(name) for name, (merge, of) in aggregates.items()))
     group = Window.partitionBy(*keys)
     totals = parts.withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in aggregates.items()})
-    return sliced.join(totals.hint("shuffle_hash"), [*keys, "_slice"]).drop("_slice")
+    return rows.join(totals.hint("shuffle_hash"), [*keys, SLICE]).drop(SLICE)
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """An inner or left join that cuts each key's rows into slices, and copies lookup rows to the slices that exist."""
-    sliced = _sliced(rows, spread_by)
-    copies = sliced.select(*keys, "_slice").distinct().join(lookup.hint("merge"), list(keys))
-    return sliced.join(copies.hint("merge"), [*keys, "_slice"], how).drop("_slice")
+    rows = sliced(rows, spread_by)
+    copies = rows.select(*keys, SLICE).distinct().join(lookup.hint("merge"), list(keys))
+    return rows.join(copies.hint("merge"), [*keys, SLICE], how).drop(SLICE)
+
+
+def sliced(rows: DataFrame, spread_by: str) -> DataFrame:
+    """The rows with the column ``SLICE``, which deals them to as many slices as there are shuffle partitions."""
+    return rows.withColumn(SLICE, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
 
 
 def repeated_entries(
@@ -98,10 +106,6 @@ def unpacked(column: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> np.nd
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _sliced(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-
-
 def _dealt(parcel: Entries, buckets: int) -> pa.RecordBatch:
     # Keys are numbered in order of appearance, so a key is new where its number is the highest so far.
     codes = pa.array(parcel["key"]).dictionary_encode().indices.to_numpy()

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.corpus import beside_findings, with_fields
-from ledgerfold.llm.grouping import spread_join
+from ledgerfold.llm.grouping import SLICE, sliced, spread_join
+from ledgerfold.operators.shape import stack
 from ledgerfold.storage.scratch import materialize
 
 # Of entries with the same date, a later action in this list prevails.
@@ -60,12 +61,11 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     parts = F.split("pattern", "/")
     depth = F.size(F.split(parts[0], r"\.")), F.size(parts) - 1
     most_labels, most_segments = (deepest or 0 for deepest in intervals.agg(*map(F.max, depth)).first())
-    version = F.xxhash64("url", "fetched_at")
+    version = F.xxhash64("page_id", "url", "fetched_at")
     parsed = captures.where("fetched_at IS NOT NULL").select(
         "page_id",
         version.alias("version"),
         "fetched_at",
-        F.to_date("fetched_at").alias("day"),
         _labels("url").alias("labels"),
         _segments("url").alias("segments"),
     )
@@ -74,14 +74,10 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         parsed.withColumn("n_labels", F.explode(F.sequence(F.lit(0), F.least(F.size("labels"), F.lit(most_labels)))))
         .where("n_labels > 0")
         .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments)))))
-        .select("page_id", "version", "fetched_at", "day", _pattern(domain, directory).alias("pattern"))
-    )
-    # A capture meets only the intervals that touch its own day, however long the pattern's history is.
-    by_day = probes.select("pattern", "day").distinct().join(intervals.hint("merge"), "pattern")
-    by_day = by_day.where("date(valid_from) <= day AND (valid_to IS NULL OR day <= date(valid_to))")
-    active = spread_join(probes, by_day, ["pattern", "day"], "version").where(
-        "valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)"
+        .select("page_id", "version", "fetched_at", _pattern(domain, directory).alias("pattern"))
     )
+    listed = spread_join(probes, intervals.select("list_name", "pattern").distinct(), ["pattern"], "version")
+    active = _as_of(materialize(listed), intervals).where("valid_to IS NULL OR fetched_at < valid_to")
     precedence = F.struct(*depth, (F.col("action") == "block").alias("blocks"), "valid_from", "list_name", "pattern")
     decided = active.groupBy("page_id", "version").agg(F.max(precedence).alias("entry"))
 
@@ -91,6 +87,30 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return with_fields(joined, verdict, ["blocked", "matched_list", "matched_pattern", "listed_since"]).drop(found)
 
 
+def _as_of(captures: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each capture with the last interval of its list and pattern that began by its fetch time, if there is one.
+
+    The two are never paired, but sorted into one timeline per day, which opens with the last interval of the days
+    before. A day's captures are cut into slices with a timeline each, so that a hot host spreads over many tasks.
+    """
+    rule, keys = F.struct("list_name", "pattern").alias("rule"), ["rule", "day", SLICE]
+    fetches = sliced(captures, "version").select("*", rule, F.to_date("fetched_at").alias("day"))
+    interval = F.struct("valid_from", "valid_to", "action").alias("interval")
+    starts = intervals.select(rule, F.to_date("valid_from").alias("day"), interval)
+    timelines = fetches.select(*keys).distinct()
+
+    days = stack([starts, timelines]).groupBy("rule", "day").agg(F.max("interval").alias("interval"))
+    earlier_days = Window.partitionBy("rule").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    openings = days.withColumn("interval", F.max("interval").over(earlier_days))
+    known = starts.union(openings).join(timelines.hint("merge"), ["rule", "day"])
+
+    # An interval has no fetch time, and so sorts before the captures of the instant at which it begins.
+    in_time = Window.partitionBy(*keys).orderBy(F.coalesce("fetched_at", "interval.valid_from"), "fetched_at")
+    latest = F.max("interval").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    joined = stack([known, fetches]).withColumn("interval", latest)
+    return joined.where("fetched_at IS NOT NULL AND `interval` IS NOT NULL").select(*captures.columns, "interval.*")
+
+
 def _labels(url: str) -> Column:
     return _pieces(url, 1, r"\.")
 
