@@ -43,6 +43,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is one
     shingle; a text without words, or null, has none and is similar to nothing. Similarity exactly at the threshold
     counts. If an id has several texts, the one with the most shingles is compared. A null id has a null component.
+    ``n_rows`` tells how many rows have this very id and text.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -51,14 +52,14 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     sketches = materialize(_sketched(texts, rule))
     members = materialize(_with_representatives(sketches))
     blocks = materialize(_candidate_blocks(sketches, members.where("doc_id = representative")))
-    sizes = materialize(sketches.select("doc_id", "version", "n_shingles").distinct())
+    sizes = materialize(sketches.groupBy("doc_id", "version", "n_shingles").agg(F.count("*").alias("n_rows")))
     release(sketches)
 
     roots = _verified_components(blocks, texts, members, rule).toDF("representative", "root")
     rooted = spread_join(members.select("doc_id", "representative"), roots, ["representative"], "doc_id", "left")
     components = rooted.select("doc_id", F.coalesce("root", "representative").alias("component_id"))
     joined, found = beside_findings(docs, sizes.join(components, "doc_id", "left"))
-    names = ["n_shingles", "component_id"]
+    names = ["n_shingles", "component_id", "n_rows"]
     return with_fields(joined, F.struct(*(F.col(found)[name] for name in names)), names).drop(found)
 
 
