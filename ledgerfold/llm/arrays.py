@@ -44,14 +44,16 @@ class TextBlock:
         return np.flatnonzero(marked & ~continues[:-1]), np.flatnonzero(marked & ~continues[1:]) + 1
 
     def piece_edges(self, cuts: np.ndarray, longest: int) -> np.ndarray:
-        """The cuts and the edges of the texts, ascending, with more cuts between characters every ``longest`` bytes."""
-        edges = _merged(cuts, self.offsets)
+        """The edges of the texts, the cuts, and more cuts every ``longest`` bytes, all moved between characters."""
+        edges = _merged(self._between_characters(cuts), self.offsets)
         oversize = np.flatnonzero(np.diff(edges) > longest)
         pieces, numbers = enumerate_parts((edges[oversize + 1] - edges[oversize] - 1) // longest)
-        forced = edges[oversize[pieces]] + (numbers + 1) * longest
+        return _merged(edges, self._between_characters(edges[oversize[pieces]] + (numbers + 1) * longest))
+
+    def _between_characters(self, positions: np.ndarray) -> np.ndarray:
         for _ in range(3):
-            forced -= ~starts_character(self.data[forced])
-        return _merged(edges, forced)
+            positions = positions - ~starts_character(self.data[positions])
+        return positions
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
@@ -99,9 +101,19 @@ def starts_group(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def codes_of(keys: np.ndarray) -> np.ndarray:
+    """Numbers the distinct keys from 0, in order of appearance."""
+    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def is_first(codes: np.ndarray) -> np.ndarray:
+    """Marks where each of the numbers that ``codes_of`` gave appears for the first time."""
+    return starts_group(np.maximum.accumulate(codes))
+
+
 def is_repeated(keys: np.ndarray) -> np.ndarray:
     """Marks the keys that occur more than once."""
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+    codes = codes_of(keys)
     return np.bincount(codes)[codes] > 1
 
 
