@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns exactly what the statement does, on several kinds of data."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -25,6 +26,7 @@ def results(request):
         return result.columns, ordered(result)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case for case in selected if case["data"] != "small" or "TEST_DATA_DIR" in os.environ]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["data"]): pool.submit(
@@ -38,7 +40,7 @@ def results(request):
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", SETTINGS)
 def test_query_matches_its_statement(request, results, name, data):
-    columns, rows = results[name, data].result()
     expected_columns, expected = run_sql(request.getfixturevalue(SETTINGS[data][1]), statement_of(STATED[name]))
+    columns, rows = results[name, data].result()
     assert columns == expected_columns
     assert comparable(rows) == comparable(expected)
