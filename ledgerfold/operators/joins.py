@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.sql import quote_name
-from ledgerfold.operators.skew import fits_broadcast, hot_key_slices, row_salt, with_known_size
+from ledgerfold.operators.skew import fits_broadcast, hot_key_slices, row_salt
 from ledgerfold.storage.scratch import materialize
 
 JoinKeys = Sequence[str] | Mapping[str, Sequence[str]]
@@ -55,15 +55,16 @@ def lookup_join(
         unused = lookup_join(lookup, rows, {"left": lookup_keys, "right": row_keys}, "anti")
         return lookup_join(rows, lookup, on, "left", store_rows).unionByName(unused, allowMissingColumns=True)
     if how in FILTERING_JOINS:
-        lookup = with_known_size(_columns(lookup, lookup_keys).distinct())
+        lookup = materialize(_columns(lookup, lookup_keys).distinct())
     if fits_broadcast(lookup):
         return equi_join(rows, F.broadcast(lookup), on, how)
 
     if store_rows:
         rows = materialize(rows)
     hot = hot_key_slices(_columns(rows, row_keys), _columns(lookup, lookup_keys))
+    # Without the hint, Spark would broadcast a large lookup that compresses well.
     if hot is None:
-        return equi_join(rows, lookup, on, how)
+        return equi_join(rows, lookup.hint("merge"), on, how)
     return _salted_join(rows, lookup, row_keys, lookup_keys, hot, how)
 
 
@@ -74,7 +75,7 @@ def _salted_join(
     left = _sliced(left, left_keys, hot, own="_left", other="_right")
     right = _sliced(right, right_keys, hot, own="_right", other="_left")
     on = {"left": [*left_keys, *SLICE_COLUMNS], "right": [*right_keys, *SLICE_COLUMNS]}
-    joined = equi_join(left, right.withColumn("_copied", F.lit(False)), on, how)
+    joined = equi_join(left, right.withColumn("_copied", F.lit(False)).hint("merge"), on, how)
     # A match clears the flag. A left row is copied only if its key occurs on the right, so a copy that met an
     # empty slice is not an unmatched row.
     return joined.where("NOT _copied").drop("_copied", *SLICE_COLUMNS)

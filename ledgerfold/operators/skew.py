@@ -9,6 +9,7 @@ from ledgerfold.functions.sql import quote_name
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.storage.scratch import materialize
 
+FIELD_BYTES = 8
 SAMPLE_FRACTION = 0.01
 SLICES_PER_PARTITION = 8
 # Fewer sampled rows than this say nothing about a key, and so few rows are no burden to one task anyway.
@@ -16,9 +17,14 @@ SMALLEST_SLICE = 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put the rows within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the rows, as they lie in memory, are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's statistics count compressed bytes, so rows that pass for small by them are also measured.
+    """
+    if not _seems_small(rows):
+        return False
+    sizes = [f"{FIELD_BYTES}L + nvl({_extra_bytes(quote_name(name), kind)}, 0)" for name, kind in rows.dtypes]
+    return (rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= _broadcast_limit(rows)
 
 
 def with_known_size(rows: DataFrame) -> DataFrame:
@@ -26,7 +32,7 @@ def with_known_size(rows: DataFrame) -> DataFrame:
 
     Spark takes an aggregate to be about as large as its input. Storing it shows its real size.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if _seems_small(rows) else materialize(rows)
 
 
 def hot_key_slices(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame | None:
@@ -70,5 +76,18 @@ def row_salt(columns: Sequence[str], slices: str) -> str:
     return f"pmod(xxhash64(spark_partition_id(), {', '.join(map(quote_name, columns))}), {slices})"
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _seems_small(rows: DataFrame) -> bool:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(rows)
+
+
+def _extra_bytes(column: str, kind: str) -> str:
+    """SQL for what a value takes beyond its fixed field. A nested value is judged by its text."""
+    return f"octet_length(string({column}))" if kind.startswith(("string", "binary", "array", "map", "struct")) else "0"
+
+
 def _sampled(keys: DataFrame, is_left: bool) -> DataFrame:
     return keys.sample(SAMPLE_FRACTION, seed=0).selectExpr("*", f"{is_left} AS _is_left")

@@ -67,6 +67,13 @@ def test_a_key_with_a_third_of_the_rows_does_not_land_in_one_task(spark):
     assert max(sizes) < 0.25 * 300_000
 
 
+@pytest.mark.parametrize(("reason_length", "is_broadcast"), [(10, True), (3000, False)])
+def test_a_lookup_is_broadcast_by_its_decoded_size_not_that_of_its_file(spark, tmp_path, reason_length, is_broadcast):
+    spark.range(20_000).selectExpr("id", f"repeat('x', {reason_length}) AS reason").write.parquet(f"{tmp_path}/t")
+    joined = lookup_join(spark.range(10**7), spark.read.parquet(f"{tmp_path}/t"), ["id"])
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+
+
 def test_differently_named_keys_are_both_kept(spark):
     left = frame(spark, [("a", None, 1), ("a", "", 2)], "x STRING, y STRING, n BIGINT")
     right = frame(spark, [("a", None, None), (None, "a", 9)], "p STRING, q STRING, n BIGINT")
