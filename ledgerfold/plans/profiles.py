@@ -1,74 +1,53 @@
 """What is usual for each counterparty, and what follows: estimates of missing ratings, and unusual invoices.
 
-A profile blends a counterparty's own invoices with those of its tier, so that it leans on the tier while there
-are few. Fitting it takes only counts and sums, and so scales like any other aggregate.
+A profile is the median and the spread between the quartiles of a counterparty's own invoices, so slips of the hand
+do not move it, and no value is too large to be usual. While there are few invoices, it leans on the tier's profile.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.measures import IS_REPORTED
 from ledgerfold.operators.holdout import hold_out
 from ledgerfold.operators.joins import equi_join, lookup_join
-from ledgerfold.operators.skew import with_known_size
 from ledgerfold.plans.report import lowest_tiers
-from ledgerfold.storage.scratch import materialize
+from ledgerfold.storage.scratch import materialize, release
 
 # Values spread over orders of magnitude, so they are compared by the logarithm of their size.
 MAGNITUDE = "ln(abs(double(value)))"
-# How many of a counterparty's own invoices weigh as much as its tier, for the mean and for the spread.
-TIER_WEIGHT_IN_MEAN = 1
+# The quartiles of a normal distribution lie this many standard deviations apart.
+QUARTILE_RANGE = 1.349
+# Among this many values, a single slip is no quartile. Fewer say nothing about a spread, or about a tier.
+FEWEST_VALUES = 5
+# How many of a counterparty's own invoices weigh as much in its spread as its tier does.
 TIER_WEIGHT_IN_SPREAD = 10
 # Where all invoices are alike, a difference still counts only in units of this much.
-SMALLEST_SPREAD = {"magnitude": 0.1, "grade": 0.5}
-
-
-class UsualRange(NamedTuple):
-    """The middle 99% of a column. Learning from values clipped to it keeps slips of the hand out of the model."""
-
-    low: float
-    median: float
-    high: float
-
-    def clip(self, value: str) -> str:
-        """SQL for the nearest value within the range; null stays null."""
-        return f"nvl2({value}, least(greatest({value}, {self.low!r}D), {self.high!r}D), NULL)"
-
-
-def usual_ranges(rows: DataFrame, signals: Sequence[str]) -> dict[str, UsualRange]:
-    """The ``UsualRange`` of each of the columns that has any value."""
-    summaries = [f"percentile_approx(double({signal}), array(0.005, 0.5, 0.995), 1000)" for signal in signals]
-    found = rows.selectExpr(*summaries).first()
-    return {signal: UsualRange(*quantiles) for signal, quantiles in zip(signals, found) if quantiles}
+SMALLEST_SPREAD = {"magnitude": 0.1, "grade": 1.0}
 
 
 def estimate_ratings(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     """Every invoice with ``predicted_rating``, its counterparty's usual one, learned without the ``held_out`` rows."""
     split = hold_out(invoices, "rating", [column for column in invoices.columns if column != "rating"])
-    training = split.selectExpr("*", "IF(held_out, NULL, double(rating)) AS grade")
-    ranges = usual_ranges(training, ["grade"])
-    if not ranges:
-        return split.selectExpr("*", "double(NULL) AS predicted_rating")
-    usual = f"(grade_sum + {TIER_WEIGHT_IN_MEAN} * grade_tier_mean) / (grade_count + {TIER_WEIGHT_IN_MEAN})"
-    profiled = _with_profiles(training, tiers, ranges)
-    return profiled.selectExpr(*split.columns, f"{ranges['grade'].clip(usual)} AS predicted_rating")
+    training = split.selectExpr("counter_party", "IF(held_out, NULL, double(rating)) AS grade")
+    usual = f"{_usual('grade', evidence='grade_count')} AS predicted_rating"
+    predictions = _profiles(training, tiers, ["grade"]).selectExpr("counter_party", usual)
+    return lookup_join(split, predictions, ["counter_party"])
 
 
 def flag_unusual(invoices: DataFrame, tiers: DataFrame, threshold: float = 4.5) -> DataFrame:
     """The invoices whose value or rating is over ``threshold`` standard deviations above their counterparty's usual.
 
     Only what can distort the report is flagged: upward outliers, and values only where their status is summed.
-    An invoice is scored against its counterparty's *other* invoices, so it cannot excuse itself. ``finding``
+    An invoice is no evidence for itself, so a counterparty's only invoice is judged by its tier. ``finding``
     says which figure is off, and ``usual_value`` is a typical size, without sign.
     """
     signals = invoices.selectExpr("*", f"{MAGNITUDE} AS magnitude", "double(rating) AS grade")
-    ranges = dict.fromkeys(SMALLEST_SPREAD, UsualRange(0.0, 0.0, 0.0)) | usual_ranges(signals, list(SMALLEST_SPREAD))
-    scored = _with_profiles(signals, tiers, ranges)
-    for signal in ranges:
-        scored = _with_score(scored, signal)
+    norms = [sql for signal in SMALLEST_SPREAD for sql in _norm(signal)]
+    profiles = _profiles(signals, tiers, list(SMALLEST_SPREAD)).selectExpr("counter_party", "tier", *norms)
+    scores = [f"({s} - {s}_usual) / {s}_unit AS {s}_score" for s in SMALLEST_SPREAD]
+    scored = lookup_join(signals, profiles, ["counter_party"]).selectExpr("*", *scores)
     odd_value, odd_rating = f"({IS_REPORTED} AND magnitude_score > {threshold})", f"grade_score > {threshold}"
     return scored.where(f"{odd_value} OR {odd_rating}").selectExpr(
         *invoices.columns,
@@ -81,40 +60,62 @@ def flag_unusual(invoices: DataFrame, tiers: DataFrame, threshold: float = 4.5)
     )
 
 
-def _with_profiles(invoices: DataFrame, tiers: DataFrame, ranges: dict[str, UsualRange]) -> DataFrame:
-    """Add, per signal, its ``_clipped`` value, the counterparty's ``_count``, ``_sum`` and ``_squares`` of those,
-    and the ``_tier_mean`` and ``_tier_variance`` of a typical counterparty in the same tier.
+def _profiles(invoices: DataFrame, tiers: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """Per counterparty and signal: its own ``_count``, ``_median`` and ``_spread``, and in ``_typical`` its tier's.
+
+    That is the ``median`` and ``spread`` of a typical counterparty, and the spread ``between`` counterparties. A
+    tier with too few counterparties takes these from the whole ledger.
     """
-    clipped = invoices.selectExpr("*", *(f"{usual.clip(s)} AS {s}_clipped" for s, usual in ranges.items()))
-    own, shared = [], []
-    for s, usual in ranges.items():
-        own += [
-            f"count({s}_clipped) AS {s}_count",
-            f"coalesce(sum({s}_clipped), 0) AS {s}_sum",
-            f"coalesce(sum({s}_clipped * {s}_clipped), 0) AS {s}_squares",
-        ]
-        # Each tier starts from one counterparty with the whole ledger's figures, in case it has no others.
-        mean = f"try_divide({s}_sum, {s}_count)"
-        variance = f"try_divide({s}_squares - {s}_sum * {mean}, {s}_count - 1)"
-        ledger_variance = ((usual.high - usual.low) / 5) ** 2
-        shared += [
-            f"(coalesce(sum({mean}), 0) + {usual.median!r}D) / (count({mean}) + 1) AS {s}_tier_mean",
-            f"(coalesce(sum({variance}), 0) + {ledger_variance!r}D) / (count({variance}) + 1) AS {s}_tier_variance",
-        ]
-    totals = clipped.groupBy("counter_party").agg(*map(F.expr, own))
-    counterparties = materialize(equi_join(totals, lowest_tiers(tiers), ["counter_party"]))
-    tier_profiles = with_known_size(counterparties.groupBy("tier").agg(*map(F.expr, shared)))
-    return lookup_join(lookup_join(clipped, counterparties, ["counter_party"]), tier_profiles, ["tier"])
-
-
-def _with_score(profiled: DataFrame, s: str) -> DataFrame:
-    """Add a signal's ``_usual`` level among the counterparty's other invoices, and the row's ``_score`` against it."""
-    others, total = f"({s}_count - nvl2({s}, 1, 0))", f"({s}_sum - coalesce({s}_clipped, 0))"
-    scatter = f"coalesce({s}_squares - {s}_clipped * {s}_clipped - try_divide({total} * {total}, {others}), 0)"
-    weight = f"({others} + {TIER_WEIGHT_IN_MEAN})"
-    usual = f"({total} + {TIER_WEIGHT_IN_MEAN} * {s}_tier_mean) / {weight}"
-    variance = f"""({scatter} + {TIER_WEIGHT_IN_SPREAD} * {s}_tier_variance)
-                   / (greatest({others} - 1, 0) + {TIER_WEIGHT_IN_SPREAD})"""
-    # The usual level is itself an estimate, which widens the spread for counterparties with few invoices.
-    spread = f"sqrt(greatest({variance} * (1 + 1 / {weight}), {SMALLEST_SPREAD[s] ** 2}D))"
-    return profiled.selectExpr("*", f"{usual} AS {s}_usual", f"({s} - {usual}) / {spread} AS {s}_score")
+    own = [f"{_summary(s)} AS {s}" for s in signals]
+    summaries = invoices.groupBy("counter_party").agg(*map(F.expr, own))
+    figures = [f"{s}.{figure} AS {s}_{figure}" for s in signals for figure in ("count", "median", "spread")]
+    tiered = equi_join(summaries, lowest_tiers(tiers), ["counter_party"])
+    stored = materialize(tiered.selectExpr("counter_party", "tier", *figures))
+
+    typical = [
+        f"""struct({_summary(f"{s}_median")}.median AS median, {_summary(f"{s}_median")}.spread AS between,
+                   {_summary(f"{s}_spread")}.median AS spread, count({s}_median) AS count) AS {s}_typical"""
+        for s in signals
+    ]
+    ledger = stored.selectExpr(*typical).first()
+    by_tier = materialize(stored.groupBy("tier").agg(*map(F.expr, typical)))
+
+    def tier_or_ledger(name: str, figure: str) -> Column:
+        of_tier = F.when(F.col(name)["count"] >= FEWEST_VALUES, F.col(name)[figure])
+        return F.coalesce(of_tier, F.lit(ledger[name][figure])).alias(figure)
+
+    chosen = {
+        name: F.struct(*(tier_or_ledger(name, figure) for figure in ("median", "spread", "between")))
+        for name in ledger.asDict()
+    }
+    profiles = materialize(lookup_join(stored, by_tier, ["tier"]).withColumns(chosen))
+    release(stored, by_tier)
+    return profiles
+
+
+def _summary(value: str) -> str:
+    """SQL for the ``count``, ``median`` and ``spread`` of a group's values."""
+    quartiles = f"percentile_approx({value}, array(0.25, 0.5, 0.75), 1000)"
+    spread = f"IF(count({value}) >= {FEWEST_VALUES}, ({quartiles}[2] - {quartiles}[0]) / {QUARTILE_RANGE}D, NULL)"
+    return f"struct(count({value}) AS count, {quartiles}[1] AS median, {spread} AS spread)"
+
+
+def _lean(evidence: str) -> str:
+    """SQL for the weight of the tier, which fades quickly as a counterparty's own invoices come in."""
+    return f"(1 / (1 + pow({evidence}, 2)))"
+
+
+def _usual(s: str, evidence: str) -> str:
+    return f"nvl({s}_median + {_lean(evidence)} * ({s}_typical.median - {s}_median), {s}_typical.median)"
+
+
+def _norm(s: str) -> list[str]:
+    """SQL for a signal's ``_usual`` level, and for the ``_unit`` in which a distance from it is measured."""
+    others, weight = f"greatest({s}_count - 1, 0)", f"nvl2({s}_spread, {s}_count, 0)"
+    within = f"""({weight} * nvl(pow({s}_spread, 2), 0) + {TIER_WEIGHT_IN_SPREAD} * nvl(pow({s}_typical.spread, 2), 0))
+                 / ({weight} + {TIER_WEIGHT_IN_SPREAD})"""
+    # A level that is borrowed from the tier is uncertain, and being pulled towards it is no fault of the invoice.
+    borrowed = f"{_lean(others)} * nvl(pow({s}_typical.between, 2), 0)"
+    pulled = f"IF({others} > 0, pow({s}_usual - {s}_median, 2), 0)"
+    unit = f"greatest(sqrt({within} + {borrowed} + {pulled}), {SMALLEST_SPREAD[s]}D)"
+    return [f"{_usual(s, evidence=others)} AS {s}_usual", f"{unit} AS {s}_unit"]

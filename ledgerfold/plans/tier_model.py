@@ -1,63 +1,47 @@
-"""Proposing a tier for counterparties that the lookup misses, from how their invoices are rated and sized."""
+"""Proposing a tier for counterparties that the lookup misses, from how their invoices are rated."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from math import inf
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.holdout import hold_out
 from ledgerfold.operators.joins import equi_join
-from ledgerfold.plans.profiles import MAGNITUDE, usual_ranges
 from ledgerfold.plans.report import lowest_tiers
 from ledgerfold.storage.scratch import materialize
 
-# Just enough to keep the fit well defined when features coincide.
-RIDGE = 1e-3
-# How far a real tier may lie beyond the common ones, in widths of their range.
-PLAUSIBLE_WIDTHS = 3
+MOST_BANDS = 1000
+COUNTERPARTIES_PER_BAND = 12
+# With fewer known tiers than this, one mistyped tier could be the median of its band.
+FEWEST_TIERS = 3
+# The mean of five central quantiles: as fine as a mean, but deaf to a few wild ratings.
+USUAL_RATING = """aggregate(percentile_approx(double(rating), array(0.2, 0.35, 0.5, 0.65, 0.8), 1000),
+                            0D, (total, part) -> total + part / 5)"""
 
 
 def estimate_tiers(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     """Each invoiced counterparty with its ``known_tier`` and a ``predicted_tier``, learned without ``held_out`` rows.
 
-    Tiers are ordered classes, so the model is a linear regression, fitted in one pass and snapped to whole tiers.
+    Counterparties are banded by their usual rating, and each gets the median tier of its band. Every known tier
+    counts, however rare or large: a mistyped one is outvoted, while a rare one with ratings of its own is learned.
+    The unrated form a band too, and a band with too few known tiers gets the median of all.
     """
+    rated = invoices.dropna(subset="counter_party").groupBy("counter_party").agg(F.expr(f"{USUAL_RATING} AS rating"))
     known = lowest_tiers(tiers).withColumnRenamed("tier", "known_tier")
-    described = materialize(equi_join(_features(invoices), known, ["counter_party"]))
-    rows = hold_out(described, "known_tier", ["counter_party"]).withColumn("features", array_to_vector("features"))
-    training = rows.where("known_tier IS NOT NULL AND NOT held_out")
-
-    lowest, highest = _plausible_tiers(training)
-    if lowest == highest:
-        predicted = F.lit(lowest).cast("bigint")
-    else:
-        plausible = training.where(F.col("known_tier").between(lowest, highest))
-        rows = LinearRegression(labelCol="known_tier", solver="normal", regParam=RIDGE).fit(plausible).transform(rows)
-        predicted = F.expr(f"least(greatest(try_cast(rint(prediction) AS BIGINT), {lowest}L), {highest}L)")
-    return rows.select("counter_party", "known_tier", "held_out", predicted.alias("predicted_tier"))
-
-
-def _plausible_tiers(training: DataFrame) -> tuple[int | None, int | None]:
-    """The range of the known tiers, cut where they lie so far beyond the middle 80% that they must be mistyped."""
-    lowest, highest, middle = training.selectExpr(
-        "min(known_tier)", "max(known_tier)", "percentile_approx(known_tier, array(0.1, 0.9))"
-    ).first()
-    if lowest == highest:
-        return lowest, highest
-    low, high = middle
-    reach = PLAUSIBLE_WIDTHS * (high - low + 1)
-    return max(lowest, low - reach), min(highest, high + reach)
-
-
-def _features(invoices: DataFrame) -> DataFrame:
-    """Per counterparty: how busy it is, and how far its ratings and values lie from the ledger's median.
-
-    The distances are averaged as if there were one more invoice at the median, which damps them where the
-    evidence is thin and makes them 0 where there is none.
-    """
-    signals = invoices.dropna(subset="counter_party").selectExpr("counter_party", "rating", f"{MAGNITUDE} AS magnitude")
-    distances = [
-        f"coalesce(sum({usual.clip(signal)} - {usual.median!r}D), 0) / (count({signal}) + 1)"
-        for signal, usual in usual_ranges(signals, ["rating", "magnitude"]).items()
-    ]
-    return signals.groupBy("counter_party").agg(F.array(*map(F.expr, ["ln(count(*))", *distances])).alias("features"))
+    rows = hold_out(materialize(equi_join(rated, known, ["counter_party"])), "known_tier", ["counter_party"])
+    is_training = "known_tier IS NOT NULL AND NOT held_out"
+
+    # The quantile goes through a double, which may round a very large tier out of range.
+    median = F.expr("least(greatest(percentile_approx(known_tier, 0.5), min(known_tier)), max(known_tier)) AS median")
+    overall, n_rated = rows.where(is_training).agg(median, F.count("rating")).first()
+    n_bands = min(MOST_BANDS, n_rated // COUNTERPARTIES_PER_BAND + 2)
+    cuts = rows.where(is_training).approxQuantile("rating", [band / n_bands for band in range(1, n_bands)], 1e-4)
+    splits = [-inf, *sorted(set(cuts) or {0.0}), inf]
+    banded = Bucketizer(splits=splits, inputCol="rating", outputCol="band").transform(rows)
+
+    medians = banded.where(is_training).groupBy("band").agg(median, F.count("*").alias("tiers"))
+    # One row per band.
+    predicted = equi_join(banded, F.broadcast(medians.where(F.col("tiers") >= FEWEST_TIERS)), ["band"])
+    tier = F.coalesce("median", F.lit(overall)).alias("predicted_tier")
+    return predicted.select("counter_party", "known_tier", "held_out", tier)

@@ -102,7 +102,24 @@ def test_planted_slips_are_flagged_and_ordinary_invoices_are_not(spark):
     assert bag(flagged.select(*INVOICE_COLUMNS, "finding")) == bag([(*row, why) for row, why in planted.items()])
 
 
-def test_few_real_invoices_are_flagged_but_all_wild_ratings_are(spark, medium_dir):
-    invoices, flagged = read_table(spark, medium_dir, "invoices"), estimates.unusual_invoices(spark, medium_dir)
-    assert 0 < flagged.count() < 0.002 * invoices.count()
-    assert bag(flagged.where("rating > 25").select(*INVOICE_COLUMNS)) == bag(invoices.where("rating > 25"))
+def test_a_rare_tier_with_ratings_of_its_own_is_learned(spark):
+    parties = spark.range(2000).selectExpr("string(id) AS counter_party", "IF(id % 100 < 8, 10L, 1L) AS tier")
+    predicted = estimate_tiers(parties.withColumnRenamed("tier", "rating"), parties)
+    assert predicted.where("predicted_tier <> known_tier").isEmpty()
+
+
+def test_steady_counterparties_far_from_all_others_are_judged_by_their_own_habits(spark, medium_dir):
+    invoices, tiers = read_tables(spark, medium_dir, "invoices", "tiers")
+    # Counterparties and slips made up for the test.
+    steady = [(-n, "L", "vast", 3, "ARAP", 5 * 10**9 + n * 10**6) for n in range(100)]
+    steady += [(-n, "L", "risky", 20, "ARAP", 500) for n in range(100)]
+    slips = [(-100, "L", "vast", 3, "ARAP", 5 * 10**12), (-101, "L", "risky", 40, "ARAP", 500)]
+    ledger = invoices.union(frame(spark, steady + slips, "invoices"))
+
+    flagged = ordered(flag_unusual(ledger, tiers).select(*INVOICE_COLUMNS))
+    assert bag([row for row in flagged if row[2] in ("vast", "risky")]) == bag(slips)
+    assert len(slips) < len(flagged) < 0.002 * invoices.count()
+    # No counterparty of the given ledger is usually rated anywhere near 25.
+    assert bag(invoices.where("rating > 25")) <= bag(flagged)
+    predicted = estimate_ratings(ledger, tiers).where("counter_party = 'risky'").first().predicted_rating
+    assert predicted == pytest.approx(20, abs=0.1)
