@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.arrays import binary_array, is_repeated, mix, starts_group
+from ledgerfold.llm.arrays import binary_array, codes_of, is_first, mix, starts_group
 from ledgerfold.session import shuffle_partitions
 
 Entries = Mapping[str, np.ndarray]
@@ -46,7 +46,11 @@ def sliced(rows: DataFrame, spread_by: str) -> DataFrame:
 
 
 def repeated_entries(
-    source: DataFrame, entries_of: Callable[[pa.RecordBatch], Iterable[Entries]], fields: Sequence[str], expected: int
+    source: DataFrame,
+    entries_of: Callable[[pa.RecordBatch], Iterable[Entries]],
+    fields: Sequence[str],
+    expected: int,
+    across: str | None = None,
 ) -> DataFrame:
     """Of the entries that tasks derive from ``source``, those whose ``key`` occurs more than once.
 
@@ -54,18 +58,20 @@ def repeated_entries(
     arrays to buckets of bounded size, for which ``expected`` estimates their number. A key that repeats within
     one parcel is known to qualify, so only its first entry goes to its bucket and the rest are scattered.
 
-    ``key`` and the other ``fields`` are 64-bit integers.
+    ``key`` and the other ``fields`` are 64-bit integers. With ``across``, a key must occur with different values of
+    that field.
     """
     names = ["key", *fields]
     buckets = max(shuffle_partitions(source.sparkSession), -(-expected // ENTRIES_PER_BUCKET))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcel in in_parcels(entries for batch in batches for entries in entries_of(batch)):
-            yield _dealt({name: parcel[name] for name in names}, buckets)
+            yield _dealt({name: parcel[name] for name in names}, buckets, across)
 
     def keep_repeated(parcels: pa.Table) -> pa.Table:
-        repeated = unpacked(parcels["repeats"], np.bool_) | is_repeated(unpacked(parcels["key"]))
-        return pa.table({name: unpacked(parcels[name])[repeated] for name in names})
+        entries = {name: unpacked(parcels[name]) for name in names}
+        repeated = unpacked(parcels["repeats"], np.bool_) | _repeats(codes_of(entries["key"]), entries.get(across))
+        return pa.table({name: values[repeated] for name, values in entries.items()})
 
     dealt = source.mapInArrow(deal, "bucket BIGINT, repeats BINARY, " + ", ".join(f"{name} BINARY" for name in names))
     return dealt.groupBy("bucket").applyInArrow(keep_repeated, ", ".join(f"{name} BIGINT" for name in names))
@@ -106,9 +112,16 @@ def unpacked(column: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> np.nd
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _dealt(parcel: Entries, buckets: int) -> pa.RecordBatch:
-    # Keys are numbered in order of appearance, so a key is new where its number is the highest so far.
-    codes = pa.array(parcel["key"]).dictionary_encode().indices.to_numpy()
-    scatter = np.where(starts_group(np.maximum.accumulate(codes)), 0, np.arange(len(codes)))
+def _dealt(parcel: Entries, buckets: int, across: str | None) -> pa.RecordBatch:
+    codes = codes_of(parcel["key"])
+    repeats = _repeats(codes, parcel.get(across))
+    scatter = np.where(repeats & ~is_first(codes), np.arange(len(codes)), 0)
     bucket = (mix(parcel["key"] ^ scatter) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    return packed_by(bucket, {"repeats": np.bincount(codes)[codes] > 1, **parcel})
+    return packed_by(bucket, {"repeats": repeats, **parcel})
+
+
+def _repeats(codes: np.ndarray, owners: np.ndarray | None) -> np.ndarray:
+    """Marks the codes that occur more than once and, if there are owners, with more than one of them."""
+    firsts = is_first(codes)
+    again = ~firsts if owners is None else owners != owners[firsts][codes]
+    return np.bincount(codes[again], minlength=len(codes))[codes] > 0

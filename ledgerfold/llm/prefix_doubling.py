@@ -1,24 +1,24 @@
 """Distributed suffix sorting by prefix doubling, with discarding (Dementiev et al., 2008).
 
-Every position starts with the rank of its first seven bytes. In each round, Spark sorts the pairs of a position's
-rank and the rank further on, and the sorted order gives the ranks of prefixes twice as long. A suffix leaves the
-sort once its prefix is unique to one document, and the rounds end when the prefixes reach the threshold.
+Every position starts with the rank of its first seven bytes. Each round sorts the pairs of a position's rank and the
+rank further on: Spark shuffles them into ranges between sampled splitters, and each range is sorted in its task.
+The sorted order gives the ranks of prefixes twice as long. A suffix leaves the sort once its prefix is unique to one
+document, and the rounds end when the prefixes reach the threshold.
 
-Ranks are stored as arrays, in blocks of whole strings. A block sends each distinct pair once, so even the most
-frequent prefix has no more rows in the sort than there are blocks.
+Ranks are stored as arrays, in blocks of whole strings; the first ranks are stored as the text itself. A block sends
+each distinct pair once, so even the most frequent prefix has no more entries in the sort than there are blocks.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.arrays import TextBlock, eight_bytes, offsets_of, starts_group, text_blocks
+from ledgerfold.llm.arrays import TextBlock, codes_of, eight_bytes, is_first, offsets_of, starts_group, text_blocks
 from ledgerfold.llm.grouping import Entries, in_parcels, packed_by, total, unpacked
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.storage.scratch import materialize, release
@@ -26,142 +26,161 @@ from ledgerfold.storage.scratch import materialize, release
 FIRST_WIDTH = 7
 DISCARDED = -1
 POSITIONS_PER_BLOCK = 1 << 17
-PAIRS_PER_TASK = 1 << 20
-BLOCK_SCHEMA = "strings BINARY, ranks BINARY, seen_before BINARY, n_live BIGINT"
+POSITIONS_PER_RANGE = 1 << 20
+SAMPLES_PER_RANGE = 32
+MAX_SAMPLES = 1 << 22
+BLOCK_SCHEMA = "strings BINARY, ranks BINARY, n_live BIGINT"
+SPAN_SCHEMA = "id BIGINT, start BIGINT, stop BIGINT"
 STRING_TYPE = np.dtype([(name, np.int64) for name in ("id", "start", "doc_id", "size")])
-PAIR_SCHEMA = "head BIGINT, tail BIGINT, doc_id BIGINT, block BIGINT, ticket BIGINT"
+ENTRY_FIELDS = ("head", "tail", "doc_id", "block", "ticket")
 
 
 def windows_seen_before(strings: DataFrame, length: int) -> DataFrame:
     """The ranges that are covered by windows of ``length`` bytes which a string with a smaller ``doc_id`` has too.
 
     ``strings`` has ``id``, ``doc_id``, ``text`` as bytes, and the position ``start`` of its first byte. The result
-    has ``id``, ``start`` and ``stop``.
+    has ``id``, ``start`` and ``stop``. The more alike neighbouring strings are, the fewer pairs have to be sorted.
     """
-    blocks = strings.mapInArrow(_first_blocks, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
-    blocks, width = materialize(blocks), FIRST_WIDTH
-    while width < length and (live := total(blocks, F.col("n_live"))):
-        offset = min(width, length - width)
-        tasks = max(shuffle_partitions(strings.sparkSession), live // PAIRS_PER_TASK)
-        pairs = blocks.drop("seen_before").mapInArrow(partial(_distinct_pairs, offset), PAIR_SCHEMA)
-        in_order = pairs.repartitionByRange(tasks, "head", "tail").sortWithinPartitions("head", "tail")
-        ranks = in_order.mapInArrow(_reranked, "bucket BIGINT, slot BINARY, rank BINARY, first_doc BINARY")
-        by_block = blocks.drop("seen_before").groupBy("block").cogroup(ranks.groupBy("bucket"))
-        advanced = by_block.applyInArrow(partial(_advanced, offset), f"{BLOCK_SCHEMA}, block BIGINT")
-        previous, blocks, width = blocks, materialize(advanced.where("n_live > 0")), width + offset
-        release(previous)
-    spans = blocks.select("strings", "seen_before").mapInArrow(partial(_spans, length), "id BIGINT, start BIGINT, stop BIGINT")
-    spans = materialize(spans)
-    release(blocks)
-    return spans
-
-
-class _Pairs(NamedTuple):
-    """The live positions of a block in the order of their rank pairs, and where each distinct pair begins."""
-
-    positions: np.ndarray
-    heads: np.ndarray
-    tails: np.ndarray
-    docs: np.ndarray
-    firsts: np.ndarray
+    first_blocks = strings.mapInArrow(_first_blocks, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
+    state, width = materialize(first_blocks), FIRST_WIDTH
+    while width < length:
+        step = _Round(width, offset=min(width, length - width), is_last=2 * width >= length)
+        answers = materialize(_sorted_and_answered(state, step))
+        apply, schema = (_spans, SPAN_SCHEMA) if step.is_last else (_advanced, f"{BLOCK_SCHEMA}, block BIGINT")
+        by_block = state.groupBy("block").cogroup(answers.groupBy("bucket"))
+        previous, state = state, materialize(by_block.applyInArrow(partial(apply, step), schema))
+        release(previous, answers)
+        width += step.offset
+    return state
+
+
+class _Round(NamedTuple):
+    """Ranks of ``width`` bytes are paired with those ``offset`` bytes further on."""
+
+    width: int
+    offset: int
+    is_last: bool
+
+
+class _Block:
+    """A stored block, with the ``positions`` that have a pair of ranks in this round."""
+
+    def __init__(self, row: dict, step: _Round) -> None:
+        self.number, self.offset = row["block"], step.offset
+        self.strings = np.frombuffer(row["strings"], STRING_TYPE)
+        if step.width == FIRST_WIDTH:
+            text = np.frombuffer(row["ranks"], np.uint8)
+            self.ranks = (eight_bytes(text) >> np.uint64(64 - 8 * FIRST_WIDTH)).view(np.int64)
+        else:
+            self.ranks = np.frombuffer(row["ranks"], np.int64)
+        sizes, live = self.strings["size"], self.ranks != DISCARDED
+        has_room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(live)) >= step.width + step.offset
+        self.positions = np.flatnonzero((live & has_room)[: -step.offset] & live[step.offset :])
+
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """For each position, the number of its pair among the distinct pairs of the block."""
+        codes = codes_of(self.ranks)
+        return codes_of(codes[self.positions] * len(codes) + codes[self.positions + self.offset])
+
+    @cached_property
+    def docs(self) -> np.ndarray:
+        return np.repeat(self.strings["doc_id"], self.strings["size"])[self.positions]
+
+    def pairs_at(self, positions: np.ndarray) -> dict[str, np.ndarray]:
+        return {"head": self.ranks[positions], "tail": self.ranks[positions + self.offset]}
+
+    def entries(self) -> Entries:
+        """The distinct pairs with their first document. A ticket is twice the slot, plus 1 if there are more."""
+        firsts = np.flatnonzero(is_first(self.slots))
+        first_doc, tickets = self.docs[firsts], 2 * np.arange(len(firsts))
+        np.minimum.at(first_doc, self.slots, self.docs)
+        tickets[self.slots[self.docs > first_doc[self.slots]]] |= 1
+        origin = {"doc_id": first_doc, "block": np.full(len(firsts), self.number), "ticket": tickets}
+        return self.pairs_at(self.positions[firsts]) | origin
+
+    def answered(self, answers: pa.Table, otherwise: int) -> np.ndarray:
+        """The answer for each position."""
+        by_slot = np.full(len(self.slots), otherwise)
+        by_slot[unpacked(answers["slot"])] = unpacked(answers["answer"])
+        return by_slot[self.slots]
 
 
 def _first_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch["text"], POSITIONS_PER_BLOCK):
             columns = [batch[name].to_numpy()[block.rows] for name in STRING_TYPE.names[:-1]]
-            strings = np.rec.fromarrays([*columns, block.lengths], dtype=STRING_TYPE)
-            ranks = (eight_bytes(block.data) >> np.uint64(64 - 8 * FIRST_WIDTH)).astype(np.int64)
-            ranks[_bytes_left(block.lengths) < FIRST_WIDTH] = DISCARDED
-            yield pa.record_batch(_block_row(strings.tobytes(), ranks, np.zeros(len(ranks), bool)))
-
-
-def _block_row(strings: bytes, ranks: np.ndarray, seen_before: np.ndarray) -> dict[str, list]:
-    live = int(np.count_nonzero(ranks != DISCARDED))
-    return {"strings": [strings], "ranks": [ranks.tobytes()], "seen_before": [seen_before.tobytes()], "n_live": [live]}
-
-
-def _bytes_left(sizes: np.ndarray) -> np.ndarray:
-    return np.repeat(np.cumsum(sizes), sizes) - np.arange(sizes.sum())
-
-
-def _sorted_pairs(block: dict, offset: int) -> _Pairs:
-    strings, ranks = np.frombuffer(block["strings"], STRING_TYPE), np.frombuffer(block["ranks"], np.int64)
-    live = ranks != DISCARDED
-    positions = np.flatnonzero((live & (_bytes_left(strings["size"]) > offset))[:-offset] & live[offset:])
-    positions = positions[np.lexsort((ranks[positions + offset], ranks[positions]))]
-    heads, tails = ranks[positions], ranks[positions + offset]
-    docs = np.repeat(strings["doc_id"], strings["size"])[positions]
-    return _Pairs(positions, heads, tails, docs, np.flatnonzero(starts_group(heads, tails)))
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
-
-
-def _distinct_pairs(offset: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's pairs with their first document. A ticket is twice the pair's slot, plus 1 if there are more."""
-    for block in _rows(batches):
-        pairs = _sorted_pairs(block, offset)
-        first_doc, last_doc = (extreme.reduceat(pairs.docs, pairs.firsts) for extreme in (np.minimum, np.maximum))
-        tickets = 2 * np.arange(len(pairs.firsts)) + (first_doc < last_doc)
-        columns = {"head": pairs.heads[pairs.firsts], "tail": pairs.tails[pairs.firsts], "doc_id": first_doc}
-        yield pa.record_batch({**columns, "block": np.full(len(tickets), block["block"]), "ticket": tickets})
-
-
-def _reranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the sorted pairs of a range, and answer the blocks for those that more than one document has."""
-
-    def answers() -> Iterator[Entries]:
-        next_rank = TaskContext.get().partitionId() << 36
-        for rows in _whole_groups(batches):
-            is_first = starts_group(rows["head"], rows["tail"])
-            firsts, groups = np.flatnonzero(is_first), np.cumsum(is_first) - 1
-            first_doc = np.minimum.reduceat(rows["doc_id"], firsts)[groups]
-            shared = np.logical_or.reduceat((rows["doc_id"] > first_doc) | (rows["ticket"] & 1 == 1), firsts)[groups]
-            answer = {"block": rows["block"], "slot": rows["ticket"] >> 1, "rank": next_rank + groups}
-            yield {name: values[shared] for name, values in {**answer, "first_doc": first_doc}.items()}
-            next_rank += len(firsts)
-
-    for parcel in in_parcels(answers()):
-        yield packed_by(parcel.pop("block"), parcel)
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
-    """The sorted rows in portions that never part equal pairs."""
-    held = None
-    for rows in in_parcels({name: batch[name].to_numpy() for name in batch.column_names} for batch in batches):
-        if held:
-            rows = {name: np.concatenate([held[name], rows[name]]) for name in rows}
-        last = np.flatnonzero(starts_group(rows["head"], rows["tail"]))[-1]
-        yield {name: values[:last] for name, values in rows.items()}
-        held = {name: values[last:] for name, values in rows.items()}
-    if held:
-        yield held
-
-
-def _advanced(offset: int, stored: pa.Table, answers: pa.Table) -> pa.Table:
-    block = stored.to_pylist()[0]
-    pairs, slots = _sorted_pairs(block, offset), unpacked(answers["slot"])
-    repeats = np.diff(pairs.firsts, append=len(pairs.positions))
-
-    def answered(name: str, otherwise: int) -> np.ndarray:
-        by_slot = np.full(len(pairs.firsts), otherwise)
-        by_slot[slots] = unpacked(answers[name])
-        return np.repeat(by_slot, repeats)
-
-    ranks = np.full_like(np.frombuffer(block["ranks"], np.int64), DISCARDED)
-    seen_before = np.zeros(len(ranks), bool)
-    ranks[pairs.positions] = answered("rank", DISCARDED)
-    seen_before[pairs.positions] = answered("first_doc", np.iinfo(np.int64).max) < pairs.docs
-    return pa.table({**_block_row(block["strings"], ranks, seen_before), "block": [block["block"]]})
-
-
-def _spans(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _rows(batches):
-        strings, seen_before = np.frombuffer(block["strings"], STRING_TYPE), np.frombuffer(block["seen_before"], bool)
-        layout = TextBlock(slice(None), seen_before, offsets_of(strings["size"]))
-        starts, ends = layout.runs(seen_before)
-        owners = layout.owners(starts)
-        shift = (strings["start"] - layout.offsets[:-1])[owners]
-        yield pa.record_batch({"id": strings["id"][owners], "start": starts + shift, "stop": ends - 1 + length + shift})
+            strings = np.rec.fromarrays([*columns, block.lengths], dtype=STRING_TYPE).tobytes()
+            yield pa.record_batch({"strings": [strings], "ranks": [block.data.tobytes()], "n_live": [len(block.data)]})
+
+
+def _sorted_and_answered(blocks: DataFrame, step: _Round) -> DataFrame:
+    """Sort the pairs of all blocks, and return the answers of ``_reranked``, with the block as their ``bucket``."""
+    live = total(blocks, F.col("n_live"))
+    ranges = max(shuffle_partitions(blocks.sparkSession), live // POSITIONS_PER_RANGE)
+    share = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLES) / max(live, 1)
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+        return (_Block(batch.slice(row, 1).to_pylist()[0], step) for batch in batches for row in range(len(batch)))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in opened(batches):
+            drawn = np.random.default_rng(block.number).random(len(block.positions)) < share
+            yield pa.record_batch(block.pairs_at(block.positions[drawn]))
+
+    sample = blocks.mapInArrow(draw, "head BIGINT, tail BIGINT").toArrow()
+    splitters = np.unique(np.rec.fromarrays([column.to_numpy() for column in sample.columns]))
+    splitters = splitters[:: max(1, len(splitters) // ranges)].copy()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in in_parcels(block.entries() for block in opened(batches)):
+            yield packed_by(_range_of(parcel["head"], parcel["tail"], splitters), parcel)
+
+    def sort(key: tuple, parcels: pa.Table) -> pa.Table:
+        return _reranked(step, key[0].as_py(), parcels)
+
+    dealt = blocks.mapInArrow(deal, "bucket BIGINT, " + ", ".join(f"{name} BINARY" for name in ENTRY_FIELDS))
+    return dealt.groupBy("bucket").applyInArrow(sort, "bucket BIGINT, slot BINARY, answer BINARY")
+
+
+def _range_of(heads: np.ndarray, tails: np.ndarray, splitters: np.ndarray) -> np.ndarray:
+    ranges = np.searchsorted(splitters["f0"], heads)
+    # Comparing whole pairs is slow, and needed only where the head is that of a splitter.
+    tied = np.flatnonzero(np.append(splitters["f0"], DISCARDED)[ranges] == heads)
+    ranges[tied] = np.searchsorted(splitters, np.rec.fromarrays([heads[tied], tails[tied]]))
+    return ranges.astype(np.min_scalar_type(len(splitters)))
+
+
+def _reranked(step: _Round, number: int, parcels: pa.Table) -> pa.Table:
+    """Sort one range, and answer the blocks for the pairs that more than one document has.
+
+    The answer is the new rank or, in the last round, the first document that has the pair.
+    """
+    order = np.lexsort((unpacked(parcels["tail"]), unpacked(parcels["head"])))
+    heads, tails, docs, blocks, tickets = (unpacked(parcels[name])[order] for name in ENTRY_FIELDS)
+    opens = starts_group(heads, tails)
+    firsts, groups = np.flatnonzero(opens), np.cumsum(opens) - 1
+    first_doc = np.minimum.reduceat(docs, firsts)[groups]
+    shared = np.logical_or.reduceat((docs > first_doc) | (tickets & 1 == 1), firsts)[groups]
+    answers = first_doc if step.is_last else (number << 36) + groups
+    return pa.table(packed_by(blocks[shared], {"slot": tickets[shared] >> 1, "answer": answers[shared]}))
+
+
+def _advanced(step: _Round, stored: pa.Table, answers: pa.Table) -> pa.Table:
+    [row] = stored.to_pylist()
+    block = _Block(row, step)
+    ranks = np.full(len(block.ranks), DISCARDED)
+    ranks[block.positions] = block.answered(answers, DISCARDED)
+    return pa.Table.from_pylist([row | {"ranks": ranks.tobytes(), "n_live": np.count_nonzero(ranks != DISCARDED)}])
+
+
+def _spans(step: _Round, stored: pa.Table, answers: pa.Table) -> pa.Table:
+    block = _Block(stored.to_pylist()[0], step)
+    seen_before = np.zeros(len(block.ranks), bool)
+    seen_before[block.positions] = block.answered(answers, np.iinfo(np.int64).max) < block.docs
+    layout = TextBlock(slice(None), seen_before, offsets_of(block.strings["size"]))
+    starts, ends = layout.runs(seen_before)
+    owners = layout.owners(starts)
+    shift = (block.strings["start"] - layout.offsets[:-1])[owners]
+    stops = ends - 1 + step.width + step.offset
+    return pa.table({"id": block.strings["id"][owners], "start": starts + shift, "stop": stops + shift})

@@ -3,11 +3,11 @@
 Sorting all suffixes would shuffle a hundred times the corpus. Two steps that lose no match come first:
 
 - Equal windows have the same minimiser, the least hash of their substrings of half the length. Only stretches of
-  windows whose minimiser occurs elsewhere can repeat.
+  windows whose minimiser occurs in another document can repeat.
 - Those stretches are cut at points that depend on their content, and equal pieces are sorted once, on behalf of
   the first document that has them.
 
-Prefix doubling then sorts the suffixes of the pieces that still share a minimiser.
+Prefix doubling then sorts the suffixes of the pieces that still share a minimiser, now one of longer substrings.
 """
 
 from collections.abc import Iterator
@@ -52,26 +52,29 @@ def dedup_suffixes(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"length must be at least {MIN_LENGTH}")
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("digest")
-    stretches = _shared_stretches(texts, "doc_id", length, cut=True)
+    stretches = _shared_stretches(texts, "doc_id", length, lanes=length // 16, cut=True)
     places = materialize(stretches.select("doc_id", "version", "start", F.length("text").alias("size"), digest))
     distinct = stretches.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
-    pieces = materialize(distinct.select("*", digest, F.monotonically_increasing_id().alias("id")))
+    pieces = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
     release(stretches)
 
-    contested = _shared_stretches(pieces.drop("digest"), "id", length, cut=False)
-    seen = windows_seen_before(contested, length).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("seen"))
-    verdicts = pieces.join(seen, "id", "left").select("digest", F.col("doc_id").alias("first_doc"), "seen")
+    contested = _shared_stretches(pieces, "id", length, lanes=length // 8 - 1, cut=False)
+    firsts = materialize(pieces.select("id", digest, F.col("doc_id").alias("first_doc")))
+    release(pieces)
+    alike_together = contested.repartitionByRange("anchor", "id").sortWithinPartitions("anchor")
+    seen = windows_seen_before(alike_together, length)
+    by_piece = seen.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("seen"))
+    verdicts = firsts.join(by_piece, "id", "left")
     # All windows of a piece occur in its first document, so any later one loses the piece whole.
     lost = F.expr("inline(if(doc_id > first_doc, array((0L AS start, bigint(size) AS stop)), seen))")
     placed = spread_join(places, verdicts, ["digest"], "doc_id").select("*", lost.alias("from", "to"))
     spans = materialize(placed.selectExpr("doc_id", "version", "start + `from` AS start", "start + `to` AS stop"))
-    release(places, pieces, contested)
+    release(places, firsts, contested, seen)
     return cut_spans(docs, spans)
 
 
-def minimiser_runs(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of consecutive windows with one minimiser: their first position, their end, and the minimiser."""
-    lanes = length // MIN_LENGTH
+def minimiser_runs(block: TextBlock, length: int, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First position, end and minimiser of each run of windows whose least substring of ``8 * lanes`` bytes is one."""
     loads = eight_bytes(np.concatenate([block.data, np.zeros(length, np.uint8)])).astype(np.uint64)
     hashes = np.zeros(len(loads) - 8 * lanes, np.uint64)
     for lane in range(lanes):
@@ -87,41 +90,48 @@ def minimiser_runs(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarra
     return starts[whole], ends[whole], minimisers[starts[whole]].view(np.int64)
 
 
-def _shared_stretches(texts: DataFrame, owner: str, length: int, cut: bool) -> DataFrame:
-    """The rows with ``text`` narrowed to each stretch of windows whose minimisers repeat, and its ``start``."""
+def _shared_stretches(texts: DataFrame, owner: str, length: int, lanes: int, cut: bool) -> DataFrame:
+    """The rows with ``text`` narrowed to each stretch of windows whose minimisers another document has too.
+
+    ``owner`` is the column that identifies a text. A stretch has its ``start`` in that text, and an ``anchor`` that
+    it likely shares with the stretches that resemble it.
+    """
 
     def minimisers_of(batch: pa.RecordBatch) -> Iterator[Entries]:
         for block in text_blocks(batch["text"]):
-            starts, _, minimisers = minimiser_runs(block, length)
-            yield {"key": minimisers, owner: batch[owner].to_numpy()[block.rows][block.owners(starts)]}
+            starts, _, minimisers = minimiser_runs(block, length, lanes)
+            rows = block.owners(starts)
+            yield {"key": minimisers} | {name: batch[name].to_numpy()[block.rows][rows] for name in identity}
 
     def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch["text"]):
-                starts, sizes = _stretches(block, batch["shared"][block.rows].flatten(), length, cut)
+                starts, sizes, anchors = _stretches(block, batch["shared"][block.rows].flatten(), length, lanes, cut)
                 rows, (stretch, step) = block.owners(starts), enumerate_parts(sizes)
                 columns = {name: batch[name][block.rows].take(rows) for name in others}
                 text = binary_array(block.data[starts[stretch] + step], offsets_of(sizes))
-                yield pa.record_batch({**columns, "start": starts - block.offsets[rows], "text": text})
+                columns |= {"start": starts - block.offsets[rows], "anchor": anchors, "text": text}
+                yield pa.record_batch(columns)
 
-    others = [name for name in texts.columns if name != "text"]
-    expected = 4 * total(texts, F.length("text")) // length
-    repeated = repeated_entries(texts.select(owner, "text"), minimisers_of, [owner], expected)
+    others, identity = [name for name in texts.columns if name != "text"], sorted({owner, "doc_id"})
+    expected = 2 * total(texts, F.length("text")) // (length - 8 * lanes)
+    repeated = repeated_entries(texts.select(*identity, "text"), minimisers_of, identity, expected, across="doc_id")
     shared = materialize(repeated.repartition(owner).groupBy(owner).agg(F.collect_list("key").alias("shared")))
-    schema = ", ".join([*(f"{name} BIGINT" for name in others), "start BIGINT", "text BINARY"])
+    schema = ", ".join([*(f"{name} BIGINT" for name in (*others, "start", "anchor")), "text BINARY"])
     stretches = materialize(texts.join(shared.hint("shuffle_hash"), owner).mapInArrow(narrowed, schema))
     release(shared)
     return stretches
 
 
-def _stretches(block: TextBlock, shared: pa.Array, length: int, cut: bool) -> tuple[np.ndarray, np.ndarray]:
-    starts, ends, minimisers = minimiser_runs(block, length)
-    wanted = pc.is_in(minimisers, shared).to_numpy(zero_copy_only=False)
-    starts, ends = starts[wanted], ends[wanted]
+def _stretches(block: TextBlock, shared: pa.Array, length: int, lanes: int, cut: bool) -> tuple[np.ndarray, ...]:
+    runs = minimiser_runs(block, length, lanes)
+    wanted = pc.is_in(runs[2], shared).to_numpy(zero_copy_only=False)
+    starts, ends, minimisers = (column[wanted] for column in runs)
     opens = starts != np.roll(ends, 1)
     if cut:
-        opens |= mix(minimisers[wanted]) % np.uint64(MINIMISERS_PER_PIECE) == 0
+        opens |= mix(minimisers) % np.uint64(MINIMISERS_PER_PIECE) == 0
+    anchors = np.minimum.reduceat(minimisers, np.flatnonzero(opens))
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
     stretches, parts = enumerate_parts(-((starts - ends) // MAX_WINDOWS_PER_PIECE))
     starts = starts[stretches] + parts * MAX_WINDOWS_PER_PIECE
-    return starts, np.minimum(ends[stretches] - starts, MAX_WINDOWS_PER_PIECE) + length - 1
+    return starts, np.minimum(ends[stretches] - starts, MAX_WINDOWS_PER_PIECE) + length - 1, anchors[stretches]
