@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.joins import equi_join
 from ledgerfold.operators.shape import stack
+from ledgerfold.session import shuffle_partitions
 
 
 def latest(changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -23,21 +25,30 @@ def as_of_join(events: DataFrame, changes: DataFrame, key: str, time: str, order
 
     ``order`` ranks the changes and starts with the time from which one holds; a null time means from the
     start. Events and changes are never paired. They are laid on one timeline per key and hour, which opens
-    with the change in force when the hour began, so a hot key's rows are spread over all its hours.
+    with the change in force when the hour began. An hour's events are cut into slices with a timeline each, so
+    even a bulk load under one key is spread over many tasks.
     """
     values = [column for column in changes.columns if column != key and column not in order]
     since = order[0]
     last_per_instant = changes.groupBy(key, since).agg(F.max(F.struct(*order, *values)).alias("_change"))
     timed_changes = _by_hour(last_per_instant, since).drop(since)
-    timed_events = _by_hour(events, time).withColumn("_is_event", F.lit(True))
+    own_slice = F.pmod(F.xxhash64(*events.columns), F.lit(shuffle_partitions(events.sparkSession)))
+    timed_events = _by_hour(events, time).withColumns({"_is_event": F.lit(True), "_slice": own_slice})
 
-    hours = stack([timed_changes, timed_events]).groupBy(key, "_hour").agg(F.max("_change").alias("_change"))
+    by_hour = stack([timed_changes, timed_events]).groupBy(key, "_hour")
+    hours = by_hour.agg(F.max("_change").alias("_change"), F.collect_set("_slice").alias("_slice"))
     earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     openings = hours.withColumn("_change", F.max("_change").over(earlier_hours))
+    openings = openings.withColumn("_slice", F.explode("_slice"))
+    # An opening meets the changes of its own hour, or stays alone if there are none.
+    met = equi_join(openings.withColumnRenamed("_change", "_opening"), timed_changes, [key, "_hour"])
+    entries = F.expr("stack(2, NULL, _opening, _at, _change) AS (_at, _change)")
+    known = met.select(key, "_hour", "_slice", entries).where("_change IS NOT NULL")
 
     # The flag is null for changes, which puts them before the events of the same instant.
-    so_far = Window.partitionBy(key, "_hour").orderBy("_at", "_is_event").rowsBetween(Window.unboundedPreceding, 0)
-    timeline = stack([openings, timed_changes, timed_events]).withColumn("_change", F.max("_change").over(so_far))
+    in_time = Window.partitionBy(key, "_hour", "_slice").orderBy("_at", "_is_event")
+    in_force = F.max("_change").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    timeline = stack([known, timed_events]).withColumn("_change", in_force)
     return timeline.where("_is_event").select(*events.columns, *(F.col("_change")[v].alias(v) for v in values))
 
 

@@ -4,14 +4,16 @@ from collections.abc import Sequence
 from itertools import accumulate
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.sql import bigint_array, quote_name
+from ledgerfold.operators.skew import row_salt
 from ledgerfold.session import shuffle_partitions
-from ledgerfold.storage.scratch import materialize
 
-SAMPLED_KEYS_PER_PARTITION = 50
+SKETCH_SIZE_PER_PARTITION = 32
+LARGEST_SKETCH = 65535
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
@@ -26,38 +28,41 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
 def sort_with_rank(rows: DataFrame, key: str, rank: str) -> DataFrame:
     """The rows in the order of an integer column, nulls last, each with 1 plus the number of earlier keys' rows.
 
-    Sampled keys cut the order into ranges. Each range is ranked on its own and shifted by the sizes of the
+    Quantiles of the key cut the order into ranges. Each range is ranked on its own and shifted by the sizes of the
     ranges before it. The rows equal to a cut, and the nulls, form ranges of their own. A hot key is bound to
     be a cut, and because all its rows share one rank, its range can be dealt out to many tasks.
+
+    Two passes over the key alone find the cuts and the sizes. The whole rows are read and shuffled once.
     """
-    stored = materialize(rows)
     partitions = shuffle_partitions(rows.sparkSession)
-    total = max(stored.count(), 1)
-    cuts = _sampled_cuts(stored, key, partitions, total)
-    ranged = _with_range(stored, quote_name(key), cuts)
-
-    counted = dict(ranged.groupBy("_range").count().collect())
-    sizes = [counted.get(number, 0) for number in range(2 * len(cuts) + 2)]
-    tasks = [max(1, ceil(size * partitions / total)) if number % 2 else 1 for number, size in enumerate(sizes)]
-    first_task = f"{bigint_array(accumulate(tasks, initial=0))}[_range]"
-    # Stored rows are always read in the same order, so a task that is run again deals them out the same way.
-    own_task = f"pmod(monotonically_increasing_id(), {bigint_array(tasks)}[_range])"
-    rows_before = f"{bigint_array(accumulate(sizes, initial=0))}[_range]"
+    ranged = _with_range(rows, quote_name(key), _cuts(rows, key, partitions))
+    # At most two ranges per partition.
+    sizes = dict(sorted(ranged.groupBy("_range").count().collect())) or {0: 1}
+    rows_per_task = sum(sizes.values()) / partitions
+    tasks = [ceil(size / rows_per_task) if number % 2 else 1 for number, size in sizes.items()]
+    layout = {
+        "_range": list(sizes),
+        "_tasks": tasks,
+        "_first_task": list(accumulate(tasks, initial=0))[:-1],
+        "_rows_before": list(accumulate(sizes.values(), initial=0))[:-1],
+    }
     own_rank = f"rank() OVER (PARTITION BY _task ORDER BY {quote_name(key)} NULLS LAST)"
     return (
-        ranged.selectExpr("*", f"CAST({first_task} + {own_task} AS INT) AS _task")
+        ranged.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(layout))), "_range", "left")
+        .selectExpr("*", f"int(_first_task + {row_salt(rows.columns, '_tasks')}) AS _task")
         .repartitionById(sum(tasks), F.col("_task"))
-        .selectExpr("*", f"{rows_before} + {own_rank} AS {quote_name(rank)}")
+        .selectExpr("*", f"_rows_before + {own_rank} AS {quote_name(rank)}")
         .sortWithinPartitions("_task", F.asc_nulls_last(key))
         .select(rank, *rows.columns)
     )
 
 
-def _sampled_cuts(rows: DataFrame, key: str, partitions: int, total: int) -> list[int]:
-    """About one cut per partition. The sample grows with the number of partitions, not with the data."""
-    fraction = min(1.0, SAMPLED_KEYS_PER_PARTITION * partitions / total)
-    sample = sorted(row[0] for row in rows.select(key).dropna().sample(fraction, seed=0).collect())
-    return sorted(set(sample[SAMPLED_KEYS_PER_PARTITION::SAMPLED_KEYS_PER_PARTITION]))
+def _cuts(rows: DataFrame, key: str, partitions: int) -> list[int]:
+    """About one cut per partition, from a sketch that keeps all 64 bits of a key."""
+    shares = ", ".join(f"{(number + 1) / partitions}D" for number in range(partitions))
+    sketch = f"kll_sketch_agg_bigint({quote_name(key)}, {min(SKETCH_SIZE_PER_PARTITION * partitions, LARGEST_SKETCH)})"
+    cuts = f"IF(count({quote_name(key)}) > 0, kll_sketch_get_quantile_bigint({sketch}, array({shares})), array())"
+    return sorted(set(rows.selectExpr(cuts).first()[0]))
 
 
 def _with_range(rows: DataFrame, key: str, cuts: Sequence[int]) -> DataFrame:

@@ -7,7 +7,7 @@ from ledgerfold.functions.measures import IS_REPORTED, STATUS_SUMS, Measure
 from ledgerfold.operators.aggregate import LEVEL, aggregate, all_levels, group_by_levels, subtotals
 from ledgerfold.operators.joins import lookup_join
 from ledgerfold.operators.shape import zero_fill
-from ledgerfold.plans.report import DIMENSIONS, PAIR, SUMMARY_LEVELS, count_tiers, tiered_pairs
+from ledgerfold.plans.report import DIMENSIONS, PAIR, SUMMARY_LEVELS, count_tiers
 from ledgerfold.storage.scratch import materialize
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%, and next to none for small counts.
@@ -21,8 +21,11 @@ TRACKED_NAMES = 2000
 
 
 def report_size(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
-    """The ``estimated_rows`` of each level of the outer report, without building or shuffling its groups."""
-    groups = tiered_pairs(invoices, tiers, measures=(), how="full")
+    """The ``estimated_rows`` of each level of the outer report, without building its groups.
+
+    Tasks sketch the invoices as they join them. Only counterparty names are shuffled, to find the idle ones.
+    """
+    groups = lookup_join(invoices.select(*PAIR), materialize(tiers.distinct()), ["counter_party"], "full")
     # The hash skips nulls, so a flag per dimension keeps (null, "a") apart from ("a", null).
     hashes = [f"xxhash64({', '.join(f'{d} IS NULL, {d}' for d in level)})" for level in all_levels(DIMENSIONS)]
     estimates = ", ".join(f"hll_sketch_estimate({_sketch(group)})" for group in hashes)

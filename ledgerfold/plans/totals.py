@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.measures import Measure, status_sum
 from ledgerfold.operators.aggregate import aggregate
 from ledgerfold.operators.shape import zero_fill
+from ledgerfold.storage.scratch import materialize
 
 
 def totals(invoices: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
@@ -18,3 +19,9 @@ def totals(invoices: DataFrame, keys: Sequence[str], measures: Sequence[Measure]
 def status_totals(invoices: DataFrame, keys: Sequence[str], status: str) -> DataFrame:
     """One status's value per key. Keys without an invoice of that status have no row."""
     return totals(invoices.where(F.col("status") == status), keys, [status_sum(status)])
+
+
+def condensed(invoices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One stored row per key and status that stands in for its invoices, so that several totals share one scan."""
+    figures = [Measure("rating", "max", "rating"), Measure("value", "sum", "value")]
+    return materialize(aggregate(invoices, [*keys, "status"], figures))

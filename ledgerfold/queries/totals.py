@@ -15,7 +15,7 @@ from ledgerfold.operators.aggregate import aggregate, merge_measures
 from ledgerfold.operators.shape import pad_dimensions, stack, zero_fill
 from ledgerfold.plans.analysis import with_group_key
 from ledgerfold.plans.report import DIMENSIONS, PAIR, attach_tiers, count_tiers, typed_subtotals
-from ledgerfold.plans.totals import status_totals, totals
+from ledgerfold.plans.totals import condensed, status_totals, totals
 from ledgerfold.queries import statements as sql
 from ledgerfold.sources.tables import read_table, read_tables
 
@@ -48,7 +48,7 @@ GROUP_SUM_WHERE_SQL = """
 
 def merge_measures_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's highest rating with its two status sums attached; a sum is null where the status is absent."""
-    invoices = read_table(spark, data_dir, "invoices")
+    invoices = condensed(read_table(spark, data_dir, "invoices"), PAIR)
     sums = [status_totals(invoices, PAIR, status) for status in REPORTED_STATUSES]
     return merge_measures([aggregate(invoices, PAIR, [MAX_RATING]), *sums], PAIR, "left")
 
@@ -78,8 +78,8 @@ MERGE_MEASURES_OUTER_SQL = f"""
 
 
 def fill_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged measures per entity and counterparty, with 0 for those that are missing."""
-    return zero_fill(merge_measures_left(spark, data_dir), REPORT_MEASURES)
+    """The report's measures per entity and counterparty, with 0 for those that are missing."""
+    return zero_fill(aggregate(read_table(spark, data_dir, "invoices"), PAIR, REPORT_MEASURES), REPORT_MEASURES)
 
 
 FILL_MEASURES_SQL = f"SELECT legal_entity, counter_party, {sql.MEASURES} FROM invoices GROUP BY 1, 2"
