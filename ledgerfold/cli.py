@@ -2,15 +2,18 @@
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
+from inspect import signature
 
 from pyspark.errors import AnalysisException, ArithmeticException, SparkRuntimeException, StreamingQueryException
 
 from ledgerfold.plans.file_reports import VARIANTS, run_reports
 from ledgerfold.queries.catalog import all_queries
 from ledgerfold.session import session_builder
-from ledgerfold.storage.commits import Output
+from ledgerfold.storage.commits import publish
 
-INPUT_FAULTS = (ValueError, AnalysisException, ArithmeticException, SparkRuntimeException, StreamingQueryException)
+SPARK_FAULTS = (AnalysisException, ArithmeticException, SparkRuntimeException, StreamingQueryException)
+INPUT_FAULTS = (ValueError, FileNotFoundError, FileExistsError, *SPARK_FAULTS)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -31,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", help="turn invoice and tier files into report files")
     report.add_argument("inputs", nargs="+", help="files, folders or globs, in any order")
     report.add_argument("-o", "--output", required=True, help="folder that gets one subfolder per variant")
-    report.add_argument("--variant", choices=list(VARIANTS), help="run only this report (default: both)")
+    report.add_argument("--variant", help=f"{' or '.join(VARIANTS)} runs only that report, anything else both")
     report.add_argument("--terminator", type=_unescape, help=r"record terminator, such as '\r' or '||'")
     report.add_argument("--single-file", action="store_true", help="write each report as one file")
     report.set_defaults(command=_report)
@@ -39,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet tables")
     query.add_argument("name", help="one of the names that 'list' prints")
     query.add_argument("data_dir", help="folder with invoices.parquet, tiers.parquet and so on")
-    query.add_argument("-o", "--output", help="folder to publish the result in as Parquet (default: show its start)")
+    query.add_argument("-o", "--output", help="folder for the Parquet rows, in result/, and the job's files, in job/")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="print the ready-made queries and what each gives").set_defaults(command=_list)
@@ -60,9 +63,11 @@ def _query(name: str, data_dir: str, output: str | None) -> None:
     if output is None:
         query(spark, data_dir).show()
         return
-    with Output(spark, output).replace() as path:
+    if "folder" in signature(query).parameters:
+        query = partial(query, folder=f"{output}/job")
+    with publish(spark, f"{output}/result") as path:
         query(spark, data_dir).write.parquet(path, mode="append")
-    print(f"{name}\t{path}")
+    print(f"{name}\t{output}/result")
 
 
 def _list() -> None:

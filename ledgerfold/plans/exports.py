@@ -7,9 +7,9 @@ from ledgerfold.functions.measures import REPORT_MEASURES
 from ledgerfold.operators.aggregate import LEVEL, all_levels, subtotals
 from ledgerfold.operators.shape import rename
 from ledgerfold.plans.report import DIMENSIONS, label_report, tiered_pairs
-from ledgerfold.storage.commits import Output
+from ledgerfold.storage.commits import publish
 from ledgerfold.storage.report_files import CSV_DIALECT, DISPLAY_HEADERS, sort_report
-from ledgerfold.storage.scratch import materialize
+from ledgerfold.storage.scratch import materialize, release
 
 # A readable stem and a digest of the whole name. Names that differ only in case, the empty name, null, and
 # names too long or too odd for a file system all get folders of their own.
@@ -36,7 +36,8 @@ def export_entity_slices(invoices: DataFrame, tiers: DataFrame, folder: str) ->
         F.count("*").alias("report_rows"),
         *(F.max(F.when(is_entity_total, F.col(measure.name))).alias(measure.name) for measure in REPORT_MEASURES),
     )
-    with Output(spark, folder).replace() as path:
+    with publish(spark, folder) as path:
         files.write.options(**CSV_DIALECT).partitionBy("entity").csv(f"{path}/slices")
         manifest.write.parquet(f"{path}/manifest")
-    return spark.read.schema(manifest.schema).parquet(f"{path}/manifest")
+    release(slices)
+    return spark.read.schema(manifest.schema).parquet(f"{folder}/manifest")

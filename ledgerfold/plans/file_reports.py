@@ -9,10 +9,11 @@ from ledgerfold.functions.measures import REPORT_MEASURES, ROW_COUNT
 from ledgerfold.operators.aggregate import COPIES, aggregate
 from ledgerfold.plans.report import DIMENSIONS, attach_tiers, report_of
 from ledgerfold.session import map_concurrently
-from ledgerfold.sources.files import file_blocks, file_roles, list_files, recognised, require_both_roles
-from ledgerfold.sources.records import accepted, by_header, by_position, split_records
+from ledgerfold.sources.files import read_text_files, recognised, require_both_roles
+from ledgerfold.sources.listing import list_files
+from ledgerfold.sources.records import accepted, by_header, by_position
 from ledgerfold.storage.report_files import write_csv_report, write_text_report
-from ledgerfold.storage.scratch import materialize
+from ledgerfold.storage.scratch import materialize, release
 
 SUMMARY_KEYS = ("file_role", *DIMENSIONS)
 SUMMARY_MEASURES = (ROW_COUNT, *REPORT_MEASURES)
@@ -53,10 +54,12 @@ def join_summary(summary: DataFrame, how: str = "left", within: Sequence[str] =
     return attach_tiers(pairs, tiers, SUMMARY_MEASURES, how, within)
 
 
-def report_from_blocks(blocks: DataFrame, variant: str) -> DataFrame:
-    """One variant's report, unsorted. The files are read once, now, so a bad integer fails before any output."""
-    records = accepted(VARIANTS[variant].read(split_records(recognised(blocks))))
-    return report_of(join_summary(materialize(summarize_records(records)), VARIANTS[variant].join))
+def report_from_records(records: DataFrame, variant: str) -> DataFrame:
+    """One variant's report, unsorted. It is computed once, now, so a bad integer fails before any output."""
+    summary = materialize(summarize_records(accepted(VARIANTS[variant].read(recognised(records)))))
+    report = materialize(report_of(join_summary(summary, VARIANTS[variant].join)))
+    release(summary)
+    return report
 
 
 def run_reports(
@@ -69,14 +72,14 @@ def run_reports(
 ) -> dict[str, PublishedReport]:
     """Publish the "outer" or the "left" report under ``output/<variant>``; with any other variant, both.
 
-    ``inputs`` are files, folders or globs in any order, and each file takes its role from its header. A run
-    that fails or is stopped leaves the previously published report in place.
+    ``inputs`` are files, folders or globs in any order, and each file takes its role from its header. They
+    are read once for both variants. A run that fails leaves the previously published report in place.
     """
-    listing = list_files(spark, inputs)
-    require_both_roles(file_roles(listing, terminator))
-    blocks = file_blocks(listing, terminator)
+    files = read_text_files(spark, list_files(spark, inputs, terminator))
+    require_both_roles(files.roles)
     names = [variant] if variant in VARIANTS else list(VARIANTS)
-    reports = dict(zip(names, map_concurrently(spark, lambda name: report_from_blocks(blocks, name), names)))
+    reports = dict(zip(names, map_concurrently(spark, lambda name: report_from_records(files.records, name), names)))
+    release(*files.steps)
 
     def publish(name: str) -> PublishedReport:
         return PublishedReport(reports[name], VARIANTS[name].write(reports[name], f"{output}/{name}", single_file))

@@ -4,11 +4,9 @@ Every batch has a name and is committed once, so a job that is stopped, or run a
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerfold.functions.measures import REPORT_MEASURES, Measure
 from ledgerfold.operators.aggregate import LEVEL, aggregate, all_levels, combine, subtotals
@@ -17,10 +15,14 @@ from ledgerfold.plans.changes import DECISION_ORDER, IS_LIVE, IS_NEW, MESSAGE_OR
 from ledgerfold.plans.report import DIMENSIONS, PAIR, attach_tiers, count_tiers
 from ledgerfold.sources.tables import SCHEMAS
 from ledgerfold.storage.batches import BatchTable
-from ledgerfold.storage.commits import Output
+from ledgerfold.storage.commits import commit, committed, is_committed, read_folders
+from ledgerfold.storage.filesystem import Folder
+from ledgerfold.storage.journal import take_in
 from ledgerfold.storage.upserts import UpsertTable
 
 DIMENSION_TYPES = {"legal_entity": "STRING", "counter_party": "STRING", "tier": "BIGINT"}
+ARRIVAL_MONTH = "year(received_at) * 100 + month(received_at)"
+LOOKUP = "tiers"
 
 
 def invoice_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -33,32 +35,34 @@ def tier_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, folder, SCHEMAS["tier_changes"], "counter_party", DECISION_ORDER, "tier IS NOT NULL")
 
 
-def monthly_changes(feed: DataFrame) -> dict[str, DataFrame]:
-    """Batches for the ``invoice_table``: the messages that have an invoice id, by month of arrival.
-
-    A batch's name includes its size, so a month that has grown is merged again, which does no harm.
-    """
-    changes = feed.where("invoice_id IS NOT NULL")
-    return {f"{month:%Y-%m}-{size}": _received_in(changes, month) for month, size in _months(changes)}
+def upsert_invoices(invoices: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
+    """The stored invoices, after merging in, month by month, the messages that no earlier run has."""
+    table = invoice_table(invoices.sparkSession, f"{folder}/invoices")
+    table.start(invoices)
+    take_in(feed.where("invoice_id IS NOT NULL"), "message_id", ARRIVAL_MONTH, f"{folder}/journal", table.merge)
+    table.compact()
+    return table.read()
 
 
-def monthly_new_invoices(feed: DataFrame, open_month: date = date.max) -> dict[str, DataFrame]:
-    """Batches for a ``SubtotalTable``: the new invoices by month of arrival, once each.
-
-    Subtotals can take a month only once. While the feed is still growing, pass the first day of the current
-    month as ``open_month`` to hold it back. A redelivery has its original's arrival time, and so its month.
-    """
-    new = feed.where(IS_NEW)
-    return {f"{month:%Y-%m}": _received_in(new, month).distinct() for month, _ in _months(new) if month < open_month}
+def upsert_tiers(tiers: DataFrame, decisions: DataFrame, folder: str) -> DataFrame:
+    """The stored tier lookup, after merging in the decisions that no earlier run has."""
+    table = tier_table(tiers.sparkSession, f"{folder}/tiers")
+    table.start(tiers)
+    take_in(decisions, "change_id", "'all'", f"{folder}/journal", table.merge)
+    table.compact()
+    return table.read()
 
 
-def _months(feed: DataFrame) -> list[tuple[date, int]]:
-    return sorted(feed.groupBy(F.trunc("received_at", "month")).count().collect())
+def merge_new_invoices(invoices: DataFrame, feed: DataFrame, tiers: DataFrame, folder: str) -> DataFrame:
+    """The stored subtotals, after adding, month by month, the new invoices that no earlier run has.
 
-
-def _received_in(feed: DataFrame, month: date) -> DataFrame:
-    start = f"TIMESTAMP_NTZ '{month}'"
-    return feed.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
+    A month that has grown since the last run contributes just its further messages.
+    """
+    table = SubtotalTable(tiers, f"{folder}/subtotals")
+    table.start(invoices)
+    take_in(feed.where(IS_NEW), "message_id", ARRIVAL_MONTH, f"{folder}/journal", table.add)
+    table.compact()
+    return table.read()
 
 
 class SubtotalTable:
@@ -81,7 +85,7 @@ class SubtotalTable:
         keep: str = "true",
     ) -> None:
         self._tiers = count_tiers(tiers)
-        self._lookup = Output(tiers.sparkSession, f"{folder}/tiers")
+        self._folder = Folder(tiers.sparkSession, folder)
         self._measures = measures
         self._levels = levels or all_levels(DIMENSIONS)
         self._within = list(within or {})
@@ -90,9 +94,17 @@ class SubtotalTable:
         columns = {**keys, **{measure.name: "BIGINT" for measure in measures}}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         self._table = BatchTable(
-            tiers.sparkSession, folder, schema, merge=lambda parts: combine(parts, list(keys), measures).where(keep)
+            tiers.sparkSession,
+            folder,
+            schema,
+            merge=lambda parts: combine(parts, list(keys), measures).where(keep),
+            key="counter_party" if "counter_party" in keys else next(iter(keys)),
         )
 
+    def start(self, invoices: DataFrame) -> None:
+        """Store the subtotals of the ledger so far, unless the table has them already."""
+        self._table.start(self._subtotals(invoices))
+
     def add(self, batches: Mapping[str, DataFrame]) -> None:
         """Add named batches of invoices. Names that were added before are skipped."""
         self._table.add_all({name: self._subtotals(invoices) for name, invoices in batches.items()})
@@ -107,10 +119,10 @@ class SubtotalTable:
 
     @cached_property
     def _counted_tiers(self) -> DataFrame:
-        if self._lookup.current() is None:
-            with self._lookup.replace() as path:
+        if not is_committed(self._folder, LOOKUP):
+            with commit(self._folder, LOOKUP) as path:
                 self._tiers.write.parquet(path, mode="append")
-        return self._tiers.sparkSession.read.schema(self._tiers.schema).parquet(self._lookup.require())
+        return read_folders(self._tiers.sparkSession, self._tiers.schema, committed(self._folder, LOOKUP).values())
 
     def _subtotals(self, invoices: DataFrame) -> DataFrame:
         pairs = aggregate(invoices, [*self._within, *PAIR], self._measures)

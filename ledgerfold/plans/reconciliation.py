@@ -6,24 +6,24 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.measures import REPORTED_STATUSES, ROW_COUNT, Measure
 from ledgerfold.operators.aggregate import aggregate
 from ledgerfold.operators.shape import stack, zero_fill
-from ledgerfold.plans.file_reports import VARIANTS, report_from_blocks
+from ledgerfold.plans.file_reports import VARIANTS, report_from_records
 from ledgerfold.session import map_concurrently
-from ledgerfold.sources.records import by_header, by_position, split_records
+from ledgerfold.sources.records import by_header, by_position
 
 READINGS = {"csv": by_header, "plain": by_position}
 
 
-def report_differences(blocks: DataFrame) -> DataFrame:
+def report_differences(records: DataFrame) -> DataFrame:
     """The report rows that occur a different number of times in the two variants, with both counts."""
-    reports = map_concurrently(blocks.sparkSession, lambda name: report_from_blocks(blocks, name), VARIANTS)
+    reports = map_concurrently(records.sparkSession, lambda name: report_from_records(records, name), VARIANTS)
     tagged = stack([report.withColumn("variant", F.lit(name)) for name, report in zip(VARIANTS, reports)])
     counts = [F.expr(f"count_if(variant = '{name}') AS {name}_count") for name in VARIANTS]
     return tagged.groupBy(*reports[0].columns).agg(*counts).where("outer_count <> left_count")
 
 
-def reading_differences(blocks: DataFrame) -> DataFrame:
+def reading_differences(records: DataFrame) -> DataFrame:
     """Per invoice file: the rows and the ARAP and ACCR value that each reading finds, and whether they agree."""
-    records = split_records(blocks.where("file_role = 'invoices'"))
+    records = records.where("file_role = 'invoices'")
     for name, read in READINGS.items():
         found = "IF(skipped IS NULL, struct(status, value), NULL)"
         records = read(records).selectExpr(*records.columns, f"{found} AS {name}")

@@ -7,9 +7,9 @@ from ledgerfold.operators.joins import lookup_join
 from ledgerfold.plans.file_reports import join_summary, summarize_records
 from ledgerfold.plans.report import report_of
 from ledgerfold.session import map_concurrently
-from ledgerfold.sources.files import IGNORED, LAYOUTS, recognised, table_blocks
-from ledgerfold.sources.records import BAD_INTEGER, WRONG_WIDTH, by_position, split_records
-from ledgerfold.storage.commits import Output
+from ledgerfold.sources.files import IGNORED, LAYOUTS, recognised, table_records
+from ledgerfold.sources.records import BAD_INTEGER, WRONG_WIDTH, by_position
+from ledgerfold.storage.commits import publish
 from ledgerfold.storage.scratch import materialize
 
 # Reports are filed in this many folders by upload id. One folder each would mean millions of tiny files.
@@ -23,7 +23,7 @@ QUARANTINE = "quarantine"
 
 def upload_status(uploads: DataFrame) -> DataFrame:
     """Per upload: its files by role, its records by fate, and the ``outcome`` that a report run would have."""
-    records = by_position(split_records(table_blocks(uploads)))
+    records = by_position(table_records(uploads))
     counted = {
         "invoice_files": "is_header AND file_role = 'invoices'",
         "tier_files": "is_header AND file_role = 'tiers'",
@@ -50,13 +50,13 @@ def publish_upload_reports(uploads: DataFrame, folder: str) -> None:
     """Publish ``upload_reports`` as Parquet, shelved and sorted by upload so that each can be read alone."""
     order = ("shelf", "upload_id", "legal_entity", "counterparty")
     shelved = upload_reports(uploads).selectExpr("*", f"pmod(upload_id, {SHELVES}) AS shelf")
-    with Output(uploads.sparkSession, folder).replace() as path:
+    with publish(uploads.sparkSession, folder) as path:
         shelved.orderBy(*order).write.partitionBy("shelf").parquet(path, mode="append")
 
 
 def read_upload_reports(spark: SparkSession, folder: str, upload_id: int | None = None) -> DataFrame:
     """All published reports, or one upload's, which reads only the row groups of its shelf that hold it."""
-    reports = spark.read.schema(UPLOAD_REPORT_SCHEMA).parquet(Output(spark, folder).require())
+    reports = spark.read.schema(UPLOAD_REPORT_SCHEMA).parquet(folder)
     if upload_id is not None:
         reports = reports.where((F.col("shelf") == upload_id % SHELVES) & (F.col("upload_id") == upload_id))
     return reports.drop("shelf")
@@ -76,14 +76,14 @@ def publish_triage(uploads: DataFrame, folder: str) -> None:
         for role, columns in LAYOUTS.items()
     }
     tables[QUARANTINE] = records.where("reason IS NOT NULL").selectExpr(*origin, "reason", "bad_field", "record_text")
-    with Output(spark, folder).replace() as path:
+    with publish(spark, folder) as path:
         map_concurrently(spark, lambda name: tables[name].write.parquet(f"{path}/{name}"), tables)
 
 
 def read_triage(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of the tables of ``publish_triage``."""
-    return spark.read.parquet(f"{Output(spark, folder).require()}/{table}")
+    return spark.read.parquet(f"{folder}/{table}")
 
 
 def _checked_records(uploads: DataFrame) -> DataFrame:
-    return by_position(split_records(recognised(table_blocks(uploads))))
+    return by_position(recognised(table_records(uploads)))

@@ -1,6 +1,6 @@
 """Ready-made runs of every job over a data folder: each is a function of ``(spark, data_dir)``.
 
-Those that write files or tables do so in scratch space and return what they stored. Where a result can be
-stated exactly, a constant ``<NAME>_SQL`` beside the function states it in DuckDB SQL, the slow and obvious
-way, and the tests hold the function to it.
+Those that write files or tables return what they stored. They keep it in ``folder``, and resume from there when they
+are run again; without one they use scratch space. Where a result can be stated exactly, a constant ``<NAME>_SQL``
+beside the function states it in DuckDB SQL, the slow and obvious way, and the tests hold the function to it.
 """

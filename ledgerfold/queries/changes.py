@@ -8,27 +8,21 @@ from ledgerfold.sources.tables import INVOICE_COLUMNS, TIER_COLUMNS, read_tables
 from ledgerfold.storage.scratch import scratch_folder
 
 
-def invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the invoices, merge the feed into them month by month, and return the stored table."""
     invoices, feed = read_tables(spark, data_dir, "invoices", "invoice_feed")
-    table = maintenance.invoice_table(spark, scratch_folder(spark, "invoices"))
-    table.start(invoices)
-    table.merge(maintenance.monthly_changes(feed))
-    table.compact()
-    return table.read().select(*INVOICE_COLUMNS, "message_id")
+    merged = maintenance.upsert_invoices(invoices, feed, folder or scratch_folder(spark, "invoices"))
+    return merged.select(*INVOICE_COLUMNS, "message_id")
 
 
 INVOICE_UPSERT_SQL = f"SELECT * FROM {sql.MERGED_INVOICES}"
 
 
-def tier_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the tier lookup, merge the decisions into it, and return the stored table."""
     tiers, decisions = read_tables(spark, data_dir, "tiers", "tier_changes")
-    table = maintenance.tier_table(spark, scratch_folder(spark, "tiers"))
-    table.start(tiers)
-    table.merge({"decisions": decisions})
-    table.compact()
-    return table.read().select(*TIER_COLUMNS, "change_id")
+    merged = maintenance.upsert_tiers(tiers, decisions, folder or scratch_folder(spark, "tiers"))
+    return merged.select(*TIER_COLUMNS, "change_id")
 
 
 TIER_UPSERT_SQL = f"""
@@ -38,13 +32,10 @@ TIER_UPSERT_SQL = f"""
     SELECT counter_party, tier, change_id FROM {sql.LATEST_DECISIONS} WHERE tier IS NOT NULL"""
 
 
-def report_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_incremental_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the ledger's subtotals, merge in each month's new invoices, and return the stored subtotals."""
     invoices, feed, tiers = read_tables(spark, data_dir, "invoices", "invoice_feed", "tiers")
-    table = maintenance.SubtotalTable(tiers, scratch_folder(spark, "subtotals"))
-    table.add({"ledger": invoices, **maintenance.monthly_new_invoices(feed)})
-    table.compact()
-    return table.read()
+    return maintenance.merge_new_invoices(invoices, feed, tiers, folder or scratch_folder(spark, "subtotals"))
 
 
 ALL_INVOICES = f"(SELECT * FROM invoices UNION ALL SELECT {sql.INVOICE} FROM {sql.NEW_MESSAGES})"

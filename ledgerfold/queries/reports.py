@@ -104,10 +104,10 @@ REPORT_CUSTOM_DIMENSIONS_SQL = f"""
     HAVING grouping(e.division, c.sector, j.tier, j.status) < 15"""
 
 
-def report_per_entity_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_per_entity_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write each legal entity its own slice of the report, and return the manifest's control figures."""
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    return export_entity_slices(invoices, tiers, scratch_folder(spark, "slices")).drop("entity_folder")
+    return export_entity_slices(invoices, tiers, folder or scratch_folder(spark, "slices")).drop("entity_folder")
 
 
 REPORT_PER_ENTITY_EXPORT_SQL = f"""
@@ -136,9 +136,9 @@ FORMAT_LINES_SQL = f"""
     FROM ({REPORT_LEFT_SQL})"""
 
 
-def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the left report as text, and return the lines read back."""
-    folder = scratch_folder(spark, "text-report")
+    folder = folder or scratch_folder(spark, "text-report")
     report_files.write_text_report(report_left(spark, data_dir), folder)
     return report_files.read_text_lines(spark, folder)
 
@@ -148,9 +148,9 @@ TITLES = """'legal_entity', 'counterparty', 'tier', 'max(rating by counterparty)
 TEXT_SINK_SQL = f"SELECT concat_ws(', ', {TITLES}) AS line UNION ALL {FORMAT_LINES_SQL}"
 
 
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the outer report as sorted CSV, and return the records read back, numbered and in order."""
-    folder = scratch_folder(spark, "csv-report")
+    folder = folder or scratch_folder(spark, "csv-report")
     report_files.write_csv_report(report_outer(spark, data_dir), folder)
     return report_files.read_csv_lines(spark, folder)
 

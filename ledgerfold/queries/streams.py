@@ -11,32 +11,33 @@ from ledgerfold.streaming.sources import replay_table
 Job = RunningReport | EnrichedFeed | DailySubtotals | CurrentSubtotals
 
 
-def _backfill(job_type: type[Job], spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    job = job_type(read_table(spark, data_dir, "tiers"), scratch_folder(spark, "stream"))
-    job.run(replay_table(spark, table_path(data_dir, table), SCHEMAS[table]))
+def _backfill(job_type: type[Job], spark: SparkSession, data_dir: str, table: str, folder: str | None) -> DataFrame:
+    folder = folder or scratch_folder(spark, "stream")
+    job = job_type(read_table(spark, data_dir, "tiers"), folder)
+    job.run(replay_table(spark, table_path(data_dir, table), SCHEMAS[table], folder))
     return job.read()
 
 
-def stream_report_left(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_left(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The left report, kept current while the invoices stream in."""
-    return _backfill(RunningReport, spark, data_dir, "invoices")
+    return _backfill(RunningReport, spark, data_dir, "invoices", folder)
 
 
 STREAM_REPORT_LEFT_SQL = sql.report(sql.joined())
 
 
-def stream_enrich_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The feed's messages, once each and with their tiers, as appended to a table."""
-    return _backfill(EnrichedFeed, spark, data_dir, "invoice_feed").drop("received_at", "changed_at")
+    return _backfill(EnrichedFeed, spark, data_dir, "invoice_feed", folder).drop("received_at", "changed_at")
 
 
 STREAM_ENRICH_FEED_SQL = f"""
     SELECT * EXCLUDE (received_at, changed_at) FROM {sql.joined("(SELECT DISTINCT * FROM invoice_feed)")}"""
 
 
-def stream_daily_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_subtotals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Entity and tier subtotals of new invoices by booking day, late messages included."""
-    return _backfill(DailySubtotals, spark, data_dir, "invoice_feed")
+    return _backfill(DailySubtotals, spark, data_dir, "invoice_feed", folder)
 
 
 STREAM_DAILY_SUBTOTALS_SQL = f"""
@@ -46,9 +47,9 @@ STREAM_DAILY_SUBTOTALS_SQL = f"""
     GROUP BY changed_at::DATE, GROUPING SETS ((legal_entity, tier), (legal_entity), (tier))"""
 
 
-def stream_current_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_subtotals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The seven levels over the latest version of each invoice in the feed."""
-    return _backfill(CurrentSubtotals, spark, data_dir, "invoice_feed")
+    return _backfill(CurrentSubtotals, spark, data_dir, "invoice_feed", folder)
 
 
 STREAM_CURRENT_SUBTOTALS_SQL = f"SELECT * FROM {sql.levels(sql.joined(sql.LIVE_MESSAGES))}"

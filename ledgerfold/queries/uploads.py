@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.plans import uploads
 from ledgerfold.queries import statements as sql
 from ledgerfold.sources.csv import infer_column_types
-from ledgerfold.sources.files import recognised, table_blocks
+from ledgerfold.sources.files import recognised, table_records
 from ledgerfold.sources.tables import read_table
 from ledgerfold.storage.scratch import scratch_folder
 
@@ -38,9 +38,9 @@ UPLOAD_RUN_STATUS_SQL = f"""
                FROM {CHECKED_RECORDS} GROUP BY 1) USING (upload_id)"""
 
 
-def report_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_per_upload(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the report of every sound upload, and return all of them."""
-    folder = scratch_folder(spark, "upload-reports")
+    folder = folder or scratch_folder(spark, "upload-reports")
     uploads.publish_upload_reports(read_table(spark, data_dir, "uploads"), folder)
     return uploads.read_upload_reports(spark, folder)
 
@@ -52,9 +52,9 @@ SOUND_JOINED = f"""(
 REPORT_PER_UPLOAD_SQL = sql.report(SOUND_JOINED, within="upload_id,")
 
 
-def quarantine_upload_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_upload_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Sort all uploaded records into typed tables and a quarantine table, and return the quarantine."""
-    folder = scratch_folder(spark, "triage")
+    folder = folder or scratch_folder(spark, "triage")
     uploads.publish_triage(read_table(spark, data_dir, "uploads"), folder)
     return uploads.read_triage(spark, folder, uploads.QUARANTINE)
 
@@ -66,7 +66,7 @@ QUARANTINE_UPLOAD_RECORDS_SQL = f"""
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each uploaded file, showing where numbers have turned into decimals or text."""
-    return infer_column_types(recognised(table_blocks(read_table(spark, data_dir, "uploads")))).drop("path")
+    return infer_column_types(recognised(table_records(read_table(spark, data_dir, "uploads")))).drop("path")
 
 
 CSV_INFER_TYPES_SQL = rf"""

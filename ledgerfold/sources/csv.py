@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions import text
 from ledgerfold.functions.sql import quote_name
-from ledgerfold.sources.records import split_records
 
 
 def read_csv(
@@ -33,18 +32,16 @@ def read_csv(
     return rows.withColumns({name: F.col(quote_name(name)).cast("bigint") for name in narrow})
 
 
-def infer_column_types(blocks: DataFrame) -> DataFrame:
+def infer_column_types(records: DataFrame) -> DataFrame:
     """Per file and column: its name, the narrowest type that holds all its values, and their counts."""
-    titles = text.plain_fields(text.without_byte_order_mark("header"))
-    first_blocks = blocks.where("block_no = 0")
-    columns = first_blocks.selectExpr("file_id", "path", f"posexplode({titles}) AS (index, column_name)")
+    titles = text.plain_fields(text.without_byte_order_mark("record_text"))
+    columns = records.where("is_header").selectExpr("file_id", "path", f"posexplode({titles}) AS (index, column_name)")
     # Each type holds the values of those before it, so a column's type is the latest that any value needs.
     types = "array('empty', 'integer', 'float', 'string')"
     needed = f"""CASE WHEN value = '' THEN 0 WHEN NOT {text.is_decimal("value")} THEN 3
                       WHEN {text.to_integer("value")} IS NULL THEN 2 ELSE 1 END"""
     counts = (
-        split_records(blocks)
-        .where(f"NOT is_header AND NOT {text.is_blank('record_text')}")
+        records.where(f"NOT is_header AND NOT {text.is_blank('record_text')}")
         .selectExpr("path", "n_fields", f"{text.csv_fields('record_text')} AS fields")
         .selectExpr("path", "fields", "explode(sequence(0, n_fields - 1)) AS index")
         .selectExpr("path", "index", "coalesce(get(fields, index), '') AS value")

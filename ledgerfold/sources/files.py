@@ -1,157 +1,121 @@
-"""From text files to *blocks*: runs of whole records that each carry their file's header.
+"""From text files to *records*, each of which carries what its file's header says.
 
-Beside the columns that name its file, a block has ``header``, ``n_fields``, ``file_role``, its ``block_no``,
-its ``records``, and ``earlier``, the number of records before it. Block 0 starts with the header. A block is
-all that parsing needs, so files of any size and number are parsed in one pass, and a huge one by many tasks.
-
-A file's record terminator is the one that the caller gives, else the one in its name, as in
-``march.eol-7C7C.csv`` for ``||``. With neither, CRLF, CR and LF each end a record.
+Beside the columns that name its file, a record has ``record_text``, its place ``record_no``, ``is_header``, the
+header's width ``n_fields``, the ``file_role`` that follows from it, and in ``header_index`` the position of each
+known column in the header. That is all that parsing needs, so a huge file is parsed by many tasks.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.functions import text
 from ledgerfold.functions.sql import quote_text
-from ledgerfold.functions.text import first_record, plain_fields, split_at_terminators
 from ledgerfold.operators.joins import lookup_join
-from ledgerfold.operators.skew import with_known_size
 from ledgerfold.session import shuffle_partitions
-from ledgerfold.sources.file_io import read_ranges, write_files
+from ledgerfold.sources.file_io import write_files
+from ledgerfold.sources.lines import SPLIT_KEYS, store_lines
+from ledgerfold.sources.listing import TERMINATOR_FILE, Listing
 from ledgerfold.sources.tables import INVOICE_COLUMNS, TIER_COLUMNS
 from ledgerfold.storage.filesystem import Folder
 
-BLOCK_BYTES = 4 << 20
 BLOCK_RECORDS = 10_000
-LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 # A file's role follows from the width of its header, and fixes its columns by position.
 LAYOUTS = {"invoices": INVOICE_COLUMNS, "tiers": TIER_COLUMNS}
 IGNORED = "ignored"
+RECORD_COLUMNS = (*INVOICE_COLUMNS, "tier")
+
+FILE_ID = r"try_cast(regexp_extract(path, r'/(-?\d+)\.[^/]*$') AS BIGINT) AS file_id"
+ROLES = " ".join(f"WHEN {len(columns)} THEN '{role}'" for role, columns in LAYOUTS.items())
+FILE_ROLE = f"CASE n_fields {ROLES} ELSE '{IGNORED}' END AS file_role"
 
 
 class MissingInputError(ValueError):
     """The input holds no invoice file, or no tier file."""
 
 
-def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write a table of ``file_id``, ``line_term`` and ``file_text`` as UTF-8 files, named by id and terminator."""
-    target = Folder(files.sparkSession, folder)
-    target.create()
-    name = "file_id || IF(line_term <> '', '.eol-' || hex(line_term), '') || '.csv'"
-    named = files.selectExpr(f"{quote_text(target.path)} || '/' || {name} AS path", "binary(file_text) AS content")
-    named.mapInArrow(write_files, "path STRING").write.format("noop").mode("append").save()
-
+class TextFiles(NamedTuple):
+    """Each file's ``roles`` row, all ``records``, and the stored ``steps`` to release once these are used."""
 
-def list_files(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
-    """The given files, folders or globs as a ``binaryFile`` table. Spark leaves out files of no bytes."""
-    paths = [inputs] if isinstance(inputs, str) else sorted(set(inputs))
-    listing = spark.read.format("binaryFile").load(paths)
-    if len(paths) > 1 and (repeated := listing.groupBy("path").count().where("count > 1").first()):
-        raise ValueError(f"several inputs name {repeated.path}, which would count its records more than once")
-    return listing
+    roles: DataFrame
+    records: DataFrame
+    steps: list[DataFrame]
 
 
-def file_blocks(listing: DataFrame, terminator: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The blocks of a ``binaryFile`` table or stream, with ``path`` and, if a number starts its name, ``file_id``.
+def unpack_files(files: DataFrame, folder: str) -> None:
+    """Write a table of ``file_id``, ``line_term`` and ``file_text`` as UTF-8 files, in a subfolder per terminator."""
+    subfolder = "IF(line_term <> '', 'eol-' || left(sha2(line_term, 256), 32), 'lines')"
+    home = f"{quote_text(Folder(files.sparkSession, folder).create())} || '/' || {subfolder}"
+    both = f"stack(2, '{TERMINATOR_FILE}', nullif(line_term, ''), file_id || '.csv', file_text) AS (name, content)"
+    contents = files.selectExpr(f"{home} AS home", both).where("content IS NOT NULL")
+    named = contents.selectExpr("home || '/' || name AS path", "binary(content) AS content")
+    named.mapInArrow(write_files, "path STRING").write.format("noop").mode("append").save()
 
-    A file up to ``block_bytes`` is one block. A larger one is read in byte ranges by many tasks, so ``earlier``
-    is null in its blocks until ``number_blocks`` fills it in.
-    """
-    return _read_blocks(listing, terminator, block_bytes, last_block=f"(length - 1) DIV {block_bytes}")
 
+def read_text_files(spark: SparkSession, listing: Listing) -> TextFiles:
+    """Read the listed files, now. A file has its ``path`` and, if a number starts its name, a ``file_id``.
 
-def file_roles(listing: DataFrame, terminator: str | None = None) -> DataFrame:
-    """Each file's ``n_fields``, the width of its header, and its ``file_role``. Only first blocks are read."""
-    return _read_blocks(listing, terminator, BLOCK_BYTES, "0L").select("file_id", "path", "n_fields", "file_role")
+    An empty file has a role, but no record. Text that is not UTF-8 fails the job only if its record is used.
+    """
+    lines, splits, empty, steps = store_lines(spark, listing)
+    blank = spark.createDataFrame(pa.table({"path": pa.array(empty, pa.string())})).selectExpr("path", "1")
+    headers = splits.where("split <= 0").select("path", "n_fields").union(blank)
+    records = lookup_join(lines, _described(splits.selectExpr(FILE_ID, "*")), SPLIT_KEYS, "inner").selectExpr(
+        "* EXCEPT (source, split, line, shift, record_text)",
+        "IF(is_valid_utf8(record_text), record_text, raise_error(path || ' is not UTF-8 text')) AS record_text",
+        "line + shift AS record_no",
+        "record_no = 1 AS is_header",
+    )
+    return TextFiles(headers.selectExpr(FILE_ID, "*", FILE_ROLE), records, steps)
 
 
-def table_blocks(files: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
-    """The blocks of a table with one whole file per row, in ``file_text``. Its other columns are kept.
+def table_records(files: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
+    """The records of a table with one whole file per row, in ``file_text``. Its other columns are kept.
 
-    The blocks are dealt out evenly, or one task would have to parse a huge file alone. Moving text costs a
+    An empty piece after the last terminator is no record, but every file has a header, if only an empty one.
+    Records are dealt out in blocks, or one task would have to parse a huge file alone. Moving text costs a
     fraction of parsing it.
     """
-    whole = ("'file ' || file_id AS path", "0L AS block_no", "file_text AS opening", "file_text AS text")
-    texts = files.selectExpr("* EXCEPT (file_text)", *whole)
-    return (
-        _as_blocks(texts)
-        .withColumn("block_no", F.expr(f"explode(sequence(0L, (size(records) - 1) DIV {block_records}))"))
-        .withColumn("earlier", F.expr(f"block_no * {block_records}"))
+    texts = files.selectExpr(
+        "* EXCEPT (line_term, file_text)",
+        "'file ' || file_id AS path",
+        f"{text.first_record('file_text', 'line_term')} AS header",
+        f"size({text.plain_fields('header')}) AS n_fields",
+        f"{text.split_at_terminators('file_text', 'line_term')} AS pieces",
+    )
+    count = "greatest(1, size(pieces) - IF(element_at(pieces, -1) = '', 1, 0))"
+    blocks = (
+        texts.selectExpr("* EXCEPT (pieces)", f"slice(pieces, 1, {count}) AS records")
+        .withColumn("earlier", F.expr(f"explode(sequence(0L, size(records) - 1, {block_records}))"))
         .withColumn("records", F.expr(f"slice(records, int(earlier) + 1, {block_records})"))
-        .repartition(shuffle_partitions(files.sparkSession), "file_id", "block_no")
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "earlier")
+    )
+    # No block is empty. The outer form only keeps Spark from splitting each text twice more to check that.
+    return (
+        _described(blocks)
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (index, record_text)")
+        .selectExpr("* EXCEPT (earlier, index)", "earlier + index + 1 AS record_no", "record_no = 1 AS is_header")
     )
 
 
-def number_blocks(blocks: DataFrame) -> DataFrame:
-    """Fill in ``earlier``. Only the files that are read in ranges take a second pass for it, to count records."""
-    so_far = Window.partitionBy("path").orderBy("block_no")
-    counted = blocks.where("earlier IS NULL").selectExpr("path", "block_no", "size(records) AS own")
-    offsets = counted.select("path", "block_no", (F.sum("own").over(so_far) - F.col("own")).alias("earlier"))
-    return lookup_join(blocks, with_known_size(offsets), ["path", "block_no"])
-
-
-def recognised(blocks: DataFrame) -> DataFrame:
-    """The blocks of invoice files and tier files."""
-    return blocks.where(f"file_role <> '{IGNORED}'")
+def recognised(records: DataFrame) -> DataFrame:
+    """The records of invoice files and tier files."""
+    return records.where(f"file_role <> '{IGNORED}'")
 
 
 def require_both_roles(roles: DataFrame) -> None:
-    """Raise ``MissingInputError`` unless ``file_roles`` has both. The search for one stops at its first file."""
+    """Raise ``MissingInputError`` unless the files have both."""
+    found = roles.agg(F.collect_set("file_role")).first()[0]
     for role, columns in LAYOUTS.items():
-        if not _any(roles.where(f"file_role = '{role}'")):
+        if role not in found:
             raise MissingInputError(f"the input has no {role} file: no header has {len(columns)} fields")
 
 
-def _any(rows: DataFrame) -> bool:
-    """Unlike ``isEmpty``, which starts a task for every partition, this tries a few partitions at a time."""
-    return bool(rows.selectExpr("1").take(1))
-
-
-def _read_blocks(listing: DataFrame, terminator: str | None, size: int, last_block: str) -> DataFrame:
-    """The blocks of each file up to the one whose number the SQL expression ``last_block`` gives."""
-    named = r"string(unhex(regexp_extract(path, r'\.eol-(\p{XDigit}+)\.[^/]*$')))"
-    files = listing.selectExpr("*", f"{quote_text(terminator) if terminator else named} AS line_term")
-    raw = files.where(f"length <= {size}").selectExpr(
-        "path", "line_term", "0L AS block_no", "0L AS earlier", "content AS opening", "content"
-    )
-    # Spark answers this from the listing alone, without reading a file.
-    if listing.isStreaming or _any(listing.where(f"_metadata.file_size > {size}")):
-        raw = raw.unionByName(_read_in_ranges(files.where(f"length > {size}"), size, last_block))
-    texts = raw.selectExpr(
-        r"try_cast(regexp_extract(path, r'/(-?\d+)\.[^/]*$') AS BIGINT) AS file_id",
-        "* EXCEPT (opening, content)",
-        "string(opening) AS opening",
-        "IF(is_valid_utf8(string(content)), string(content), raise_error(path || ' is not UTF-8 text')) AS text",
-    )
-    return _as_blocks(texts)
-
-
-def _read_in_ranges(files: DataFrame, size: int, last_block: str) -> DataFrame:
-    ranges = (
-        files.selectExpr("path", "line_term", f"explode(sequence(0L, {last_block})) AS block_no")
-        .repartition(shuffle_partitions(files.sparkSession))
-        .selectExpr("*", f"block_no * {size} AS start", f"start + {size} AS stop")
-    )
-    read = ranges.mapInArrow(read_ranges, f"{ranges.schema.toDDL()}, opening BINARY, content BINARY")
-    return read.selectExpr("* EXCEPT (start, stop)", "bigint(NULL) AS earlier")
-
-
-def _as_blocks(texts: DataFrame) -> DataFrame:
-    """Take the header from a file's ``opening``, and the records from a block's ``text``.
-
-    An empty piece after the last terminator is no record, but every file has a header, if only an empty one.
-    """
-    roles = " ".join(f"WHEN {len(columns)} THEN '{role}'" for role, columns in LAYOUTS.items())
-    records = "greatest(1, size(pieces) - IF(element_at(pieces, -1) = '', 1, 0))"
-    return texts.selectExpr(
-        "* EXCEPT (line_term, opening, text)",
-        f"{first_record('opening', 'line_term')} AS header",
-        f"size({plain_fields('header')}) AS n_fields",
-        f"{split_at_terminators('text', 'line_term')} AS pieces",
-    ).selectExpr(
-        "* EXCEPT (pieces)",
-        f"CASE n_fields {roles} ELSE '{IGNORED}' END AS file_role",
-        f"slice(pieces, 1, {records}) AS records",
-    )
+def _described(headers: DataFrame) -> DataFrame:
+    titles = text.csv_fields(text.without_byte_order_mark("make_valid_utf8(header)"))
+    positions = ", ".join(f"int(array_position(titles, '{column}')) - 1 AS {column}" for column in RECORD_COLUMNS)
+    titled = headers.selectExpr("* EXCEPT (header)", FILE_ROLE, f"{titles} AS titles")
+    return titled.selectExpr("* EXCEPT (titles)", f"struct({positions}) AS header_index")

@@ -1,21 +1,26 @@
 """Outputs that readers see whole or not at all.
 
-Each write goes to a subfolder of its own, and a marker file written last makes it count. Nothing is renamed
-or overwritten, so this also holds on object stores, and a failed run never harms the output before it.
-One writer per folder is assumed.
+Each write goes to a subfolder of its own, and a marker file written last makes it count. Nothing is
+overwritten, so a failed run never harms the output before it. One writer per folder is assumed.
 """
 
+import json
 import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerfold.storage.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
 MARKER = "_COMMITTED"
+# Readers pass over names that start with an underscore.
+VERSION_PREFIX = "_version-"
+CONTENTS = "_contents.json"
+COMPLETE = "_SUCCESS"
 
 
 @contextmanager
@@ -42,41 +47,41 @@ def committed(folder: Folder, prefix: str) -> dict[str, str]:
     return {path.rpartition("/")[2].removeprefix(prefix).rpartition(".")[0]: path for path in paths}
 
 
-def read_folders(spark: SparkSession, schema: str, paths: Iterable[str | None]) -> DataFrame:
-    """The Parquet rows in committed folders. None stands for a folder that is not there yet."""
-    present = [path for path in paths if path is not None]
+def read_folders(spark: SparkSession, schema: str | StructType, paths: Iterable[str]) -> DataFrame:
+    """The Parquet rows in committed folders or files, of which there may be none."""
+    present = list(paths)
     return spark.read.schema(schema).parquet(*present) if present else spark.createDataFrame([], schema).limit(0)
 
 
-class Output:
-    """A result that every run replaces as a whole: the newest committed version is the output.
+@contextmanager
+def publish(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield an empty folder whose entries take the place of ``folder``'s earlier output when the block ends.
 
-    Versions published by other runs stay on disk, superseded. Of its own versions, a long-running job keeps
-    the current one and the one before, which readers may still be scanning.
+    Any reader then finds just the new output directly in ``folder``, and ``_SUCCESS`` is there only while it is
+    whole. The earlier output is kept: it goes back into the hidden version folder that it was written in. Files
+    that were not published this way are never touched.
     """
-
-    PREFIX = "version-"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = Folder(spark, folder)
-
-    def current(self) -> str | None:
-        """The folder that holds the output's files, or None if nothing has been published."""
-        return next(reversed(committed(self._folder, self.PREFIX).values()), None)
-
-    def require(self) -> str:
-        """Like ``current``, but it is an error if nothing has been published."""
-        path = self.current()
-        if path is None:
-            raise FileNotFoundError(f"nothing has been published in {self._folder.path}")
-        return path
-
-    @contextmanager
-    def replace(self) -> Iterator[str]:
-        """Yield an empty folder whose files become the output once the block ends without error."""
-        versions = committed(self._folder, self.PREFIX)
-        number = max(map(int, versions), default=0) + 1
-        with commit(self._folder, f"{self.PREFIX}{number:09d}") as path:
-            yield path
-        for superseded in list(versions.values())[:-1]:
-            self._folder.discard_own(superseded)
+    target = Folder(spark, folder)
+    versions = committed(target, VERSION_PREFIX)
+    previous = next(reversed(versions.values()), None)
+    with commit(target, f"{VERSION_PREFIX}{max(map(int, versions), default=0) + 1:09d}") as path:
+        yield path
+        if COMPLETE not in target.names(path):
+            target.write_text(f"{path}/{COMPLETE}", "")
+        names, present = [*sorted(target.names(path) - {COMPLETE}), COMPLETE], target.names(target.path)
+        earlier = [name for name in _lent_by(target, previous) if name in present]
+        if foreign := present.difference(earlier).intersection(names):
+            raise FileExistsError(f"{target.path}/{min(foreign)} is in the way, and is no earlier output")
+        target.write_text(f"{path}/{CONTENTS}", json.dumps(names))
+        for name in reversed(earlier):
+            target.move(f"{target.path}/{name}", f"{previous}/{name}")
+    for name in names:
+        target.move(f"{path}/{name}", f"{target.path}/{name}")
+
+
+def _lent_by(target: Folder, version: str | None) -> list[str]:
+    """The entries that have left a version's folder. After a stop, these may be only some of its contents."""
+    if version is None:
+        return []
+    at_home = target.names(version)
+    return [name for name in json.loads(target.read_text(f"{version}/{CONTENTS}")) if name not in at_home]

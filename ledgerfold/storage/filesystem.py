@@ -1,5 +1,7 @@
-"""The few folder operations that the jobs need, on whichever file system Spark resolves a path to."""
+"""The few file operations that the jobs need, on whichever file system Spark resolves a path to."""
 
+import re
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,21 +13,26 @@ class Folder:
     """A folder on a Hadoop file system. It can remove only the subfolders that this very object made."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, location = _locate(spark, path)
         self._made: set[str] = set()
-        self.path: str = self._files.makeQualified(self._as_path(path)).toString()
+        self.path: str = self._files.makeQualified(location).toString()
         if any(character in self.path for character in GLOB_CHARACTERS):
             raise ValueError(f"Spark would read {self.path} as a pattern; choose a path without {GLOB_CHARACTERS}")
 
-    def create(self) -> None:
-        """Make the folder if it is not there."""
+    def create(self) -> str:
+        """Make the folder if it is not there, and return where it really lies, behind any mount."""
         self._files.mkdirs(self._as_path(self.path))
+        return self._files.resolvePath(self._as_path(self.path)).toString()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths inside the folder that match, sorted."""
-        matches = self._files.globStatus(self._as_path(f"{self.path}/{pattern}")) or []
-        return sorted(status.getPath().toString() for status in matches)
+        return glob(self._spark, f"{self.path}/{pattern}")
+
+    def names(self, path: str) -> set[str]:
+        """The names of the entries of this folder or of a subfolder."""
+        return {basename(entry) for entry in glob(self._spark, f"{path}/*")}
 
     def new_subfolder(self, prefix: str, temporary: bool = False) -> str:
         """Make ``<prefix>.<unique suffix>`` and return its path. A temporary one goes when Spark exits."""
@@ -43,6 +50,13 @@ class Folder:
             self._files.cancelDeleteOnExit(self._as_path(subfolder))
             self._files.delete(self._as_path(subfolder), True)
 
+    def move(self, source: str, destination: str) -> None:
+        """Give a file or folder another path. It is an error if that path is taken."""
+        if self._files.exists(self._as_path(destination)):
+            raise FileExistsError(f"{destination} exists already")
+        if not self._files.rename(self._as_path(source), self._as_path(destination)):
+            raise OSError(f"could not move {source} to {destination}")
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file. It is an error if the file exists."""
         stream = self._files.create(self._as_path(path), False)
@@ -53,8 +67,47 @@ class Folder:
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._as_path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return read_text(self._spark, path)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match, sorted. Unlike Spark's readers, this also finds empty files and hidden names."""
+    files, location = _locate(spark, pattern)
+    matches = files.globStatus(location)
+    if not matches:
+        return []
+    # The paths are joined inside the JVM, which spares two calls for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return sorted(getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0").split("\0"))
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(f"[{re.escape(GLOB_CHARACTERS)}]", r"\\\g<0>", path)
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a file, or None for a folder."""
+    files, location = _locate(spark, path)
+    status = files.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path with its special characters encoded."""
+    return _locate(spark, path)[1].toUri().toString()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,17 +1,17 @@
-"""Reports as files: sorted CSV, or unordered text lines. Each write replaces the folder's ``Output``."""
+"""Reports as files: sorted CSV, or unordered text lines. Each write replaces the folder's earlier report."""
 
 import re
 from collections.abc import Sequence
-from itertools import accumulate
+from posixpath import basename
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.labels import TOTAL, join_values
-from ledgerfold.operators.joins import lookup_join
 from ledgerfold.operators.shape import rename
-from ledgerfold.storage.commits import Output
+from ledgerfold.storage.commits import publish
+from ledgerfold.storage.filesystem import Folder
 
 # The report's columns in order, each with the title it has in files.
 DISPLAY_HEADERS = {
@@ -37,9 +37,10 @@ CSV_DIALECT = {
     "comment": ",",
 }
 
+IN_FILE = "PARTITION BY file_no ORDER BY split, place ROWS UNBOUNDED PRECEDING"
 # Names may hold line breaks. A CSV record ends at one outside quotes, and a text record at one after its figures.
-CSV_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
-TEXT_RECORD = rf"(?s)(\Q{TEXT_HEADER}\E|.*?(?:{TEXT_SEPARATOR}-?\d++){{3}})\n"
+ENDS_CSV_RECORD = f"""sum(octet_length(value) - octet_length(replace(value, '"'))) OVER ({IN_FILE}) % 2 = 0"""
+ENDS_TEXT_RECORD = rf"value = '{TEXT_HEADER}' OR value RLIKE r'(?:{TEXT_SEPARATOR}-?\d++){{3}}\z'"
 
 
 def with_display_headers(report: DataFrame) -> DataFrame:
@@ -67,25 +68,24 @@ def sort_report(report: DataFrame, within: Sequence[str] = (), single_task: bool
 def write_csv_report(report: DataFrame, folder: str, single_file: bool = False) -> str:
     """Publish a report as sorted CSV, and return the folder of its files. In name order, they continue each other.
 
-    Every file starts with the header. ``single_file`` sends the report through one task, so it suits small ones.
+    Every file starts with the header. ``single_file`` writes ``report.csv`` in one task, so it suits small reports.
     """
-    ordered = sort_report(report, single_task=single_file)
-    writer = with_display_headers(ordered).write.options(**CSV_DIALECT, **_file_size(single_file))
-    with Output(report.sparkSession, folder).replace() as path:
-        writer.csv(path, mode="append")
-    return path
+    writer = with_display_headers(sort_report(report, single_task=single_file)).write.options(**CSV_DIALECT)
+    return _publish_files(report.sparkSession, writer.format("csv"), folder, "report.csv" if single_file else None)
 
 
 def write_text_report(report: DataFrame, folder: str, single_file: bool = False) -> str:
-    """Publish a report as unquoted lines, and return the folder of its files. The first starts with the header."""
+    """Publish a report as unquoted lines, and return the folder of its files. The first starts with the header.
+
+    ``single_file`` writes ``report.txt`` in one task.
+    """
     spark = report.sparkSession
     header = spark.range(1, numPartitions=1).select(F.lit(TEXT_HEADER).alias("line"))
     lines = header.union(text_lines(report))
     if single_file:
         lines = lines.repartition(1).sortWithinPartitions(F.col("line") != TEXT_HEADER)
-    with Output(spark, folder).replace() as path:
-        lines.write.options(**_file_size(single_file)).mode("append").text(path, lineSep="\n")
-    return path
+    writer = lines.write.format("text").option("lineSep", "\n")
+    return _publish_files(spark, writer, folder, "report.txt" if single_file else None)
 
 
 def text_lines(report: DataFrame) -> DataFrame:
@@ -95,40 +95,51 @@ def text_lines(report: DataFrame) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` of a published text report, the header included."""
-    return _published_files(spark, folder).select(F.explode(_records(TEXT_RECORD)).alias("line"))
+    return _records(_published_lines(spark, folder, "txt", ENDS_TEXT_RECORD)).select("line")
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` of a published CSV report, in order and with its ``line_no``. The header comes once."""
-    files = _published_files(spark, folder)
-    # One count per file, no more than the listing that Spark holds anyway, tells where each file's lines start.
-    sizes = dict(files.select("path", F.size(_records(CSV_RECORD)) - 1).collect())
-    paths = sorted(sizes, key=_write_order)
-    starts = list(accumulate((sizes[path] for path in paths[:-1]), initial=1))
-    places = spark.createDataFrame(pa.table({"path": paths, "file_no": range(len(paths)), "start": starts}))
+    lines = _published_lines(spark, folder, "csv", ENDS_CSV_RECORD)
+    # One row per file, no more than the listing that Spark holds anyway, tells where each file's lines start.
+    sizes = lines.groupBy("file_no").agg(F.max("index").alias("size"))
+    starts = sizes.selectExpr("file_no", "1 + sum(size) OVER (ORDER BY file_no) - size AS start")
+    records = _records(lines).where("index > 0 OR file_no = 0").join(F.broadcast(starts), "file_no", "left")
+    return records.selectExpr("start + index AS line_no", "line").sortWithinPartitions("line_no")
+
+
+def _publish_files(spark: SparkSession, writer: DataFrameWriter, folder: str, single_name: str | None) -> str:
+    with publish(spark, folder) as path:
+        writer.option("maxRecordsPerFile", 0 if single_name else RECORDS_PER_FILE).save(path, mode="append")
+        if single_name:
+            written = Folder(spark, path)
+            written.move(*written.glob("part-*"), f"{path}/{single_name}")
+    return Folder(spark, folder).path
+
+
+def _published_lines(spark: SparkSession, folder: str, suffix: str, ends_record: str) -> DataFrame:
+    """The lines of a report's files, in a partition per ``file_no``, each with the ``index`` of its record there."""
+    paths = sorted(Folder(spark, folder).glob(f"{{part-*,report}}.{suffix}"), key=_write_order)
+    if not paths:
+        raise FileNotFoundError(f"no report has been published in {folder}")
+    numbers = spark.createDataFrame(pa.table({"file_name": list(map(basename, paths)), "number": range(len(paths))}))
+    position = ["_metadata.file_name", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS place"]
     return (
-        lookup_join(files, places, ["path"])
-        .repartitionById(len(paths), F.col("file_no").cast("int"))
-        .select("file_no", "start", F.posexplode(_records(CSV_RECORD)).alias("index", "line"))
-        .where("index > 0 OR file_no = 0")
-        .selectExpr("start + index AS line_no", "line")
+        spark.read.text(paths, lineSep="\n")
+        .selectExpr("value", *position)
+        .join(F.broadcast(numbers), "file_name")
+        .selectExpr("int(nvl(number, 0)) AS file_no", "split", "place", "value")
+        .repartitionById(len(paths), F.col("file_no"))
+        .selectExpr("*", f"int({ends_record}) AS ends")
+        .selectExpr("*", f"sum(ends) OVER ({IN_FILE}) - ends AS index")
     )
 
 
-def _published_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file. Unless a single file was asked for, ``RECORDS_PER_FILE`` keeps each one small."""
-    return spark.read.format("binaryFile").load(Output(spark, folder).require())
-
+def _records(lines: DataFrame) -> DataFrame:
+    joined = r"listagg(value, '\n') WITHIN GROUP (ORDER BY split, place) AS line"
+    return lines.groupBy("file_no", "index").agg(F.expr(joined))
 
-def _records(pattern: str) -> Column:
-    return F.regexp_extract_all(F.col("content").cast("string"), F.lit(pattern))
 
-
-def _write_order(path: str) -> tuple[int, int]:
+def _write_order(path: str) -> list[int]:
     """The task that wrote a part file, and the file's place among that task's files."""
-    task, sequel = re.search(r"/part-(\d+)-[^/]*-c(\d+)\.csv$", path).groups()
-    return int(task), int(sequel)
-
-
-def _file_size(single_file: bool) -> dict[str, int]:
-    return {"maxRecordsPerFile": 0 if single_file else RECORDS_PER_FILE}
+    return [int(number) for found in re.findall(r"/part-(\d+)-[^/]*-c(\d+)\.\w+$", path) for number in found]

@@ -8,8 +8,6 @@ from ledgerfold.operators.history import latest
 from ledgerfold.operators.joins import lookup_join
 from ledgerfold.storage.batches import BatchTable
 
-STARTING_ROWS = "start"
-
 
 class UpsertTable:
     """Starting rows, where a key's latest change takes the place of all its rows.
@@ -19,7 +17,7 @@ class UpsertTable:
     so that an older change arriving later cannot bring the key back. The result therefore depends neither on
     the order of the batches nor on how often a change is delivered.
 
-    A merge writes only the batch's winning changes. The large starting table is rewritten only by compaction.
+    A merge writes only the batch's winning changes. Compaction rewrites the ranges of keys that have changed.
     """
 
     def __init__(
@@ -29,11 +27,11 @@ class UpsertTable:
         self._order = order
         self._is_live = is_live
         self._is_untouched = f"{order[-1]} IS NULL"
-        self._table = BatchTable(spark, folder, schema, merge=self._apply_changes)
+        self._table = BatchTable(spark, folder, schema, self._apply_changes, key)
 
     def start(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table has them already."""
-        self._table.add(STARTING_ROWS, rows)
+        self._table.start(rows)
 
     def merge(self, batches: Mapping[str, DataFrame]) -> None:
         """Merge named batches of changes. Names that were merged before are skipped."""
@@ -41,7 +39,7 @@ class UpsertTable:
         self._table.add_all(winners)
 
     def compact(self) -> None:
-        """Rewrite the table with all changes applied. This also happens by itself every few batches."""
+        """Apply the changes to the stored ranges. This also happens by itself every few batches."""
         self._table.compact()
 
     def read(self) -> DataFrame:

@@ -97,13 +97,15 @@ class CurrentSubtotals:
 
     A new version is booked with a plus sign and the one it replaces with a minus sign. A maximum cannot be
     subtracted, so the subtotals are stored per rating, with a count of live invoices: the highest rating is
-    the highest whose count is above zero. A batch looks its invoices up in the stored versions, and then
-    aggregates and writes only those.
+    the highest whose count is above zero. A batch looks its invoices up in their ranges of the stored versions,
+    and then aggregates and writes only those.
     """
 
     def __init__(self, tiers: DataFrame, folder: str) -> None:
         self._folder = folder
-        self._versions = BatchTable(tiers.sparkSession, f"{folder}/versions", SCHEMAS["invoice_feed"], _latest_versions)
+        self._versions = BatchTable(
+            tiers.sparkSession, f"{folder}/versions", SCHEMAS["invoice_feed"], _latest_versions, "invoice_id"
+        )
         self._by_rating = SubtotalTable(
             tiers, f"{folder}/subtotals", (LIVE_ROWS, *STATUS_SUMS), within={"rating": "BIGINT"}, keep="live_rows > 0"
         )
@@ -118,7 +120,7 @@ class CurrentSubtotals:
         return zero_fill(combine(live, [LEVEL, *DIMENSIONS], REPORT_MEASURES), REPORT_MEASURES)
 
     def _apply(self, messages: DataFrame, name: str) -> None:
-        known = lookup_join(self._versions.parts(), messages, ["invoice_id"], "semi")
+        known = self._versions.parts_like(messages)
         # The subtotals go first: a batch repeated after a stop must still find the versions from before it.
         self._by_rating.add({name: _corrections(known, messages)})
         self._versions.add(name, _latest_versions(messages))

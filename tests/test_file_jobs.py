@@ -7,14 +7,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from ledgerfold import cli
-from ledgerfold.plans import uploads
+from ledgerfold.plans import file_reports, uploads
 from ledgerfold.plans.exports import export_entity_slices
 from ledgerfold.plans.file_reports import run_reports
-from ledgerfold.queries import reports, totals
-from ledgerfold.sources.files import MissingInputError
+from ledgerfold.queries import reports, streams, totals
+from ledgerfold.sources.files import MissingInputError, read_text_files
 from ledgerfold.sources.tables import read_table, read_tables
 from ledgerfold.storage import report_files
-from ledgerfold.storage.commits import Output
 from tests.helpers import bag, local_path, ordered, part_files, physical_plan, run_sql
 
 INVOICES = ["invoice_id,legal_entity,counter_party,rating,status,value", "1,#L,C,3,ARAP,10", "2,#L,C,5,ACCR,-4"]
@@ -37,12 +36,12 @@ def write_inputs(folder, terminator="\r", **files):
 def test_command_line_writes_both_reports_as_single_files(spark, tmp_path, capsys):
     inputs = write_inputs(tmp_path / "in", "\r", a=TIERS, b=INVOICES, c=["x,y,z", "1,2,3"])
     paths = [f"{inputs}/{name}.csv" for name in "abc"]
-    cli.main(["report", *paths, paths[1], "-o", str(tmp_path), "--terminator", r"\r", "--single-file"])
+    cli.main(["report", *paths, paths[1], "-o", str(tmp_path), "--terminator", r"\r", "--single-file", "--variant=?"])
     published = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
 
-    assert part_files(published["outer"]) == [CSV_REPORT]
-    [text] = part_files(published["left"])
-    header, *lines = text.splitlines(keepends=True)
+    assert published == {variant: f"file:{tmp_path}/{variant}" for variant in ("outer", "left")}
+    assert (tmp_path / "outer" / "report.csv").read_bytes().decode() == CSV_REPORT
+    header, *lines = (tmp_path / "left" / "report.txt").read_bytes().decode().splitlines(keepends=True)
     assert header + "".join(sorted(lines)) == CSV_REPORT.replace(",", ", ")
 
 
@@ -50,7 +49,7 @@ def test_command_line_writes_both_reports_as_single_files(spark, tmp_path, capsy
 def test_one_variant_under_any_terminator(spark, tmp_path, written, declared):
     inputs = write_inputs(tmp_path / "in", written, a=INVOICES, b=TIERS)
     published = run_reports(spark, inputs, str(tmp_path / "out"), "outer", declared, single_file=True)
-    assert part_files(published["outer"].path) == [CSV_REPORT]
+    assert (tmp_path / "out" / "outer" / "report.csv").read_bytes().decode() == CSV_REPORT
     assert [path.name for path in (tmp_path / "out").iterdir()] == list(published) == ["outer"]
 
 
@@ -84,13 +83,38 @@ def test_command_line_lists_and_publishes_queries(spark, small_dir, tmp_path, ca
     assert "no query 'group_mean'" in capsys.readouterr().err
 
 
+def test_command_line_keeps_what_a_job_writes_and_resumes_from_it(spark, awkward_dir, tmp_path):
+    cli.main(["query", "report_per_entity_export", awkward_dir, "-o", str(tmp_path / "export")])
+    slices = list(tmp_path.glob("export/job/slices/entity=*"))
+    assert len(slices) == spark.read.parquet(f"{tmp_path}/export/result").count() > 1
+
+    batches = []
+    for _ in range(2):
+        cli.main(["query", "stream_report_left", awkward_dir, "-o", str(tmp_path / "stream")])
+        batches.append(sorted(tmp_path.glob("stream/job/subtotals/batch-*")))
+    assert batches[0] == batches[1] != []
+    expected = run_sql(awkward_dir, streams.STREAM_REPORT_LEFT_SQL)[1]
+    assert bag(spark.read.parquet(f"{tmp_path}/stream/result")) == bag(expected)
+
+
+def test_both_reports_come_from_one_pass_over_the_files(spark, tmp_path, monkeypatch):
+    def read_and_blank(*arguments):
+        files = read_text_files(*arguments)
+        write_inputs(tmp_path / "in", a=[], b=[])
+        return files
+
+    monkeypatch.setattr(file_reports, "read_text_files", read_and_blank)
+    published = run_reports(spark, write_inputs(tmp_path / "in", a=INVOICES, b=TIERS), str(tmp_path / "out"))
+    assert [report.rows.count() for report in published.values()] == [len(LABELS)] * 2
+
+
 def test_a_failed_run_keeps_the_last_report_and_a_good_one_replaces_it(spark, tmp_path):
     def run(*more_invoices):
         inputs = write_inputs(tmp_path / "in", a=[*INVOICES, *more_invoices], b=TIERS)
         run_reports(spark, inputs, str(tmp_path / "out"), "outer")
 
     def published():
-        return part_files(Output(spark, str(tmp_path / "out" / "outer")).require())
+        return part_files(str(tmp_path / "out" / "outer"))
 
     run()
     with pytest.raises(SparkRuntimeException, match=r"value is not an integer in .*a\.csv"):
@@ -117,18 +141,17 @@ def test_csv_order_runs_on_across_tasks_and_files(spark, awkward_dir, tmp_path,
 def test_each_entity_folder_holds_its_own_rows_only(spark, awkward_dir, tmp_path):
     invoices, tiers = read_tables(spark, awkward_dir, "invoices", "tiers")
     manifest = export_entity_slices(invoices, tiers, str(tmp_path)).collect()
-    root = Output(spark, str(tmp_path)).require()
 
     assert len({entity.entity_folder.lower() for entity in manifest}) == len(manifest)
-    assert len(list(local_path(root).glob("slices/entity=*"))) == len(manifest)
+    assert len(list(tmp_path.glob("slices/entity=*"))) == len(manifest)
     for entity in manifest:
-        parts = part_files(f"{root}/slices/entity={entity.entity_folder}")
+        parts = part_files(f"{tmp_path}/slices/entity={entity.entity_folder}")
         rows = [row for part in parts for row in csv.DictReader(io.StringIO(part, newline=""))]
         assert [row["legal_entity"] for row in rows] == [entity.legal_entity or ""] * entity.report_rows
         assert [row["counterparty"] for row in rows] == sorted(row["counterparty"] for row in rows)
 
     export_entity_slices(invoices.where("legal_entity = 'Z'"), tiers, str(tmp_path))
-    assert len(list(local_path(Output(spark, str(tmp_path)).require()).glob("slices/entity=*"))) == 1
+    assert len(list(tmp_path.glob("slices/entity=*"))) == 1
 
 
 def test_an_uploads_report_can_be_read_alone(spark, awkward_dir, tmp_path):

@@ -1,24 +1,24 @@
-"""Reading text files: terminators, block edges, headers, quoting and integers. All file contents are made up."""
+"""Reading text files: terminators, split edges, headers, quoting and integers. All file contents are made up."""
 
 import csv
 import re
 from itertools import product
 from random import Random
 
-import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
 
 from ledgerfold.functions import text
-from ledgerfold.sources import file_io
+from ledgerfold.sources import lines
 from ledgerfold.sources.csv import infer_column_types, read_csv
-from ledgerfold.sources.files import file_blocks, file_roles, list_files, number_blocks, table_blocks, unpack_files
-from ledgerfold.sources.records import accepted, by_header, by_position, split_records
+from ledgerfold.sources.files import read_text_files, table_records, unpack_files
+from ledgerfold.sources.listing import list_files
+from ledgerfold.sources.records import accepted, by_header, by_position
 from ledgerfold.sources.tables import INVOICE_COLUMNS
 from tests.helpers import bag, frame, ordered
 
 HEADER = ",".join(INVOICE_COLUMNS)
-TERMINATORS = [None, "\r", "\n", "\r\n", "||", "|a|", "<EOL>", "\N{PILCROW SIGN}"]
+TERMINATORS = [None, "\r", "\n", "\r\n", "||", "|a|", "<EOL>", "\N{PILCROW SIGN}", ",,"]
 
 
 def records_by_hand(content, terminator):
@@ -36,17 +36,19 @@ def scrambled_files(count):
     ]
 
 
-def test_unpacked_files_are_byte_exact(spark, tmp_path):
-    files = [(1, None, "no end"), (2, "||", "\N{PILCROW SIGN}||"), (-3, "\r", ""), (4, "", "x\r\n")]
-    folder = tmp_path / "a folder, 100% odd"
+def read_folder(spark, folder, terminator=None):
+    return read_text_files(spark, list_files(spark, str(folder), terminator))
+
+
+def test_unpacked_files_are_byte_exact_under_a_terminator_of_any_length(spark, tmp_path):
+    long = f"<{'-' * 300}>"
+    files = [(1, None, "no end"), (2, long, f"\N{PILCROW SIGN}{long}x"), (-3, "\r", ""), (4, "", "x\r\n")]
+    folder = tmp_path / "a folder, 100% odd+"
     unpack_files(frame(spark, files, "input_files"), str(folder))
-    assert {path.name: path.read_bytes() for path in folder.iterdir()} == {
-        "1.csv": b"no end",
-        "2.eol-7C7C.csv": b"\xc2\xb6||",
-        "-3.eol-0D.csv": b"",
-        "4.csv": b"x\r\n",
-    }
-    assert file_blocks(list_files(spark, str(folder)), block_bytes=2).where("file_id = 1").first().header == "no end"
+    assert {path.stem: path.read_bytes() for path in folder.glob("*/*.csv")} == {str(f[0]): f[2].encode() for f in files}
+    read = read_folder(spark, folder)
+    assert_holds_the_records_of(files, read.records)
+    assert bag(read.roles.drop("path")) == bag([(file[0], 1, "ignored") for file in files])
 
 
 def test_unpacking_again_is_harmless_but_never_replaces_a_file(spark, tmp_path):
@@ -54,46 +56,61 @@ def test_unpacking_again_is_harmless_but_never_replaces_a_file(spark, tmp_path):
         unpack_files(frame(spark, [(1, None, "first")], "input_files"), str(tmp_path))
     with pytest.raises(PythonException, match="exists with other content"):
         unpack_files(frame(spark, [(1, None, "second")], "input_files"), str(tmp_path))
-    assert [path.read_text() for path in tmp_path.iterdir()] == ["first"]
+    assert [path.read_text() for path in tmp_path.glob("*/*")] == ["first"]
 
 
-def assert_holds_the_records_of(files, blocks):
+def assert_holds_the_records_of(files, records):
     expected = [
         (file_id, number, record, number == 1)
         for file_id, terminator, content in files
         for number, record in enumerate(records_by_hand(content, terminator), start=1)
     ]
-    assert bag(split_records(blocks).select("file_id", "record_no", "record_text", "is_header")) == bag(expected)
+    assert bag(records.select("file_id", "record_no", "record_text", "is_header")) == bag(expected)
 
 
-@pytest.mark.parametrize("block_bytes", [3, 20, 1 << 20])
-def test_records_do_not_depend_on_where_a_file_is_cut(spark, tmp_path, block_bytes):
-    files = scrambled_files(64)
-    unpack_files(frame(spark, files, "input_files"), str(tmp_path))
-    blocks = file_blocks(list_files(spark, str(tmp_path)), block_bytes=block_bytes)
-    assert_holds_the_records_of(files, number_blocks(blocks))
+@pytest.mark.parametrize(("split_bytes", "long_record_bytes"), [(23, 1000), (41, 12), (1 << 20, 1 << 20)])
+def test_records_do_not_depend_on_where_a_file_is_cut(spark, tmp_path, monkeypatch, split_bytes, long_record_bytes):
+    monkeypatch.setattr(lines, "LONG_RECORD_BYTES", long_record_bytes)
+    session, files = spark.newSession(), scrambled_files(200)
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 3)
+    unpack_files(frame(session, files, "input_files"), str(tmp_path))
+    assert_holds_the_records_of(files, read_folder(session, tmp_path).records)
 
 
 @pytest.mark.parametrize("block_records", [1, 3, 1000])
 def test_records_do_not_depend_on_where_a_stored_text_is_cut(spark, block_records):
     files = [file for file in scrambled_files(64) if file[2]]
-    assert_holds_the_records_of(files, table_blocks(frame(spark, files, "input_files"), block_records))
+    assert_holds_the_records_of(files, table_records(frame(spark, files, "input_files"), block_records))
+
+
+def test_every_file_is_read_whatever_it_is_called_and_only_markers_are_not(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "[d] {e}.csv", "_older/f.csv", "year=1/g.csv"]
+    for name in [*names, "_SUCCESS", ".h.csv.tmp", "_temporary/i.csv"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    (tmp_path / "nothing here").mkdir()
+    expected = [(f"file:{tmp_path}/{name}", name) for name in names]
+    assert bag(read_folder(spark, tmp_path).records.select("path", "record_text")) == bag(expected)
+    assert read_folder(spark, tmp_path / "_b.csv").records.count() == 1
+    with pytest.raises(FileNotFoundError, match="absent.csv"):
+        read_folder(spark, tmp_path / "absent.csv")
+
 
+def test_a_large_file_on_a_mount_with_the_right_terminator_and_a_wrong_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines, "LONG_RECORD_BYTES", 1 << 20)
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.sources.link./in", tmp_path.as_uri())
+    (tmp_path / "tiers.csv").write_text(f"{'C' * 97},1\n" * 50_000)
+    assert read_folder(spark, "viewfs://sources/in", "\n").records.where("file_role = 'tiers'").count() == 50_000
 
-def test_the_search_for_a_block_edge_goes_on_past_its_window(tmp_path, monkeypatch):
-    monkeypatch.setattr(file_io, "SEARCH_BYTES", 2)
-    for (file_id, terminator, content), size in product(scrambled_files(200), [1, 4, 9]):
-        path = tmp_path / str(file_id)
-        starts = range(0, path.write_bytes(content.encode()), size)
-        ranges = [{"path": str(path), "line_term": terminator, "start": at, "stop": at + size} for at in starts]
-        blocks = [block["content"][0].as_py() for block in file_io.read_ranges([pa.RecordBatch.from_pylist(ranges)])]
-        found = [record for block in blocks for record in records_by_hand(block.decode(), terminator)]
-        assert found == records_by_hand(content, terminator)
+    misread = read_folder(spark, "viewfs://sources/in", "\r")
+    assert ordered(misread.roles.select("n_fields", "file_role")) == [(50_001, "ignored")]
+    assert misread.records.selectExpr("max(length(record_text))").first()[0] < 1 << 20
 
 
 def test_a_given_terminator_decides_what_the_header_is(spark, tmp_path):
     (tmp_path / "tiers.csv").write_text("counter_party,tier;A,1;B,2")
-    roles = [file_roles(list_files(spark, str(tmp_path)), terminator).first() for terminator in (";", None)]
+    roles = [read_folder(spark, tmp_path, terminator).roles.first() for terminator in (";", None)]
     assert [(role.n_fields, role.file_role) for role in roles] == [(2, "tiers"), (4, "ignored")]
 
 
@@ -106,7 +123,7 @@ def test_inputs_that_overlap_are_refused(spark, tmp_path):
 def test_types_are_inferred_per_file_whatever_its_name(spark, tmp_path):
     (tmp_path / "whole.csv").write_text("a,b\n1,")
     (tmp_path / "mixed.csv").write_text("c,d\n1,x\n2.5,3")
-    types = infer_column_types(file_blocks(list_files(spark, str(tmp_path)))).select("column_name", "inferred_type")
+    types = infer_column_types(read_folder(spark, tmp_path).records).select("column_name", "inferred_type")
     assert dict(types.collect()) == {"a": "integer", "b": "empty", "c": "float", "d": "string"}
 
 
@@ -131,7 +148,7 @@ def test_what_counts_as_an_integer(spark):
 
 
 def read_invoices(spark, content, reading):
-    records = split_records(table_blocks(frame(spark, [(1, None, content)], "input_files")))
+    records = table_records(frame(spark, [(1, None, content)], "input_files"))
     return accepted(reading(records)).select(*INVOICE_COLUMNS)
 
 

@@ -1,22 +1,23 @@
 """Stored tables: replays, stops, compaction, and what is and is not removed."""
 
-from datetime import date, datetime
-from itertools import islice
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from ledgerfold.functions.measures import SUM_VALUE
 from ledgerfold.operators.aggregate import combine
 from ledgerfold.plans import maintenance
 from ledgerfold.queries import changes
 from ledgerfold.sources.tables import INVOICE_COLUMNS, read_tables
+from ledgerfold.storage import batches as batch_tables
 from ledgerfold.storage.batches import BatchTable
-from ledgerfold.storage.commits import Output
+from ledgerfold.storage.commits import publish
 from ledgerfold.storage.filesystem import Folder
 from ledgerfold.storage.scratch import materialize, scratch_folder, scratch_scope
-from tests.helpers import bag, frame, local_path, ordered, run_sql
+from tests.helpers import bag, frame, local_path, ordered, physical_plan, run_sql
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
@@ -51,73 +52,105 @@ def test_a_folder_removes_only_what_it_made(spark, tmp_path):
 
 def test_a_folder_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="as a pattern"):
-        Output(spark, str(tmp_path / "out [q1]"))
+        Folder(spark, str(tmp_path / "out [q1]"))
 
 
-def test_output_is_the_last_version_that_was_completed(spark, tmp_path):
-    def publish(output):
-        with output.replace() as path:
-            assert output.current() != path
-        return path
+@pytest.mark.parametrize("moves_before_the_stop", range(6))
+def test_a_plain_reader_finds_one_whole_output_after_a_stopped_run(spark, tmp_path, moves_before_the_stop):
+    def write(run):
+        with publish(spark, str(tmp_path)) as path:
+            for name in ("report.txt", f"part-{run}.txt"):
+                (local_path(path) / name).write_text(run)
 
-    output = Output(spark, str(tmp_path))
-    with pytest.raises(FileNotFoundError):
-        output.require()
-    of_earlier_run = publish(Output(spark, str(tmp_path)))
-    killed = tmp_path / "version-000000099.killed"
-    killed.mkdir()
-    with pytest.raises(KeyboardInterrupt), output.replace():
-        raise KeyboardInterrupt
-    assert output.current() == of_earlier_run
+    move, moves_left = Folder.move, iter(range(moves_before_the_stop))
 
-    own = [publish(output) for _ in range(4)]
-    assert output.current() == own[-1]
-    assert set(tmp_path.iterdir()) == {killed, *map(local_path, [of_earlier_run, *own[-2:]])}
+    def move_until_stopped(*arguments):
+        if next(moves_left, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
+
+    (tmp_path / "notes.md").write_text("not ours")
+    write("first")
+    with pytest.MonkeyPatch.context() as killed, pytest.raises(KeyboardInterrupt):
+        killed.setattr(Folder, "move", move_until_stopped)
+        killed.setattr(Folder, "discard_own", lambda *_: None)
+        write("stopped")
+    assert (tmp_path / "_SUCCESS").exists() == (moves_before_the_stop == 0)
+    write("last")
+    assert bag(spark.read.text(str(tmp_path))) == bag([("last",), ("last",), ("not ours",)])
+    assert [path.read_text() for path in tmp_path.glob("_version-000000001.*/*.txt")] == ["first"] * 2
+
+
+def test_publishing_never_displaces_a_file_that_it_did_not_write(spark, tmp_path):
+    (tmp_path / "report.txt").write_text("not ours")
+    with pytest.raises(FileExistsError, match="report.txt"), publish(spark, str(tmp_path)) as path:
+        (local_path(path) / "report.txt").write_text("ours")
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["not ours"]
 
 
 def running_sum(spark, folder):
-    return BatchTable(spark, str(folder), "sum_value BIGINT", lambda parts: combine(parts, [], [SUM_VALUE]), 2)
+    schema = "key BIGINT, sum_value BIGINT"
+    return BatchTable(spark, str(folder), schema, lambda parts: combine(parts, ["key"], [SUM_VALUE]), "key", 2)
 
 
 def test_a_batch_counts_once_across_runs_and_compactions(spark, tmp_path):
-    batches = {str(n): frame(spark, [(10**n,)], "sum_value BIGINT") for n in range(5)}
+    batches = {str(n): frame(spark, [(None, 10**n)], "key BIGINT, sum_value BIGINT") for n in range(5)}
     table = running_sum(spark, tmp_path)
     for name, rows in batches.items():
         table.add(name, rows)
-    assert len(table.parts().inputFiles()) == 2
+    assert len(table.read().inputFiles()) == 2
     assert not list(tmp_path.glob("batch-0.*"))
 
     resumed = running_sum(spark, tmp_path)
     resumed.add_all(batches)
-    assert ordered(resumed.read()) == [(11111,)]
+    assert ordered(resumed.read()) == [(None, 11111)]
 
 
 def test_a_batch_that_failed_can_be_added_again(spark, tmp_path):
     table = running_sum(spark, tmp_path)
     with pytest.raises(SparkRuntimeException):
         table.add("a", spark.range(9).selectExpr("IF(id < 8, id, raise_error('stopped')) AS sum_value"))
-    assert table.parts().isEmpty()
+    assert table.read().isEmpty()
     table.add("a", spark.range(9).toDF("sum_value"))
-    assert ordered(table.read()) == [(36,)]
+    assert ordered(table.read()) == [(None, 36)]
     with pytest.raises(ValueError, match="batch name"):
         table.add("../elsewhere", spark.range(1))
 
 
-def test_invoice_merge_survives_stops_replays_and_any_order(spark, awkward_dir, tmp_path):
-    invoices, feed = read_tables(spark, awkward_dir, "invoices", "invoice_feed")
-    months = maintenance.monthly_changes(feed)
-    assert len(months) > 2
+def test_a_batch_of_one_row_reads_and_rewrites_only_its_own_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "ROWS_PER_RANGE", 100)
+    table = running_sum(spark, tmp_path)
+    table.start(spark.range(1000).selectExpr("id * 7 % 1000 AS key", "1L AS sum_value"))
+    for key in (450, 20, 999):
+        before, batch = set(table.read().inputFiles()), frame(spark, [(key, 5)], "key BIGINT, sum_value BIGINT")
+        assert f"EqualTo(key,{key})" in physical_plan(table.parts_like(batch))
+        table.add(key, batch)
+        table.compact()
+        after = set(table.read().inputFiles())
+        assert len(before) == 10 and len(before - after) == len(after - before) == 1
+    assert bag(table.read()) == bag([(key, 6 if key in (450, 20, 999) else 1) for key in range(1000)])
 
-    stopped = maintenance.invoice_table(spark, str(tmp_path))
-    stopped.start(invoices)
-    stopped.merge(dict(islice(reversed(months.items()), 2)))
-    stopped.compact()
 
-    resumed = maintenance.invoice_table(spark, str(tmp_path))
-    resumed.start(invoices)
-    resumed.merge({**months, "redelivered": next(iter(months.values()))})
-    merged = resumed.read().select(*INVOICE_COLUMNS, "message_id")
-    assert bag(merged) == bag(run_sql(awkward_dir, changes.INVOICE_UPSERT_SQL)[1])
+def stopped_at_the_third_batch(job):
+    write_text, markers = Folder.write_text, iter(range(2))
+
+    def write_until_stopped(folder, path, text):
+        if f"/{batch_tables.BATCH_PREFIX}" in path and next(markers, None) is None:
+            raise RuntimeError("stopped for the test")
+        write_text(folder, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
+        patch.setattr(Folder, "write_text", write_until_stopped)
+        job()
+
+
+def test_invoice_merge_survives_stops_replays_and_any_order(spark, awkward_dir, tmp_path):
+    invoices, feed = read_tables(spark, awkward_dir, "invoices", "invoice_feed")
+    some = feed.where("message_id % 3 <> 0")
+    stopped_at_the_third_batch(lambda: maintenance.upsert_invoices(invoices, some, str(tmp_path)))
+    for _ in range(2):
+        merged = maintenance.upsert_invoices(invoices, feed, str(tmp_path)).select(*INVOICE_COLUMNS, "message_id")
+        assert bag(merged) == bag(run_sql(awkward_dir, changes.INVOICE_UPSERT_SQL)[1])
 
 
 def test_a_withdrawn_tier_is_not_revived_by_an_older_decision(spark, tmp_path):
@@ -131,25 +164,30 @@ def test_a_withdrawn_tier_is_not_revived_by_an_older_decision(spark, tmp_path):
 
 def test_subtotal_merge_resumes_without_rereading_earlier_invoices(spark, awkward_dir, tmp_path):
     invoices, feed, tiers = read_tables(spark, awkward_dir, "invoices", "invoice_feed", "tiers")
-    months = maintenance.monthly_new_invoices(feed)
-    maintenance.SubtotalTable(tiers, str(tmp_path)).add({"ledger": invoices, **dict(islice(months.items(), 1, 2))})
+    some = feed.where("message_id % 3 <> 0")
+    stopped_at_the_third_batch(lambda: maintenance.merge_new_invoices(invoices, some, tiers, str(tmp_path)))
 
     unreadable = invoices.where("raise_error('read again') IS NULL")
-    resumed = maintenance.SubtotalTable(tiers, str(tmp_path))
-    resumed.add({"ledger": unreadable, **months})
-    assert bag(resumed.read()) == bag(run_sql(awkward_dir, changes.REPORT_INCREMENTAL_MERGE_SQL)[1])
+    resumed = maintenance.merge_new_invoices(unreadable, feed, tiers, str(tmp_path))
+    assert bag(resumed) == bag(run_sql(awkward_dir, changes.REPORT_INCREMENTAL_MERGE_SQL)[1])
 
 
-def test_a_run_in_the_middle_of_a_month_loses_none_of_its_later_messages(spark, tmp_path):
+def test_a_month_that_has_grown_is_merged_in_one_scan_of_the_feed(spark, tmp_path):
     messages = [(day, datetime(2025, 3, day), None, "new", day, "L", "C", 1, "ARAP", 10) for day in (1, 31)]
-    invoices = maintenance.invoice_table(spark, str(tmp_path / "invoices"))
-    subtotals = maintenance.SubtotalTable(frame(spark, [], "tiers"), str(tmp_path / "subtotals"))
-    for arrived, open_month in [(messages[:1], date(2025, 3, 1)), (messages, date(2025, 4, 1))]:
-        feed = frame(spark, arrived, "invoice_feed")
-        invoices.merge(maintenance.monthly_changes(feed))
-        subtotals.add(maintenance.monthly_new_invoices(feed, open_month))
-    assert invoices.read().count() == 2
-    assert ordered(subtotals.read().select("sum_arap")) == [(20,)] * 7
+    invoices, tiers, reads = frame(spark, [], "invoices"), frame(spark, [], "tiers"), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value, "bigint")
+    for arrived in (1, 2):
+        feed = frame(spark, messages[:arrived], "invoice_feed").withColumn("value", counted("value"))
+        subtotals = maintenance.merge_new_invoices(invoices, feed, tiers, str(tmp_path))
+        assert ordered(subtotals.select("sum_arap")) == [(10 * arrived,)] * 7
+    assert reads.value == 1 + 2
+
+
+def test_a_second_run_takes_the_new_tier_decisions(spark, tmp_path):
+    tiers, decisions = frame(spark, [("A", 1)], "tiers"), [(1, "A", 2, None), (2, "A", 3, None)]
+    for made in (1, 2):
+        merged = maintenance.upsert_tiers(tiers, frame(spark, decisions[:made], "tier_changes"), str(tmp_path))
+        assert ordered(merged.select("tier")) == [(made + 1,)]
 
 
 def test_an_unrated_group_takes_a_later_negative_rating(spark, tmp_path):
