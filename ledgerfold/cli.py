@@ -8,6 +8,7 @@ from inspect import signature
 from pyspark.errors import AnalysisException, ArithmeticException, SparkRuntimeException, StreamingQueryException
 
 from ledgerfold.plans.file_reports import VARIANTS, run_reports
+from ledgerfold.plans.ordinary_csv import run_ordinary_report
 from ledgerfold.queries.catalog import all_queries
 from ledgerfold.session import session_builder
 from ledgerfold.storage.commits import publish
@@ -39,6 +40,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--single-file", action="store_true", help="write each report as one file")
     report.set_defaults(command=_report)
 
+    ordinary = commands.add_parser("csv-report", help="report on CSV with decimal amounts or quoted line breaks")
+    ordinary.add_argument("inputs", nargs="+", help="files, folders or globs, in any order")
+    ordinary.add_argument("-o", "--output", required=True, help="folder of the report, or with --single-file its path")
+    ordinary.add_argument("--single-file", action="store_true", help="write the report as one file")
+    ordinary.set_defaults(command=_csv_report)
+
     query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet tables")
     query.add_argument("name", help="one of the names that 'list' prints")
     query.add_argument("data_dir", help="folder with invoices.parquet, tiers.parquet and so on")
@@ -55,6 +62,10 @@ def _report(inputs: list[str], output: str, variant: str | None, terminator: str
         print(f"{name}\t{report.path}")
 
 
+def _csv_report(inputs: list[str], output: str, single_file: bool) -> None:
+    run_ordinary_report(session_builder().getOrCreate(), inputs, output, single_file)
+
+
 def _query(name: str, data_dir: str, output: str | None) -> None:
     query = all_queries().get(name)
     if query is None:

@@ -33,6 +33,18 @@ def to_integer(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{INTEGER}' THEN try_cast({text} AS BIGINT) END"
 
 
+def to_finite_number(text: str) -> str:
+    """The value of a number in decimal or exponent notation, as a double; null if it is none or too large."""
+    return f"CASE WHEN {is_decimal(text)} AND abs(double({text})) < double('inf') THEN double({text}) END"
+
+
+def plain_digits(number: str) -> str:
+    """A double as text without trailing zeros, and without an exponent unless it is extremely large or small."""
+    decimal = f"try_cast({number} AS DECIMAL(38, 18))"
+    trimmed = f"IF({number} = 0, '0', trim(TRAILING '.' FROM trim(TRAILING '0' FROM string({decimal}))))"
+    return f"IF(double({decimal}) = {number}, {trimmed}, string({number}))"
+
+
 def split_at_terminators(text: str, terminator: str) -> str:
     """The pieces between a declared terminator, matched literally, or between CRLF, CR and LF if there is none."""
     # Splitting at one character is several times faster than at alternatives, and most files use only one.
@@ -57,11 +69,23 @@ def plain_fields(record: str) -> str:
 def csv_fields(record: str) -> str:
     """The fields of a double-quote CSV record, unquoted. Most records have no quotes and are just split."""
     quoted = f"regexp_extract_all(',' || {record}, r',((?:{QUOTED_FIELD})?[^,]*+)', 1)"
-    unquote = f"""field -> IF(startswith(field, '"'),
-                              replace(regexp_replace(field, r'^{QUOTED_FIELD}', '$1'), '""', '"'), field)"""
+    content, rest = f"regexp_extract(field, r'^{QUOTED_FIELD}', 1)", f"regexp_replace(field, r'^{QUOTED_FIELD}', '')"
+    unquote = f"""field -> IF(startswith(field, '"'), replace({content}, '""', '"') || {rest}, field)"""
     return f"""IF(contains({record}, '"'), transform({quoted}, {unquote}), {plain_fields(record)})"""
 
 
+def split_outside_quotes(text: str) -> str:
+    """The pieces of CSV text between each CRLF, CR or LF that is not inside a quoted field."""
+    field = rf"(?:{QUOTED_FIELD})?[^,\r\n]*+"
+    return rf"regexp_extract_all('\n' || {text}, r'(?:\r\n|\r|\n)({field}(?:,{field})*+)', 1)"
+
+
+def ends_in_quotes(text: str) -> str:
+    """Whether CSV text leaves a quoted field open."""
+    closed = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+    return rf"""(contains({text}, '"') AND NOT {text} RLIKE r'^{closed}(?:[,\r\n]{closed})*+\z')"""
+
+
 def without_byte_order_mark(text: str) -> str:
     """The text without a leading U+FEFF."""
     return rf"regexp_replace({text}, r'^\x{{FEFF}}', '')"

@@ -71,7 +71,8 @@ def csv_values(record: str) -> str:
     quoted = '"((?:[^"]|"")*)"?'
     return f"""list_transform(
         regexp_extract_all(',' || {record}, ',((?:{quoted})?[^,]*)', 1),
-        lambda f: nullif(IF(f LIKE '"%', replace(regexp_replace(f, '^{quoted}', '\\1'), '""', '"'), f), ''))"""
+        lambda f: nullif(replace(regexp_extract(f, '^{quoted}', 1), '""', '"')
+                         || regexp_replace(f, '^{quoted}', ''), ''))"""
 
 
 def files(table: str) -> str:

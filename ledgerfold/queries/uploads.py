@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.plans import uploads
+from ledgerfold.plans.ordinary_csv import ordinary_reports, publish_ordinary_reports
 from ledgerfold.queries import statements as sql
 from ledgerfold.sources.csv import infer_column_types
 from ledgerfold.sources.files import recognised, table_records
@@ -84,3 +85,10 @@ CSV_INFER_TYPES_SQL = rf"""
                 THEN 'float' ELSE 'string' END AS inferred_type,
            count(cell) AS value_count, count(record_no) - count(cell) AS null_count
     FROM cells GROUP BY 1, 2, 3"""
+
+
+def report_ordinary_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish each upload's outer report, allowing decimal amounts and quoted line breaks, and return all of them."""
+    reports = ordinary_reports(table_records(read_table(spark, data_dir, "uploads"), quoted_breaks=True))
+    publish_ordinary_reports(reports, folder or scratch_folder(spark, "ordinary-reports"))
+    return reports.rows

@@ -16,7 +16,7 @@ from ledgerfold.functions.sql import quote_text
 from ledgerfold.operators.joins import lookup_join
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.sources.file_io import write_files
-from ledgerfold.sources.lines import SPLIT_KEYS, store_lines
+from ledgerfold.sources.lines import SPLIT_KEYS, store_lines, store_quoted_lines
 from ledgerfold.sources.listing import TERMINATOR_FILE, Listing
 from ledgerfold.sources.tables import INVOICE_COLUMNS, TIER_COLUMNS
 from ledgerfold.storage.filesystem import Folder
@@ -55,12 +55,13 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     named.mapInArrow(write_files, "path STRING").write.format("noop").mode("append").save()
 
 
-def read_text_files(spark: SparkSession, listing: Listing) -> TextFiles:
+def read_text_files(spark: SparkSession, listing: Listing, quoted_breaks: bool = False) -> TextFiles:
     """Read the listed files, now. A file has its ``path`` and, if a number starts its name, a ``file_id``.
 
     An empty file has a role, but no record. Text that is not UTF-8 fails the job only if its record is used.
+    With ``quoted_breaks``, declared terminators are ignored, and records end at the line breaks outside quotes.
     """
-    lines, splits, empty, steps = store_lines(spark, listing)
+    lines, splits, empty, steps = (store_quoted_lines if quoted_breaks else store_lines)(spark, listing)
     blank = spark.createDataFrame(pa.table({"path": pa.array(empty, pa.string())})).selectExpr("path", "1")
     headers = splits.where("split <= 0").select("path", "n_fields").union(blank)
     records = lookup_join(lines, _described(splits.selectExpr(FILE_ID, "*")), SPLIT_KEYS, "inner").selectExpr(
@@ -72,19 +73,20 @@ def read_text_files(spark: SparkSession, listing: Listing) -> TextFiles:
     return TextFiles(headers.selectExpr(FILE_ID, "*", FILE_ROLE), records, steps)
 
 
-def table_records(files: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
+def table_records(files: DataFrame, block_records: int = BLOCK_RECORDS, quoted_breaks: bool = False) -> DataFrame:
     """The records of a table with one whole file per row, in ``file_text``. Its other columns are kept.
 
     An empty piece after the last terminator is no record, but every file has a header, if only an empty one.
     Records are dealt out in blocks, or one task would have to parse a huge file alone. Moving text costs a
-    fraction of parsing it.
+    fraction of parsing it. ``quoted_breaks`` is as for ``read_text_files``.
     """
+    quoted = text.split_outside_quotes(text.without_byte_order_mark("file_text"))
     texts = files.selectExpr(
         "* EXCEPT (line_term, file_text)",
         "'file ' || file_id AS path",
-        f"{text.first_record('file_text', 'line_term')} AS header",
+        f"{quoted if quoted_breaks else text.split_at_terminators('file_text', 'line_term')} AS pieces",
+        f"{'pieces[0]' if quoted_breaks else text.first_record('file_text', 'line_term')} AS header",
         f"size({text.plain_fields('header')}) AS n_fields",
-        f"{text.split_at_terminators('file_text', 'line_term')} AS pieces",
     )
     count = "greatest(1, size(pieces) - IF(element_at(pieces, -1) = '', 1, 0))"
     blocks = (

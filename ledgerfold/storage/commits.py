@@ -54,21 +54,23 @@ def read_folders(spark: SparkSession, schema: str | StructType, paths: Iterable[
 
 
 @contextmanager
-def publish(spark: SparkSession, folder: str) -> Iterator[str]:
+def publish(spark: SparkSession, folder: str, only: str | None = None) -> Iterator[str]:
     """Yield an empty folder whose entries take the place of ``folder``'s earlier output when the block ends.
 
     Any reader then finds just the new output directly in ``folder``, and ``_SUCCESS`` is there only while it is
     whole. The earlier output is kept: it goes back into the hidden version folder that it was written in. Files
-    that were not published this way are never touched.
+    that were not published this way are never touched. An output that is ``only`` one named file needs no
+    ``_SUCCESS``, and replaces just the earlier output of that name.
     """
     target = Folder(spark, folder)
-    versions = committed(target, VERSION_PREFIX)
+    prefix, last = (f"_{only}{VERSION_PREFIX}", only) if only else (VERSION_PREFIX, COMPLETE)
+    versions = committed(target, prefix)
     previous = next(reversed(versions.values()), None)
-    with commit(target, f"{VERSION_PREFIX}{max(map(int, versions), default=0) + 1:09d}") as path:
+    with commit(target, f"{prefix}{max(map(int, versions), default=0) + 1:09d}") as path:
         yield path
-        if COMPLETE not in target.names(path):
+        if not only and COMPLETE not in target.names(path):
             target.write_text(f"{path}/{COMPLETE}", "")
-        names, present = [*sorted(target.names(path) - {COMPLETE}), COMPLETE], target.names(target.path)
+        names, present = [*sorted(target.names(path) - {last, COMPLETE}), last], target.names(target.path)
         earlier = [name for name in _lent_by(target, previous) if name in present]
         if foreign := present.difference(earlier).intersection(names):
             raise FileExistsError(f"{target.path}/{min(foreign)} is in the way, and is no earlier output")

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from posixpath import basename
+from posixpath import basename, dirname
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -70,8 +70,16 @@ def write_csv_report(report: DataFrame, folder: str, single_file: bool = False)
 
     Every file starts with the header. ``single_file`` writes ``report.csv`` in one task, so it suits small reports.
     """
-    writer = with_display_headers(sort_report(report, single_task=single_file)).write.options(**CSV_DIALECT)
-    return _publish_files(report.sparkSession, writer.format("csv"), folder, "report.csv" if single_file else None)
+    writer = _csv_writer(report, single_task=single_file)
+    return _publish_files(report.sparkSession, writer, folder, "report.csv" if single_file else None)
+
+
+def write_csv_file(report: DataFrame, path: str) -> None:
+    """Publish a small report as one sorted CSV file at exactly this path."""
+    spark = report.sparkSession
+    path = Folder(spark, path).path
+    with publish(spark, dirname(path), only=basename(path)) as staged:
+        _save(spark, _csv_writer(report, single_task=True), staged, basename(path))
 
 
 def write_text_report(report: DataFrame, folder: str, single_file: bool = False) -> str:
@@ -108,15 +116,23 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return records.selectExpr("start + index AS line_no", "line").sortWithinPartitions("line_no")
 
 
+def _csv_writer(report: DataFrame, single_task: bool) -> DataFrameWriter:
+    return with_display_headers(sort_report(report, single_task=single_task)).write.format("csv").options(**CSV_DIALECT)
+
+
 def _publish_files(spark: SparkSession, writer: DataFrameWriter, folder: str, single_name: str | None) -> str:
-    with publish(spark, folder) as path:
-        writer.option("maxRecordsPerFile", 0 if single_name else RECORDS_PER_FILE).save(path, mode="append")
-        if single_name:
-            written = Folder(spark, path)
-            written.move(*written.glob("part-*"), f"{path}/{single_name}")
+    with publish(spark, folder) as staged:
+        _save(spark, writer, staged, single_name)
     return Folder(spark, folder).path
 
 
+def _save(spark: SparkSession, writer: DataFrameWriter, staged: str, single_name: str | None) -> None:
+    writer.option("maxRecordsPerFile", 0 if single_name else RECORDS_PER_FILE).save(staged, mode="append")
+    if single_name:
+        written = Folder(spark, staged)
+        written.move(*written.glob("part-*"), f"{staged}/{single_name}")
+
+
 def _published_lines(spark: SparkSession, folder: str, suffix: str, ends_record: str) -> DataFrame:
     """The lines of a report's files, in a partition per ``file_no``, each with the ``index`` of its record there."""
     paths = sorted(Folder(spark, folder).glob(f"{{part-*,report}}.{suffix}"), key=_write_order)
