@@ -2,6 +2,9 @@
 
 Tokens are words in lower case, without punctuation. Documents and items are joined on seeds, the runs of a few
 tokens that they share. A pair with enough seeds is tiled, and counts if the tiles cover enough of the item.
+
+Seeds that many items share, such as those of a question template, would pair all of these items with every document
+that has them. As long as they cannot reach the coverage alone, they are looked up only for the pairs that others find.
 """
 
 from collections.abc import Iterator
@@ -9,55 +12,55 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.arrays import TextBlock, hash_spans, hash_windows, list_array, offsets_of, text_blocks
 from ledgerfold.llm.corpus import beside_findings, text_bytes, text_version, with_fields
-from ledgerfold.llm.grouping import spread_join, total
+from ledgerfold.llm.grouping import spread_join, total, with_group
 from ledgerfold.llm.tiling import Tile, greedy_tiles
-from ledgerfold.storage.scratch import materialize
+from ledgerfold.storage.scratch import materialize, release
 
 TILE_TYPE = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
+SEED_TYPE = pa.list_(pa.struct([(name, pa.int64()) for name in ("seed", "item_start", "places")]))
 IS_WORD_BYTE = np.array([value >= 0x80 or chr(value).isalnum() for value in range(256)])
 # The Bloom filter of the benchmark's seeds has at most this many 64-bit words, 32 MB. A seed sets one bit per shift.
 MAX_FILTER_WORDS = 1 << 22
 FILTER_SHIFTS = (40, 46, 52, 58)
+# A seed that this many items have belongs to a template.
+TEMPLATE_ITEMS = 8
+PAIR = ("text_key", "item", "size")
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
+def benchmark_overlaps(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+) -> DataFrame:
     """Every document and item whose tiles, of ``min_match`` tokens or more, cover ``min_coverage`` of the item.
 
-    Returns ``doc_id``, ``version`` (a hash of its text), ``item_id``, ``coverage`` and the ``tiles``, in token
-    positions. ``benchmark`` has ``item_id`` and ``text``. Repeated items count once, and items that are null or
-    shorter than ``min_match`` match nothing. Null ids are matched and reported like others.
+    Returns ``doc_id``, ``version`` (a hash of its text), ``item_id``, ``n_items``, ``coverage`` and the ``tiles``,
+    in token positions. ``benchmark`` has ``item_id`` and ``text``. The ``n_items`` ids with one text appear as
+    the smallest of them. Repeated items count once, and items that are null or shorter than ``min_match`` match
+    nothing. Null ids are matched and reported like others.
     """
     items = materialize(_tokenized_items(benchmark, min_match))
-    item_seeds = (
-        items.select("item", F.size("tokens").alias("size"), F.posexplode("seeds").alias("place", "seed"))
-        .groupBy("seed", "item", "size")
-        .agg(F.min("place").alias("item_start"), F.count("*").alias("places"))
-    )
+    item_seeds = materialize(_item_seeds(items, min_match, min_coverage))
     seeds = materialize(_screened_seeds(docs, _bloom_filter(items), min_match))
-    # Tiles consist of shared seeds, so the tokens under those seeds bound the coverage.
-    promising = (
-        spread_join(seeds, item_seeds, ["seed"], "doc_id")
-        .groupBy("doc_id", "version", "item", "size")
-        .agg(F.collect_set(F.struct("doc_start", "item_start")).alias("shared"), F.sum("places").alias("places"))
-        .where(F.col("places") * min_match / F.col("size") >= min_coverage)
-    )
+    promising = _promising_pairs(seeds, item_seeds, min_match, min_coverage)
+    release(item_seeds, seeds)
 
     @F.arrow_udf("ARRAY<STRUCT<item_start: BIGINT, doc_start: BIGINT, length: BIGINT>>")
     def tiles_of(tokens: pa.Array, shared: pa.Array) -> pa.Array:
-        return pa.array([_tile(item.as_py(), found.as_py(), min_match) for item, found in zip(tokens, shared)], TILE_TYPE)
+        return pa.array([_tile(item.as_py(), own.as_py(), min_match) for item, own in zip(tokens, shared)], TILE_TYPE)
 
-    pairs = spread_join(materialize(promising), items.drop("seeds"), ["item"], "doc_id")
+    pairs = spread_join(promising, items.drop("seeds"), ["item"], "text_key")
     tiled = with_fields(pairs, F.struct(tiles_of("tokens", "shared")), ["tiles"])
     coverage = F.expr("aggregate(tiles.length, 0L, (sum, length) -> sum + length) / size").alias("coverage")
-    return tiled.select("doc_id", "version", "item_id", coverage, "tiles").where(F.col("coverage") >= min_coverage)
+    return tiled.select("text_key.*", "item_id", "n_items", coverage, "tiles").where(F.col("coverage") >= min_coverage)
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+) -> DataFrame:
     """Add ``contaminated``, the number of items found as ``n_items``, and ``item_id`` and ``coverage`` of the best.
 
     Of equally covered items, the one with the smallest id is named. A clean document, as any with a null or empty
@@ -65,7 +68,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 4,
     """
     overlaps = benchmark_overlaps(docs, benchmark, min_match, min_coverage)
     best = F.min(F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage"))
-    by_text = overlaps.groupBy("doc_id", "version").agg(F.count("*").alias("n_items"), best.alias("best"))
+    by_text = overlaps.groupBy("doc_id", "version").agg(F.sum("n_items").alias("n_items"), best.alias("best"))
     joined, found = beside_findings(docs, by_text)
     finding = F.col(found)
     verdict = F.struct(
@@ -96,7 +99,7 @@ def _in_word(block: TextBlock) -> np.ndarray:
     return marked
 
 
-def _valid_text():
+def _valid_text() -> Column:
     return F.make_valid_utf8(text_bytes().cast("string"))
 
 
@@ -106,10 +109,64 @@ def _tokenized_items(benchmark: DataFrame, min_match: int) -> DataFrame:
         parts = [pa.StructArray.from_arrays(lists, ["tokens", "seeds"]) for _, *lists in _tokenized(texts, min_match)]
         return pa.concat_arrays(parts)
 
-    items = with_fields(benchmark.select("item_id", "text").distinct(), tokenize(_valid_text()), ["tokens", "seeds"])
+    by_text = benchmark.select("item_id", "text").distinct().groupBy("text")
+    distinct = by_text.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
+    items = with_fields(distinct, tokenize(_valid_text()), ["tokens", "seeds"])
     return items.drop("text").withColumn("item", F.monotonically_increasing_id())
 
 
+def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """Per item, the seeds that are ``probes``, those that are ``deferred``, and the tokens under the latter."""
+    distinct = (
+        items.select("item", F.size("tokens").alias("size"), F.posexplode("seeds").alias("place", "seed"))
+        .groupBy("seed", "item", "size")
+        .agg(F.collect_list("place").alias("places"))
+    )
+    counted = with_group(distinct, ["seed"], "item", holders=(F.sum, F.lit(1)))
+    commonest_first = F.sort_array(F.collect_list(F.struct("holders", "seed", "places")), asc=False)
+    seed_list = "ARRAY<STRUCT<seed: BIGINT, item_start: BIGINT, places: BIGINT>>"
+
+    @F.arrow_udf(f"probes {seed_list}, deferred {seed_list}, deferred_tokens BIGINT")
+    def split(seeds: pa.Array, sizes: pa.Array) -> pa.Array:
+        found = [_split_seeds(own.as_py(), size.as_py(), min_match, min_coverage) for own, size in zip(seeds, sizes)]
+        return pa.array(found, pa.struct({"probes": SEED_TYPE, "deferred": SEED_TYPE, "deferred_tokens": pa.int64()}))
+
+    by_item = counted.groupBy("item", "size").agg(commonest_first.alias("seeds"))
+    return with_fields(by_item, split("seeds", "size"), ["probes", "deferred", "deferred_tokens"]).drop("seeds")
+
+
+def _split_seeds(seeds: list[dict], size: int, min_match: int, min_coverage: float) -> tuple[list, list, int]:
+    probes, deferred, covered = [], [], set()
+    for seed in seeds:
+        added = {place + step for place in seed["places"] for step in range(min_match)} - covered
+        can_wait = seed["holders"] >= TEMPLATE_ITEMS and (len(covered) + len(added)) / size < min_coverage
+        (deferred if can_wait else probes).append((seed["seed"], min(seed["places"]), len(seed["places"])))
+        if can_wait:
+            covered |= added
+    return probes, deferred, len(covered)
+
+
+def _promising_pairs(seeds: DataFrame, item_seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The texts and items that might reach the coverage, with the two starts of all their ``shared`` seeds."""
+    seeds = seeds.select(F.struct("doc_id", "version").alias("text_key"), "seed", "doc_start")
+    probes = item_seeds.select("item", "size", "deferred_tokens", F.inline("probes"))
+    shared = F.collect_set(F.struct("doc_start", "item_start")).alias("shared")
+    # Tiles consist of shared seeds, so the tokens under those seeds bound the coverage.
+    probed = materialize(
+        spread_join(seeds, probes, ["seed"], "text_key")
+        .groupBy(*PAIR, "deferred_tokens")
+        .agg(shared, F.sum("places").alias("places"))
+        .where((F.col("places") * min_match + F.col("deferred_tokens")) / F.col("size") >= min_coverage)
+    )
+    incomplete = probed.where("deferred_tokens > 0").select(*PAIR)
+    asked = spread_join(incomplete, item_seeds.select("item", F.inline("deferred")), ["item"], "text_key")
+    more = asked.join(seeds.hint("merge"), ["text_key", "seed"]).groupBy(*PAIR).agg(shared)
+    both = probed.select(*PAIR, "shared").union(more)
+    pairs = materialize(both.groupBy(*PAIR).agg(F.flatten(F.collect_list("shared")).alias("shared")))
+    release(probed)
+    return pairs
+
+
 def _bloom_filter(items: DataFrame) -> np.ndarray:
     words = np.zeros(min(MAX_FILTER_WORDS, 4 << total(items, F.size("seeds")).bit_length()), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in FILTER_SHIFTS)

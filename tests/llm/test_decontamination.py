@@ -43,6 +43,8 @@ def test_karp_rabin_tiling_equals_the_plain_search():
 def test_overlaps_equal_tiling_every_pair(shuffling_spark):
     random = Random(2)
     items = [prose(random, 30) for _ in range(6)] + [" ".join(random.choices("ab", k=20)) for _ in range(2)]
+    template = prose(random, 22).split()
+    items += [" ".join([*template[: 8 + number], prose(random, 16)]) for number in range(14)]
 
     def leak():
         words = edited(random, random.choice(items), random.randrange(14)).split()
@@ -58,7 +60,8 @@ def test_overlaps_equal_tiling_every_pair(shuffling_spark):
     docs = documents(shuffling_spark, [(number, text, None) for number, text in enumerate(texts)])
     found = benchmark_overlaps(docs, frame(shuffling_spark, list(enumerate(items)), BENCHMARK), 4, 0.5).collect()
     assert len(expected) > 30
-    assert bag([(row.doc_id, row.item_id, row.coverage, tuple(map(tuple, row.tiles))) for row in found]) == bag(expected)
+    overlaps = [(row.doc_id, row.item_id, row.coverage, tuple(map(tuple, row.tiles))) for row in found]
+    assert bag(overlaps) == bag(expected)
 
 
 def test_disguised_items_are_found_among_odd_rows(spark):
