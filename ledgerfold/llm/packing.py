@@ -15,6 +15,7 @@ from ledgerfold.storage.scratch import materialize
 
 # What a sequence of each length costs to train on, in tokens: a fixed overhead, its slots, and attention.
 SEQUENCE_COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 1024, 2048, 4096, 8192)}
+COPIES_PER_RUN = 10_000
 PLACEMENT_SCHEMA = (
     "doc_id BIGINT, version BIGINT, token_start BIGINT, n_tokens BIGINT, "
     "sequence_id BIGINT, sequence_length BIGINT, sequence_offset BIGINT"
@@ -42,9 +43,10 @@ def pack_documents(
     counted = materialize(with_token_counts(_identified(docs), vocabulary).drop("text"))
     shards = max(1, -(-total(counted, F.ceil(F.col("n_tokens") / longest)) // pieces_per_shard))
     pieces = (
-        counted.withColumn("token_start", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))))
+        _numbered_copies(counted)
+        .withColumn("token_start", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))))
         .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(longest)))
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "version", "token_start"), F.lit(shards)))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "version", "copy", "token_start"), F.lit(shards)))
     )
 
     def pack_shard(shard: tuple, rows: pa.Table) -> pa.Table:
@@ -108,5 +110,13 @@ def _cheapest(costs: Mapping[int, float], size: int, expected: int) -> int:
     return min((cost / min(length, expected), length) for length, cost in costs.items() if length >= size)[1]
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """The rows with a ``copy`` number that tells equal ones apart, without bringing those together in one task."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    runs = counted.withColumn("first", F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN}))"))
+    copy = F.expr(f"explode(sequence(first, least(first + {COPIES_PER_RUN}, copies) - 1)) AS copy")
+    return runs.repartition(*rows.columns, "first").select(*rows.columns, copy)
+
+
 def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_version().alias("version"), "text")
