@@ -73,7 +73,9 @@ def repeated_entries(
         repeated = unpacked(parcels["repeats"], np.bool_) | _repeats(codes_of(entries["key"]), entries.get(across))
         return pa.table({name: values[repeated] for name, values in entries.items()})
 
-    dealt = source.mapInArrow(deal, "bucket BIGINT, repeats BINARY, " + ", ".join(f"{name} BINARY" for name in names))
+    # Where an entry goes depends on its parcel, so a task that is run again must see its rows in the same order.
+    ordered = source.sortWithinPartitions(*source.columns)
+    dealt = ordered.mapInArrow(deal, "bucket BIGINT, repeats BINARY, " + ", ".join(f"{name} BINARY" for name in names))
     return dealt.groupBy("bucket").applyInArrow(keep_repeated, ", ".join(f"{name} BIGINT" for name in names))
 
 
