@@ -34,7 +34,7 @@ SKETCH_FIELDS = {
 }
 # A tile holds one or two cells, and a cell about this many shingles and at most about this many documents.
 CELL_SHINGLES = 1 << 20
-CELL_DOCS = 128
+CELL_DOCS = 256
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -126,13 +126,13 @@ def _verified_components(blocks: DataFrame, texts: DataFrame, members: DataFrame
         sets = (rule.shingle_sets(block) for block in text_blocks(column))
         return pa.concat_arrays([binary_array(shingles, offsets_of(sizes)) for shingles, sizes in sets])
 
-    followers = blocks.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("leader"))
+    followers = blocks.groupBy("doc_id").agg(F.max("leader").alias("leader"))
     wanted = followers.join(members.select("doc_id", "version", "n_shingles"), "doc_id").hint("shuffle_hash")
     found = texts.join(wanted, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
     candidates = materialize(found.select("doc_id", "n_shingles", "leader", shingles_of("text").alias("shingles")))
 
-    cells = _in_cells(candidates.drop("shingles"), ["leader"])
-    beside_leader = cells.selectExpr("array(cell) AS tile", "explode(array(doc_id, leader)) AS doc_id").distinct()
+    cells = _in_cells(candidates.selectExpr("doc_id", "n_shingles", "leader.doc_id AS centre", "false AS outsider"))
+    beside_leader = cells.selectExpr("array(cell) AS tile", "explode(array(doc_id, centre)) AS doc_id").distinct()
     roots = connected_components(_tile_links(beside_leader, candidates.withColumn("label", F.col("doc_id")), rule))
 
     labelled = candidates.join(roots.toDF("doc_id", "root").hint("shuffle_hash"), "doc_id", "left")
@@ -146,24 +146,32 @@ def _open_tiles(blocks: DataFrame, labels: DataFrame) -> DataFrame | None:
     holders = blocks.select("key", "doc_id", F.expr("leader.doc_id = doc_id AS leads")).join(labels, "doc_id")
     label = F.col("label")
     extremes = {"low": (F.min, label), "high": (F.max, label), "main": (F.max, F.when(F.col("leads"), label))}
-    unsettled = materialize(with_group(holders, ["key"], "doc_id", **extremes).where("low < high"))
+    by_key = with_group(holders, ["key"], "doc_id", centre=(F.max, F.col("leader")), **extremes)
+    unsettled = materialize(by_key.where("low < high"))
     if unsettled.isEmpty():
         return None
 
-    # Documents with the label of a key's leader are settled among themselves, and get cells of their own.
+    # Going by the leaders of its neighbours puts the fringe of a large group into a few full cells.
     outsider = F.expr("any(label <> main) AS outsider")
-    documents = unsettled.groupBy("doc_id", "n_shingles", "leader").agg(outsider)
-    cells = materialize(_in_cells(documents, ["leader", "outsider"]).select("doc_id", "cell"))
+    documents = unsettled.groupBy("doc_id", "n_shingles").agg(outsider, F.max("centre")["doc_id"].alias("centre"))
+    cells = materialize(_in_cells(documents).select("doc_id", "cell"))
     present = materialize(unsettled.join(cells, "doc_id").groupBy("key", "cell").agg(outsider))
     meetings = spread_join(present, present.where("outsider").selectExpr("key", "cell AS other"), ["key"], "cell")
     tiles = meetings.selectExpr("array_distinct(sort_array(array(cell, other))) AS tile").distinct()
     return materialize(spread_join(tiles.withColumn("cell", F.explode("tile")), cells, ["cell"], "tile").drop("cell"))
 
 
-def _in_cells(documents: DataFrame, keys: list[str]) -> DataFrame:
+def _in_cells(documents: DataFrame) -> DataFrame:
+    """Deal the documents of each ``centre`` to cells.
+
+    Where they need several, each ``outsider`` goes with others of its kind, since the rest need not meet each other.
+    """
     weight = F.greatest("n_shingles", F.lit(CELL_SHINGLES // CELL_DOCS))
-    part = F.pmod(F.xxhash64("doc_id", *keys), F.ceil(F.col("weight") / CELL_SHINGLES))
-    return with_group(documents, keys, "doc_id", weight=(F.sum, weight)).withColumn("cell", F.xxhash64(*keys, part))
+    sums = {"weight": (F.sum, weight), "outside": (F.sum, weight * F.col("outsider").cast("int"))}
+    own_kind = F.expr("if(outsider, outside, weight - outside)")
+    part = F.struct("outsider", F.pmod(F.xxhash64("doc_id", "centre"), F.ceil(own_kind / CELL_SHINGLES)))
+    cell = F.xxhash64("centre", F.when(F.col("weight") > CELL_SHINGLES, part))
+    return with_group(documents, ["centre"], "doc_id", **sums).withColumn("cell", cell)
 
 
 def _tile_links(seats: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
