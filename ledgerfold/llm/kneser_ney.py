@@ -28,10 +28,11 @@ START, END = 0xFF, 0xFE
 LANGUAGE_SHIFT = 48
 MAX_LANGUAGES = 4096
 BLOCK_BYTES = 1 << 21
-WEIGHTS_PER_SHARD = 1 << 20
+NGRAMS_PER_SHARD = 1 << 19
 SHARD_SCHEMA = "shard BIGINT, hashes BINARY, weights BINARY"
 # The discounts for counts of one, two and more, where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+WEIGHTS = ("share", "backoff", "other_share", "other_backoff")
 
 
 @dataclass(frozen=True)
@@ -44,14 +45,20 @@ class NgramModel:
     counts: DataFrame
     shards: DataFrame
 
-    def score(self, rows: DataFrame, max_cached: int = 1 << 22) -> DataFrame:
+    def score(self, rows: DataFrame, leave_one_out: bool = False, max_cached: int = 1 << 22) -> DataFrame:
         """The rows with ``text`` and ``lang`` replaced by ``language`` and ``log_p``, the text's log probability.
 
         The end of a text is predicted too, so null and empty texts have a probability. It is null only for a
         language that the model lacks. ``max_cached`` bounds the n-grams that are broadcast, at 12 bytes each, and
         does not change the result.
+
+        The model knows the texts that it counted by heart, and noise best of all. For those, ``leave_one_out``
+        predicts each byte as if that one occurrence had not been counted.
         """
-        order, cache = self.order, rows.sparkSession.sparkContext.broadcast(self._commonest(max_cached))
+        order, log_probabilities = self.order, partial(self._log_probabilities, leave_one_out)
+        common = log_probabilities(self._commonest(max_cached)).toArrow()
+        by_hash = _sorted_by_hash(mix(common["gram"].to_numpy()), common["log_p"].to_numpy())
+        cache = rows.sparkSession.sparkContext.broadcast(by_hash)
 
         @F.arrow_udf("log_p DOUBLE, missed ARRAY<BIGINT>")
         def from_cache(texts: pa.Array, numbers: pa.Array) -> pa.Array:
@@ -62,25 +69,23 @@ class NgramModel:
         summed = with_fields(named, from_cache(text_bytes(), _number(self.languages)), ["log_p", "missed"])
         stored = materialize(summed.drop("text", "lang").withColumn("row", F.monotonically_increasing_id()))
         missed = stored.select("row", F.explode("missed").alias("gram"))
-        answered = spread_join(missed, self._log_probabilities(missed.select("gram").distinct()), ["gram"], "row")
+        answered = spread_join(missed, log_probabilities(missed.select("gram").distinct()), ["gram"], "row")
         rest = answered.groupBy("row").agg(F.sum("log_p").alias("rest"))
         log_p = F.when(F.col("language").isin(self.languages), F.expr("log_p + nvl(rest, 0)"))
         scored = stored.join(rest.hint("shuffle_hash"), "row", "left").withColumn("log_p", log_p)
         return scored.drop("row", "missed", "rest")
 
-    def _log_probabilities(self, grams: DataFrame) -> DataFrame:
+    def _log_probabilities(self, leave_one_out: bool, grams: DataFrame) -> DataFrame:
         """``log_p`` of the last byte of each distinct ``gram``, given the bytes before it."""
         asked = grams.withColumn("shard", _shard(_own_part(self.parts))).groupBy("shard")
         by_shard = asked.cogroup(self.shards.groupBy("shard"))
-        return by_shard.applyInArrow(partial(_interpolated, self.order), "gram BIGINT, log_p FLOAT")
+        return by_shard.applyInArrow(partial(_interpolated, self.order, leave_one_out), "gram BIGINT, log_p FLOAT")
 
-    def _commonest(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes and the log probabilities of at most ``limit`` n-grams."""
+    def _commonest(self, limit: int) -> DataFrame:
         magnitude = F.floor(F.log2("count"))
         sizes = sorted(self.counts.groupBy(magnitude).count().collect(), reverse=True)
         fitting = [row[0] for row, so_far in zip(sizes, np.cumsum([row[1] for row in sizes])) if so_far <= limit]
-        common = self._log_probabilities(self.counts.where(magnitude.isin(fitting)).select("gram")).toArrow()
-        return _sorted_by_hash(mix(common["gram"].to_numpy()), common["log_p"].to_numpy())
+        return self.counts.where(magnitude.isin(fitting)).select("gram")
 
 
 def count_ngram_model(docs: DataFrame, order: int = 5) -> NgramModel:
@@ -105,7 +110,7 @@ def count_ngram_model(docs: DataFrame, order: int = 5) -> NgramModel:
     counts = reduce(DataFrame.union, [level.withColumn("n", F.lit(n)) for n, level in levels.items()])
 
     sizes = [size for _, size in sorted(counts.groupBy(_language()).count().collect())]
-    per_shard = min(WEIGHTS_PER_SHARD, sum(sizes) // shuffle_partitions(docs.sparkSession) + 1)
+    per_shard = min(NGRAMS_PER_SHARD, sum(sizes) // shuffle_partitions(docs.sparkSession) + 1)
     parts = [-(-size // per_shard) for size in sizes]
     homes = F.when(F.col("n") > 2, F.array(_own_part(parts))).otherwise(F.sequence(F.lit(0), _part_count(parts) - 1))
     placed = _weights(counts).withColumn("part", F.explode(homes)).withColumn("shard", _shard(F.col("part")))
@@ -120,7 +125,10 @@ def language_name() -> Column:
 
 
 def _weights(counts: DataFrame) -> DataFrame:
-    """Each n-gram's discounted ``share`` of its context, and the ``backoff`` that is left for shorter ones."""
+    """Each n-gram's discounted ``share`` of its context, and the ``backoff`` that is left for shorter ones.
+
+    ``other_share`` and ``other_backoff`` are the same with one occurrence of the n-gram left out.
+    """
     seen = [F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)]
     base = F.try_divide(seen[0], seen[0] + 2 * seen[1])
     estimates = [count - (count + 1) * base * F.try_divide(seen[count], seen[count - 1]) for count in (1, 2, 3)]
@@ -129,12 +137,19 @@ def _weights(counts: DataFrame) -> DataFrame:
     counts = counts.withColumn("language", _language())
     # One row per language and order.
     discounts = F.broadcast(counts.groupBy("language", "n").agg(chosen.alias("discounts")))
-    discount = F.expr("discounts[int(least(count, 3)) - 1]")
+    discount, lesser = (F.expr(f"nvl(get(discounts, int(least({of}, 3)) - 1), 0)") for of in ("count", "count - 1"))
     # A context has at most 256 rows, one per following byte.
     context = Window.partitionBy("n", F.shiftright("gram", 8))
-    size = F.sum("count").over(context)
-    share, backoff = (F.col("count") - discount) / size, F.sum(discount).over(context) / size
-    return counts.join(discounts, ["language", "n"]).select("gram", "n", share.alias("share"), backoff.alias("backoff"))
+    sums = {"size": F.sum("count").over(context), "freed": F.sum(discount).over(context)}
+    summed = counts.join(discounts, ["language", "n"]).withColumns({"discount": discount, "lesser": lesser, **sums})
+    return summed.selectExpr(
+        "gram",
+        "n",
+        "(count - discount) / size AS share",
+        "freed / size AS backoff",
+        "nvl(try_divide(count - 1 - lesser, size - 1), 0) AS other_share",
+        "nvl(try_divide(freed - discount + lesser, size - 1), 1) AS other_backoff",
+    )
 
 
 def _number(languages: list[str]) -> Column:
@@ -175,12 +190,9 @@ def _ngrams(block: TextBlock, numbers: pa.Array, order: int) -> np.ndarray:
     return grams
 
 
-def _share_hashes(grams: np.ndarray, n: np.ndarray | int) -> np.ndarray:
-    return mix(mix(grams).view(np.int64) + n)
-
-
-def _backoff_hashes(grams: np.ndarray, n: np.ndarray | int) -> np.ndarray:
-    return _share_hashes(grams | 0xFF, -n)
+def _hashes(weight: str, grams: np.ndarray, n: np.ndarray | int) -> np.ndarray:
+    """The keys of one of the ``WEIGHTS``. A backoff belongs to the context, whatever byte follows it."""
+    return mix(mix(grams | 0xFF if weight == "backoff" else grams).view(np.int64) + 8 * WEIGHTS.index(weight) + n)
 
 
 def _sorted_by_hash(hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,18 +210,26 @@ def _look_up(hashes: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwi
 
 
 def _as_arrays(shard: tuple, rows: pa.Table) -> pa.Table:
-    grams, n, shares, backoffs = (rows[name].to_numpy() for name in ("gram", "n", "share", "backoff"))
-    hashes = np.concatenate([_share_hashes(grams, n), _backoff_hashes(grams, n)])
-    hashes, weights = _sorted_by_hash(hashes, np.concatenate([shares, backoffs]))
+    hashes = np.concatenate([_hashes(name, rows["gram"].to_numpy(), rows["n"].to_numpy()) for name in WEIGHTS])
+    hashes, weights = _sorted_by_hash(hashes, np.concatenate([rows[name].to_numpy() for name in WEIGHTS]))
     return pa.table({"shard": [shard[0].as_py()], "hashes": [hashes.tobytes()], "weights": [weights.tobytes()]})
 
 
-def _interpolated(order: int, asked: pa.Table, shard: pa.Table) -> pa.Table:
-    weight = partial(_look_up, unpacked(shard["hashes"], np.uint64), unpacked(shard["weights"], np.float32))
-    grams, probability = asked["gram"].to_numpy(), 1 / 256
-    for n in range(1, order + 1):
-        short = grams & _last_bytes(n)
-        probability = weight(_share_hashes(short, n), 0.0) + weight(_backoff_hashes(short, n), 1.0) * probability
+def _interpolated(order: int, leave_one_out: bool, asked: pa.Table, shard: pa.Table) -> pa.Table:
+    grams = asked["gram"].to_numpy()
+    arrays = unpacked(shard["hashes"], np.uint64), unpacked(shard["weights"], np.float32)
+
+    def weight(name: str, n: int, otherwise: float) -> np.ndarray:
+        return _look_up(*arrays, _hashes(name, grams & _last_bytes(n), n), otherwise)
+
+    probability, remaining, left_out = 0.0, 1.0, np.full(len(grams), leave_one_out)
+    for n in range(order, 0, -1):
+        share = np.where(left_out, weight("other_share", n, 0.0), weight("share", n, 0.0))
+        probability += remaining * share
+        remaining *= np.where(left_out, weight("other_backoff", n, 1.0), weight("backoff", n, 1.0))
+        # The shorter n-gram loses a count only if this one is gone altogether.
+        left_out &= share == 0
+    probability += remaining / 256
     return pa.table({"gram": grams, "log_p": np.log(probability).astype(np.float32)})
 
 

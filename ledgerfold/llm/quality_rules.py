@@ -20,7 +20,7 @@ from ledgerfold.llm.arrays import (
     text_blocks,
 )
 from ledgerfold.llm.corpus import beside_findings, text_bytes, with_fields
-from ledgerfold.llm.kneser_ney import NgramModel, language_name
+from ledgerfold.llm.kneser_ney import NgramModel, count_ngram_model, language_name
 from ledgerfold.storage.scratch import materialize
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -34,16 +34,21 @@ QUARTILE_RANGE = 1.349
 SMALLEST_SPREAD = 0.1
 
 
-def apply_quality_rules(docs: DataFrame, model: NgramModel, below: float = 3.0, above: float = 4.0) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, model: NgramModel | None = None, below: float = 3.0, above: float = 4.0
+) -> DataFrame:
     """Add the columns of ``with_statistics``, ``log_perplexity`` per word, its two bands, and ``kept``.
 
     The bands lie ``below`` and ``above`` robust standard deviations from the median of all documents of that
     ``lang`` which pass the plain rules. There is more room above, because names and numbers raise the perplexity
     of good text, and for short texts, whose perplexity varies more. A null language has its own bands. A language
     that the model lacks has none, and the plain rules alone decide. Null and empty texts are not kept.
+
+    Without a ``model`` of other texts, one is counted from all of ``docs``, and scores them leave-one-out.
     """
     version = F.xxhash64(text_bytes(), language_name())
-    measured = model.score(with_statistics(docs.select("doc_id", version.alias("version"), "text", "lang")))
+    counted = with_statistics(docs.select("doc_id", version.alias("version"), "text", "lang"))
+    measured = (model or count_ngram_model(docs)).score(counted, leave_one_out=model is None)
     scored = materialize(measured.withColumn("log_perplexity", F.expr("-log_p / (n_words + 1)")))
     centre, spread = F.col("centre"), F.expr("spread * sqrt(greatest(1, usual_words / (n_words + 1)))")
     # One row per language of the model.

@@ -7,7 +7,6 @@ from ledgerfold.llm.chunk_dedup import dedup_chunks
 from ledgerfold.llm.corpus import read_corpus_table
 from ledgerfold.llm.decontamination import flag_contaminated
 from ledgerfold.llm.jaccard_join import similar_groups
-from ledgerfold.llm.kneser_ney import count_ngram_model
 from ledgerfold.llm.language_id import identify_language, train_language_net
 from ledgerfold.llm.line_dedup import dedup_lines
 from ledgerfold.llm.packing import pack_documents
@@ -81,8 +80,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the plain rules and has a usual perplexity, under a model of the whole corpus."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return apply_quality_rules(docs, count_ngram_model(docs)).select("doc_id", *VERDICT)
+    return apply_quality_rules(read_corpus_table(spark, data_dir, "documents")).select("doc_id", *VERDICT)
 
 
 def _fold(folds: int) -> Column:

@@ -31,12 +31,13 @@ def ngrams(text, order):
     return [padded[at : at + order] for at in range(len(padded) - order + 1)]
 
 
-def kneser_ney_by_hand(counts):
-    """The probability of an n-gram's last byte, as a function."""
+def kneser_ney_by_hand(counts, discounted_by=None):
+    """The probability of an n-gram's last byte, as a function. The discounts may come from other counts."""
     if b"" in counts:
         return lambda gram: 1 / 256
-    shorter = kneser_ney_by_hand(Counter(gram[1:] for gram in counts))
-    seen, discounts, followers = Counter(counts.values()), [0, 0.5, 1, 1.5], defaultdict(list)
+    discounted_by = discounted_by or counts
+    shorter = kneser_ney_by_hand(*(Counter(gram[1:] for gram in own) for own in (counts, discounted_by)))
+    seen, discounts, followers = Counter(discounted_by.values()), [0, 0.5, 1, 1.5], defaultdict(list)
     if all(seen[count] for count in (1, 2, 3, 4)):
         base = seen[1] / (seen[1] + 2 * seen[2])
         estimates = [count - (count + 1) * base * seen[count + 1] / seen[count] for count in (1, 2, 3)]
@@ -61,11 +62,12 @@ def test_probabilities_equal_the_recursion_for_seen_and_unseen_texts(spark, orde
     asked = [*taught, (60, prose(random, 30, "de"), "en"), (61, "\0\U00020bb7 zq", "de"), (62, "", "rare")]
     model = count_ngram_model(documents(spark, taught), order)
     docs = documents(spark, [*asked, (70, "text", "unheard of")]).select("doc_id", "text", "lang")
-    found = {row.doc_id: row.log_p for row in model.score(docs, max_cached).collect()}
+    found = {row.doc_id: row.log_p for row in model.score(docs, max_cached=max_cached).collect()}
 
     expected = {70: None}
     for lang in ("en", "de", None, "rare"):
-        probability = kneser_ney_by_hand(Counter(g for _, text, own in taught if own == lang for g in ngrams(text, order)))
+        grams = [gram for _, text, own in taught if own == lang for gram in ngrams(text, order)]
+        probability = kneser_ney_by_hand(Counter(grams))
         assert sum(probability(b"ther"[: order - 1] + bytes([byte])) for byte in range(256)) == pytest.approx(1)
         for doc_id, text, own in asked:
             if own == lang:
@@ -73,6 +75,16 @@ def test_probabilities_equal_the_recursion_for_seen_and_unseen_texts(spark, orde
     assert found == expected
 
 
+def test_leaving_one_out_equals_counting_again_without_that_occurrence(spark):
+    random = Random(3)
+    rows = [(0, "the end, zq9", "en"), *((number, prose(random, 40), "en") for number in range(1, 12))]
+    docs = documents(spark, rows).select("doc_id", "text", "lang")
+    found = count_ngram_model(docs, 4).score(docs, leave_one_out=True, max_cached=200).where("doc_id = 0").first()
+    counts = Counter(gram for _, text, _ in rows for gram in ngrams(text, 4))
+    expected = [kneser_ney_by_hand(counts - Counter([gram]), counts)(gram) for gram in ngrams(rows[0][1], 4)]
+    assert found.log_p == pytest.approx(sum(map(log, expected)), 1e-5)
+
+
 def test_each_language_rejects_what_lies_outside_its_own_bands(spark):
     random = Random(2)
     ordinary = [(number, prose(random, random.randrange(15, 400)), "en") for number in range(150)]
@@ -85,7 +97,7 @@ def test_each_language_rejects_what_lies_outside_its_own_bands(spark):
     repetitive = "a b c d e\n \n \n<a> b c d e\na b c d e\n" + prose(random, 30)
     rows = [*ordinary, (900, noise, "en"), (901, terse(), "en"), (902, repetitive, "en"), *odd_rows()]
     docs = documents(spark, rows)
-    result = apply_quality_rules(docs, count_ngram_model(docs))
+    result = apply_quality_rules(docs)
     judged = result.collect()
     by_id = {row.doc_id: row for row in judged}
 
