@@ -1,7 +1,7 @@
 """The corpus tables, and how operators hand their results back to the rows that they came from."""
 
-from collections.abc import Sequence
-from uuid import uuid4
+from collections.abc import Iterator, Sequence
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
 
     The struct is computed once per row, even if a later filter reads its fields.
     """
-    unique = {_unused_name(): name for name in names}
+    unique = dict(zip(_unused_names(rows), names))
     return rows.select("*", F.inline(F.array(record)).alias(*unique)).drop(*names).withColumnsRenamed(unique)
 
 
@@ -54,7 +54,7 @@ def beside_findings(
     ``findings`` has at most one row per ``key`` and ``version``, which is that of the text unless another is given.
     The join builds on the findings, so texts are not sorted, and they are not even shuffled if nothing reads them.
     """
-    name, own = _unused_name(), _unused_name()
+    name, own = islice(_unused_names(rows), 2)
     found = F.col(name)
     records = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
     versioned = rows.withColumn(own, text_version() if version is None else version)
@@ -62,5 +62,6 @@ def beside_findings(
     return versioned.join(records, same, "left").drop(own), name
 
 
-def _unused_name() -> str:
-    return f"_{uuid4().hex}"
+def _unused_names(rows: DataFrame) -> Iterator[str]:
+    taken = set(rows.columns)
+    return (name for number in count() if (name := f"_{number}") not in taken)
