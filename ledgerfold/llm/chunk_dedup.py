@@ -1,6 +1,6 @@
 """Substring deduplication by content-defined chunks.
 
-A gear hash rolls over each text, and a chunk ends where that hash is lower than anywhere else nearby. A cut thus
+A gear hash rolls over each text, and a chunk ends where that hash is the lowest of all nearby. A cut thus
 depends only on the bytes around it: an insertion changes the chunks that it touches and shifts no others. Cutting
 at local minima instead of at a bit pattern keeps chunk sizes close together, so that short passages are not missed.
 """
@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.arrays import TextBlock, mix, sliding_min, text_blocks
+from ledgerfold.llm.arrays import TextBlock, mix, sliding_min, starts_group, text_blocks
 from ledgerfold.llm.corpus import keyed_texts
 from ledgerfold.llm.grouping import Entries, repeated_entries, total, with_group
 from ledgerfold.llm.spans import cut_spans
@@ -71,9 +71,10 @@ def chunk_edges(block: TextBlock, radius: int, max_chunk: int) -> np.ndarray:
     hashes = gear_hashes(block.data)
     lows = sliding_min(hashes, radius)
     centre = hashes[radius:-radius]
-    cuts = np.flatnonzero((centre < lows[: len(centre)]) & (centre < lows[radius + 1 :])) + radius + 1
+    cuts = np.flatnonzero((centre <= lows[: len(centre)]) & (centre <= lows[radius + 1 :])) + radius + 1
     # Near the edge of a text, the neighbouring text would have a say in the cut.
     owners = block.owners(cuts)
     cuts = cuts[(cuts - block.offsets[owners] >= radius + GEAR_WINDOW) & (block.offsets[owners + 1] - cuts >= radius)]
-    # Periodic text has no strict minimum, and is cut at a fixed distance.
-    return block.piece_edges(cuts, max_chunk)
+    # In periodic text the minimum recurs with every period. A few of these cuts give equal chunks of the usual size.
+    run_starts = np.maximum.accumulate(np.where(np.diff(cuts, prepend=0) > radius, cuts, 0))
+    return block.piece_edges(cuts[starts_group(run_starts, (cuts - run_starts) // (2 * radius))], max_chunk)

@@ -115,6 +115,12 @@ def test_chunk_dedup_catches_passages_of_fifty_words_wherever_they_stand(spark):
     assert {row.doc_id for row in result.where("n_removed > 0").collect()} == set(range(100, 200))
 
 
+@pytest.mark.parametrize("period", [b"x", b"ab ", b"seventeen letters"])
+def test_periodic_text_gives_few_distinct_chunks_of_the_usual_size(period):
+    data = period * (9000 // len(period))
+    assert len({data[start:stop] for start, stop in chunks(data)}) <= 4 and 200 < len(chunks(data)) < 250
+
+
 @pytest.mark.parametrize("dedup", [dedup_chunks, dedup_suffixes])
 def test_no_documents(spark, dedup):
     assert dedup(documents(spark, [])).isEmpty()
