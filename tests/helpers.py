@@ -47,8 +47,8 @@ def comparable(rows):
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 
