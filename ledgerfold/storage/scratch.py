@@ -13,8 +13,12 @@ from ledgerfold.session import default_settings
 from ledgerfold.storage.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Once a step is stored, nothing reads its shuffle files again. Spark would keep them until a garbage collection.
-DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STEP_SETTINGS = {
+    # Once a step is stored, nothing reads its shuffle files again. Spark would keep them until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 _removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
@@ -37,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table. This cuts their lineage and tells Spark their true size."""
     spark = rows.sparkSession
     folder, remove = _new_folder(spark, "step")
-    with default_settings(spark, DROP_SHUFFLE_FILES):
+    with default_settings(spark, STEP_SETTINGS):
         rows.write.parquet(f"{folder}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _removers[stored] = remove
