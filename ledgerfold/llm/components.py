@@ -39,4 +39,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("inline(array((node AS id, true AS is_leaf), (root AS id, false AS is_leaf)))")
-    return ends.groupBy("id").agg(F.expr("any(is_leaf) AND count(*) > 1 AS inner_node")).where("inner_node").count() == 0
+    nodes = ends.groupBy("id").agg(F.expr("any(is_leaf) AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").count() == 0

@@ -10,7 +10,7 @@ each distinct pair once, so even the most frequent prefix has no more entries in
 """
 
 from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -77,13 +77,11 @@ class _Block:
         has_room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(live)) >= step.width + step.offset
         self.positions = np.flatnonzero((live & has_room)[: -step.offset] & live[step.offset :])
 
-    @cached_property
     def slots(self) -> np.ndarray:
         """For each position, the number of its pair among the distinct pairs of the block."""
         codes = codes_of(self.ranks)
         return codes_of(codes[self.positions] * len(codes) + codes[self.positions + self.offset])
 
-    @cached_property
     def docs(self) -> np.ndarray:
         return np.repeat(self.strings["doc_id"], self.strings["size"])[self.positions]
 
@@ -92,18 +90,19 @@ class _Block:
 
     def entries(self) -> Entries:
         """The distinct pairs with their first document. A ticket is twice the slot, plus 1 if there are more."""
-        firsts = np.flatnonzero(is_first(self.slots))
-        first_doc, tickets = self.docs[firsts], 2 * np.arange(len(firsts))
-        np.minimum.at(first_doc, self.slots, self.docs)
-        tickets[self.slots[self.docs > first_doc[self.slots]]] |= 1
+        slots, docs = self.slots(), self.docs()
+        firsts = np.flatnonzero(is_first(slots))
+        first_doc, tickets = docs[firsts], 2 * np.arange(len(firsts))
+        np.minimum.at(first_doc, slots, docs)
+        tickets[slots[docs > first_doc[slots]]] |= 1
         origin = {"doc_id": first_doc, "block": np.full(len(firsts), self.number), "ticket": tickets}
         return self.pairs_at(self.positions[firsts]) | origin
 
     def answered(self, answers: pa.Table, otherwise: int) -> np.ndarray:
         """The answer for each position."""
-        by_slot = np.full(len(self.slots), otherwise)
+        by_slot = np.full(len(self.positions), otherwise)
         by_slot[unpacked(answers["slot"])] = unpacked(answers["answer"])
-        return by_slot[self.slots]
+        return by_slot[self.slots()]
 
 
 def _first_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +176,7 @@ def _advanced(step: _Round, stored: pa.Table, answers: pa.Table) -> pa.Table:
 def _spans(step: _Round, stored: pa.Table, answers: pa.Table) -> pa.Table:
     block = _Block(stored.to_pylist()[0], step)
     seen_before = np.zeros(len(block.ranks), bool)
-    seen_before[block.positions] = block.answered(answers, np.iinfo(np.int64).max) < block.docs
+    seen_before[block.positions] = block.answered(answers, np.iinfo(np.int64).max) < block.docs()
     layout = TextBlock(slice(None), seen_before, offsets_of(block.strings["size"]))
     starts, ends = layout.runs(seen_before)
     owners = layout.owners(starts)

@@ -72,7 +72,8 @@ def test_every_capture_is_judged_by_the_entries_of_its_time(shuffling_spark):
 def test_spellings_of_an_address_and_rows_with_nulls(spark):
     entries = [(None, "bad.test/ads", "block", hour(0), None), ("l", None, "block", hour(0), None)]
     entries += [("l", "ok.test", None, hour(0), None), ("l", "ok.test", "block", None, None)]
-    blocked = ["HTTP://u:p@WWW.Bad.Test.:8080//ADS/x?q#f", "bad.test/%61ds", f"//{'a.' * 9000}bad.test/ads{'/b' * 9000}"]
+    blocked = ["HTTP://u:p@WWW.Bad.Test.:8080//ADS/x?q#f", "bad.test/%61ds"]
+    blocked += [f"//{'a.' * 9000}bad.test/ads{'/b' * 9000}"]
     passed = ["http://bad.test@ok.test/ads", "http://ok.test/?bad.test/ads", "http://bad.test/ads2", "%", "", None]
     captures = [(1, url, hour(1)) for url in blocked + passed] + [(2, "bad.test/ads", None)]
     expected = [(url, url in blocked) for _, url, _ in captures]
