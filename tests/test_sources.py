@@ -45,7 +45,8 @@ def test_unpacked_files_are_byte_exact_under_a_terminator_of_any_length(spark, t
     files = [(1, None, "no end"), (2, long, f"\N{PILCROW SIGN}{long}x"), (-3, "\r", ""), (4, "", "x\r\n")]
     folder = tmp_path / "a folder, 100% odd+"
     unpack_files(frame(spark, files, "input_files"), str(folder))
-    assert {path.stem: path.read_bytes() for path in folder.glob("*/*.csv")} == {str(f[0]): f[2].encode() for f in files}
+    written = {int(path.stem): path.read_bytes() for path in folder.glob("*/*.csv")}
+    assert written == {file_id: content.encode() for file_id, _, content in files}
     read = read_folder(spark, folder)
     assert_holds_the_records_of(files, read.records)
     assert bag(read.roles.drop("path")) == bag([(file[0], 1, "ignored") for file in files])
