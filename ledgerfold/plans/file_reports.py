@@ -9,7 +9,7 @@ from ledgerfold.functions.measures import REPORT_MEASURES, ROW_COUNT
 from ledgerfold.operators.aggregate import COPIES, aggregate
 from ledgerfold.plans.report import DIMENSIONS, attach_tiers, report_of
 from ledgerfold.session import map_concurrently
-from ledgerfold.sources.files import read_text_files, recognised, require_both_roles
+from ledgerfold.sources.files import read_text_files, recognised
 from ledgerfold.sources.listing import list_files
 from ledgerfold.sources.records import accepted, by_header, by_position
 from ledgerfold.storage.report_files import write_csv_report, write_text_report
@@ -76,7 +76,7 @@ def run_reports(
     are read once for both variants. A run that fails leaves the previously published report in place.
     """
     files = read_text_files(spark, list_files(spark, inputs, terminator))
-    require_both_roles(files.roles)
+    files.require_both_roles()
     names = [variant] if variant in VARIANTS else list(VARIANTS)
     reports = dict(zip(names, map_concurrently(spark, lambda name: report_from_records(files.records, name), names)))
     release(*files.steps)

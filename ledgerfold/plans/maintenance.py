@@ -40,7 +40,6 @@ def upsert_invoices(invoices: DataFrame, feed: DataFrame, folder: str) -> DataFr
     table = invoice_table(invoices.sparkSession, f"{folder}/invoices")
     table.start(invoices)
     take_in(feed.where("invoice_id IS NOT NULL"), "message_id", ARRIVAL_MONTH, f"{folder}/journal", table.merge)
-    table.compact()
     return table.read()
 
 
@@ -49,7 +48,6 @@ def upsert_tiers(tiers: DataFrame, decisions: DataFrame, folder: str) -> DataFra
     table = tier_table(tiers.sparkSession, f"{folder}/tiers")
     table.start(tiers)
     take_in(decisions, "change_id", "'all'", f"{folder}/journal", table.merge)
-    table.compact()
     return table.read()
 
 
@@ -61,7 +59,6 @@ def merge_new_invoices(invoices: DataFrame, feed: DataFrame, tiers: DataFrame, f
     table = SubtotalTable(tiers, f"{folder}/subtotals")
     table.start(invoices)
     take_in(feed.where(IS_NEW), "message_id", ARRIVAL_MONTH, f"{folder}/journal", table.add)
-    table.compact()
     return table.read()
 
 

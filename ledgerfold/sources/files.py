@@ -38,12 +38,26 @@ class MissingInputError(ValueError):
 
 
 class TextFiles(NamedTuple):
-    """Each file's ``roles`` row, all ``records``, and the stored ``steps`` to release once these are used."""
+    """All ``records``, their ``splits``, each file's header width by its path, and the stored steps to release."""
 
-    roles: DataFrame
     records: DataFrame
+    splits: DataFrame
+    widths: dict[str, int]
     steps: list[DataFrame]
 
+    @property
+    def roles(self) -> DataFrame:
+        """One row per file, with ``file_id``, ``path``, ``n_fields`` and ``file_role``."""
+        listed = self.records.sparkSession.createDataFrame(pa.table({"path": pa.array(list(self.widths), pa.string())}))
+        files = listed.join(self.splits.where("split <= 0"), "path", "left").fillna(1, "n_fields")
+        return files.selectExpr(FILE_ID, "path", "n_fields", FILE_ROLE)
+
+    def require_both_roles(self) -> None:
+        """Raise ``MissingInputError`` unless there are both invoice files and tier files."""
+        for role, columns in LAYOUTS.items():
+            if len(columns) not in self.widths.values():
+                raise MissingInputError(f"the input has no {role} file: no header has {len(columns)} fields")
+
 
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Write a table of ``file_id``, ``line_term`` and ``file_text`` as UTF-8 files, in a subfolder per terminator."""
@@ -61,16 +75,14 @@ def read_text_files(spark: SparkSession, listing: Listing, quoted_breaks: bool =
     An empty file has a role, but no record. Text that is not UTF-8 fails the job only if its record is used.
     With ``quoted_breaks``, declared terminators are ignored, and records end at the line breaks outside quotes.
     """
-    lines, splits, empty, steps = (store_quoted_lines if quoted_breaks else store_lines)(spark, listing)
-    blank = spark.createDataFrame(pa.table({"path": pa.array(empty, pa.string())})).selectExpr("path", "1")
-    headers = splits.where("split <= 0").select("path", "n_fields").union(blank)
+    lines, splits, widths, steps = (store_quoted_lines if quoted_breaks else store_lines)(spark, listing)
     records = lookup_join(lines, _described(splits.selectExpr(FILE_ID, "*")), SPLIT_KEYS, "inner").selectExpr(
         "* EXCEPT (source, split, line, shift, record_text)",
         "IF(is_valid_utf8(record_text), record_text, raise_error(path || ' is not UTF-8 text')) AS record_text",
         "line + shift AS record_no",
         "record_no = 1 AS is_header",
     )
-    return TextFiles(headers.selectExpr(FILE_ID, "*", FILE_ROLE), records, steps)
+    return TextFiles(records, splits, widths, steps)
 
 
 def table_records(files: DataFrame, block_records: int = BLOCK_RECORDS, quoted_breaks: bool = False) -> DataFrame:
@@ -108,14 +120,6 @@ def recognised(records: DataFrame) -> DataFrame:
     return records.where(f"file_role <> '{IGNORED}'")
 
 
-def require_both_roles(roles: DataFrame) -> None:
-    """Raise ``MissingInputError`` unless the files have both."""
-    found = roles.agg(F.collect_set("file_role")).first()[0]
-    for role, columns in LAYOUTS.items():
-        if role not in found:
-            raise MissingInputError(f"the input has no {role} file: no header has {len(columns)} fields")
-
-
 def _described(headers: DataFrame) -> DataFrame:
     titles = text.csv_fields(text.without_byte_order_mark("make_valid_utf8(header)"))
     positions = ", ".join(f"int(array_position(titles, '{column}')) - 1 AS {column}" for column in RECORD_COLUMNS)
