@@ -70,7 +70,7 @@ def repeated_entries(
 
     def keep_repeated(parcels: pa.Table) -> pa.Table:
         entries = {name: unpacked(parcels[name]) for name in names}
-        repeated = unpacked(parcels["repeats"], np.bool_) | _repeats(codes_of(entries["key"]), entries.get(across))
+        repeated = _repeats(codes_of(entries["key"]), entries.get(across), unpacked(parcels["repeats"], np.bool_))
         return pa.table({name: values[repeated] for name, values in entries.items()})
 
     # Where an entry goes depends on its parcel, so a task that is run again must see its rows in the same order.
@@ -122,8 +122,8 @@ def _dealt(parcel: Entries, buckets: int, across: str | None) -> pa.RecordBatch:
     return packed_by(bucket, {"repeats": repeats, **parcel})
 
 
-def _repeats(codes: np.ndarray, owners: np.ndarray | None) -> np.ndarray:
-    """Marks the codes that occur more than once and, if there are owners, with more than one of them."""
+def _repeats(codes: np.ndarray, owners: np.ndarray | None, known: np.ndarray | bool = False) -> np.ndarray:
+    """Marks the codes that occur twice, with two owners if there are any, or that are ``known`` to in some entry."""
     firsts = is_first(codes)
     again = ~firsts if owners is None else owners != owners[firsts][codes]
-    return np.bincount(codes[again], minlength=len(codes))[codes] > 0
+    return np.bincount(codes[again | known], minlength=len(codes))[codes] > 0

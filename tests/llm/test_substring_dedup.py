@@ -71,13 +71,13 @@ def test_suffix_sorting_finds_exactly_the_windows_of_earlier_documents(spark, le
     assert_cut(dedup_suffixes(documents(spark, rows), length), encoded(rows), seen_windows(encoded(rows), length))
 
 
-def test_suffix_dedup_of_the_given_documents(spark, medium_dir):
-    texts = encoded(read_corpus_table(spark, medium_dir, "documents").collect())
+def test_suffix_dedup_of_the_given_documents(split_spark, medium_dir):
+    texts = encoded(read_corpus_table(split_spark, medium_dir, "documents").collect())
     expected = []
     for (doc_id, data), spans in zip(texts, seen_windows(texts, 50)):
         kept = without_spans(data, spans)
         expected.append((doc_id, len(data), len(data) - len(kept), len(spans), sha256(kept).hexdigest()))
-    assert bag(queries.suffix_array_dedup(spark, medium_dir)) == bag(expected)
+    assert bag(queries.suffix_array_dedup(split_spark, medium_dir)) == bag(expected)
 
 
 def test_gear_hash_equals_the_rolling_loop():
@@ -95,14 +95,14 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(before) > 200 and len(before - after) <= 3
 
 
-def test_chunk_dedup_removes_exactly_the_long_runs_of_repeated_chunks(spark):
+def test_chunk_dedup_removes_exactly_the_long_runs_of_repeated_chunks(split_spark):
     rows = repetitive_rows()
     texts = encoded(rows)
     spans = [
         [(start, stop) for start, stop in own if stop - start >= min(100, len(data))]
         for (_, data), own in zip(texts, repeated_spans(texts, chunks, lambda *place: place))
     ]
-    result = dedup_chunks(documents(spark, rows))
+    result = dedup_chunks(documents(split_spark, rows))
     assert_cut(result, texts, spans)
     assert result.where("NOT is_valid_utf8(kept_text)").isEmpty()
 
