@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.measures import Measure
 from ledgerfold.operators.aggregate import combine
 from ledgerfold.operators.joins import equi_join, lookup_join
-from ledgerfold.storage.scratch import materialize
+from ledgerfold.storage.scratch import materialize, release
 
 
 def chain_heads(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``head``: the name where its chain ends, or the smallest name on the loop it enters."""
     tops = links.where("parent IS NULL").selectExpr("node", "node AS head")
-    return tops.union(_climb(links)[-1].select("node", "head"))
+    return tops.union(_final_state(links).select("node", "head"))
 
 
 def loop_members(links: DataFrame) -> DataFrame:
     """Each ``node`` that owns itself, directly or not, with the ``head`` of its loop."""
-    return _on_loops(_climb(links)[-1])
+    return _on_loops(_final_state(links))
 
 
 def roll_up(links: DataFrame, own: DataFrame, measures: Sequence[Measure]) -> DataFrame:
@@ -60,6 +60,12 @@ def _climb(links: DataFrame) -> list[DataFrame]:
     return states
 
 
+def _final_state(links: DataFrame) -> DataFrame:
+    *passes, final = _climb(links)
+    release(*passes)
+    return final
+
+
 def _double(state: DataFrame) -> DataFrame:
     ahead = state.selectExpr(
         "node AS target", "true AS listed", "target AS next_target", "smallest AS next_smallest", "head AS next_head"
