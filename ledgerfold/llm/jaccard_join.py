@@ -10,6 +10,7 @@ A large group of near copies thus costs linear work. Only documents that share m
 are all compared with each other, which no exact method avoids.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -17,21 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.arrays import binary_array, list_array, mix, offsets_of, sum_between, text_blocks
+from ledgerfold.llm.arrays import binary_array, mix, offsets_of, sum_between, text_blocks
 from ledgerfold.llm.components import connected_components
 from ledgerfold.llm.corpus import beside_findings, keyed_texts, with_fields
-from ledgerfold.llm.grouping import repeated_entries, spread_join, total, with_group
+from ledgerfold.llm.grouping import Entries, repeated_entries, spread_join, total, with_group
 from ledgerfold.llm.parity_sketch import Similarity
 from ledgerfold.storage.scratch import materialize, release
 
-SKETCH_FIELDS = {
-    "n_shingles": "BIGINT",
-    "digest": "BINARY",
-    "even_keys": "ARRAY<BIGINT>",
-    "even_needed": "BIGINT",
-    "odd_keys": "ARRAY<BIGINT>",
-    "odd_needed": "BIGINT",
-}
+# About this many block keys go with each shingle by which a set may differ.
+KEYS_PER_DIFFERENCE = 3
 # A tile holds one or two cells, and a cell about this many shingles and at most about this many documents.
 CELL_SHINGLES = 1 << 20
 CELL_DOCS = 256
@@ -49,13 +44,13 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     rule = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
     texts = keyed_texts(docs)
-    sketches = materialize(_sketched(texts, rule))
-    members = materialize(_with_representatives(sketches))
-    blocks = materialize(_candidate_blocks(sketches, members.where("doc_id = representative")))
-    sizes = materialize(sketches.groupBy("doc_id", "version", "n_shingles").agg(F.count("*").alias("n_rows")))
-    release(sketches)
-
+    digested = materialize(_digested(texts, rule))
+    members = materialize(_with_representatives(digested))
+    blocks = _candidate_blocks(texts, members.where("doc_id = representative"), rule)
     roots = _verified_components(blocks, texts, members, rule).toDF("representative", "root")
+    release(blocks)
+
+    sizes = digested.groupBy("doc_id", "version", "n_shingles").agg(F.count("*").alias("n_rows"))
     rooted = spread_join(members.select("doc_id", "representative"), roots, ["representative"], "doc_id", "left")
     components = rooted.select("doc_id", F.coalesce("root", "representative").alias("component_id"))
     joined, found = beside_findings(docs, sizes.join(components, "doc_id", "left"))
@@ -63,61 +58,65 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     return with_fields(joined, F.struct(*(F.col(found)[name] for name in names)), names).drop(found)
 
 
-def _sketched(texts: DataFrame, rule: Similarity) -> DataFrame:
-    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in SKETCH_FIELDS.items()))
-    def sketch(column: pa.Array) -> pa.Array:
+def _digested(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The rows with the size and a 128-bit digest of their shingle set in place of the text."""
+
+    @F.arrow_udf("n_shingles BIGINT, digest BINARY")
+    def digest(column: pa.Array) -> pa.Array:
         parts = []
         for block in text_blocks(column):
             shingles, sizes = rule.shingle_sets(block)
             halves = np.stack([sum_between(mix(values), offsets_of(sizes)) for values in (shingles, ~shingles)], axis=1)
-            fields = [sizes, binary_array(halves.ravel(), 2 * np.arange(len(block) + 1))]
-            for parity in (0, 1):
-                keys, counts, needed = rule.block_keys(shingles, sizes, parity)
-                fields += [list_array(keys, counts), needed]
-            parts.append(pa.StructArray.from_arrays(fields, list(SKETCH_FIELDS)))
+            digests = binary_array(halves.ravel(), 2 * np.arange(len(block) + 1))
+            parts.append(pa.StructArray.from_arrays([sizes, digests], ["n_shingles", "digest"]))
         return pa.concat_arrays(parts)
 
-    return with_fields(texts, sketch("text"), list(SKETCH_FIELDS)).drop("text")
+    return with_fields(texts, digest("text"), ["n_shingles", "digest"]).drop("text")
 
 
-def _with_representatives(sketches: DataFrame) -> DataFrame:
+def _with_representatives(digested: DataFrame) -> DataFrame:
     """One row per id, with the smallest id that has the same shingles."""
-    compared = F.max(F.struct("n_shingles", "version", "digest", "even_needed", "odd_needed")).alias("text")
-    documents = sketches.where("doc_id IS NOT NULL").groupBy("doc_id").agg(compared).select("doc_id", "text.*")
+    compared = F.max(F.struct("n_shingles", "version", "digest")).alias("text")
+    documents = digested.where("doc_id IS NOT NULL").groupBy("doc_id").agg(compared).select("doc_id", "text.*")
     grouped = with_group(documents, ["digest"], "doc_id", representative=(F.min, F.col("doc_id")))
     return grouped.withColumn("representative", F.expr("if(n_shingles > 0, representative, doc_id)")).drop("digest")
 
 
-def _candidate_blocks(sketches: DataFrame, representatives: DataFrame) -> DataFrame:
-    """Rows of ``key`` and ``doc_id`` in which any two similar representatives share a key.
+def _texts_of(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(documents.hint("shuffle_hash"), ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
+
+
+def _candidate_blocks(texts: DataFrame, representatives: DataFrame, rule: Similarity) -> DataFrame:
+    """Stored rows of ``key`` and ``doc_id`` in which any two similar representatives share a key.
 
     ``leader`` is the key's most central document, the one whose blocks the most others have too.
     """
 
-    def keys_of(batch: pa.RecordBatch) -> list[dict[str, np.ndarray]]:
-        owners = np.repeat(batch["doc_id"].to_numpy(), batch["keys"].value_lengths().to_numpy())
-        return [{"key": batch["keys"].flatten().to_numpy(), "doc_id": owners}]
+    def keys_of(batch: pa.RecordBatch) -> Iterator[Entries]:
+        for block in text_blocks(batch["text"]):
+            sets, ids = rule.shingle_sets(block), batch["doc_id"].to_numpy()[block.rows]
+            for keys, counts, spare in (rule.block_keys(*sets, parity) for parity in (0, 1)):
+                yield {"key": keys, "doc_id": np.repeat(ids, counts), "spare": np.repeat(spare, counts)}
 
-    chosen = sketches.join(representatives.hint("shuffle_hash"), ["doc_id", "version"], "left_semi")
-    keys = chosen.select("doc_id", F.concat("even_keys", "odd_keys").alias("keys"))
-    expected = total(sketches, F.size("even_keys") + F.size("odd_keys"))
-    shared = materialize(repeated_entries(keys, keys_of, ["doc_id"], expected).distinct())
+    expected = KEYS_PER_DIFFERENCE * rule.max_difference(2 * total(representatives, F.col("n_shingles")))
+    chosen = _texts_of(representatives.select("doc_id", "version"), texts)
+    shared = materialize(repeated_entries(chosen, keys_of, ["doc_id", "spare"], expected))
 
-    counted = with_group(shared, ["key"], "doc_id", holders=(F.sum, F.lit(1))).where("holders > 1")
+    counted = with_group(shared, ["key"], "doc_id", holders=(F.sum, F.lit(1)))
     commonest_first = F.sort_array(F.collect_list(F.struct("holders", "key")), asc=False)["key"]
-    by_doc = counted.groupBy("doc_id").agg(commonest_first.alias("keys"), F.sum("holders").alias("echo"))
-    # Two documents that share `needed` keys still share one when each drops its `needed - 1` commonest.
-    rarest = [
-        F.expr(f"slice(filter(keys, key -> key & 1 = {parity}), int({needed}), size(keys))")
-        for parity, needed in enumerate(["even_needed", "odd_needed"])
-    ]
+    spares = [F.expr(f"int(max(if(key & 1 = {parity}, spare, 0))) AS spare_{parity}") for parity in (0, 1)]
+    by_doc = counted.repartition("doc_id").groupBy("doc_id")
+    listed = by_doc.agg(commonest_first.alias("keys"), F.sum("holders").alias("echo"), *spares)
+    rarest = [F.expr(f"slice(filter(keys, key -> key & 1 = {p}), spare_{p} + 1, size(keys))") for p in (0, 1)]
     centrality = F.expr("echo / n_shingles AS centrality")
     kept = materialize(
-        by_doc.join(representatives, "doc_id").select("doc_id", centrality, F.explode(F.concat(*rarest)).alias("key"))
+        listed.join(representatives, "doc_id").select("doc_id", centrality, F.explode(F.concat(*rarest)).alias("key"))
     )
     release(shared)
     led = with_group(kept, ["key"], "doc_id", leader=(F.max, F.struct("centrality", "doc_id")), size=(F.sum, F.lit(1)))
-    return led.where("size > 1").select("key", "doc_id", "leader")
+    blocks = materialize(led.where("size > 1").select("key", "doc_id", "leader"))
+    release(kept)
+    return blocks
 
 
 def _verified_components(blocks: DataFrame, texts: DataFrame, members: DataFrame, rule: Similarity) -> DataFrame:
@@ -127,8 +126,7 @@ def _verified_components(blocks: DataFrame, texts: DataFrame, members: DataFrame
         return pa.concat_arrays([binary_array(shingles, offsets_of(sizes)) for shingles, sizes in sets])
 
     followers = blocks.groupBy("doc_id").agg(F.max("leader").alias("leader"))
-    wanted = followers.join(members.select("doc_id", "version", "n_shingles"), "doc_id").hint("shuffle_hash")
-    found = texts.join(wanted, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
+    found = _texts_of(followers.join(members.select("doc_id", "version", "n_shingles"), "doc_id"), texts)
     candidates = materialize(found.select("doc_id", "n_shingles", "leader", shingles_of("text").alias("shingles")))
 
     cells = _in_cells(candidates.selectExpr("doc_id", "n_shingles", "leader.doc_id AS centre", "false AS outsider"))
@@ -137,8 +135,12 @@ def _verified_components(blocks: DataFrame, texts: DataFrame, members: DataFrame
 
     labelled = candidates.join(roots.toDF("doc_id", "root").hint("shuffle_hash"), "doc_id", "left")
     labelled = labelled.withColumn("label", F.coalesce("root", "doc_id"))
-    seats = _open_tiles(blocks, materialize(labelled.select("doc_id", "n_shingles", "leader", "label")))
-    return roots if seats is None else connected_components(roots.union(_tile_links(seats, labelled, rule)))
+    labels = materialize(labelled.select("doc_id", "n_shingles", "leader", "label"))
+    if (seats := _open_tiles(blocks, labels)) is not None:
+        roots = connected_components(roots.union(_tile_links(seats, labelled, rule)))
+        release(seats)
+    release(candidates, labels)
+    return roots
 
 
 def _open_tiles(blocks: DataFrame, labels: DataFrame) -> DataFrame | None:
@@ -158,7 +160,9 @@ def _open_tiles(blocks: DataFrame, labels: DataFrame) -> DataFrame | None:
     present = materialize(unsettled.join(cells, "doc_id").groupBy("key", "cell").agg(outsider))
     meetings = spread_join(present, present.where("outsider").selectExpr("key", "cell AS other"), ["key"], "cell")
     tiles = meetings.selectExpr("array_distinct(sort_array(array(cell, other))) AS tile").distinct()
-    return materialize(spread_join(tiles.withColumn("cell", F.explode("tile")), cells, ["cell"], "tile").drop("cell"))
+    seats = materialize(spread_join(tiles.withColumn("cell", F.explode("tile")), cells, ["cell"], "tile").drop("cell"))
+    release(unsettled, cells, present)
+    return seats
 
 
 def _in_cells(documents: DataFrame) -> DataFrame:

@@ -3,6 +3,10 @@
 Every shingle flips one bit of a sketch. The shingles that two sets share cancel out, so the Hamming distance of
 their sketches is at most their symmetric difference. Cut into more blocks than two similar sets can differ by, the
 sketches must therefore agree in some whole blocks.
+
+A block holds only a few shingles, so narrow blocks of unrelated texts would often agree by chance. The sketch for
+the join therefore has a bit for every possible shingle hash, and a block is kept as the XOR of the codes of its set
+bits. A dense sketch of four bits per shingle then screens the candidates by Hamming distance.
 """
 
 from collections.abc import Sequence
@@ -24,9 +28,10 @@ from ledgerfold.llm.arrays import (
     sum_between,
 )
 
-WORDS_PER_BLOCK = 8
-# Blocks beyond the necessary let each document leave out its commonest, such as empty ones and boilerplate.
+# Blocks beyond the necessary let each document leave out its commonest, such as blank ones and boilerplate.
 SPARE_BLOCKS = 0.25
+# With fewer, the shingles of a short text might crowd into so few blocks that it would have to join on blank ones.
+FEWEST_BLOCKS = 32
 
 
 @dataclass(frozen=True)
@@ -70,7 +75,8 @@ class Similarity:
 
         A pair meets in the band of its larger set. Bands are so wide that a set has partners only in its own and
         the next, so it enters at most one band of each parity. Returns the keys back to back, their number per
-        set, and how many of them any similar set of that band must share. The lowest bit of a key is the parity.
+        set, and how many more each set can spare: similar sets still share a key if each drops that many of its
+        first keys in any one order. The lowest bit of a key is the parity.
         """
         reach = self.max_partner(sizes)
         tops = self._band_tops(int(reach.max(initial=0)))
@@ -79,13 +85,20 @@ class Similarity:
         differing = self.max_difference(sizes + np.minimum(reach, tops[band]))
         # A set that tolerates no difference is similar only to its copies, which are found by their digest.
         entered = (band % 2 == parity) & (differing > 0)
-        blocks = entered * ((self.max_difference(2 * tops[band]) * (1 + SPARE_BLOCKS)).astype(np.int64) + 2)
+        wanted = (self.max_difference(2 * tops[band]) * (1 + SPARE_BLOCKS)).astype(np.int64) + 2
+        blocks = entered * np.maximum(wanted, FEWEST_BLOCKS)
 
-        sketches = parity_sketches(shingles[np.repeat(entered, sizes)], sizes * entered, blocks * WORDS_PER_BLOCK)
-        contents = mix(sketches.reshape(-1, WORDS_PER_BLOCK) ^ mix(np.arange(WORDS_PER_BLOCK))).sum(axis=1)
+        bits = shingles[np.repeat(entered, sizes)]
+        contents = _xor_into_words(bits, mix(bits), sizes * entered, blocks)
         owners, numbers = enumerate_parts(blocks)
         keys = mix(contents + mix(band[owners] << 32 | numbers)).view(np.int64) & -2 | parity
-        return keys, blocks, np.maximum(blocks - differing, 1)
+
+        # Blank blocks are the commonest of all, so each set leaves out as many as it can spare, first to last.
+        spare, is_blank = np.maximum(blocks - differing - 1, 0), contents == 0
+        blanks_before = offsets_of(is_blank)
+        left_out = is_blank & (blanks_before[:-1] - blanks_before[offsets_of(blocks)[owners]] < spare[owners])
+        spent = np.bincount(owners[left_out], minlength=len(sizes))
+        return keys[~left_out], blocks - spent, spare - spent
 
     def merge_similar(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """The labels after every two similar sets have taken the smaller of theirs.
@@ -114,8 +127,13 @@ class Similarity:
 
 def parity_sketches(shingles: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """The sketches of sets with these sizes, back to back. Each is as many 64-bit words wide as ``widths`` says."""
+    return _xor_into_words(shingles, np.uint64(1) << (shingles & np.uint64(63)), sizes, widths)
+
+
+def _xor_into_words(shingles: np.ndarray, patterns: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """``widths`` words per set, each the XOR of the patterns of the shingles that hash to it."""
     offsets = offsets_of(widths)
     scaled = (shingles >> np.uint64(33)).view(np.int64) * np.repeat(widths, sizes) >> 31
-    sketches = np.zeros(offsets[-1], np.uint64)
-    np.bitwise_xor.at(sketches, np.repeat(offsets[:-1], sizes) + scaled, np.uint64(1) << (shingles & np.uint64(63)))
-    return sketches
+    words = np.zeros(offsets[-1], np.uint64)
+    np.bitwise_xor.at(words, np.repeat(offsets[:-1], sizes) + scaled, patterns)
+    return words

@@ -61,9 +61,9 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, cel
     assert_passes_through(result, ["component_id"])
 
 
-def test_groups_of_the_given_documents(spark, medium_dir):
-    rows = read_corpus_table(spark, medium_dir, "documents").collect()
-    assert bag(queries.ngram_jaccard_join(spark, medium_dir)) == groups_by_hand(rows, 4, 85)
+def test_groups_of_the_given_documents(split_spark, medium_dir):
+    rows = read_corpus_table(split_spark, medium_dir, "documents").collect()
+    assert bag(queries.ngram_jaccard_join(split_spark, medium_dir)) == groups_by_hand(rows, 4, 85)
 
 
 def test_no_documents(spark):
@@ -83,7 +83,7 @@ def test_barely_similar_sets_have_close_sketches_and_share_the_promised_keys(thr
         assert np.bitwise_count(first ^ second).sum() <= differing
 
         bands = [rule.block_keys(both, sizes, parity) for parity in (0, 1)]
-        assert any(len(np.intersect1d(*np.split(keys, counts[:1]))) >= max(needed) for keys, counts, needed in bands)
+        assert any(len(np.intersect1d(*np.split(keys, counts[:1]))) > max(spare) for keys, counts, spare in bands)
 
 
 def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
