@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from ledgerfold.functions import text
 from ledgerfold.functions.measures import REPORT_MEASURES
 from ledgerfold.operators.joins import lookup_join
-from ledgerfold.operators.shape import rename
 from ledgerfold.plans.file_reports import join_summary, summarize_records
 from ledgerfold.plans.report import report_of
 from ledgerfold.sources.files import read_text_files
 from ledgerfold.sources.listing import list_files
 from ledgerfold.storage.commits import publish
-from ledgerfold.storage.report_files import CSV_DIALECT, DISPLAY_HEADERS, sort_report, write_csv_file, write_csv_report
+from ledgerfold.storage.report_files import CSV_DIALECT, write_csv_file, write_csv_folders, write_csv_report
 from ledgerfold.storage.scratch import materialize, release
 
 USED_COLUMNS = {
@@ -50,9 +49,8 @@ def ordinary_reports(records: DataFrame) -> RunReports:
 
 def publish_ordinary_reports(reports: RunReports, folder: str) -> None:
     """Publish each sound run as sorted CSV in ``reports/upload_id=<id>``, and list the others in ``failures``."""
-    ordered = rename(sort_report(_in_plain_digits(reports.rows), within=["upload_id"]), DISPLAY_HEADERS)
     with publish(reports.rows.sparkSession, folder) as path:
-        ordered.write.options(**CSV_DIALECT).partitionBy("upload_id").csv(f"{path}/reports")
+        write_csv_folders(_in_plain_digits(reports.rows), "upload_id", f"{path}/reports")
         reports.failures.write.options(**CSV_DIALECT).csv(f"{path}/failures")
 
 

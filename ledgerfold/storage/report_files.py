@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import partial
 from posixpath import basename, dirname
 
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.labels import TOTAL, join_values
 from ledgerfold.operators.shape import rename
-from ledgerfold.storage.commits import publish
+from ledgerfold.sources.file_io import write_csv_parts
+from ledgerfold.storage.commits import COMPLETE, publish
 from ledgerfold.storage.filesystem import Folder
 
 # The report's columns in order, each with the title it has in files.
@@ -82,6 +84,26 @@ def write_csv_file(report: DataFrame, path: str) -> None:
         _save(spark, _csv_writer(report, single_task=True), staged, basename(path))
 
 
+def write_csv_folders(reports: DataFrame, key: str, staged: str) -> None:
+    """Write one sorted CSV report per ``key`` to ``<key>=<value>`` in a new folder, inside a ``publish`` block.
+
+    The sort spreads a large report over many tasks and files. In name order, they continue each other.
+    """
+    target = Folder(reports.sparkSession, staged)
+    home = target.create()
+    ordered = sort_report(reports, within=[key]).select(key, *DISPLAY_HEADERS)
+    if not home.startswith("file:"):
+        rename(ordered, DISPLAY_HEADERS).write.options(**CSV_DIALECT).partitionBy(key).csv(staged, mode="append")
+        return
+    # On a mounted disk, Spark's writer may start three chmod processes for each folder, and then moves the folders
+    # into place one by one. That costs far more than a small report, so the tasks put their files there themselves.
+    record = F.to_csv(F.struct(*DISPLAY_HEADERS), CSV_DIALECT)
+    lines = ordered.select(F.col(key).cast("string"), F.concat(record, F.lit("\n")).alias("line"))
+    write = partial(write_csv_parts, folder=home, key=key, header=",".join(DISPLAY_HEADERS.values()) + "\n")
+    lines.mapInArrow(write, "path STRING").write.format("noop").mode("append").save()
+    target.write_text(f"{staged}/{COMPLETE}", "")
+
+
 def write_text_report(report: DataFrame, folder: str, single_file: bool = False) -> str:
     """Publish a report as unquoted lines, and return the folder of its files. The first starts with the header.
 

@@ -15,7 +15,8 @@ from ledgerfold.queries import files as file_queries
 from ledgerfold.queries import uploads
 from ledgerfold.sources.files import read_text_files, table_records, unpack_files
 from ledgerfold.sources.listing import list_files
-from ledgerfold.storage.report_files import DISPLAY_HEADERS
+from ledgerfold.storage.filesystem import Folder
+from ledgerfold.storage.report_files import DISPLAY_HEADERS, write_csv_folders
 from tests.awkward_ledger import awkward_tables
 from tests.helpers import bag, frame, part_files, write_tables
 
@@ -69,6 +70,46 @@ def test_each_sound_run_gets_its_report_and_each_faulty_one_its_reason(spark, tm
     assert bag(failures) == bag([(str(run), reason) for run, (_, reason) in runs.items() if reason])
 
 
+def test_a_small_run_costs_one_file_and_a_rerun_replaces_the_reports(spark, tmp_path):
+    out = tmp_path / "out %20put"
+    for runs in (range(40), range(38, 42)):
+        contents = [(run, None, content) for run in runs for content in (INVOICES, TIERS)]
+        data_dir = write_tables(tmp_path, {"uploads": [(number, *file) for number, file in enumerate(contents)]})
+        uploads.report_ordinary_csv(spark, data_dir, str(out))
+        written = [(path.parent.name, path.read_bytes().decode()) for path in out.glob("reports/*/*")]
+        assert bag(written) == bag([(f"upload_id={run}", REPORT) for run in runs])
+        assert (out / "reports" / "_SUCCESS").exists()
+
+
+def test_report_folders_hold_the_same_text_on_a_mounted_disk_and_elsewhere(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    names = [None, "", " a ", "#b", 'c"d', '"', "e,f", "g\r\nh", "i\rj", "\n", "k\\", "é\U0001f600"]
+    rows = [("large", entity, party, tier, 1, 2, 3) for entity in names for party in names for tier in ("9", "10")]
+    rows += [(run, "L", "C", "Total", 1, 2, 3) for run in (None, "", "../a=b%")]
+    labels = "run STRING, legal_entity STRING, counterparty STRING, tier STRING"
+    reports = frame(session, rows, f"{labels}, max_rating BIGINT, sum_arap BIGINT, sum_accr BIGINT")
+
+    def written(place):
+        write_csv_folders(reports, "run", f"{tmp_path}/{place}")
+        folders = {folder.name: part_files(str(folder)) for folder in tmp_path.glob(f"{place}/run=*")}
+        assert len(folders) == 3 and len(folders["run=large"]) > 1
+        assert {part.partition("\n")[0] for parts in folders.values() for part in parts} == {LINES[0]}
+        return {name: "".join(part.partition("\n")[2] for part in parts) for name, parts in folders.items()}
+
+    mounted, create = written("mounted"), Folder.create
+    monkeypatch.setattr(Folder, "create", lambda folder: create(folder).replace("file:", "hdfs:"))
+    assert written("elsewhere") == mounted
+
+
+def test_figures_are_written_in_plain_digits(spark):
+    plain = ["0", "-7", "0.0001", "0.5", "-1.25", "9999999.5", "10000000", "10000000.5", "9" * 15, "1" + "0" * 19]
+    expected = [*zip(plain, plain), ("-0.0", "0"), ("1e20", "1.0E20"), ("1e-30", "1.0E-30"), (None, None)]
+    figures = frame(spark, [row[:1] for row in expected], "figure STRING")
+    assert bag(figures.selectExpr("figure", text.plain_digits("double(figure)"))) == bag(expected)
+
+
 def test_one_run_goes_from_files_of_any_name_to_exactly_the_named_path(spark, tmp_path, capsys):
     (tmp_path / "_invoices").write_bytes(INVOICES.encode())
     (tmp_path / ".tiers").write_bytes(TIERS.encode())
