@@ -34,10 +34,12 @@ from ledgerfold.llm.corpus import keyed_texts
 from ledgerfold.llm.grouping import Entries, repeated_entries, spread_join, total
 from ledgerfold.llm.prefix_doubling import windows_seen_before
 from ledgerfold.llm.spans import cut_spans
+from ledgerfold.session import shuffle_partitions
 from ledgerfold.storage.scratch import materialize, release
 
 MIN_LENGTH = 16
 MINIMISERS_PER_PIECE = 4
+MINIMISERS_PER_TASK = 1 << 19
 MAX_WINDOWS_PER_PIECE = 1024
 
 
@@ -116,10 +118,13 @@ def _shared_stretches(texts: DataFrame, owner: str, length: int, lanes: int, cut
     others, identity = [name for name in texts.columns if name != "text"], sorted({owner, "doc_id"})
     expected = 2 * total(texts, F.length("text")) // (length - 8 * lanes)
     repeated = repeated_entries(texts.select(*identity, "text"), minimisers_of, identity, expected, across="doc_id")
-    shared = materialize(repeated.repartition(owner).groupBy(owner).agg(F.collect_list("key").alias("shared")))
+    # Stored before it is grouped, since a stored table forgets its partitioning and the join needs the same one.
+    found = materialize(repeated.select(owner, "key"))
+    tasks = max(shuffle_partitions(texts.sparkSession), expected // MINIMISERS_PER_TASK)
+    shared = found.repartition(tasks, owner).groupBy(owner).agg(F.collect_list("key").alias("shared"))
     schema = ", ".join([*(f"{name} BIGINT" for name in (*others, "start", "anchor")), "text BINARY"])
     stretches = materialize(texts.join(shared.hint("shuffle_hash"), owner).mapInArrow(narrowed, schema))
-    release(shared)
+    release(found)
     return stretches
 
 

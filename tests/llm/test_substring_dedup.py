@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerfold.llm import queries
+from ledgerfold.llm import queries, suffix_dedup
 from ledgerfold.llm.arrays import text_blocks
 from ledgerfold.llm.chunk_dedup import GEAR, chunk_edges, dedup_chunks, gear_hashes
 from ledgerfold.llm.corpus import read_corpus_table
 from ledgerfold.llm.suffix_dedup import dedup_suffixes
-from tests.helpers import bag
+from ledgerfold.storage.scratch import materialize
+from tests.helpers import bag, frame, physical_plan
 from tests.llm.corpora import assert_passes_through, documents, edited, merged, odd_rows, prose, without_spans
 
 
@@ -80,6 +81,26 @@ def test_suffix_dedup_of_the_given_documents(split_spark, medium_dir):
     assert bag(queries.suffix_array_dedup(split_spark, medium_dir)) == bag(expected)
 
 
+@pytest.fixture(scope="module")
+def suffix_plans(split_spark):
+    """The plan of each step that suffix dedup stores."""
+    plans = []
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(suffix_dedup, "materialize", recorded)
+        dedup_suffixes(frame(split_spark, [(1, "x" * 60), (2, "x" * 70)], "doc_id BIGINT, text STRING"))
+    return plans
+
+
+def test_shared_minimisers_are_grouped_and_joined_in_one_shuffle(suffix_plans):
+    joins = [plan for plan in suffix_plans if "narrowed" in plan]
+    assert [("collect_list" in plan, plan.count("Exchange")) for plan in joins] == [(True, 2)] * 2
+
+
 def test_gear_hash_equals_the_rolling_loop():
     data, value, expected = Random(1).randbytes(200), 0, []
     for byte in data:
