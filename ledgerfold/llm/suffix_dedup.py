@@ -61,20 +61,31 @@ def dedup_suffixes(docs: DataFrame, length: int = 50) -> DataFrame:
     release(stretches)
 
     contested = _shared_stretches(pieces, "id", length, lanes=length // 8 - 1, cut=False)
-    firsts = materialize(pieces.select("id", digest, F.col("doc_id").alias("first_doc")))
+    firsts = materialize(pieces.select("id", digest, "doc_id"))
     release(pieces)
     alike_together = contested.repartitionByRange("anchor", "id").sortWithinPartitions("anchor")
     seen = windows_seen_before(alike_together, length)
-    by_piece = seen.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("seen"))
-    verdicts = firsts.join(by_piece, "id", "left")
-    # All windows of a piece occur in its first document, so any later one loses the piece whole.
-    lost = F.expr("inline(if(doc_id > first_doc, array((0L AS start, bigint(size) AS stop)), seen))")
-    placed = spread_join(places, verdicts, ["digest"], "doc_id").select("*", lost.alias("from", "to"))
-    spans = materialize(placed.selectExpr("doc_id", "version", "start + `from` AS start", "start + `to` AS stop"))
+    spans = _lost_spans(places, firsts, seen)
     release(places, firsts, contested, seen)
     return cut_spans(docs, spans)
 
 
+def _lost_spans(places: DataFrame, firsts: DataFrame, seen: DataFrame) -> DataFrame:
+    """The spans that the documents lose, stored. The first document of a piece loses only what was ``seen`` of it.
+
+    Each piece is sent to its first document only, so the places of a frequent piece never have to meet.
+    """
+    marked = materialize(places.join(firsts.hint("merge"), ["doc_id", "digest"], "left").drop("digest"))
+    # All windows of a piece occur in its first document, so any later one loses the piece whole.
+    whole = marked.where("id IS NULL").selectExpr("doc_id", "version", "start", "start + size AS stop")
+    seen_parts = seen.selectExpr("id", "start AS `from`", "stop AS `to`")
+    placed = spread_join(marked.where("id IS NOT NULL"), seen_parts, ["id"], "start")
+    parts = placed.selectExpr("doc_id", "version", "start + `from` AS start", "start + `to` AS stop")
+    spans = materialize(whole.unionByName(parts))
+    release(marked)
+    return spans
+
+
 def minimiser_runs(block: TextBlock, length: int, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First position, end and minimiser of each run of windows whose least substring of ``8 * lanes`` bytes is one."""
     loads = eight_bytes(np.concatenate([block.data, np.zeros(length, np.uint8)])).astype(np.uint64)

@@ -1,5 +1,6 @@
 """Both ways of cutting out repeated passages, each against a plain loop."""
 
+import re
 from collections import defaultdict
 from hashlib import sha256
 from itertools import pairwise
@@ -101,6 +102,20 @@ def test_shared_minimisers_are_grouped_and_joined_in_one_shuffle(suffix_plans):
     assert [("collect_list" in plan, plan.count("Exchange")) for plan in joins] == [(True, 2)] * 2
 
 
+def test_each_side_shuffles_its_digests_once_and_spread_by_document(suffix_plans):
+    keys = re.findall(r"Exchange hashpartitioning\((.*digest.*)\)", "".join(suffix_plans))
+    assert len(keys) == 2 and all("doc_id" in key for key in keys)
+
+
+def test_a_piece_is_judged_at_every_place_in_every_row_of_its_first_document(split_spark):
+    random = Random(8)
+    passage = prose(random, 120)
+    twice = f"{passage} {prose(random, 20)} {passage}"
+    texts = [(1, passage[200:270]), (2, twice), (2, twice), (2, f"> {passage}"), (2, None), (3, twice), (None, twice)]
+    rows = [(*text, None) for text in texts]
+    assert_cut(dedup_suffixes(documents(split_spark, rows)), encoded(rows), seen_windows(encoded(rows), 50))
+
+
 def test_gear_hash_equals_the_rolling_loop():
     data, value, expected = Random(1).randbytes(200), 0, []
     for byte in data:
