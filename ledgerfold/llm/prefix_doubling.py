@@ -2,8 +2,9 @@
 
 Every position starts with the rank of its first seven bytes. Each round sorts the pairs of a position's rank and the
 rank further on: Spark shuffles them into ranges between sampled splitters, and each range is sorted in its task.
-The sorted order gives the ranks of prefixes twice as long. A suffix leaves the sort once its prefix is unique to one
-document, and the rounds end when the prefixes reach the threshold.
+The sorted order gives the ranks of prefixes twice as long. A window is discarded once a part of it is found to be
+unique to one document, a suffix leaves the sort once no window needs its rank, and the rounds end when the prefixes
+reach the threshold.
 
 Ranks are stored as arrays, in blocks of whole strings; the first ranks are stored as the text itself. A block sends
 each distinct pair once, so even the most frequent prefix has no more entries in the sort than there are blocks.
@@ -26,13 +27,14 @@ from ledgerfold.storage.scratch import materialize, release
 FIRST_WIDTH = 7
 DISCARDED = -1
 POSITIONS_PER_BLOCK = 1 << 17
+BLOCKS_PER_TASK = 16
 POSITIONS_PER_RANGE = 1 << 20
 SAMPLES_PER_RANGE = 32
 MAX_SAMPLES = 1 << 22
 BLOCK_SCHEMA = "strings BINARY, ranks BINARY, n_live BIGINT"
 SPAN_SCHEMA = "id BIGINT, start BIGINT, stop BIGINT"
 STRING_TYPE = np.dtype([(name, np.int64) for name in ("id", "start", "doc_id", "size")])
-ENTRY_FIELDS = ("head", "tail", "doc_id", "block", "ticket")
+ENTRY_FIELDS = ("head", "tail", "block", "ticket")
 
 
 def windows_seen_before(strings: DataFrame, length: int) -> DataFrame:
@@ -42,28 +44,53 @@ def windows_seen_before(strings: DataFrame, length: int) -> DataFrame:
     has ``id``, ``start`` and ``stop``. The more alike neighbouring strings are, the fewer pairs have to be sorted.
     """
     first_blocks = strings.mapInArrow(_first_blocks, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
-    state, width = materialize(first_blocks), FIRST_WIDTH
-    while width < length:
-        step = _Round(width, offset=min(width, length - width), is_last=2 * width >= length)
+    state = materialize(first_blocks)
+    # Ranks compress well, so going by their shuffled size, Spark would give a task too many blocks.
+    tasks = max(shuffle_partitions(strings.sparkSession), state.count() // BLOCKS_PER_TASK)
+    for step in _rounds(FIRST_WIDTH, length):
         answers = materialize(_sorted_and_answered(state, step))
         apply, schema = (_spans, SPAN_SCHEMA) if step.is_last else (_advanced, f"{BLOCK_SCHEMA}, block BIGINT")
-        by_block = state.groupBy("block").cogroup(answers.groupBy("bucket"))
+        blocks = state.repartition(tasks, "block").groupBy("block")
+        by_block = blocks.cogroup(answers.repartition(tasks, "bucket").groupBy("bucket"))
         previous, state = state, materialize(by_block.applyInArrow(partial(apply, step), schema))
         release(previous, answers)
-        width += step.offset
     return state
 
 
 class _Round(NamedTuple):
-    """Ranks of ``width`` bytes are paired with those ``offset`` bytes further on."""
+    """Ranks of ``width`` bytes are paired with those ``offset`` bytes further on, at these ``places`` of a window."""
 
     width: int
     offset: int
-    is_last: bool
+    places: set[int]
+
+    @property
+    def is_last(self) -> bool:
+        return len(self.places) == 1
+
+    @property
+    def length(self) -> int:
+        return max(self.places) + self.offset + self.width
+
+    @property
+    def entry_fields(self) -> tuple[str, ...]:
+        """Only for whole windows does it matter which document has them first."""
+        return (*ENTRY_FIELDS, "doc_id") if self.is_last else ENTRY_FIELDS
+
+
+def _rounds(width: int, length: int) -> list[_Round]:
+    """The steps from ranks of ``width`` bytes to those of whole windows."""
+    if width >= length:
+        return []
+    offset = min(width, length - width)
+    later, places = _rounds(width + offset, length), {0}
+    for step in later:
+        places |= {place + step.offset for place in places}
+    return [_Round(width, offset, places), *later]
 
 
 class _Block:
-    """A stored block, with the ``positions`` that have a pair of ranks in this round."""
+    """A stored block, with the ``positions`` whose pair of ranks a window that may still repeat needs next."""
 
     def __init__(self, row: dict, step: _Round) -> None:
         self.number, self.offset = row["block"], step.offset
@@ -74,8 +101,13 @@ class _Block:
         else:
             self.ranks = np.frombuffer(row["ranks"], np.int64)
         sizes, live = self.strings["size"], self.ranks != DISCARDED
-        has_room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(live)) >= step.width + step.offset
-        self.positions = np.flatnonzero((live & has_room)[: -step.offset] & live[step.offset :])
+        windows = np.flatnonzero(np.repeat(np.cumsum(sizes), sizes) - np.arange(len(live)) >= step.length)
+        for place in step.places:
+            windows = windows[live[windows + place] & live[windows + place + step.offset]]
+        needed = np.zeros(len(live), bool)
+        for place in step.places:
+            needed[windows + place] = True
+        self.positions = np.flatnonzero(needed)
 
     def slots(self) -> np.ndarray:
         """For each position, the number of its pair among the distinct pairs of the block."""
@@ -99,10 +131,10 @@ class _Block:
         return self.pairs_at(self.positions[firsts]) | origin
 
     def answered(self, answers: pa.Table, otherwise: int) -> np.ndarray:
-        """The answer for each position."""
+        """The answer for each slot."""
         by_slot = np.full(len(self.positions), otherwise)
         by_slot[unpacked(answers["slot"])] = unpacked(answers["answer"])
-        return by_slot[self.slots()]
+        return by_slot
 
 
 def _first_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,12 +165,13 @@ def _sorted_and_answered(blocks: DataFrame, step: _Round) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcel in in_parcels(block.entries() for block in opened(batches)):
-            yield packed_by(_range_of(parcel["head"], parcel["tail"], splitters), parcel)
+            sent = {name: parcel[name] for name in step.entry_fields}
+            yield packed_by(_range_of(parcel["head"], parcel["tail"], splitters), sent)
 
     def sort(key: tuple, parcels: pa.Table) -> pa.Table:
         return _reranked(step, key[0].as_py(), parcels)
 
-    dealt = blocks.mapInArrow(deal, "bucket BIGINT, " + ", ".join(f"{name} BINARY" for name in ENTRY_FIELDS))
+    dealt = blocks.mapInArrow(deal, "bucket BIGINT, " + ", ".join(f"{name} BINARY" for name in step.entry_fields))
     return dealt.groupBy("bucket").applyInArrow(sort, "bucket BIGINT, slot BINARY, answer BINARY")
 
 
@@ -151,32 +184,39 @@ def _range_of(heads: np.ndarray, tails: np.ndarray, splitters: np.ndarray) -> np
 
 
 def _reranked(step: _Round, number: int, parcels: pa.Table) -> pa.Table:
-    """Sort one range, and answer the blocks for the pairs that more than one document has.
+    """Sort one range, and answer the blocks with the new rank of each pair that several blocks or documents have.
 
-    The answer is the new rank or, in the last round, the first document that has the pair.
+    For whole windows the answer is the first document instead, and goes only to the blocks that did not send that one.
     """
     order = np.lexsort((unpacked(parcels["tail"]), unpacked(parcels["head"])))
-    heads, tails, docs, blocks, tickets = (unpacked(parcels[name])[order] for name in ENTRY_FIELDS)
+    heads, tails, blocks, tickets = (unpacked(parcels[name])[order] for name in ENTRY_FIELDS)
     opens = starts_group(heads, tails)
     firsts, groups = np.flatnonzero(opens), np.cumsum(opens) - 1
-    first_doc = np.minimum.reduceat(docs, firsts)[groups]
-    shared = np.logical_or.reduceat((docs > first_doc) | (tickets & 1 == 1), firsts)[groups]
-    answers = first_doc if step.is_last else (number << 36) + groups
-    return pa.table(packed_by(blocks[shared], {"slot": tickets[shared] >> 1, "answer": answers[shared]}))
+    if step.is_last:
+        docs = unpacked(parcels["doc_id"])[order]
+        answers = np.minimum.reduceat(docs, firsts)[groups]
+        wanted = answers < docs
+    else:
+        answers = (number << 36) + groups
+        wanted = np.logical_or.reduceat(~opens | (tickets & 1 == 1), firsts)[groups]
+    return pa.table(packed_by(blocks[wanted], {"slot": tickets[wanted] >> 1, "answer": answers[wanted]}))
 
 
 def _advanced(step: _Round, stored: pa.Table, answers: pa.Table) -> pa.Table:
     [row] = stored.to_pylist()
     block = _Block(row, step)
     ranks = np.full(len(block.ranks), DISCARDED)
-    ranks[block.positions] = block.answered(answers, DISCARDED)
+    ranks[block.positions] = block.answered(answers, DISCARDED)[block.slots()]
     return pa.Table.from_pylist([row | {"ranks": ranks.tobytes(), "n_live": np.count_nonzero(ranks != DISCARDED)}])
 
 
 def _spans(step: _Round, stored: pa.Table, answers: pa.Table) -> pa.Table:
     block = _Block(stored.to_pylist()[0], step)
+    slots, docs = block.slots(), block.docs()
+    first_doc = block.answered(answers, np.iinfo(np.int64).max)
+    np.minimum.at(first_doc, slots, docs)
     seen_before = np.zeros(len(block.ranks), bool)
-    seen_before[block.positions] = block.answered(answers, np.iinfo(np.int64).max) < block.docs()
+    seen_before[block.positions] = first_doc[slots] < docs
     layout = TextBlock(slice(None), seen_before, offsets_of(block.strings["size"]))
     starts, ends = layout.runs(seen_before)
     owners = layout.owners(starts)

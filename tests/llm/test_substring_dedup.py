@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerfold.llm import queries, suffix_dedup
+from ledgerfold.llm import prefix_doubling, queries, suffix_dedup
 from ledgerfold.llm.arrays import text_blocks
 from ledgerfold.llm.chunk_dedup import GEAR, chunk_edges, dedup_chunks, gear_hashes
 from ledgerfold.llm.corpus import read_corpus_table
+from ledgerfold.llm.grouping import unpacked
 from ledgerfold.llm.suffix_dedup import dedup_suffixes
 from ledgerfold.storage.scratch import materialize
 from tests.helpers import bag, frame, physical_plan
@@ -116,6 +117,44 @@ def test_a_piece_is_judged_at_every_place_in_every_row_of_its_first_document(spl
     assert_cut(dedup_suffixes(documents(split_spark, rows)), encoded(rows), seen_windows(encoded(rows), 50))
 
 
+def strings_of(spark, texts):
+    rows = frame(spark, [(number, *text) for number, text in enumerate(texts)], "id BIGINT, doc_id BIGINT, text STRING")
+    return rows.selectExpr("id", "doc_id", "0L AS start", "binary(text) AS text").coalesce(1)
+
+
+@pytest.fixture(scope="module")
+def answers_by_round(spark):
+    """How many answers each round sends to a block in which two documents have the same single window."""
+    counts = []
+
+    def recorded(rows):
+        stored = materialize(rows)
+        if "answer" in stored.columns:
+            counts.append(len(unpacked(stored.toArrow()["answer"])))
+        return stored
+
+    window = prose(Random(9), 50)[:50]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(prefix_doubling, "materialize", recorded)
+        seen = prefix_doubling.windows_seen_before(strings_of(spark, [(1, window), (2, window)]), 50)
+    assert bag(seen) == bag([(1, 0, 50)])
+    return counts
+
+
+def test_a_block_is_told_only_what_its_windows_need(answers_by_round):
+    assert answers_by_round[-2:] == [2, 0]
+
+
+@pytest.mark.parametrize("length", [14, 15, 28, 29, 130])
+def test_windows_are_found_within_and_between_blocks(spark, monkeypatch, length):
+    monkeypatch.setattr(prefix_doubling, "POSITIONS_PER_BLOCK", 3000)
+    texts = [(doc_id % 20, (text or "")[:1000]) for doc_id, text, _ in repetitive_rows() if doc_id is not None]
+    spans = defaultdict(list)
+    for number, *span in prefix_doubling.windows_seen_before(strings_of(spark, texts), length).collect():
+        spans[number].append(tuple(span))
+    assert [merged(spans[number]) for number in range(len(texts))] == seen_windows(encoded(texts), length)
+
+
 def test_gear_hash_equals_the_rolling_loop():
     data, value, expected = Random(1).randbytes(200), 0, []
     for byte in data:
