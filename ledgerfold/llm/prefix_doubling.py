@@ -1,6 +1,6 @@
 """Distributed suffix sorting by prefix doubling, with discarding (Dementiev et al., 2008).
 
-Every position starts with the rank of its first seven bytes. Each round sorts the pairs of a position's rank and the
+Every position starts with the rank of its first 14 bytes. Each round sorts the pairs of a position's rank and the
 rank further on: Spark shuffles them into ranges between sampled splitters, and each range is sorted in its task.
 The sorted order gives the ranks of prefixes twice as long. A window is discarded once a part of it is found to be
 unique to one document, a suffix leaves the sort once no window needs its rank, and the rounds end when the prefixes
@@ -24,17 +24,17 @@ from ledgerfold.llm.grouping import Entries, in_parcels, packed_by, total, unpac
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.storage.scratch import materialize, release
 
-FIRST_WIDTH = 7
+WORD_BYTES = 7
+FIRST_WIDTH = 2 * WORD_BYTES
 DISCARDED = -1
 POSITIONS_PER_BLOCK = 1 << 17
 BLOCKS_PER_TASK = 16
-POSITIONS_PER_RANGE = 1 << 20
+WORDS_PER_RANGE = 5 << 20
 SAMPLES_PER_RANGE = 32
-MAX_SAMPLES = 1 << 22
+MAX_SAMPLE_WORDS = 1 << 23
 BLOCK_SCHEMA = "strings BINARY, ranks BINARY, n_live BIGINT"
 SPAN_SCHEMA = "id BIGINT, start BIGINT, stop BIGINT"
 STRING_TYPE = np.dtype([(name, np.int64) for name in ("id", "start", "doc_id", "size")])
-ENTRY_FIELDS = ("head", "tail", "block", "ticket")
 
 
 def windows_seen_before(strings: DataFrame, length: int) -> DataFrame:
@@ -47,7 +47,7 @@ def windows_seen_before(strings: DataFrame, length: int) -> DataFrame:
     state = materialize(first_blocks)
     # Ranks compress well, so going by their shuffled size, Spark would give a task too many blocks.
     tasks = max(shuffle_partitions(strings.sparkSession), state.count() // BLOCKS_PER_TASK)
-    for step in _rounds(FIRST_WIDTH, length):
+    for step in _rounds(FIRST_WIDTH if length > FIRST_WIDTH else WORD_BYTES, length):
         answers = materialize(_sorted_and_answered(state, step))
         apply, schema = (_spans, SPAN_SCHEMA) if step.is_last else (_advanced, f"{BLOCK_SCHEMA}, block BIGINT")
         blocks = state.repartition(tasks, "block").groupBy("block")
@@ -73,9 +73,16 @@ class _Round(NamedTuple):
         return max(self.places) + self.offset + self.width
 
     @property
-    def entry_fields(self) -> tuple[str, ...]:
+    def words(self) -> dict[str, int]:
+        """The fields of a pair in sort order, with their distance from its position. A first rank takes two."""
+        if self.width != FIRST_WIDTH:
+            return {"head": 0, "tail": self.offset}
+        return {"head": 0, "head_rest": WORD_BYTES, "tail": self.offset, "tail_rest": self.offset + WORD_BYTES}
+
+    @property
+    def entry_fields(self) -> list[str]:
         """Only for whole windows does it matter which document has them first."""
-        return (*ENTRY_FIELDS, "doc_id") if self.is_last else ENTRY_FIELDS
+        return [*self.words, "block", "ticket", *(["doc_id"] if self.is_last else [])]
 
 
 def _rounds(width: int, length: int) -> list[_Round]:
@@ -93,11 +100,11 @@ class _Block:
     """A stored block, with the ``positions`` whose pair of ranks a window that may still repeat needs next."""
 
     def __init__(self, row: dict, step: _Round) -> None:
-        self.number, self.offset = row["block"], step.offset
+        self.number, self.words = row["block"], step.words
         self.strings = np.frombuffer(row["strings"], STRING_TYPE)
-        if step.width == FIRST_WIDTH:
+        if step.width <= FIRST_WIDTH:
             text = np.frombuffer(row["ranks"], np.uint8)
-            self.ranks = (eight_bytes(text) >> np.uint64(64 - 8 * FIRST_WIDTH)).view(np.int64)
+            self.ranks = (eight_bytes(text) >> np.uint64(64 - 8 * WORD_BYTES)).view(np.int64)
         else:
             self.ranks = np.frombuffer(row["ranks"], np.int64)
         sizes, live = self.strings["size"], self.ranks != DISCARDED
@@ -112,13 +119,16 @@ class _Block:
     def slots(self) -> np.ndarray:
         """For each position, the number of its pair among the distinct pairs of the block."""
         codes = codes_of(self.ranks)
-        return codes_of(codes[self.positions] * len(codes) + codes[self.positions + self.offset])
+        slots, *others = (codes[self.positions + distance] for distance in self.words.values())
+        for word in others:
+            slots = codes_of(slots * len(codes) + word)
+        return slots
 
     def docs(self) -> np.ndarray:
         return np.repeat(self.strings["doc_id"], self.strings["size"])[self.positions]
 
     def pairs_at(self, positions: np.ndarray) -> dict[str, np.ndarray]:
-        return {"head": self.ranks[positions], "tail": self.ranks[positions + self.offset]}
+        return {name: self.ranks[positions + distance] for name, distance in self.words.items()}
 
     def entries(self) -> Entries:
         """The distinct pairs with their first document. A ticket is twice the slot, plus 1 if there are more."""
@@ -148,8 +158,8 @@ def _first_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _sorted_and_answered(blocks: DataFrame, step: _Round) -> DataFrame:
     """Sort the pairs of all blocks, and return the answers of ``_reranked``, with the block as their ``bucket``."""
     live = total(blocks, F.col("n_live"))
-    ranges = max(shuffle_partitions(blocks.sparkSession), live // POSITIONS_PER_RANGE)
-    share = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLES) / max(live, 1)
+    ranges = max(shuffle_partitions(blocks.sparkSession), live * len(step.entry_fields) // WORDS_PER_RANGE)
+    share = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLE_WORDS // len(step.words)) / max(live, 1)
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
         return (_Block(batch.slice(row, 1).to_pylist()[0], step) for batch in batches for row in range(len(batch)))
@@ -159,14 +169,14 @@ def _sorted_and_answered(blocks: DataFrame, step: _Round) -> DataFrame:
             drawn = np.random.default_rng(block.number).random(len(block.positions)) < share
             yield pa.record_batch(block.pairs_at(block.positions[drawn]))
 
-    sample = blocks.mapInArrow(draw, "head BIGINT, tail BIGINT").toArrow()
+    sample = blocks.mapInArrow(draw, ", ".join(f"{name} BIGINT" for name in step.words)).toArrow()
     splitters = np.unique(np.rec.fromarrays([column.to_numpy() for column in sample.columns]))
     splitters = splitters[:: max(1, len(splitters) // ranges)].copy()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcel in in_parcels(block.entries() for block in opened(batches)):
             sent = {name: parcel[name] for name in step.entry_fields}
-            yield packed_by(_range_of(parcel["head"], parcel["tail"], splitters), sent)
+            yield packed_by(_range_of([parcel[name] for name in step.words], splitters), sent)
 
     def sort(key: tuple, parcels: pa.Table) -> pa.Table:
         return _reranked(step, key[0].as_py(), parcels)
@@ -175,11 +185,11 @@ def _sorted_and_answered(blocks: DataFrame, step: _Round) -> DataFrame:
     return dealt.groupBy("bucket").applyInArrow(sort, "bucket BIGINT, slot BINARY, answer BINARY")
 
 
-def _range_of(heads: np.ndarray, tails: np.ndarray, splitters: np.ndarray) -> np.ndarray:
-    ranges = np.searchsorted(splitters["f0"], heads)
-    # Comparing whole pairs is slow, and needed only where the head is that of a splitter.
-    tied = np.flatnonzero(np.append(splitters["f0"], DISCARDED)[ranges] == heads)
-    ranges[tied] = np.searchsorted(splitters, np.rec.fromarrays([heads[tied], tails[tied]]))
+def _range_of(words: list[np.ndarray], splitters: np.ndarray) -> np.ndarray:
+    ranges = np.searchsorted(splitters["f0"], words[0])
+    # Comparing whole pairs is slow, and needed only where the first word is that of a splitter.
+    tied = np.flatnonzero(np.append(splitters["f0"], DISCARDED)[ranges] == words[0])
+    ranges[tied] = np.searchsorted(splitters, np.rec.fromarrays([word[tied] for word in words]))
     return ranges.astype(np.min_scalar_type(len(splitters)))
 
 
@@ -188,9 +198,9 @@ def _reranked(step: _Round, number: int, parcels: pa.Table) -> pa.Table:
 
     For whole windows the answer is the first document instead, and goes only to the blocks that did not send that one.
     """
-    order = np.lexsort((unpacked(parcels["tail"]), unpacked(parcels["head"])))
-    heads, tails, blocks, tickets = (unpacked(parcels[name])[order] for name in ENTRY_FIELDS)
-    opens = starts_group(heads, tails)
+    order = np.lexsort([unpacked(parcels[name]) for name in reversed(step.words)])
+    *words, blocks, tickets = (unpacked(parcels[name])[order] for name in (*step.words, "block", "ticket"))
+    opens = starts_group(*words)
     firsts, groups = np.flatnonzero(opens), np.cumsum(opens) - 1
     if step.is_last:
         docs = unpacked(parcels["doc_id"])[order]

@@ -145,6 +145,10 @@ def test_a_block_is_told_only_what_its_windows_need(answers_by_round):
     assert answers_by_round[-2:] == [2, 0]
 
 
+def test_windows_of_fifty_bytes_take_two_rounds(answers_by_round):
+    assert len(answers_by_round) == 2
+
+
 @pytest.mark.parametrize("length", [14, 15, 28, 29, 130])
 def test_windows_are_found_within_and_between_blocks(spark, monkeypatch, length):
     monkeypatch.setattr(prefix_doubling, "POSITIONS_PER_BLOCK", 3000)
