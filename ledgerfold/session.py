text_scan_lineterm: read small files whole, many to a task

Symptom: Ten times the files (800 to 8,000) took 55 times the shuffle (1.05 to 57 MB), and CPU went from 4.5 to 44 s.
Evidence: Once the table of splits outgrew a broadcast, every record was shuffled and sorted only to get its header and place. The scan ran 1,921 tasks of four files, and their output was read three times.
Fix: Files up to 1 MB are read whole by Spark's text source, packed densely into tasks, and numbered where they are read. Larger and malformed files keep the split scan and its join. All folder jobs share this reader.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 709 -> 422 s, shuffle 0.59 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 570 -> 75 MB; at 6 GB of input CPU 2961 -> 1207 s, shuffle 3.48 -> 0.00 GB, spill 0.12 -> 0.00 GB, read 9.85 -> 6.49 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 1 GB of input CPU 914 -> 357 s, shuffle 0.59 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.07 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 570 -> 75 MB.

@@ -13,6 +13,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
+# Input folders hold many tiny files; with the default of 4 MB, a task would take only 32 of them.
+TINY_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 def session_builder(app_name: str = "ledgerfold") -> SparkSession.Builder:
@@ -24,8 +26,7 @@ def session_builder(app_name: str = "ledgerfold") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         # Where every partition of a lookup turns out this small, a hash join spares sorting the invoices.
         .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
-        # Input folders hold many tiny files; with the default of 4 MB, a task would take only 32 of them.
-        .config("spark.sql.files.openCostInBytes", "256k")
+        .config(map=TINY_FILE_SETTINGS)
         # Recording the Python call site of every column expression costs several JVM calls each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

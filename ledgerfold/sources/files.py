@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 from ledgerfold.functions import text
 from ledgerfold.functions.sql import quote_text
 from ledgerfold.operators.joins import lookup_join
+from ledgerfold.operators.shape import stack
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.sources.file_io import write_files
-from ledgerfold.sources.lines import SPLIT_KEYS, store_lines, store_quoted_lines
-from ledgerfold.sources.listing import TERMINATOR_FILE, Listing
+from ledgerfold.sources.lines import (
+    SPLIT_KEYS,
+    StoredLines,
+    scan_settings,
+    small_files,
+    store_lines,
+    store_quoted_lines,
+)
+from ledgerfold.sources.listing import TERMINATOR_FILE, Listing, remaining
 from ledgerfold.sources.tables import INVOICE_COLUMNS, TIER_COLUMNS
 from ledgerfold.storage.filesystem import Folder
+from ledgerfold.storage.scratch import materialize
 
 BLOCK_RECORDS = 10_000
 
@@ -75,7 +84,32 @@ def read_text_files(spark: SparkSession, listing: Listing, quoted_breaks: bool =
     An empty file has a role, but no record. Text that is not UTF-8 fails the job only if its record is used.
     With ``quoted_breaks``, declared terminators are ignored, and records end at the line breaks outside quotes.
     """
-    lines, splits, widths, steps = (store_quoted_lines if quoted_breaks else store_lines)(spark, listing)
+    if quoted_breaks:
+        return _joined_to_splits(store_quoted_lines(spark, listing))
+    small = _read_small_files(spark, listing)
+    rest = _joined_to_splits(store_lines(spark, remaining(spark, listing, small.widths)))
+    records, splits = stack([rest.records, small.records]), stack([rest.splits, small.splits])
+    return TextFiles(records, splits, rest.widths | small.widths, rest.steps + small.steps)
+
+
+def _read_small_files(spark: SparkSession, listing: Listing) -> TextFiles:
+    """Store the records of small files as they are to be returned, which takes neither a join nor a shuffle."""
+    files = _described(small_files(spark, listing).selectExpr(FILE_ID, "*", "size(pieces) AS n_pieces"))
+    # There is always a piece. The outer form only keeps Spark from splitting each text again to check that.
+    numbered = (
+        files.selectExpr("* EXCEPT (pieces)", "posexplode_outer(pieces) AS (index, record_text)")
+        .where("record_text <> '' OR index + 1 < n_pieces")
+        .selectExpr("* EXCEPT (n_pieces, index)", "index + 1L AS record_no", "record_no = 1 AS is_header")
+    )
+    with scan_settings(spark, listing):
+        records = materialize(numbered)
+    splits = records.where("is_header").selectExpr("0L AS split", "path", "n_fields")
+    # One row per file, no more than the listing.
+    return TextFiles(records, splits, dict(splits.drop("split").collect()), [records])
+
+
+def _joined_to_splits(stored: StoredLines) -> TextFiles:
+    lines, splits, widths, steps = stored
     records = lookup_join(lines, _described(splits.selectExpr(FILE_ID, "*")), SPLIT_KEYS, "inner").selectExpr(
         "* EXCEPT (source, split, line, shift, record_text)",
         "IF(is_valid_utf8(record_text), record_text, raise_error(path || ' is not UTF-8 text')) AS record_text",

@@ -15,7 +15,7 @@ from ledgerfold.sources.files import read_text_files, table_records, unpack_file
 from ledgerfold.sources.listing import list_files
 from ledgerfold.sources.records import accepted, by_header, by_position
 from ledgerfold.sources.tables import INVOICE_COLUMNS
-from tests.helpers import bag, frame, ordered
+from tests.helpers import bag, frame, ordered, physical_plan
 
 HEADER = ",".join(INVOICE_COLUMNS)
 TERMINATORS = [None, "\r", "\n", "\r\n", "||", "|a|", "<EOL>", "\N{PILCROW SIGN}", ",,"]
@@ -79,6 +79,42 @@ def test_records_do_not_depend_on_where_a_file_is_cut(spark, tmp_path, monkeypat
     assert_holds_the_records_of(files, read_folder(session, tmp_path).records)
 
 
+def test_many_small_files_are_read_in_few_tasks_and_not_shuffled(spark, tmp_path):
+    session, files = spark.newSession(), scrambled_files(300)
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    unpack_files(frame(session, files, "input_files"), str(tmp_path))
+    records = read_folder(session, tmp_path).records
+    assert "hashpartitioning" not in physical_plan(records)
+    assert len(records.inputFiles()) < 30 + spark.sparkContext.defaultParallelism
+    assert_holds_the_records_of(files, records)
+
+
+def test_a_file_reads_the_same_whether_or_not_it_counts_as_small(spark, tmp_path, monkeypatch):
+    mark = "\N{BYTE ORDER MARK}"
+    odd = [[], [mark], [mark, ""], ["", "", ""], [mark * 2 + "a", mark], [mark + HEADER, "1", "1"], ["," * 5000, "a"]]
+    cases = enumerate(product(TERMINATORS, odd), start=100)
+    files = scrambled_files(90) + [(number, end, (end or "\n").join(pieces)) for number, (end, pieces) in cases]
+    unpack_files(frame(spark, files, "input_files"), str(tmp_path))
+    (tmp_path / "_hidden.csv").write_text("counter_party,tier\nC,1")
+    readings = []
+    for small_bytes in (0, 40, 1 << 20):
+        monkeypatch.setattr(lines, "SMALL_FILE_BYTES", small_bytes)
+        read = read_folder(spark, tmp_path)
+        readings.append((read.records.dtypes, bag(read.records), bag(read.roles), read.widths))
+    assert readings[0] == readings[1] == readings[2]
+
+
+def test_text_that_is_not_utf8_fails_only_where_its_record_is_used(spark, tmp_path):
+    # The broken byte is made up for the test.
+    (tmp_path / "tiers.csv").write_bytes(b"counter_party,tier\nC\xff,1")
+    records = read_folder(spark, tmp_path).records
+    assert ordered(records.where("is_header").select("record_text")) == [("counter_party,tier",)]
+    with pytest.raises(SparkRuntimeException, match="tiers.csv is not UTF-8 text"):
+        records.collect()
+
+
 @pytest.mark.parametrize("block_records", [1, 3, 1000])
 def test_records_do_not_depend_on_where_a_stored_text_is_cut(spark, block_records):
     files = [file for file in scrambled_files(64) if file[2]]
