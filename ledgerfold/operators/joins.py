join_left_overwrite: join without sorting the invoices

Symptom: Ten times the invoices (0.5 to 5 million) took CPU from 2.5 to 24.9 s and the largest task from 36 to 84 MB. Shuffle followed the rows, 18 to 193 MB.
Evidence: A forced merge join sorted every invoice on two text keys to meet a lookup of a hundredth the rows. That sort is the one step that outgrows its input, and its stage took 18 of the 25 s.
Fix: lookup_join takes prefer_hash, and this query sets it. The lookup is hashed where its measured, decoded share fits a task, hot keys included; otherwise the merge join stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 569 -> 347 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 303 -> 36 MB; at 6 GB of input CPU 2380 -> 1496 s, shuffle 11.97 -> 11.97 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 5.85 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 370 -> 42 MB; with hot keys, at 1 GB of input CPU 560 -> 345 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.90 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 303 -> 36 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.sql import quote_name
-from ledgerfold.operators.skew import fits_broadcast, hot_key_slices, row_salt
+from ledgerfold.operators.skew import fits_broadcast, fits_hash_join, hot_key_slices, row_salt
 from ledgerfold.storage.scratch import materialize
 
 JoinKeys = Sequence[str] | Mapping[str, Sequence[str]]
@@ -41,19 +41,28 @@ def equi_join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str = "left"
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "left", store_rows: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: JoinKeys,
+    how: str = "left",
+    store_rows: bool = False,
+    prefer_hash: bool = False,
 ) -> DataFrame:
     """Join like ``equi_join``, where a single key may hold a large share of either side.
 
     A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, with each hot key
     spread over several tasks. Finding those keys takes a pass over the key columns; ``store_rows`` stores
     rows that are costly to compute before that pass.
+
+    ``prefer_hash`` suits two stored tables. It measures the lookup, and spares sorting the rows if each task can
+    hold its share of it.
     """
     row_keys, lookup_keys = _key_lists(rows, lookup, on, how)
     if how == "full":
         # Spark can neither broadcast nor split a full join, but it can do both to its two halves.
         unused = lookup_join(lookup, rows, {"left": lookup_keys, "right": row_keys}, "anti")
-        return lookup_join(rows, lookup, on, "left", store_rows).unionByName(unused, allowMissingColumns=True)
+        kept = lookup_join(rows, lookup, on, "left", store_rows, prefer_hash)
+        return kept.unionByName(unused, allowMissingColumns=True)
     if how in FILTERING_JOINS:
         lookup = materialize(_columns(lookup, lookup_keys).distinct())
     if fits_broadcast(lookup):
@@ -63,19 +72,20 @@ def lookup_join(
         rows = materialize(rows)
     hot = hot_key_slices(_columns(rows, row_keys), _columns(lookup, lookup_keys))
     # Without the hint, Spark would broadcast a large lookup that compresses well.
+    hint = "shuffle_hash" if prefer_hash and fits_hash_join(rows, lookup) else "merge"
     if hot is None:
-        return equi_join(rows, lookup.hint("merge"), on, how)
-    return _salted_join(rows, lookup, row_keys, lookup_keys, hot, how)
+        return equi_join(rows, lookup.hint(hint), on, how)
+    return _salted_join(rows, lookup, row_keys, lookup_keys, hot, how, hint)
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str], hot: DataFrame, how: str
+    left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str], hot: DataFrame, how: str, hint: str
 ) -> DataFrame:
     """Cut both sides of each hot key into slices, and let every left slice meet every right slice once."""
     left = _sliced(left, left_keys, hot, own="_left", other="_right")
     right = _sliced(right, right_keys, hot, own="_right", other="_left")
     on = {"left": [*left_keys, *SLICE_COLUMNS], "right": [*right_keys, *SLICE_COLUMNS]}
-    joined = equi_join(left, right.withColumn("_copied", F.lit(False)).hint("merge"), on, how)
+    joined = equi_join(left, right.withColumn("_copied", F.lit(False)).hint(hint), on, how)
     # A match clears the flag. A left row is copied only if its key occurs on the right, so a copy that met an
     # empty slice is not an unmatched row.
     return joined.where("NOT _copied").drop("_copied", *SLICE_COLUMNS)

@@ -21,10 +21,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Spark's statistics count compressed bytes, so rows that pass for small by them are also measured.
     """
-    if not _seems_small(rows):
-        return False
-    sizes = [f"{FIELD_BYTES}L + nvl({_extra_bytes(quote_name(name), kind)}, 0)" for name, kind in rows.dtypes]
-    return (rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= _broadcast_limit(rows)
+    return _seems_small(rows) and _decoded_bytes(rows) <= _broadcast_limit(rows)
+
+
+def fits_hash_join(rows: DataFrame, lookup: DataFrame) -> bool:
+    """Whether each task of a shuffled join of two stored tables can hold its share of the lookup, which cannot spill.
+
+    That share must be within ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` as it lies in memory. The lookup must
+    also take less than the files of the rows, so that this still holds when Spark merges small partitions.
+    """
+    spark = rows.sparkSession
+    setting = spark._jvm.org.apache.spark.sql.internal.SQLConf.ADVISORY_PARTITION_SIZE_IN_BYTES()
+    task_bytes = spark._jsparkSession.sessionState().conf().getConf(setting)
+    return _decoded_bytes(lookup) <= min(task_bytes * shuffle_partitions(spark), _estimated_bytes(rows))
 
 
 def with_known_size(rows: DataFrame) -> DataFrame:
@@ -81,7 +90,16 @@ def _broadcast_limit(rows: DataFrame) -> int:
 
 
 def _seems_small(rows: DataFrame) -> bool:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(rows)
+    return _estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _decoded_bytes(rows: DataFrame) -> int:
+    sizes = [f"{FIELD_BYTES}L + nvl({_extra_bytes(quote_name(name), kind)}, 0)" for name, kind in rows.dtypes]
+    return rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
 def _extra_bytes(column: str, kind: str) -> str:

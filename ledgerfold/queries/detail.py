@@ -63,7 +63,7 @@ JOIN_LEFT_MULTIKEY_SQL = f"SELECT i.*, entity, party, o.rating AS override_ratin
 def join_left_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice with its rating replaced by each matching override's, and the reason for it."""
     invoices, overrides = read_tables(spark, data_dir, "invoices", "rating_overrides")
-    return lookup_join(invoices, overrides, OVERRIDE_KEYS).drop(*OVERRIDE_KEYS["right"])
+    return lookup_join(invoices, overrides, OVERRIDE_KEYS, prefer_hash=True).drop(*OVERRIDE_KEYS["right"])
 
 
 JOIN_LEFT_OVERWRITE_SQL = f"SELECT i.* REPLACE (IF(found, o.rating, i.rating) AS rating), reason FROM {WITH_OVERRIDES}"

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.operators.joins import JOIN_TYPES, equi_join, lookup_join
 from ledgerfold.operators.skew import hot_key_slices
-from tests.helpers import bag, frame, physical_plan
+from ledgerfold.queries.detail import JOIN_LEFT_OVERWRITE_SQL, join_left_overwrite
+from tests.helpers import bag, frame, physical_plan, run_sql, write_tables
 
 LEFT = "key STRING, shared BIGINT"
 RIGHT = "key STRING, shared BIGINT, extra BIGINT"
@@ -74,6 +75,30 @@ def test_a_lookup_is_broadcast_by_its_decoded_size_not_that_of_its_file(spark, t
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize("hot_rows", [0, 9000])
+def test_ratings_are_overwritten_without_sorting_the_invoices(shuffling_spark, tmp_path, hot_rows):
+    invoices = [(n, ("L", "", None)[n % 3], f"C{n % 500}" if n % 99 else None, 1, "ARAP", n) for n in range(3000)]
+    invoices += [(None, "L", None, 2, None, None)] * hot_rows
+    overrides = [("L", None, 7, "a"), ("L", None, None, None), (None, "C2", 8, ""), ("X", "C1", 9, "unused")]
+    folder = write_tables(tmp_path, {"invoices": invoices, "rating_overrides": overrides + [("", "C1", 5, "b")] * 2})
+    result = join_left_overwrite(shuffling_spark, folder)
+    plan = physical_plan(result)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and ("_left_slice" in plan) == bool(hot_rows)
+    assert bag(result) == bag(run_sql(folder, JOIN_LEFT_OVERWRITE_SQL)[1])
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "task_bytes", "join"),
+    [(10**7, "1m", "ShuffledHashJoin"), (10**7, "100k", "SortMergeJoin"), (1000, "1m", "SortMergeJoin")],
+)
+def test_a_lookup_is_hashed_only_if_it_is_small_for_a_task_and_beside_the_rows(spark, n_rows, task_bytes, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes)
+    lookup = session.range(1000).selectExpr("id", "repeat('x', 3000) AS reason")
+    assert join in physical_plan(lookup_join(session.range(n_rows), lookup, ["id"], prefer_hash=True))
+
+
 def test_differently_named_keys_are_both_kept(spark):
     left = frame(spark, [("a", None, 1), ("a", "", 2)], "x STRING, y STRING, n BIGINT")
     right = frame(spark, [("a", None, None), (None, "a", 9)], "p STRING, q STRING, n BIGINT")
